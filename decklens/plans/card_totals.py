@@ -1,0 +1,26 @@
+"""Monthly pick totals per card, kept current without rereading months that no load has touched."""
+
+from pyspark.sql import functions as F
+
+from decklens.insights.rates import offered_cards, pick_rates
+from decklens.schemas import MONTH
+from decklens.warehouse.store import StoredTables, Warehouse
+
+CARD_TOTALS = "card_totals"
+COUNTED_VERSIONS = "card_totals_versions"
+
+
+def refresh_totals(warehouse: Warehouse) -> list[str]:
+    """Recount the months loaded into since their last count, and return their partition names.
+
+    The warehouse itself knows which months those are, so a missed or repeated refresh does no harm.
+    """
+    with warehouse.change() as draft:
+        tables, counted = StoredTables(draft), draft.notes.get(COUNTED_VERSIONS, {})
+        stale = sorted(month for month, loaded in tables.month_versions().items() if counted.get(month) != loaded)
+        if stale or CARD_TOTALS not in draft.tables:
+            offers = offered_cards(tables.table("cards", stale)).where(F.col("card").isNotNull())
+            totals = pick_rates(offers, *MONTH, "card").drop("pick_rate").hint("rebalance", *MONTH)
+            draft.replace_folders(CARD_TOTALS, draft.folders(CARD_TOTALS, stale), totals, MONTH)
+            draft.notes[COUNTED_VERSIONS] = dict(tables.month_versions())
+    return stale
