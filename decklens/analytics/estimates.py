@@ -77,7 +77,7 @@ def frequent_loadouts(runs: DataFrame, min_share: float = 0.0025, error: float =
     return frequent.withColumn("total_runs", F.lit(total).cast("bigint"))
 
 
-def pack_win_bootstrap(runs: DataFrame, resamples: int = 400, min_hosts: int = 20) -> DataFrame:
+def pack_win_bootstrap(runs: DataFrame, resamples: int = 1000, min_hosts: int = 20) -> DataFrame:
     """Pack win rates with a standard error and a 95% interval from resampling whole hosts.
 
     In each resample a host is drawn a Poisson(1) number of times, the form that sampling with replacement

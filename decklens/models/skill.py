@@ -62,7 +62,7 @@ def fit_trait_effects(runs: DataFrame, traits: Column, penalty: float = PENALTY)
     )
     by_run = gram_matrix(rows, F.col("items"), {"runs": F.lit(1)})
     by_host = gram_matrix(hosts, F.col("tally.item"), {"absorbed": 1 / (F.col("runs") + penalty)}, F.col("tally.count"))
-    cells = collect_parameters(by_run.join(by_host, ["item_a", "item_b"], "left").fillna(0.0))
+    cells = collect_parameters(by_run.join(by_host, ["item_a", "item_b"], "full").fillna(0.0))
     cells["reduced"] = cells["runs"] - cells["absorbed"]
 
     every_run, won_run = _matrix_row(cells, EVERY_RUN), _matrix_row(cells, WON_RUN)

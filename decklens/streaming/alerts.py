@@ -84,7 +84,8 @@ def watch_balance(
         known = draft.read(BALANCE_ALERTS, if_missing=alerts.schema)
         draft.replace(BALANCE_ALERTS, alerts)
         if notify:
-            notify(draft.read(BALANCE_ALERTS).join(known, ["pack", "alert_date", "direction"], "left_anti"))
+            new = draft.read(BALANCE_ALERTS).join(known, ["pack", "alert_date", "direction"], "left_anti")
+            notify(new.select(*alerts.columns))
 
     daily = pack_outcomes(dated_runs(runs), "play_date", "pmversion")
     return keep_counts(daily, ["pack", "play_date", "pmversion"], output, "daily_pack_outcomes", derive, interval)
