@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.functions.cards import card_id, distinct_cards, taken_card, upgrade_level
-from decklens.functions.lists import as_set
+from decklens.functions.lists import as_set, computed_once
 from decklens.functions.statistics import outcome_counts, sums, wilson_interval
 from decklens.insights.rates import pick_rates
 from decklens.operators.cooccurrence import pair_counts
@@ -48,6 +48,21 @@ def card_deck_win_rate(runs: DataFrame) -> DataFrame:
     )
 
 
+def card_copy_curve(runs: DataFrame) -> DataFrame:
+    """Each card's win rate by the number of its copies in the deck, and the change from one copy fewer."""
+    cards, place = F.col("cards"), F.col("place")
+    sorted_deck = F.sort_array(F.transform("master_deck", card_id))
+    last_copies = (
+        runs.select("victory", computed_once(sorted_deck).alias("cards"))
+        .select("*", F.posexplode(cards).alias("place", "card"))
+        .where(F.col("card").isNotNull() & ~F.get(cards, place + 1).eqNullSafe(F.col("card")))
+    )
+    copies = place + 2 - F.array_position(cards, F.col("card"))
+    curve = last_copies.groupBy("card", copies.alias("copies")).agg(*outcome_counts("decks"))
+    rate, one_fewer = F.try_divide("wins", "decks"), Window.partitionBy("card").orderBy("copies").rangeBetween(-1, -1)
+    return curve.withColumns({"win_rate": rate, "rate_change": rate - F.max(rate).over(one_fewer)})
+
+
 def count_decks(runs: DataFrame) -> int:
     """The number of runs whose final deck holds any card."""
     return runs.where(F.exists("master_deck", lambda card: card.isNotNull())).count()

@@ -93,6 +93,22 @@ def host_retention(runs: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.try_divide("active_hosts", "cohort_hosts"))
 
 
+def hat_popularity(runs: DataFrame) -> DataFrame:
+    """Each hat's runs and win rate, the hosts that wore it, and those that wore no other hat more often."""
+    worn = runs.dropna(subset="picked_hat").groupBy("picked_hat", "host").agg(*outcome_counts())
+    is_favourite = F.col("runs") == F.max("runs").over(Window.partitionBy("host"))
+    return (
+        worn.withColumn("fan", F.when(is_favourite, F.col("host")))
+        .groupBy("picked_hat")
+        .agg(
+            *sums("runs"),
+            (F.sum("wins") / F.sum("runs")).alias("win_rate"),
+            F.count("host").alias("hosts"),
+            F.count("fan").alias("favourite_of"),
+        )
+    )
+
+
 def linked_hosts(runs: DataFrame) -> DataFrame:
     """Each host with the group of all hosts that a chain of shared play ids connects it to.
 

@@ -103,6 +103,35 @@ def pack_head_to_head(runs: DataFrame) -> DataFrame:
     return duels.withColumn("a_share", F.col("a_over_b") / (F.col("a_over_b") + F.col("b_over_a")))
 
 
+def pack_drafted_vs_dealt(runs: DataFrame) -> DataFrame:
+    """Each pack's win rate when the player drafted it, and when it was in play without being picked.
+
+    Nobody chose a dealt pack, so its rate is free of who likes the pack; a wide gap means selection, not strength.
+    """
+    packs = runs.select(
+        F.explode(distinct_packs("current_packs_csv")).alias("pack"), F.col("pack_choices.picked"), "victory"
+    )
+    drafted, won = F.coalesce(F.array_contains("picked", F.col("pack")), F.lit(False)), F.col("victory")
+    counts = {
+        "drafted_wins": drafted & won,
+        "drafted_runs": drafted,
+        "dealt_wins": ~drafted & won,
+        "dealt_runs": ~drafted,
+    }
+    return (
+        packs.groupBy("pack")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .select(
+            "pack",
+            "drafted_runs",
+            F.try_divide("drafted_wins", "drafted_runs").alias("drafted_win_rate"),
+            "dealt_runs",
+            F.try_divide("dealt_wins", "dealt_runs").alias("dealt_win_rate"),
+            two_proportion_z(*map(F.col, counts)).alias("z_score"),
+        )
+    )
+
+
 def _outcomes_beside_all_runs(runs: DataFrame, *by: str) -> DataFrame:
     """`pack_outcomes` with `all_runs` and `all_wins` per value of `by`, counted under a null pack in one scan."""
     packs = F.explode(F.array_append(distinct_packs("current_packs_csv"), F.lit(None))).alias("pack")

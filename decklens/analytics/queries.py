@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from decklens.analytics import cards, difficulty, estimates, hosts, packs, quality
 from decklens.operators.scratch import new_folder
+from decklens.plans.curate import store_host_sketches
 from decklens.sources.mappings import landed_catalogue
 from decklens.sources.table_folder import TableFolder
 from decklens.warehouse.tables import landed_runs
@@ -69,6 +70,16 @@ def pack_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return packs.pack_head_to_head(landed_runs(spark, data_dir))
 
 
+def pack_drafted_vs_dealt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pack's win rate when players chose it against that when it was dealt to them."""
+    return packs.pack_drafted_vs_dealt(landed_runs(spark, data_dir))
+
+
+def card_copy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether further copies of a card go with more wins."""
+    return cards.card_copy_curve(landed_runs(spark, data_dir))
+
+
 def card_deck_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card win rates that count each deck once, with confidence intervals."""
     return cards.card_deck_win_rate(landed_runs(spark, data_dir))
@@ -119,6 +130,11 @@ def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.level_progression(landed_runs(spark, data_dir))
 
 
+def hat_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cosmetic hats are worn, by how many hosts, and whose favourite they are."""
+    return hosts.hat_popularity(landed_runs(spark, data_dir))
+
+
 def linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of hosts that sent the same runs, and so are likely one player."""
     return hosts.linked_hosts(landed_runs(spark, data_dir))
@@ -142,5 +158,4 @@ def pack_win_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pack_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches of each pack's hosts; return the estimates per month and overall."""
     output = TableFolder(spark, new_folder(spark, "sketches"))
-    sketches = estimates.monthly_host_sketches(landed_runs(spark, data_dir))
-    return estimates.hosts_per_period(output.store("pack_host_sketches", sketches))
+    return estimates.hosts_per_period(store_host_sketches(landed_runs(spark, data_dir), output))

@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decklens.analytics import cards, difficulty, estimates, hosts, packs, quality
 from decklens.functions.labels import OWN_NAMESPACE
@@ -17,6 +18,7 @@ from decklens.operators.joins import Lookup
 from decklens.plans.card_totals import refresh_totals
 from decklens.plans.clean import CleanedLogs, clean_changed_files
 from decklens.plans.compact import TARGET_FILE_BYTES, compact_months
+from decklens.plans.curate import store_host_sketches, store_latest_records, store_validated_records
 from decklens.plans.load import load_logs
 from decklens.plans.nightly import run_nightly
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
@@ -41,6 +43,8 @@ RUN_ANALYSES = (
     packs.host_weighted_pack_win,
     packs.pack_pair_synergy,
     packs.pack_head_to_head,
+    packs.pack_drafted_vs_dealt,
+    cards.card_copy_curve,
     cards.card_deck_win_rate,
     cards.card_pair_synergy,
     cards.card_pick_impact,
@@ -49,6 +53,7 @@ RUN_ANALYSES = (
     hosts.host_win_streaks,
     hosts.host_retention,
     hosts.level_progression,
+    hosts.hat_popularity,
     hosts.linked_hosts,
     estimates.run_quantiles,
     estimates.frequent_loadouts,
@@ -217,11 +222,42 @@ def nightly(spark, args):
 @command("analysis", "--warehouse", "--mappings", "--store")
 def analyse(spark, args):
     """Run an analysis or fit a model on the warehouse's records."""
-    analysis, runs = ANALYSES[args.analysis], normalise_runs(_loaded_tables(spark, args).records())
+    analysis, runs = ANALYSES[args.analysis], _loaded_runs(spark, args)
     result = analysis(runs, _catalogue(spark, args)) if analysis in CATALOGUE_ANALYSES else analysis(runs)
     return TableFolder(spark, args.store).store(args.analysis, result) if args.store else result
 
 
+@command("--warehouse", "--output")
+def dedup(spark, args):
+    """Store a copy of the records with one record per run."""
+    kept = store_latest_records(_loaded_tables(spark, args).records(), TableFolder(spark, args.output))
+    return f"records kept: {kept.count()}"
+
+
+@command("--warehouse", "--output")
+def validate(spark, args):
+    """Store the sound records apart from those that break a rule, and count the breaches."""
+    _, quarantine = store_validated_records(_loaded_tables(spark, args).records(), TableFolder(spark, args.output))
+    return quarantine.select(F.explode("rules").alias("rule")).groupBy("rule").count().orderBy("rule")
+
+
+@command("--warehouse", "--output")
+def sketch(spark, args):
+    """Store monthly sketches of the hosts of each pack, and show the estimates."""
+    sketches = store_host_sketches(_loaded_runs(spark, args), TableFolder(spark, args.output))
+    return estimates.hosts_per_period(sketches).orderBy("pack", "period")
+
+
+@command("--warehouse", "--mappings", "--output")
+def archetypes(spark, args):
+    """Cluster the winning decks, and store each deck's archetype and each archetype's profile."""
+    found = decks.deck_archetypes(_loaded_runs(spark, args), _catalogue(spark, args))
+    with TableFolder(spark, args.output).change() as draft:
+        draft.replace("deck_archetypes", found.decks)
+        draft.replace("archetype_profiles", found.profiles)
+    return found.profiles.select("archetype", "decks").orderBy("archetype")
+
+
 @command("tracker", "--landing", "--output", "--interval")
 def track(spark, args):
     """Keep a table current from run records that arrive in a landing folder."""
@@ -242,7 +278,9 @@ def track(spark, args):
 @command("folder")
 def superseded(spark, args):
     """List the folders that no current table uses, for a retention rule to remove."""
-    return "\n".join(TableFolder(spark, args.folder).superseded())
+    folder = TableFolder(spark, args.folder)
+    holds_cleaned_logs = {"lines", "state"} <= folder.latest().tables.keys()
+    return "\n".join((CleanedLogs(spark, args.folder) if holds_cleaned_logs else folder).superseded())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -273,6 +311,10 @@ def _loaded_tables(spark: SparkSession, args: argparse.Namespace) -> StoredTable
     return tables
 
 
+def _loaded_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return normalise_runs(_loaded_tables(spark, args).records())
+
+
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.mappings:
         raise ValueError("this needs --mappings")

@@ -14,8 +14,12 @@ TRADED_REWARD = "Singing Bowl"
 
 
 def card_id(text: Column) -> Column:
-    """The card without one trailing `+digits`. Most cards have no `+` and are spared the pattern."""
-    return F.when(text.contains("+"), F.regexp_replace(text, UPGRADE_SUFFIX, "")).otherwise(text)
+    """The card without one trailing `+digits`. Plain and once upgraded cards are spared the pattern."""
+    return (
+        F.when(~text.contains("+"), text)
+        .when(text.endswith("+1"), F.left(text, F.length(text) - 2))
+        .otherwise(F.regexp_replace(text, UPGRADE_SUFFIX, ""))
+    )
 
 
 def upgrade_level(text: Column) -> Column:

@@ -6,19 +6,20 @@ from decklens.logs.cleaning import audit_lines
 from decklens.logs.drift import schema_drift
 from decklens.logs.ledger import file_status
 from decklens.logs.parsing import parse_records
-from decklens.sources.landing import read_table, read_table_widely
+from decklens.plans.load import pending_runs
+from decklens.sources.landing import over_all_cores, read_table
+from decklens.sources.logs import LandedLogs
 from decklens.warehouse.tables import flat_runs
 
 
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON lines as typed, flat runs, tagged with their file and its month."""
-    return flat_runs(parse_records(read_table_widely(spark, data_dir, "log_lines")))
+    return flat_runs(parse_records(_log_lines(spark, data_dir)))
 
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and broken lines per log file and in total, without rewriting anything."""
-    lines = read_table_widely(spark, data_dir, "log_lines")
-    return audit_lines(read_table(spark, data_dir, "log_files"), lines)
+    return audit_lines(read_table(spark, data_dir, "log_files"), _log_lines(spark, data_dir))
 
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,15 @@ def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_status(read_table(spark, data_dir, "log_files"), read_table(spark, data_dir, "ingested_files"))
 
 
+def rows_of_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dry run of a load: the runs in the files that are new or changed."""
+    return pending_runs(LandedLogs(spark, data_dir), read_table(spark, data_dir, "ingested_files"))
+
+
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys and value types of each month's logs."""
-    return schema_drift(read_table_widely(spark, data_dir, "log_lines"))
+    return schema_drift(_log_lines(spark, data_dir))
+
+
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(read_table(spark, data_dir, "log_lines"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from decklens.analytics.cards import deck_outcomes
 from decklens.functions.cards import distinct_cards, taken_card
 from decklens.functions.lists import computed_once, list_size
-from decklens.models.choices import fit_choice_scores, with_strengths
+from decklens.models.choices import each_option, estimate_choice_scores, option_chance, with_strengths
 from decklens.operators.joins import Lookup
 from decklens.operators.parameters import collect_parameters, distribute
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
@@ -38,9 +38,11 @@ def card_win_effects(runs: DataFrame, penalty: float = 5.0) -> DataFrame:
         held = CountVectorizerModel.from_vocabulary(cards["card"].tolist(), "cards", "held").transform(decks)
         features = VectorAssembler(inputCols=["held", "level", "size"], outputCol="features").transform(held)
         training, measured = checkpoint_measuring(features.select("label", "features"), runs=F.count("*"))
-        # MLlib averages the loss and halves the penalty.
+        # MLlib averages the loss and halves the penalty. A rare card moves that average less the more runs
+        # there are, so the tolerance shrinks with them.
+        per_run = 1 / measured["runs"]
         regression = LogisticRegression(
-            regParam=2 * penalty / measured["runs"], standardization=False, maxIter=1000, tol=1e-8
+            regParam=2 * penalty * per_run, standardization=False, maxIter=1000, tol=min(1e-6, 0.02 * per_run)
         )
         cards["odds_ratio"] = np.exp(regression.fit(training).coefficients.toArray()[: len(cards)])
     return distribute(runs, cards, "card string, decks bigint, odds_ratio double")
@@ -54,14 +56,11 @@ def card_pick_uplift(runs: DataFrame) -> DataFrame:
     unexplained outcome on the unexplained pick (Robinson, 1988), with a robust standard error.
     """
     rewards = checkpoint(_rewards(_with_starting_prospects(runs)))
-    scores = fit_choice_scores(rewards.select("options", F.lit(1).alias("count")), tolerance=0.5)["score"]
-    offers = (
-        _with_outcome_surprise(with_strengths(rewards, scores))
-        .select("*", F.posexplode("options").alias("place", "card"))
-        .where(F.col("card") != NO_CARD)
-    )
+    scores = estimate_choice_scores(rewards.select("options", F.lit(1).alias("count")))["score"]
+    explained = _with_outcome_surprise(with_strengths(rewards, scores))
+    offers = each_option(explained, "card").where(F.col("card") != NO_CARD)
     taken = F.col("place") == 0
-    pick_surprise = taken.cast("int") - F.get("strengths", F.col("place")) / F.col("total_strength")
+    pick_surprise = taken.cast("int") - option_chance()
     joint, spread = pick_surprise * F.col("surprise"), pick_surprise * pick_surprise
     uplift = F.try_divide(F.sum(joint), F.sum(spread))
     scatter = F.sum(joint * joint) - 2 * uplift * F.sum(joint * spread) + uplift**2 * F.sum(spread * spread)

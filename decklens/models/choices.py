@@ -24,29 +24,38 @@ def pick_first() -> Column:
     return F.concat(F.array("picked"), or_empty("not_picked"))
 
 
-def fit_choice_scores(choices: DataFrame, tolerance: float = 0.02) -> pd.DataFrame:
+def estimate_choice_scores(choices: DataFrame) -> pd.DataFrame:
     """`offers, picks, score` by option, from rows of distinct `options`, the pick first, met `count` times.
 
-    The scores maximise the log-likelihood minus half their squares. Each Newton step is one Spark pass: the
-    matrix of products of chances is the Hessian's off-diagonal part, and its row sums give the gradient.
-    The error left after a step smaller than `tolerance` is about the square of that step.
+    Two passes: each option's log-odds of being picked, then one correction for the strength of its rivals.
+    That predicts as well as the optimum does, at a fraction of the cost for a large catalogue.
     """
-    choices = checkpoint(choices)
-    offers = choices.select("count", F.posexplode("options").alias("place", "option"))
-    tallies = offers.groupBy("option").agg(
-        F.sum("count").alias("offers"), F.sum(F.when(F.col("place") == 0, F.col("count")).otherwise(0)).alias("picks")
+    picks = F.sum(F.when(F.col("place") == 0, F.col("count")).otherwise(0))
+    fitted = _per_option(choices, offers=F.sum("count"), picks=picks)
+    log_odds = np.log((fitted["picks"] + 1) / (fitted["offers"] - fitted["picks"] + 2))
+    scores = log_odds - log_odds.mean()
+    expected = F.col("count") * option_chance()
+    modelled = _per_option(
+        with_strengths(choices, scores), picks=F.sum(expected), variance=F.sum(expected * (1 - option_chance()))
     )
-    fitted = collect_parameters(tallies).set_index("option").sort_index()
-    if fitted.empty:
-        return fitted.assign(score=0.0)
-    picks = fitted["picks"].to_numpy()
-    log_odds = np.log((picks + 1) / (fitted["offers"].to_numpy() - picks + 2))
-    scores, reach, last_step = log_odds - log_odds.mean(), 1.0, np.zeros(len(picks))
+    correction = (fitted["picks"] - modelled["picks"] - scores) / (modelled["variance"] + 1)
+    return fitted.assign(score=scores + correction.clip(-1, 1))
+
+
+def optimal_choice_scores(choices: DataFrame, tolerance: float = 0.02) -> pd.DataFrame:
+    """Like `estimate_choice_scores`, with the scores that maximise the log-likelihood minus half their squares.
+
+    Each Newton step is one pass: the matrix of products of chances is the Hessian's off-diagonal part, and its
+    row sums give the gradient. The error left after a step below `tolerance` is about the square of that step.
+    """
+    fitted = estimate_choice_scores(choices)
+    picks, scores = fitted["picks"].to_numpy(), fitted["score"].to_numpy()
+    reach, last_step = 1.0, np.zeros(len(picks))
     for _ in range(MAX_NEWTON_STEPS):
         products = _chance_products(choices, pd.Series(scores, fitted.index))
         expected = products @ np.ones(len(picks))
         step = (-products).solve(expected + 1, picks - expected - scores)
-        longest = np.abs(step).max()
+        longest = np.abs(step).max(initial=0)
         if longest < tolerance:
             return fitted.assign(score=scores + step)
         # Far from the optimum a full step can overshoot, so its length is limited, the more after a reversal.
@@ -61,6 +70,16 @@ def with_strengths(choices: DataFrame, scores: pd.Series) -> DataFrame:
     return strengths.withColumn("total_strength", list_sum("strengths"))
 
 
+def each_option(choices: DataFrame, name: str) -> DataFrame:
+    """One row per option, with its `place`; the pick has place 0."""
+    return choices.select("*", F.posexplode("options").alias("place", name))
+
+
+def option_chance() -> Column:
+    """The chance that an option is picked, after `with_strengths` and `each_option`."""
+    return F.get("strengths", F.col("place")) / F.col("total_strength")
+
+
 def pack_draft_strength(runs: DataFrame) -> DataFrame:
     """How attractive each pack is in drafts, allowing for the packs that it was offered against."""
     drafts = (
@@ -70,7 +89,7 @@ def pack_draft_strength(runs: DataFrame) -> DataFrame:
         .count()
         .select(as_set(pick_first()).alias("options"), "count")
     )
-    fitted = fit_choice_scores(drafts.where(F.array_size("options") > 1))
+    fitted = optimal_choice_scores(checkpoint(drafts.where(F.array_size("options") > 1)))
     packs = fitted.assign(score=np.exp(fitted["score"])).reset_index()
     return distribute(runs, packs, "pack string, offers bigint, picks bigint, strength double")
 
@@ -87,18 +106,10 @@ def taken_rewards(runs: DataFrame, *keep: str) -> DataFrame:
 def card_pick_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each card offered from the cut-off on, its chance of being taken, learned from earlier rewards."""
     earlier, later = split_at(runs, cutoff)
-    fitted = fit_choice_scores(taken_rewards(earlier).select("options", F.lit(1).alias("count")), tolerance=0.3)
-    return (
-        with_strengths(taken_rewards(later, *ORIGIN), fitted["score"])
-        .select("*", F.posexplode("options").alias("place", "card"))
-        .select(
-            *ORIGIN,
-            "choice_no",
-            "card",
-            (F.col("place") == 0).alias("picked"),
-            (F.get("strengths", F.col("place")) / F.col("total_strength")).alias("pick_chance"),
-        )
-    )
+    fitted = estimate_choice_scores(checkpoint(taken_rewards(earlier).select("options", F.lit(1).alias("count"))))
+    offers = each_option(with_strengths(taken_rewards(later, *ORIGIN), fitted["score"]), "card")
+    picked = F.col("place") == 0
+    return offers.select(*ORIGIN, "choice_no", "card", picked.alias("picked"), option_chance().alias("pick_chance"))
 
 
 def card_preference_rank(runs: DataFrame) -> DataFrame:
@@ -110,6 +121,12 @@ def card_preference_rank(runs: DataFrame) -> DataFrame:
     return distribute(runs, cards, "card string, weight_in bigint, weight_out bigint, score double")
 
 
+def _per_option(choices: DataFrame, **totals: Column) -> pd.DataFrame:
+    options = each_option(choices, "option").groupBy("option")
+    named = [total.alias(name) for name, total in totals.items()]
+    return collect_parameters(options.agg(*named)).set_index("option").sort_index()
+
+
 def _chance_products(choices: DataFrame, scores: pd.Series) -> SymmetricMatrix:
     weight = {"product": F.col("count") / F.col("total_strength") ** 2}
     cells = gram_matrix(with_strengths(choices, scores), F.col("options"), weight, F.col("strengths"))

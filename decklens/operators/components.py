@@ -1,42 +1,65 @@
 """Connected components of a graph of any size, by randomised contraction (Bögeholz et al., 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.operators.joins import Lookup
-from decklens.operators.scratch import checkpoint_measuring
+from decklens.operators.scratch import scratch_table
+
+BATCHES_PER_BLOCK = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for the nodes of `node, other` edges, loops aside. A component is named by a member.
 
-    In each step every node joins whichever of itself and its neighbours hashes lowest. That removes a fixed
-    share of the nodes whatever the graph's shape, so even a long chain takes logarithmically many steps.
+    In each step every node joins the lowest-hashing node that it is seen to be connected to, and the edges are
+    redrawn between those leaders. That removes a fixed share of the nodes whatever the graph's shape, so even
+    a long chain takes logarithmically many steps.
     """
-    node, other = F.col("node"), F.col("other")
     steps: list[Lookup] = []
     for seed in count():
-        links = edges.where(node != other).select(
-            F.least(node, other).alias("node"), F.greatest(node, other).alias("other")
-        )
-        edges, measured = checkpoint_measuring(links.distinct(), edges=F.count("*"))
-        if not measured["edges"]:
+        links = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        edges = scratch_table(links.where(F.col("node") != F.col("other")).distinct())
+        if edges.isEmpty():
             break
-        lower = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), end.alias("end")) for end in (node, other)])
-        ends = edges.select(lower.alias("lower"), F.explode(F.array(node, other)).alias("node"))
-        steps.append(Lookup(ends.groupBy("node").agg(F.min("lower")["end"].alias("leader")), "node"))
+        steps.append(Lookup(_leaders(edges, seed), "node"))
         edges = _rename_and_turn(_rename_and_turn(edges, steps[-1]), steps[-1])
 
-    if not steps:
-        return edges.toDF("node", "component")
-    components = steps.pop().frame.toDF("node", "component")
+    components = steps.pop().frame if steps else edges
     for step in reversed(steps):
         followed = Lookup(components.toDF("leader", "component"), "leader").join(step.frame, "left")
-        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return components
+        components = followed.select("node", F.coalesce("component", "leader"))
+    return components.toDF("node", "component")
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name).alias(f"{name}_rank")
+
+    ranked = edges.select("node", "other", rank("node"), rank("other"))
+    proposals = ranked.mapInArrow(_block_leaders, "node string, leader string")
+    return proposals.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
 def _rename_and_turn(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return leaders.join(edges).select(F.col("other").alias("node"), F.col("leader").alias("other"))
+
+
+def _block_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a block of edges, the lowest-ranked node that the block connects it to."""
+    while block := list(islice(batches, BATCHES_PER_BLOCK)):
+        ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in block])
+        ranks = np.concatenate([batch[f"{end}_rank"] for end in ("node", "other") for batch in block])
+        nodes = ends.take(np.argsort(ranks)).unique()
+        pairs, parent = pc.index_in(ends, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
+        while np.diff(roots := parent[pairs], axis=0).any():
+            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(parent)})

@@ -6,7 +6,6 @@ shuffle therefore grows with the number of tasks and the size of the catalogue,
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from decklens.functions.statistics import sums
 
 BUFFER_CELLS = 2_000_000
+DENSE_SHARE = 0.08
 
 
 def gram_matrix(
@@ -67,23 +67,28 @@ def _task_cells(names: list[str], buffer_cells: int, batches) -> Iterator[pa.Rec
 
 
 def _batch_cells(batch: pa.RecordBatch, names: list[str], codes: dict[str, int]) -> Iterator[pa.Table]:
-    """The contributions of the items that lie 0, 1, 2, … places apart in their lists."""
+    """A batch's contributions: by one matrix product if its lists are dense, else distance by distance."""
     encoded = batch["items"].flatten().dictionary_encode()
-    known = np.array([codes.setdefault(item, len(codes)) for item in encoded.dictionary.to_pylist()], np.int64)
-    code = known[encoded.indices.to_numpy()]
-    lengths = pc.list_value_length(batch["items"]).fill_null(0).to_numpy()
-    list_end = np.repeat(np.cumsum(lengths), lengths)
-    weights = {name: np.repeat(batch[name].to_numpy(), lengths) for name in names}
-    amount = batch["amounts"].flatten().to_numpy() if "amounts" in batch.schema.names else None
-    left = np.arange(len(code))
-    for distance in count():
-        left = left[left + distance < list_end[left]]
-        if not len(left):
-            return
-        a, b = code[left], code[left + distance]
-        product = 1.0 if amount is None else amount[left] * amount[left + distance]
-        cell = np.minimum(a, b) << 32 | np.maximum(a, b)
-        yield pa.table({"cell": cell} | {name: weights[name][left] * product for name in names})
+    code = np.array([codes.setdefault(text, len(codes)) for text in encoded.dictionary.to_pylist()], np.int64)
+    item, row = encoded.indices.to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()
+    amount = batch["amounts"].flatten().to_numpy() if "amounts" in batch.schema.names else np.ones(len(item))
+    weights = {name: batch[name].to_numpy() for name in names}
+
+    def cells(a: np.ndarray, b: np.ndarray, values: dict[str, np.ndarray]) -> pa.Table:
+        return pa.table({"cell": np.minimum(code[a], code[b]) << 32 | np.maximum(code[a], code[b])} | values)
+
+    if len(item) > DENSE_SHARE * len(batch) * len(code):
+        present, matrix = np.zeros((2, len(batch), len(code)))
+        present[row, item], matrix[row, item] = 1, amount
+        a, b = np.triu(present.T @ present).nonzero()
+        yield cells(a, b, {name: (matrix.T * weight @ matrix)[a, b] for name, weight in weights.items()})
+        return
+    left, right, list_end = np.arange(len(item)), np.arange(len(item)), np.searchsorted(row, row, side="right")
+    while len(left):
+        product = amount[left] * amount[right]
+        yield cells(item[left], item[right], {name: weight[row[left]] * product for name, weight in weights.items()})
+        goes_on = right + 1 < list_end[left]
+        left, right = left[goes_on], right[goes_on] + 1
 
 
 def _merged(tables: list[pa.Table], names: list[str]) -> pa.Table:

@@ -14,7 +14,9 @@ from decklens.functions.lists import constant
 from decklens.operators.parameters import collect_parameters, values_of
 from decklens.operators.scratch import checkpoint
 
-MIN_MODULARITY_GAIN = 1e-3
+# A pass, or a whole level of merging, that raises modularity by less than this share ends the search.
+MIN_PASS_GAIN = 0.02
+MIN_LEVEL_GAIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -61,17 +63,17 @@ def communities(graph: Graph, seed: int = 0) -> np.ndarray:
 
     Louvain's scheme (Blondel et al., 2008): move single nodes while modularity rises, then whole groups.
     """
-    labels, random = np.arange(len(graph.nodes)), np.random.default_rng(seed)
-    while len(labels):
-        units = np.unique(labels, return_inverse=True)[1]
-        labels = _move_units(graph, units, random)[units]
-        if len(np.unique(labels)) > units.max():
-            break
+    labels, quality, random = np.arange(len(graph.nodes)), 0.0, np.random.default_rng(seed)
+    improving = len(labels) > 0
+    while improving:
+        units, earlier_quality = np.unique(labels, return_inverse=True)[1], quality
+        unit_labels, quality = _move_units(graph, units, random)
+        labels, improving = unit_labels[units], quality - earlier_quality > MIN_LEVEL_GAIN * abs(quality)
     return labels
 
 
-def _move_units(graph: Graph, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A community per unit. Simultaneous moves can undo each other, so after a setback fewer units move."""
+def _move_units(graph: Graph, units: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float]:
+    """A community per unit, and the modularity. Moves made at once can undo each other, so only some move."""
     degree = np.bincount(units, graph.nodes["weight_out"])
     labels, moving_share = np.arange(len(degree)), 0.75
     quality, wanted = _best_moves(graph, units, labels, degree)
@@ -85,9 +87,9 @@ def _move_units(graph: Graph, units: np.ndarray, random: np.random.Generator) ->
             labels, quality, wanted = trial, trial_quality, trial_wanted
         else:
             moving_share /= 2
-        if 0 < gain < MIN_MODULARITY_GAIN * quality or (gain <= 0 and len(movers) == 1):
+        if abs(gain) < MIN_PASS_GAIN * quality or (gain <= 0 and len(movers) == 1):
             break
-    return labels
+    return labels, quality
 
 
 def _best_moves(

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,9 +33,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but the planner learns the true size. In a loop of joins its estimates would compound."""
+    path = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the frame and evaluate aggregates over it in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(frame.observe(observation, *named))
-    return stored, observation.get
+    """Checkpoint the frame, and evaluate aggregates over the stored rows."""
+    stored = checkpoint(frame)
+    [measured] = stored.agg(*[measure.alias(name) for name, measure in measures.items()]).collect()
+    return stored, measured.asDict()

@@ -15,7 +15,7 @@ from decklens.logs.cleaning import clean_lines, plan_cleaning
 from decklens.operators.joins import Lookup, upsert
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN, TEXT, struct_of
-from decklens.sources.logs import LogSource, by_month_folder, only_paths
+from decklens.sources.logs import LogSource, only_paths
 from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
 
 log = logging.getLogger(__name__)
@@ -54,8 +54,7 @@ class CleanedLogs(TableFolder):
         return only_paths(self.state().dropna(subset="folder").select(*schemas.LOG_FILES.names), paths)
 
     def lines(self, files: Lookup) -> DataFrame:
-        kept = self.kept_lines(files.frame)
-        return by_month_folder(kept.select(*ORIGIN, F.col("clean_line").cast("binary").alias("raw_line")))
+        return self.kept_lines(files.frame).select(*ORIGIN, F.col("clean_line").cast("binary").alias("raw_line"))
 
     def adopt_state(self, cleaner_state: DataFrame) -> None:
         """Take over the `file_path, mtime_ns` of files that were cleaned elsewhere."""
@@ -63,6 +62,12 @@ class CleanedLogs(TableFolder):
         with self.change() as draft:
             draft.replace("state", upsert(entries, draft.read("state", if_missing=STATE), ["file_path"]))
 
+    def superseded(self) -> list[str]:
+        """Also the batches of lines and text that are no longer current for any file."""
+        current = {row.folder for row in self.state().select("folder").distinct().collect()}
+        batches = [batch for batch in self.files.glob("{lines,text}/batch=*") if batch.split("/")[1] not in current]
+        return sorted({*super().superseded(), *map(self.files.path, batches)})
+
     def _current_lines(self, column: str, files: DataFrame | None) -> DataFrame:
         snapshot = self.latest()
         if "lines" not in snapshot.tables:

@@ -1,18 +1,18 @@
-"""Jobs that store a deduplicated or a validated copy of the run records, whole and by month."""
+"""Jobs that store something made from the run records: a deduplicated copy, a validated one, or sketches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decklens.analytics.estimates import monthly_host_sketches
 from decklens.analytics.quality import latest_records, with_broken_rules
 from decklens.functions.paths import path_month
 from decklens.schemas import MONTH
-from decklens.sources.logs import by_month_folder
 from decklens.sources.table_folder import TableFolder
 
 
 def store_latest_records(records: DataFrame, output: TableFolder) -> DataFrame:
     """Store one record per run as the table `latest_records`, and return the stored table."""
-    latest = by_month_folder(latest_records(records)).withColumns(path_month())
+    latest = latest_records(records).withColumns(path_month()).hint("rebalance", *MONTH)
     return output.store("latest_records", latest, MONTH)
 
 
@@ -26,3 +26,8 @@ def store_validated_records(records: DataFrame, output: TableFolder) -> tuple[Da
     stored = output.store("validated_records", judged, ("shelf", *MONTH))
     sound, quarantine = (stored.where(F.col("shelf") == name).drop("shelf") for name in ("sound", "quarantine"))
     return sound.drop("rules"), quarantine
+
+
+def store_host_sketches(runs: DataFrame, output: TableFolder) -> DataFrame:
+    """Store and return the table `pack_host_sketches`, from which `hosts_between` answers for any months."""
+    return output.store("pack_host_sketches", monthly_host_sketches(runs))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from decklens.functions.paths import is_day_file, path_month
 from decklens.logs.ledger import due_files, record_loaded
-from decklens.logs.parsing import parse_lines
+from decklens.logs.parsing import parse_lines, parse_records
 from decklens.operators.joins import Lookup
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import MONTH
-from decklens.sources.logs import LogSource, by_month_folder
+from decklens.sources.logs import LogSource
 from decklens.sources.table_folder import Draft, partition_name
 from decklens.warehouse import store
 from decklens.warehouse.store import StoredTables, Warehouse
+from decklens.warehouse.tables import flat_runs
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ def load_logs(
     return LoadResult(due.rows, due.frame, listing.where(~is_day_file(F.col("file_path"))))
 
 
+def pending_runs(source: LogSource, ledger: DataFrame) -> DataFrame:
+    """The dry run of `load_logs`: the runs that it would store, flat. Nothing is written."""
+    due = Lookup(due_files(source.listing(), ledger), "file_path")
+    return flat_runs(parse_records(source.lines(due)))
+
+
 def load_files(draft: Draft, source: LogSource, files: Lookup, replace: bool) -> None:
     """Write the files' rows to all tables, and only then their entries to the ledger."""
     if not files.rows:
@@ -68,6 +75,6 @@ def adopt_history(warehouse: Warehouse, records: DataFrame, ledger: DataFrame) -
     with warehouse.change() as draft:
         if draft.tables:
             return False
-        store.add_lines(draft, store.as_parsed_lines(by_month_folder(records)))
+        store.add_lines(draft, store.as_parsed_lines(records))
         draft.replace(store.LEDGER, ledger)
     return True

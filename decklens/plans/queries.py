@@ -49,6 +49,11 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.tables().row_counts()
 
 
+def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a warehouse from the records of the earlier loads; return its table `runs` as stored."""
+    return _warehouse_with_history(spark, data_dir).tables().table("runs").drop(*ORIGIN)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the due files to the warehouse of the earlier loads; return each month's growth."""
     warehouse = _warehouse_with_history(spark, data_dir)

@@ -19,8 +19,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the root, that match a pattern."""
-        matches = self._fs.globStatus(self._hadoop_path(pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self.root}/") for match in matches)
+        return [self._name(match) for match in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The last of those paths, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return self._name(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -40,5 +44,11 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.path(name))
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(pattern)) or []
+
+    def _name(self, match) -> str:
+        return match.getPath().toString().removeprefix(f"{self.root}/")
+
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))

@@ -1,6 +1,8 @@
 """A landing folder: the telemetry as Parquet tables, each a file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from decklens import schemas
 
@@ -20,19 +22,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table_widely(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for costly work per row: a table too small to split is dealt out to all cores."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, *schemas.ORIGIN) if table.rdd.getNumPartitions() * 2 < cores else table
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Before costly work per line: cut a scan too small to split into even, consecutive stretches of the logs.
+
+    A scan that already has tasks for the cores is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartitionByRange(cores, *schemas.ORIGIN) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table as a stream of its files, in batches sized to the cluster."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
+    """One landed table as a stream of its files."""
     # A stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input one batch of a stream may take, so that a backlog is committed in parts."""
-    return BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that commits a backlog in batches sized to the cluster, and skips no file for being old."""
+    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -4,6 +4,7 @@ import io
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Protocol
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from decklens import schemas
 from decklens.functions.paths import DAY_FILE_GLOB
 from decklens.operators.joins import Lookup
 from decklens.operators.scratch import checkpoint_measuring
-from decklens.sources.landing import batch_bytes, read_table
+from decklens.sources.landing import file_stream, over_all_cores, read_table
 
 STRETCH_BYTES = 32 * 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
@@ -51,12 +52,7 @@ class LandedLogs:
         return only_paths(self._files, paths)
 
     def lines(self, files: Lookup) -> DataFrame:
-        return by_month_folder(files.join(self._lines, "left_semi"))
-
-
-def by_month_folder(rows: DataFrame) -> DataFrame:
-    """Gather rows by `YYYY/MM`, so that each task writes to few months. Large months are split evenly."""
-    return rows.withColumn("_month", F.substring("file_path", 1, 7)).hint("rebalance", "_month").drop("_month")
+        return files.join(over_all_cores(self._lines), "left_semi")
 
 
 class LogFolder:
@@ -74,7 +70,7 @@ class LogFolder:
     def listing(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The listing, without opening a file. `paths` may name files or folders below the root."""
         starts = {str(path).removeprefix(f"{self.root}/").strip("/") for path in paths or [""]}
-        starts = [path for path in starts if not any(path.startswith(f"{other}/") for other in starts)]
+        starts = [path for path in starts if starts.isdisjoint(map(str, PurePosixPath(path).parents))]
         found = self._fs.get_file_info([f"{self._base}/{path}".rstrip("/") for path in starts])
         missing = [info.path for info in found if info.type == arrow_fs.FileType.NotFound]
         if missing:
@@ -115,13 +111,7 @@ class LogFolder:
 
     def arrivals(self) -> DataFrame:
         """The listing of the month folders as a stream that names each file once, when it appears."""
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(ARRIVING_FILES)
-            .option("maxBytesPerTrigger", batch_bytes(self.spark))
-            .option("maxFileAge", "36500d")
-            .load(f"{self.root}/{DAY_FILE_GLOB}")
-        )
+        files = file_stream(self.spark, ARRIVING_FILES).load(f"{self.root}/{DAY_FILE_GLOB}", "binaryFile")
         return files.select(
             F.substring_index("path", "/", -3).alias("file_path"),
             F.col("length").alias("size_bytes"),

@@ -51,8 +51,8 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, files: Folder):
         self.spark, self.files = spark, files
-        manifests = files.glob("_manifests/*.json")
-        manifest = json.loads(files.read_text(manifests[-1])) if manifests else {}
+        newest = files.last("_manifests/*.json")
+        manifest = json.loads(files.read_text(newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self.tables = {name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()}

@@ -15,7 +15,8 @@ from decklens.logs.parsing import parse_lines
 from decklens.operators.joins import Lookup
 from decklens.plans.load import load_files
 from decklens.schemas import RUN_RECORDS, TEXT
-from decklens.sources.logs import LogFolder, by_month_folder
+from decklens.sources.landing import over_all_cores
+from decklens.sources.logs import LogFolder
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import apply_each_batch_once, start
 from decklens.warehouse.store import StoredTables, Warehouse, add_lines
@@ -46,7 +47,7 @@ def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, interval: str |
     """Append a stream of `file_path, line_no, raw_line` to the warehouse."""
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        add_lines(draft, parse_lines(by_month_folder(arrived)))
+        add_lines(draft, parse_lines(over_all_cores(arrived)))
 
     return apply_each_batch_once(lines, warehouse, "arriving_lines", load, interval)
 

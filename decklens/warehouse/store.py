@@ -93,24 +93,34 @@ def add_lines(draft: Draft, parsed_lines: DataFrame) -> None:
     map_concurrently(
         draft.spark, lambda name: draft.append(name, TABLE_BUILDERS[name](runs), MONTH), TABLE_BUILDERS
     )
-    touch_months(draft, {"/".join(folder.split("/")[1:3]) for folder in written})
+    touch_months(draft, _months_of(written))
 
 
 def remove_files(draft: Draft, files: Lookup, months: Collection[str]) -> None:
     """Take the rows of the given files, which lie in `months`, out of all tables.
 
-    Only the folders that hold such rows are rewritten, not their whole months.
+    The parsed lines tell in which months the larger tables need to be searched at all, and only the folders
+    that hold such rows are rewritten, not their whole months.
     """
 
+    def folders_holding(table: str, searched_months: Collection[str]) -> list[str]:
+        if not (folders := draft.folders(table, searched_months)):
+            return []
+        origins = draft.scan(table, folders).select("file_path", "folder").distinct()
+        return [row.folder for row in files.join(origins, "left_semi").select("folder").distinct().collect()]
+
     def remove_from(table: str) -> None:
-        origins = draft.scan(table, draft.folders(table, months)).select("file_path", "folder").distinct()
-        affected = [row.folder for row in files.join(origins, "left_semi").select("folder").distinct().collect()]
-        if affected:
-            draft.replace_folders(table, affected, files.join(draft.read(table, affected), "left_anti"))
+        if folders := folders_holding(table, affected_months):
+            draft.replace_folders(table, folders, files.join(draft.read(table, folders), "left_anti"))
 
-    map_concurrently(draft.spark, remove_from, [name for name in MONTHLY_TABLES if draft.folders(name, months)])
+    affected_months = _months_of(folders_holding(PARSED_LINES, months))
+    map_concurrently(draft.spark, remove_from, MONTHLY_TABLES)
 
 
 def touch_months(draft: Draft, months: Collection[str]) -> None:
     """Note that these month partitions were loaded into, for whatever is kept current from them."""
     draft.notes.setdefault(MONTH_VERSIONS, {}).update(dict.fromkeys(sorted(months), draft.version + 1))
+
+
+def _months_of(folders: Collection[str]) -> set[str]:
+    return {"/".join(folder.split("/")[1 : 1 + len(MONTH)]) for folder in folders}

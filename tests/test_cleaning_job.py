@@ -81,3 +81,12 @@ def test_an_unreadable_state_means_every_file_is_cleaned(clean, output, tmp_path
         part.write_bytes(b"damaged")
     assert clean() == (3, 2, 0)
     assert output.kept_lines().count() == 3
+
+
+def test_a_batch_is_superseded_only_when_all_its_files_are(clean, logs, output):
+    clean()
+    first_text = output.files.path(f"text/{output.state().first().folder}")
+    for path, is_superseded in (("2024/01/15", False), ("deep/er/still/notes", True)):
+        write_log(logs, path, "true")
+        clean()
+        assert (first_text in output.superseded()) == is_superseded

@@ -62,6 +62,14 @@ def test_the_nightly_job_resumes_after_a_stop_at_any_stage(decklens, stop_at, tm
     assert "|Rare|Alpha|Bolt|1|3|33.33|" in decklens("show card_win @reports")
 
 
+def test_stored_by_products(decklens):
+    decklens("load @logs @warehouse")
+    assert "recordskept:2" in decklens("dedup @warehouse @output")
+    assert "|missing_outcome|1|" in decklens("validate @warehouse @output")
+    assert "|mod:AlphaPack|all|2|1|" in decklens("sketch @warehouse @output")
+    assert "|0|1|" in decklens("archetypes @warehouse @mappings @output")
+
+
 def test_tracking_a_landing_folder(spark, decklens, landings, tmp_path):
     decklens(f"track levels --landing {landings['odd']} @output")
     assert sum(row.total for row in TableFolder(spark, tmp_path / "output").read("level_win_rates").collect()) == 1500

@@ -61,6 +61,11 @@ def test_parse_run_logs(spark, data_dir, plain):
     assert_same_rows(logs.parse_run_logs(spark, data_dir), [run.flat() for run in plain.runs])
 
 
+def test_rows_of_changed_files(spark, data_dir, plain):
+    due = plain.due()
+    assert_same_rows(logs.rows_of_changed_files(spark, data_dir), [run.flat() for run in plain.runs if run.path in due])
+
+
 def test_log_schema_drift(spark, data_dir, plain):
     lines, counts = Counter(run.month for run in plain.runs), Counter()
     for run in plain.runs:
