@@ -48,9 +48,11 @@ def audit_lines(listing: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.count_if(verdict != BROKEN).alias("kept"), F.count_if(verdict == BROKEN).alias("skipped"))
     )
-    total = counts.agg(*sums("kept", "skipped"))
-    per_file = without_leftovers(listing).select("file_path").join(counts, "file_path", "left")
-    return per_file.unionByName(total, allowMissingColumns=True).fillna(0)
+    # Files without lines, and the total even of no files, come in as rows without counts.
+    total = listing.sparkSession.range(1).select(F.lit(None).cast("string"))
+    rows = counts.unionByName(without_leftovers(listing).select("file_path").union(total), allowMissingColumns=True)
+    twice = rows.withColumn("file_path", F.explode(F.array("file_path", F.lit(None))))
+    return twice.groupBy("file_path").agg(*sums("kept", "skipped")).fillna(0)
 
 
 def plan_cleaning(listing: DataFrame, state: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from decklens.logs.cleaning import audit_lines
 from decklens.logs.drift import schema_drift
 from decklens.logs.ledger import file_status
 from decklens.logs.parsing import parse_records
+from decklens.operators.partitioning import over_all_cores
 from decklens.plans.load import pending_runs
-from decklens.sources.landing import over_all_cores, read_table
+from decklens.schemas import ORIGIN
+from decklens.sources.landing import read_table
 from decklens.sources.logs import LandedLogs
 from decklens.warehouse.tables import flat_runs
 
@@ -38,4 +40,4 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_all_cores(read_table(spark, data_dir, "log_lines"))
+    return over_all_cores(read_table(spark, data_dir, "log_lines"), ORIGIN)

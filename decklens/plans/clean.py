@@ -15,11 +15,15 @@ from decklens.logs.cleaning import clean_lines, plan_cleaning
 from decklens.operators.joins import Lookup, upsert
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN, TEXT, struct_of
+from decklens.session import temporary_settings
 from decklens.sources.logs import LogSource, only_paths
 from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
 
 log = logging.getLogger(__name__)
 
+# With several files open at once, a task may fall back on a sort of its own that ignores the line numbers.
+KEEP_ROW_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
+
 # Per file: how it was listed, where its lines went, and how many were kept and skipped.
 STATE = struct_of(
     file_path=TEXT,
@@ -125,8 +129,9 @@ def _write_cleaned(draft: Draft, files: Lookup, cleaned: DataFrame) -> DataFrame
     lines = draft.read("lines", [folder])
     # Ranges, not whole files, go to the tasks, so a long file is written in parallel as consecutive parts.
     ordered = lines.dropna(subset="clean_line").repartitionByRange(*ORIGIN).sortWithinPartitions(*ORIGIN)
-    text = ordered.select("file_path", "clean_line")
-    text.write.partitionBy("file_path").text(draft.files.path(f"text/{folder}"))
+    with temporary_settings(draft.spark, KEEP_ROW_ORDER):
+        text = ordered.select("file_path", "clean_line")
+        text.write.partitionBy("file_path").text(draft.files.path(f"text/{folder}"))
     counts = lines.groupBy("file_path").agg(
         F.count_if(F.col("rejected_line").isNull()).alias("kept"), F.count("rejected_line").alias("skipped")
     )

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decklens.functions.lists import constant
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import side_by_side
+from decklens.operators.partitioning import own_tasks_per_group
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.table_folder import Draft, Snapshot
 from decklens.warehouse.store import MONTHLY_TABLES, Warehouse
@@ -54,17 +54,12 @@ def _files_per_month(table: DataFrame, name: str) -> DataFrame:
 
 def _compact(draft: Draft, table: str, target_bytes: int) -> list[str]:
     """Give each fragmented partition its own tasks, one per file that it should have."""
-    task_ranges, tasks = {}, 0
-    for size in partition_sizes(draft, table).collect():
-        wanted = math.ceil(size.size_bytes / target_bytes)
-        if size.files > wanted:
-            task_ranges[size.partition] = {"first": tasks, "count": wanted}
-            tasks += wanted
-    if task_ranges:
-        folders = draft.folders(table, task_ranges)
-        ranges = constant(task_ranges, "map<string, struct<first: int, count: int>>")
-        own = ranges[draft.partition_column(table)]
-        # Hashing the origin keeps the rows of a run together, so that they still compress well.
-        task = own["first"] + F.pmod(F.hash(*ORIGIN), own["count"])
-        draft.replace_folders(table, folders, draft.read(table, folders).repartitionById(tasks, task))
-    return sorted(task_ranges)
+    sizes = partition_sizes(draft, table).collect()
+    wanted = {size.partition: math.ceil(size.size_bytes / target_bytes) for size in sizes}
+    tasks = {size.partition: wanted[size.partition] for size in sizes if size.files > wanted[size.partition]}
+    if tasks:
+        folders = draft.folders(table, tasks)
+        # Dealing rows by their origin keeps those of a run together, so that they still compress well.
+        rows = own_tasks_per_group(draft.read(table, folders), draft.partition_column(table), tasks, ORIGIN)
+        draft.replace_folders(table, folders, rows)
+    return sorted(tasks)

@@ -1,4 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that hold for one step of a job."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,19 @@ SETTINGS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` are left to the cluster."""
     return SparkSession.builder.appName("decklens").config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings within the block and put the session's own back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

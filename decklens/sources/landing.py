@@ -22,15 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Before costly work per line: cut a scan too small to split into even, consecutive stretches of the logs.
-
-    A scan that already has tasks for the cores is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartitionByRange(cores, *schemas.ORIGIN) if scan.rdd.getNumPartitions() * 2 < cores else scan
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table as a stream of its files."""
     # A stream takes a folder or a pattern; as a pattern, the path may also be a single file.

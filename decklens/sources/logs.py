@@ -1,6 +1,7 @@
 """Raw logs, either as real files or landed in two tables."""
 
 import io
+import math
 import os
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens import schemas
-from decklens.functions.paths import DAY_FILE_GLOB
+from decklens.functions.paths import DAY_FILE_GLOB, is_day_file
 from decklens.operators.joins import Lookup
-from decklens.operators.scratch import checkpoint_measuring
-from decklens.sources.landing import file_stream, over_all_cores, read_table
+from decklens.operators.partitioning import over_all_cores, own_tasks_per_group
+from decklens.sources.landing import file_stream, read_table
 
-STRETCH_BYTES = 32 * 1024 * 1024
+STRETCH_BYTES = 8 * 1024 * 1024
+STRETCH_KEY = ["file_path", "start"]
 TASK_BYTES = 128 * 1024 * 1024
-FILE_OPEN_COST_BYTES = 256 * 1024
+FILE_OPEN_COST_BYTES = 64 * 1024
 FOLDER_ENTRIES = "file_path string, size_bytes bigint, mtime_ns bigint, is_folder boolean"
 ARRIVING_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,7 +54,7 @@ class LandedLogs:
         return only_paths(self._files, paths)
 
     def lines(self, files: Lookup) -> DataFrame:
-        return files.join(over_all_cores(self._lines), "left_semi")
+        return files.join(over_all_cores(self._lines, schemas.ORIGIN), "left_semi")
 
 
 class LogFolder:
@@ -86,28 +88,28 @@ class LogFolder:
         """The files' lines up to their listed size, so that a growing file matches its ledger entry.
 
         Long files are read in stretches. The lines of all but a file's last stretch are counted first,
-        which tells each task the number of its first line; no line is shuffled.
+        which tells each task the number of its first line. Each month gets tasks in proportion to its bytes,
+        so that later writes by month need no shuffle of the lines.
         """
-        size, start = F.col("size_bytes"), F.col("start")
+        path, size, start = F.col("file_path"), F.col("size_bytes"), F.col("start")
         starts = F.sequence(F.lit(0), size - 1, F.lit(self.stretch_bytes))
-        stretches, measured = checkpoint_measuring(
+        stretches = (
             files.frame.where(size > 0)
-            .select("file_path", "size_bytes", F.explode(starts).alias("start"))
-            .withColumn("end", F.least(start + self.stretch_bytes, size)),
-            cost=F.sum(F.col("end") - start + FILE_OPEN_COST_BYTES),
+            .select(path, size, F.explode(starts).alias("start"))
+            .withColumn("end", F.least(start + self.stretch_bytes, size))
         )
-        tasks = max(self.spark.sparkContext.defaultParallelism, (measured["cost"] or 0) // TASK_BYTES)
+        month = F.when(is_day_file(path), F.substring(path, 1, 7)).otherwise("elsewhere")
+        costs = dict(files.frame.groupBy(month).agg(F.sum(size + FILE_OPEN_COST_BYTES)).collect())
+        task_cost = min(TASK_BYTES, sum(costs.values()) / self.spark.sparkContext.defaultParallelism)
+        tasks = {name: math.ceil(cost / task_cost) for name, cost in costs.items()}
         lines_before = (
-            stretches.where(F.col("end") < size)
-            .repartition(tasks, "file_path", "start")
+            own_tasks_per_group(stretches.where(F.col("end") < size), month, tasks, STRETCH_KEY)
             .mapInArrow(partial(_count_lines, self._fs, self._base), "file_path string, start long, n long")
-            .withColumn("lines_before", F.sum("n").over(Window.partitionBy("file_path").orderBy("start")))
-        )
-        return (
-            stretches.join(lines_before.hint("merge"), ["file_path", "start"], "left")
-            .repartitionByRange(tasks, "file_path", "start")
-            .mapInArrow(partial(_read_lines, self._fs, self._base), schemas.LOG_LINES)
+            .withColumn("lines_before", F.sum("n").over(Window.partitionBy(path).orderBy(start)))
         )
+        placed = stretches.join(lines_before.hint("merge"), STRETCH_KEY, "left")
+        read = partial(_read_lines, self._fs, self._base)
+        return own_tasks_per_group(placed, month, tasks, STRETCH_KEY).mapInArrow(read, schemas.LOG_LINES)
 
     def arrivals(self) -> DataFrame:
         """The listing of the month folders as a stream that names each file once, when it appears."""

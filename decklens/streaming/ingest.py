@@ -13,9 +13,9 @@ from pyspark.sql.types import StructField, StructType
 from decklens.logs.ledger import due_files
 from decklens.logs.parsing import parse_lines
 from decklens.operators.joins import Lookup
+from decklens.operators.partitioning import over_all_cores
 from decklens.plans.load import load_files
-from decklens.schemas import RUN_RECORDS, TEXT
-from decklens.sources.landing import over_all_cores
+from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT
 from decklens.sources.logs import LogFolder
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import apply_each_batch_once, start
@@ -47,7 +47,7 @@ def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, interval: str |
     """Append a stream of `file_path, line_no, raw_line` to the warehouse."""
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        add_lines(draft, parse_lines(over_all_cores(arrived)))
+        add_lines(draft, parse_lines(over_all_cores(arrived, ORIGIN)))
 
     return apply_each_batch_once(lines, warehouse, "arriving_lines", load, interval)
 

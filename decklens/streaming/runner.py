@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from decklens.session import temporary_settings
 from decklens.sources.table_folder import Draft, TableFolder
 
 LAST_BATCHES = "stream_batches"
@@ -20,18 +21,8 @@ def start(
     """Start a stream. It copies the session's settings as it starts, so `settings` affect only this stream."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", output.files.path(f"_streams/{name}"))
-    conf, settings = output.spark.conf, settings or {}
-    earlier = {key: conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            conf.set(key, value)
+    with temporary_settings(output.spark, settings or {}):
         return writer.start()
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
 
 
 def apply_each_batch_once(

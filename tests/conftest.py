@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from decklens.operators import joins
-from decklens.session import build_session
+from decklens.session import build_session, temporary_settings
 from decklens.sources.files import Folder
 from decklens.sources.table_folder import Draft
 from tests.odd_rows import odd_tables
@@ -54,11 +54,8 @@ def as_if_large(spark, monkeypatch):
     """Take the paths meant for large data: nothing is broadcast and no shuffle collapses into one task."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with temporary_settings(spark, settings):
+        yield
 
 
 @pytest.fixture

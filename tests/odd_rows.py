@@ -8,9 +8,9 @@ from tests.support import DAY, JULY_1, numbered
 PACKS = ["mod:AlphaPack", "mod:alphapack", "mod:PackMulePack", "mod:PackHound", "other:GammaPack", "plain"]
 PACKS += ["mod:AlphaPackV2", "mod:ＡPack", "mod:\U0001f600Pack"]
 CARDS = ["mod:Bolt", "mod:Bolt+1", "mod:Bolt+0", "mod:Ward+12", "mod:Ward", "X+1+2", "X+1", "X+", "+3", "SKIP+1"]
-CARDS += ["mod:Café", "mod:Café", "Basic", "Basic+99999999999", "Basic+1\n", "Basic+٣", " Basic", None]
+CARDS += ["mod:Café", "mod:Cafe\u0301", "Basic", "Basic+99999999999", "Basic+1\n", "Basic+٣", " Basic", None]
 NON_PICKS = ["SKIP", "sKiP", "Singing Bowl", "singing bowl", "SKIPS", None]
-SPACING = ["", "", "", " ", " ", "　 ", "\t"]
+SPACING = ["", "", "", " ", "\u00a0", "\u3000 ", "\t"]
 PATHS = ["2023/12/31", "2024/01/15", "2024/01/a b=c%d", "2024/02/01", "2024/05/09", "2024/07/02"]
 
 PACK_CARDS = """{"mod:AlphaPack": ["Basic"], "mod:BetaPack": ["mod:Bolt", "mod:Ward", null, "X+1"],
@@ -26,7 +26,7 @@ SENT_NAMES = {
 }
 ODD_LINES = [
     b"",
-    "  　\t".encode(),
+    " \u00a0\u3000\t".encode(),
     b"{}",
     b"null",
     b"42",

@@ -23,7 +23,7 @@ READINGS = {
     card_id: {"X+1+2": "X+1", "X+": "X+", "X++1": "X+", "+1": "", "X+1\n": "X+1\n", "X+٣": "X+٣", None: None},
     upgrade_level: {"X+1+2": 2, "X+": 0, "X+007": 7, "X+2147483647": 2147483647, "X+2147483648": 0, None: 0},
     is_real_pick: {"sKip": False, "SKIP+1": True, "Singing Bowl": False, "singing bowl": True, "": True, None: False},
-    pack_pieces: {" a b ,, c　, ,\td,a b": ["a b", "c", "\td", "a b"], "": [], None: []},
+    pack_pieces: {" a b ,,\u00a0c\u3000, ,\td,a b": ["a b", "c", "\td", "a b"], "": [], None: []},
     pack_label: {"mod:PackMulePack": "PackMule", "mod:PackHound": "", "other:APack": "other:A", "a": "a", None: None},
     to_integer: {"2.5": 2, "3.5": 4, "-7": -7, "1e2": 100, "7f": None, "NaN": None, "2147483648": None},
     is_day_file: {"2024/01/x": True, "2024/1/x": False, "2024/01/a/b": False, "2024/01/x.cleaning": False},
@@ -31,13 +31,13 @@ READINGS = {
 CLEANED = {
     '{"b": 1, "a": "\\u00e9\\/", "b": [1.50, 1e3, 10]}': '{"b":[1.5,1000.0,10],"a":"é/"}',
     ' [NaN, -Infinity, "\\u000a\\u0001\\u007f"] ': '[NaN,-Infinity,"\\n\\u0001\x7f"]',
-    '"\\ud83d\\ude00 \\ud83d"': '"\U0001f600 �"',
+    '"\\ud83d\\ude00 \\ud83d"': '"\U0001f600 \ufffd"',
     "9" * 5000: "9" * 5000,
     "null": "null",
     "[" * 100_000: None,
     '{"a":1}{"a":2}': None,
-    "﻿{}": None,
-    " {}": None,
+    "\ufeff{}": None,
+    "\u00a0{}": None,
 }
 
 JSON_VALUES = st.recursive(
@@ -46,14 +46,14 @@ JSON_VALUES = st.recursive(
     | st.dictionaries(st.sampled_from(["event", "host", "master_deck", "card_choices", "picked", "x"]), inner),
     max_leaves=6,
 )
-SPLINTERS = st.sampled_from([b"", b",", b"]", b"}", b"{}", b'"', b"\\", b" ", b"0", b"+", b".", b"//", b"\xff", b"\x0c"])
+SPLINTERS = [b"", b",", b"]", b"}", b"{}", b'"', b"\\", b" ", b"0", b"+", b".", b"//", b"\xff", b"\x0c"]
 
 
 @st.composite
 def damaged_lines(draw):
     line = json.dumps({"event": draw(JSON_VALUES), "x": draw(JSON_VALUES)}).encode()
     at = draw(st.integers(0, len(line)))
-    return line[:at] + draw(SPLINTERS) + line[at + draw(st.integers(0, 1)) :]
+    return line[:at] + draw(st.sampled_from(SPLINTERS)) + line[at + draw(st.integers(0, 1)) :]
 
 
 @pytest.mark.parametrize("function", READINGS, ids=lambda function: function.__name__)

@@ -1,8 +1,10 @@
 """Listing and reading real log files."""
 
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from decklens.operators.joins import Lookup
 from decklens.sources.logs import LogFolder
@@ -12,7 +14,8 @@ PATHS = ["notes.txt", "2024/01/_under", "2024/01/.dot", "2024/01/a b:c*%20.gz",
 
 
 def test_listing_finds_every_file_at_any_depth(spark, tmp_path):
-    files = {path: write_log(tmp_path, path, "line") for path in PATHS} | {"2024/02/0": write_log(tmp_path, "2024/02/0")}
+    files = {path: write_log(tmp_path, path, "line") for path in PATHS}
+    files["2024/02/empty"] = write_log(tmp_path, "2024/02/empty")
     (tmp_path / "2025/01").mkdir(parents=True)
     os.utime(files["notes.txt"], ns=(0, 1_700_000_000_123_456_789))
     expected = [(path, file.stat().st_size, file.stat().st_mtime_ns) for path, file in files.items()]
@@ -50,3 +53,19 @@ def test_a_growing_file_is_read_up_to_its_listed_size(spark, tmp_path):
     listed = Lookup(folder.listing(), "file_path")
     write_log(tmp_path, "2024/01/01", "one", "two", "three")
     assert sorted(line for _, _, line in rows_of(folder.lines(listed))) == [b"one", b"two"]
+
+
+def test_a_long_file_among_short_ones_is_shared_out_and_no_task_mixes_months(spark, tmp_path):
+    write_log(tmp_path, "2024/01/long", *["x" * 999] * 20_000)
+    for day in range(60):
+        write_log(tmp_path, f"2024/0{day % 3 + 1}/{day}", "short")
+    folder = LogFolder(spark, tmp_path, stretch_bytes=100_000)
+    lines = folder.lines(Lookup(folder.listing(), "file_path"))
+    sizes = Counter(rows_of(lines.select(F.spark_partition_id(), F.substring("file_path", 1, 7))))
+    assert len({task for task, _ in sizes}) == len(sizes)
+    assert max(sizes.values()) < 2 * sizes.total() / spark.sparkContext.defaultParallelism
+
+
+def test_an_empty_folder_has_no_lines(spark, tmp_path):
+    folder = LogFolder(spark, tmp_path)
+    assert folder.lines(Lookup(folder.listing(), "file_path")).count() == 0

@@ -206,6 +206,18 @@ def test_recommendations_are_new_to_the_host_and_match_popularity(spark, telemet
         assert sum(later for own in found.values() for _, _, later in own) >= 0.9 * popular_hits
 
 
+def test_recommendations_follow_taste_over_popularity(spark):
+    tastes = {"calm": (["C1", "C2", "C3", "C4"], 120), "wild": (["W1", "W2", "W3", "W4"], 200)}
+    missing = {f"{taste}{n}": (packs, packs[n % 4]) for taste, (packs, hosts) in tastes.items() for n in range(hosts)}
+    records = [
+        record(host, pack_choices=[None, choice(None), *[choice(pack) for pack in packs if pack != untried]])
+        for host, (packs, untried) in missing.items()
+    ]
+    records.append(record("tried all", pack_choices=[choice(pack) for packs, _ in tastes.values() for pack in packs]))
+    firsts = players.pack_recommendations(runs_frame(spark, records)).where(F.col("place") == 1).select("host", "pack")
+    assert dict(rows_of(firsts)) == {host: untried for host, (_, untried) in missing.items()}
+
+
 def test_return_prediction_ranks_returning_hosts_first(spark, telemetry):
     data_dir, runs = telemetry
     recent = Counter(run.host for run in runs if run.host is not None and JULY_1 - 90 * DAY <= run.time < JULY_1)
@@ -239,7 +251,8 @@ def test_uplift_finds_a_planted_effect_and_sees_through_a_confounder(spark):
         rewards = [choice(*(("Fad",) if took_fad else ("SKIP", "Fad"))), None]
         rewards.append(choice(*(("Boon+1", None) if took_boon else (None, "Boon"))))
         won = rng.random() < (0.6 if level == 0 else 0.1) + 0.2 * took_boon
-        records.append(record(f"h{n % 50}" if n % 9 else None, victory=won, ascension_level=level, card_choices=rewards))
+        host = f"h{n % 50}" if n % 9 else None
+        records.append(record(host, victory=won, ascension_level=level, card_choices=rewards))
     found = {row.card: row for row in card_effects.card_pick_uplift(runs_frame(spark, records)).collect()}
     assert set(found) == {"Boon", "Fad"} and found["Fad"].offers == 8000
     assert found["Boon"].uplift == pytest.approx(0.2, abs=0.03)

@@ -52,7 +52,8 @@ ANSWERS = {
 @pytest.fixture
 def inputs(spark):
     catalogue = catalogue_frame(spark, {BETA: ["mod:Bolt", "mod:Ward"], ALPHA: ["mod:Bolt"]}, {"mod:Bolt": "Common"})
-    return lambda **options: ReportInputs(DerivedTables(runs_frame(spark, RECORDS)), catalogue, ReportOptions(**options))
+    tables = DerivedTables(runs_frame(spark, RECORDS))
+    return lambda **options: ReportInputs(tables, catalogue, ReportOptions(**options))
 
 
 @pytest.fixture

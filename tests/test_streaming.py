@@ -103,8 +103,10 @@ def test_a_late_run_merges_sessions_across_months_and_leaves_other_months_alone(
     def send(*seconds):
         inbox.deliver(numbered([record(time=JULY_1 + second, victory=second == 0) for second in seconds]))
         sessions.track_sessions(normalise_runs(inbox.stream), output).awaitTermination()
-        midnight, stored = datetime(2024, 7, 1), sorted(rows_of(sessions.stored_sessions(output)))
-        return [((first - midnight).total_seconds(), (last - first).total_seconds(), *n) for _, first, last, *n in stored]
+        return [
+            ((first - datetime(2024, 7, 1)).total_seconds(), (last - first).total_seconds(), runs, wins)
+            for _, first, last, runs, wins in sorted(rows_of(sessions.stored_sessions(output)))
+        ]
 
     may = (-50 * DAY, 0, 1, 0)
     assert send(-50 * DAY, -7200, 7200, 14400.5) == [may, (-7200, 0, 1, 0), (7200, 0, 1, 0), (14400.5, 0, 1, 0)]
@@ -144,7 +146,7 @@ def test_arriving_files_give_the_tables_of_a_batch_load(spark, tmp_path, stop_af
     streamed, batch = Warehouse(spark, tmp_path / "streamed"), Warehouse(spark, tmp_path / "batch")
     logs = LogFolder(spark, tmp_path / "my logs")
     # The line with a byte-order mark and the cut-off line are made up for the test.
-    write_log(tmp_path, "my logs/2024/02/a b%20c", f"﻿{log_line('x')}", log_line("a"), '{"cut')
+    write_log(tmp_path, "my logs/2024/02/a b%20c", f"\ufeff{log_line('x')}", log_line("a"), '{"cut')
     write_log(tmp_path, "my logs/2024/02/old/01", log_line("x"))
     stop_after_publishing(lambda: ingest.load_arriving_files(logs, streamed))
     write_log(tmp_path, "my logs/2019/01/01", log_line("b"))
