@@ -19,11 +19,11 @@ from decklens.plans.card_totals import refresh_totals
 from decklens.plans.clean import CleanedLogs, clean_changed_files
 from decklens.plans.compact import TARGET_FILE_BYTES, compact_months
 from decklens.plans.curate import store_host_sketches, store_latest_records, store_validated_records
-from decklens.plans.load import load_logs
+from decklens.plans.load import adopt_history, load_logs
 from decklens.plans.nightly import run_nightly
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
 from decklens.session import build_session
-from decklens.sources.landing import stream_table
+from decklens.sources.landing import read_table, stream_table
 from decklens.sources.logs import LogFolder
 from decklens.sources.mappings import card_catalogue, landed_catalogue, read_mapping_files
 from decklens.sources.table_folder import TableFolder
@@ -88,7 +88,7 @@ OPTIONS: dict[str, dict] = {
     "--cleaned": {"required": True, "help": "the folder of the cleaned logs"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--reports": {"required": True, "help": "the folder of the published reports"},
-    "--landing": {"required": True, "help": "a folder with run_records.parquet and mapping_files.parquet"},
+    "--landing": {"required": True, "help": "a folder of landed tables, such as run_records.parquet"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--store": {"help": "store the result as a table in this folder"},
     "--mappings": {"help": "the folder with packCards.json and rarities.json"},
@@ -156,6 +156,14 @@ def load(spark, args):
     return f"files loaded: {result.files_loaded}, files outside the layout: {result.outside_layout.count()}"
 
 
+@command("--landing", "--warehouse")
+def adopt(spark, args):
+    """Start a warehouse from landed run records and the ledger of their files."""
+    history = [read_table(spark, args.landing, name) for name in ("run_records", "ingested_files")]
+    if not adopt_history(Warehouse(spark, args.warehouse), *history):
+        raise ValueError(f"{args.warehouse} already holds a warehouse")
+
+
 @command("--logs", "--warehouse", "--interval")
 def watch(spark, args):
     """Load day files as a stream, each once, as they arrive."""

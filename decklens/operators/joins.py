@@ -27,7 +27,7 @@ class Lookup:
         """Join `facts`, on the left, to the lookup: by broadcast if it is small, else with hot keys salted."""
         if self.size_bytes <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.frame), self.keys, how)
-        key_hash = F.xxhash64(*self.keys)
+        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
         salts = F.when(key_hash.isin(_hot_values(facts, key_hash)), SALTS).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
         copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

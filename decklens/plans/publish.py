@@ -17,6 +17,7 @@ from decklens.sources.table_folder import Snapshot, TableFolder, empty_frame
 
 SUMMARY = "summary"
 SUMMARY_ROWS = struct_of(title=TEXT, description=TEXT, row_count=LongType())
+SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 PACK_OUTCOME_KINDS = {"pack_win", "win_by_asc_and_pack"}
 
 
@@ -44,16 +45,13 @@ class ReportFolder(TableFolder):
         rows = self.report(kind) if all_packs else views.own_packs(self.report(kind))
         return rows.drop("row_no").toDF(*self.captions()[resolve_kind(kind)]["headers"])
 
-    def export_csv(self, target: str, all_packs: bool = True) -> None:
-        """Write each published report as CSV for a spreadsheet, to a new folder named after its title."""
-        for kind, caption in self.captions().items():
-            self.as_sheet(kind, all_packs).write.csv(
-                f"{target}/{caption['title']}",
-                header=True,
-                escape='"',
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-            )
+    def export_csv(self, target: str) -> None:
+        """Write each published report and the summary as CSV for a spreadsheet, to new folders named by title."""
+        sheets = {own["title"]: self.as_sheet(kind, all_packs=True) for kind, own in self.captions().items()}
+        if SUMMARY in self.latest().tables:
+            sheets["Summary"] = self.read(SUMMARY)
+        for title, sheet in sheets.items():
+            sheet.write.options(**SPREADSHEET_CSV).csv(f"{target}/{title}")
 
 
 def publish_reports(inputs: ReportInputs, folder: ReportFolder, kinds: Iterable[str] | None = None) -> None:

@@ -4,7 +4,8 @@ import io
 import math
 import os
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from pathlib import PurePosixPath
 from typing import Protocol
 
@@ -20,6 +21,7 @@ from decklens.operators.joins import Lookup
 from decklens.operators.partitioning import over_all_cores, own_tasks_per_group
 from decklens.sources.landing import file_stream, read_table
 
+MAX_PUSHED_MONTHS = 36
 STRETCH_BYTES = 8 * 1024 * 1024
 STRETCH_KEY = ["file_path", "start"]
 TASK_BYTES = 128 * 1024 * 1024
@@ -54,7 +56,12 @@ class LandedLogs:
         return only_paths(self._files, paths)
 
     def lines(self, files: Lookup) -> DataFrame:
-        return files.join(over_all_cores(self._lines, schemas.ORIGIN), "left_semi")
+        """The files' lines. If they lie in few months, the scan skips the row groups of all other months."""
+        lines, path = self._lines, F.col("file_path")
+        months = files.frame.select(F.substring(path, 1, 7)).distinct().take(MAX_PUSHED_MONTHS + 1)
+        if len(months) <= MAX_PUSHED_MONTHS:
+            lines = lines.where(reduce(or_, [path.startswith(month) for (month,) in months], F.lit(False)))
+        return files.join(over_all_cores(lines, schemas.ORIGIN), "left_semi")
 
 
 class LogFolder:

@@ -21,11 +21,12 @@ def card_catalogue(mapping_files: DataFrame) -> DataFrame:
     """`card, pack, rarity` for every card that either file names, with null for what they don't say.
 
     A card in several packs belongs to the last. A repeated JSON key keeps its first place and last value.
+    A file that is not a JSON object is an error, since it would silently empty the card reports.
     """
     entries = (
         # Two documents need no shuffle.
         mapping_files.coalesce(1)
-        .select("file_name", F.posexplode(F.from_json("json_text", "map<string,string>")))
+        .select("file_name", F.posexplode(F.from_json("json_text", "map<string,string>", {"mode": "FAILFAST"})))
         .groupBy("file_name", "key")
         .agg(F.min("pos").alias("place"), F.max_by("value", "pos").alias("value"))
     )

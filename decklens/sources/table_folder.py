@@ -80,6 +80,12 @@ class Snapshot:
         folder = _path_column(["batch", *self.tables[table].partition_by])
         return self._read_with_batch(table, folders).withColumn("folder", folder).drop("batch")
 
+    def values_by_folder(self, table: str, column: str, folders: Sequence[str]) -> DataFrame:
+        """The distinct values of a column in each of the given folders."""
+        levels = ["batch", *self.tables[table].partition_by]
+        values = self._read_with_batch(table, folders).select(column, *levels).distinct()
+        return values.select(column, _path_column(levels).alias("folder"))
+
     def partition_column(self, table: str) -> Column:
         """The name of the partition that a row of the table belongs to."""
         return _path_column(self.tables[table].partition_by)

@@ -106,7 +106,7 @@ def remove_files(draft: Draft, files: Lookup, months: Collection[str]) -> None:
     def folders_holding(table: str, searched_months: Collection[str]) -> list[str]:
         if not (folders := draft.folders(table, searched_months)):
             return []
-        origins = draft.scan(table, folders).select("file_path", "folder").distinct()
+        origins = draft.values_by_folder(table, "file_path", folders)
         return [row.folder for row in files.join(origins, "left_semi").select("folder").distinct().collect()]
 
     def remove_from(table: str) -> None:

@@ -46,7 +46,7 @@ def test_step_by_step(decklens, tmp_path):
     assert "|Alpha|1|4|25.00|" in decklens("show pack_win @reports")
     assert "|PackWinRate|" in decklens("summary @reports")
     decklens("export @reports @output")
-    assert list((tmp_path / "output/Pack Win Rate").glob("*.csv"))
+    assert {sheet.parent.name for sheet in tmp_path.glob("output/*/*.csv")} == {"Pack Win Rate", "Summary"}
 
 
 def test_the_nightly_job_resumes_after_a_stop_at_any_stage(decklens, stop_at, tmp_path):
@@ -70,6 +70,11 @@ def test_stored_by_products(decklens):
     assert "|0|1|" in decklens("archetypes @warehouse @mappings @output")
 
 
+def test_adopting_a_landing_folder(decklens, landings):
+    decklens(f"adopt --landing {landings['odd']} @warehouse")
+    assert "|1500|" in decklens("insight expansion_enabled @warehouse")
+
+
 def test_tracking_a_landing_folder(spark, decklens, landings, tmp_path):
     decklens(f"track levels --landing {landings['odd']} @output")
     assert sum(row.total for row in TableFolder(spark, tmp_path / "output").read("level_win_rates").collect()) == 1500

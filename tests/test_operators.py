@@ -40,7 +40,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
-    table = spark.range(0, 3001, 3).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    table = spark.range(0, 3001, 3).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("value"))
     joined = Lookup(table, "key").join(skewed, how)
     assert_same_rows(joined, skewed.join(table, "key", how))
     assert largest_task_share(joined) < 0.2

@@ -65,3 +65,7 @@ def test_filters_on_parsed_records_do_not_repeat_the_parse(plan_of):
     plan = plan_of(lambda spark, folder: parse_records(read_table(spark, folder, "log_lines")).where("event.victory"))
     assert plan.count("from_json(StructField(pair") == plan.count("read_json_line(") == 1
     assert "Exchange" not in plan
+
+
+def test_the_months_of_due_files_are_pushed_into_the_scan_of_landed_lines(plan_of):
+    assert re.search(r"PushedFilters: .*StringStartsWith\(file_path", plan_of(logs.rows_of_changed_files))

@@ -10,6 +10,8 @@ from decklens.insights.rates import run_insight
 from decklens.insights.reports import REPORTS, ReportInputs, ReportOptions, win_by_level_report
 from decklens.plans import queries
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
+from decklens.schemas import MAPPING_FILES
+from decklens.sources.mappings import card_catalogue
 from decklens.warehouse.tables import DerivedTables
 from tests.support import all_files, assert_same_rows, catalogue_frame, choice, record, rows_of, runs_frame
 
@@ -78,6 +80,12 @@ def test_an_unknown_kind_is_refused(inputs, folder):
             job()
 
 
+def test_a_malformed_mapping_file_is_an_error(spark):
+    files = spark.createDataFrame([("packCards.json", '{"A": ["a"],}'), ("rarities.json", "{}")], MAPPING_FILES)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        card_catalogue(files).collect()
+
+
 def test_publishing_one_report_replaces_it_whole_and_leaves_the_others(inputs, folder):
     publish_reports(inputs(), folder)
     publish_reports(inputs(min_support=3, namespace="m"), folder, ["pack_win"])
