@@ -34,16 +34,20 @@ def latest_records(records: DataFrame) -> DataFrame:
     return runs.select("record.*", "copies", "conflicting")
 
 
+def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:
+    """Just the given columns of each run's latest record."""
+    latest = F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("latest")
+    return runs.groupBy(*run_identity(F.col("play_id"))).agg(latest).select("latest.*")
+
+
 def duplicate_bias(runs: DataFrame) -> DataFrame:
     """Each pack's published win rate beside the one from one record per run and one entry per pack."""
     reported = pack_win_rate(DerivedTables(runs), min_support=1).select(
         "pack", F.col("total").alias("reported_total"), F.col("win_rate").alias("reported_rate")
     )
     clean = (
-        runs.where(F.col("play_id").isNotNull())
-        .groupBy("play_id")
-        .agg(F.max(F.struct(*ARRIVAL_ORDER, "victory", "current_packs_csv")).alias("latest"))
-        .select("latest.victory", F.explode(distinct_packs("latest.current_packs_csv")).alias("pack"))
+        latest_runs(runs.where(F.col("play_id").isNotNull()), "victory", "current_packs_csv")
+        .select("victory", F.explode(distinct_packs("current_packs_csv")).alias("pack"))
         .groupBy("pack")
         .agg(*outcome_counts("clean_total"))
         .select("pack", "clean_total", F.try_divide("wins", "clean_total").alias("clean_rate"))

@@ -22,6 +22,11 @@ def as_set(values: Column | str) -> Column:
     return F.array_except(or_empty(values), F.array(F.lit(None)))
 
 
+def pick_first() -> Column:
+    """The `picked` text of a draft or reward, even a null one, followed by its `not_picked` ones."""
+    return F.concat(F.array("picked"), or_empty("not_picked"))
+
+
 def list_sum(numbers: Column | str) -> Column:
     """The sum of a list of doubles."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.functions.statistics import outcome_counts, sums
-from decklens.operators.joins import join_key_totals
-from decklens.schemas import ORIGIN
+from decklens.operators.joins import salted_join
 from decklens.warehouse.tables import Holdings, RunTables
 
 DEFAULT_MIN_SUPPORT = 100
@@ -131,9 +130,10 @@ def run_insight(kind: str, tables: RunTables, min_support: int = DEFAULT_MIN_SUP
 
 
 def _matched_outcomes(tables: RunTables, holdings: Holdings, item: str, *by: str) -> DataFrame:
-    outcomes = {"wins": F.count_if("victory"), "total": F.count("*")}
-    matched = join_key_totals(holdings.rows, tables.table("runs"), "play_id", ORIGIN, outcomes, by)
-    return matched.select(holdings.items.alias(item), *by, *outcomes).groupBy(item, *by).agg(*sums(*outcomes))
+    """Runs are summed per play id before the join, so the copies of a run are counted without pairing up."""
+    outcomes = tables.table("runs").groupBy("play_id", *by).agg(*outcome_counts("total"))
+    matched = salted_join(holdings.rows, outcomes, ["play_id"], tables.hot_play_ids)
+    return holdings.unpack(matched).groupBy(item, *by).agg(*sums("wins", "total"))
 
 
 def _supported_win_rates(outcomes: DataFrame, min_support: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.cards import deck_outcomes
+from decklens.analytics.quality import latest_runs
 from decklens.functions.cards import distinct_cards, taken_card
 from decklens.functions.lists import computed_once, list_size
 from decklens.models.choices import each_option, estimate_choice_scores, option_chance, with_strengths
@@ -53,7 +54,8 @@ def card_pick_uplift(runs: DataFrame) -> DataFrame:
 
     Both the pick and the outcome are first predicted from what was known at the reward: the pick from the
     other options, the outcome from level, host, stage and earlier picks. The uplift is the slope of the
-    unexplained outcome on the unexplained pick (Robinson, 1988), with a robust standard error.
+    unexplained outcome on the unexplained pick (Robinson, 1988), with a robust standard error. A run that was
+    resent counts once.
     """
     rewards = checkpoint(_rewards(_with_starting_prospects(runs)))
     scores = estimate_choice_scores(rewards.select("options", F.lit(1).alias("count")))["score"]
@@ -76,7 +78,8 @@ def card_pick_uplift(runs: DataFrame) -> DataFrame:
 
 def _with_starting_prospects(runs: DataFrame) -> DataFrame:
     """Add the level's win rate and the host's edge over it, the latter from the host's other runs only."""
-    runs = runs.select(*ORIGIN, "host", "ascension_level", F.col("victory").cast("double").alias("won"), "card_choices")
+    runs = checkpoint(latest_runs(runs, *ORIGIN, "host", "ascension_level", "victory", "card_choices"))
+    runs = runs.withColumn("won", F.col("victory").cast("double"))
     levels = runs.groupBy("ascension_level").agg(F.avg("won").alias("level_rate"))
     runs, edge = Lookup(levels, "ascension_level").join(runs), F.col("won") - F.col("level_rate")
     hosts = runs.groupBy("host").agg(F.sum(edge).alias("host_edge"), F.count("*").alias("host_runs"))

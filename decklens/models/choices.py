@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decklens.analytics.quality import latest_runs
 from decklens.functions.cards import distinct_cards, is_real_pick
-from decklens.functions.lists import as_set, computed_once, list_sum, or_empty
+from decklens.functions.lists import as_set, computed_once, list_sum, pick_first
 from decklens.models.holdout import DEFAULT_CUTOFF, split_at
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.graphs import Graph, page_rank
@@ -19,11 +20,6 @@ from decklens.schemas import ORIGIN
 MAX_NEWTON_STEPS = 100
 
 
-def pick_first() -> Column:
-    """The `picked` text of a choice, followed by its `not_picked` ones."""
-    return F.concat(F.array("picked"), or_empty("not_picked"))
-
-
 def estimate_choice_scores(choices: DataFrame) -> pd.DataFrame:
     """`offers, picks, score` by option, from rows of distinct `options`, the pick first, met `count` times.
 
@@ -104,9 +100,13 @@ def taken_rewards(runs: DataFrame, *keep: str) -> DataFrame:
 
 
 def card_pick_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """For each card offered from the cut-off on, its chance of being taken, learned from earlier rewards."""
+    """For each card offered from the cut-off on, its chance of being taken, learned from earlier rewards.
+
+    Every later record is scored, but a run that was resent teaches the model only once.
+    """
     earlier, later = split_at(runs, cutoff)
-    fitted = estimate_choice_scores(checkpoint(taken_rewards(earlier).select("options", F.lit(1).alias("count"))))
+    rewards = taken_rewards(latest_runs(earlier, "card_choices"))
+    fitted = estimate_choice_scores(checkpoint(rewards.select("options", F.lit(1).alias("count"))))
     offers = each_option(with_strengths(taken_rewards(later, *ORIGIN), fitted["score"]), "card")
     picked = F.col("place") == 0
     return offers.select(*ORIGIN, "choice_no", "card", picked.alias("picked"), option_chance().alias("pick_chance"))

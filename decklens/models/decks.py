@@ -32,13 +32,13 @@ def frequent_card_sets(runs: DataFrame, catalogue: DataFrame, min_decks: int = 1
     won_decks = runs.where("victory").select(numbers.cast("array<int>").alias("items"))
     decks, measured = checkpoint_measuring(won_decks, wins=F.count("*"))
     found = frequent_sets(decks, len(cards), max(min_decks, -(-measured["wins"] // one_in)))
-    sets = [
-        ([cards[number] for number in members], len(members), count, count / measured["wins"])
-        for members, count in found.items()
-        if len(members) > 1
-    ]
-    schema = "cards array<string>, set_size int, won_decks bigint, support double"
-    return distribute(runs, pd.DataFrame(sets, columns=range(4)), schema)
+    names = constant(cards, "array<string>")
+    return found.where(F.array_size("items") > 1).select(
+        F.transform("items", lambda number: names[number]).alias("cards"),
+        F.array_size("items").alias("set_size"),
+        F.col("baskets").alias("won_decks"),
+        F.try_divide("baskets", F.lit(measured["wins"])).alias("support"),
+    )
 
 
 def card_communities(runs: DataFrame, catalogue: DataFrame, min_decks: int = 5, min_lift: int = 2) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decklens.analytics.quality import latest_runs
 from decklens.functions.lists import list_sum
 from decklens.functions.packs import distinct_packs
 from decklens.functions.statistics import sigmoid
@@ -21,6 +22,7 @@ from decklens.models.holdout import DEFAULT_CUTOFF, split_at
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.joins import Lookup
 from decklens.operators.parameters import SymmetricMatrix, collect_parameters, distribute, values_of
+from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN
 
 PENALTY = 10.0
@@ -89,9 +91,14 @@ def skill_adjusted_packs(runs: DataFrame) -> DataFrame:
 
 
 def win_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The `win_chance` of each run from the cut-off on, from earlier runs and what is known at its start."""
+    """The `win_chance` of each run from the cut-off on, from earlier runs and what is known at its start.
+
+    Every later record is scored, but a run that was resent teaches the model only once.
+    """
+    settings = ("ascension_level", "character", "expansion_enabled")
     earlier, later = split_at(runs, cutoff)
-    traits = run_traits("ascension_level", "character", "expansion_enabled")
+    earlier = checkpoint(latest_runs(earlier, "host", "victory", "current_packs_csv", *settings))
+    traits = run_traits(*settings)
     model = fit_trait_effects(earlier, traits)
     surprise = F.col("victory").cast("int") - model.expected(traits)
     skills = (

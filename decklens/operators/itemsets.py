@@ -1,8 +1,8 @@
 """Frequent sets of items, found one size at a time (Apriori) with bitmap counting.
 
-MLlib's FP-growth sends all baskets that hold an item to one task. Here baskets never move: every task counts
-the candidate sets in its own baskets, and only the counts are shuffled. How many sets are frequent depends on
-the share asked for, not on the number of baskets.
+Baskets never move: every task counts the candidate sets in its own baskets, and only the counts are shuffled.
+How many sets are frequent depends on the share asked for, not on the number of baskets. Should they be too many
+to hand to the tasks, MLlib's FP-growth takes over, which holds no candidates but shuffles the baskets by item.
 """
 
 from collections.abc import Iterator
@@ -10,38 +10,47 @@ from functools import partial
 from itertools import combinations, groupby, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decklens.functions.statistics import sums
-from decklens.operators.parameters import collect_parameters
+from decklens.operators.parameters import collect_parameters, distribute
 
-CANDIDATES_PER_PASS = 500_000
+MAX_HELD_SETS = 1_000_000
 CANDIDATES_PER_STEP = 256
 
 ItemSet = tuple[int, ...]
 
 
-def frequent_sets(baskets: DataFrame, items: int, min_baskets: int) -> dict[ItemSet, int]:
-    """Every set that lies in `min_baskets` baskets or more, with that number.
+def frequent_sets(baskets: DataFrame, items: int, min_baskets: int) -> DataFrame:
+    """`items, baskets` for every set that lies in `min_baskets` baskets or more.
 
-    The column `items` lists a basket's items as numbers below `items`; negative numbers are ignored.
+    The column `items` of the input lists a basket's items as numbers below `items`; -1 is ignored.
     """
     found: dict[ItemSet, int] = {}
-    candidates: Iterator[ItemSet] = ((item,) for item in range(items))
-    while True:
-        level: dict[ItemSet, int] = {}
-        while some := list(islice(candidates, CANDIDATES_PER_PASS)):
-            count = partial(_count_candidates, np.array(some, np.int32), items)
-            totals = baskets.mapInArrow(count, "candidate long, baskets long").groupBy("candidate")
-            frequent = collect_parameters(totals.agg(*sums("baskets")).where(F.col("baskets") >= min_baskets))
-            level |= {some[candidate]: total for candidate, total in frequent.itertuples(index=False)}
-        if not level:
-            return found
+    candidates: list[ItemSet] = [(item,) for item in range(items)]
+    while candidates:
+        if len(found) + len(candidates) > MAX_HELD_SETS:
+            return _grown_sets(baskets, min_baskets)
+        count = partial(_count_candidates, np.array(candidates, np.int32), items)
+        totals = baskets.mapInArrow(count, "candidate long, baskets long").groupBy("candidate").agg(*sums("baskets"))
+        frequent = collect_parameters(totals.where(F.col("baskets") >= min_baskets))
+        level = {candidates[number]: total for number, total in frequent.itertuples(index=False)}
         found |= level
-        candidates = _next_candidates(level)
+        candidates = list(islice(_next_candidates(level), MAX_HELD_SETS + 1))
+    sets = pd.DataFrame({"items": list(found), "baskets": list(found.values())})
+    return distribute(baskets, sets, "items array<int>, baskets bigint")
+
+
+def _grown_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    distinct = baskets.select(F.array_except("items", F.lit([-1])).alias("items"))
+    share = (min_baskets - 0.5) / max(baskets.count(), min_baskets)
+    sets = FPGrowth(minSupport=share).fit(distinct).freqItemsets
+    return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
 
 
 def _next_candidates(level: dict[ItemSet, int]) -> Iterator[ItemSet]:

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decklens.functions.statistics import sums
 from decklens.operators.scratch import checkpoint_measuring
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
+HOT_KEY_SAMPLE = 0.01
+MIN_SAMPLED_ROWS = 5
 
 
 class Lookup:
@@ -27,61 +28,45 @@ class Lookup:
         """Join `facts`, on the left, to the lookup: by broadcast if it is small, else with hot keys salted."""
         if self.size_bytes <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.frame), self.keys, how)
-        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
-        salts = F.when(key_hash.isin(_hot_values(facts, key_hash)), SALTS).otherwise(1)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-        copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-
-def _hot_values(frame: DataFrame, value: Column) -> list:
-    """The values of more than 1/SALTS of the rows, of which there are fewer than SALTS."""
-    counts, measured = checkpoint_measuring(frame.groupBy(value.alias("value")).count(), rows=F.sum("count"))
-    hot = counts.where(F.col("count") * SALTS > (measured["rows"] or 0))
-    return [row.value for row in hot.collect()]
-
-
-def join_key_totals(
-    facts: DataFrame,
-    source: DataFrame,
-    key: str,
-    row_id: Sequence[str],
-    totals: dict[str, Column],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Give each fact the additive `totals` of all `source` rows with its key, once per value of `by`.
+        return salted_join(facts, self.frame, self.keys, hot_keys(facts, self.keys), how)
+
 
-    This stands in for a many-to-many join that is only summed afterwards, without making its pairs.
-    Every fact must stem from a source row and share that row's key and `row_id`. Both sides are salted
-    by `row_id`, so a key's totals are copied only to the salts that it really has: one for a key that
-    occurs once, all of them for a hot key. Null keys match nothing.
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold more than 1/SALTS of the rows, of which there are fewer than SALTS.
+
+    A sample is enough to find them: the answer decides only how a join is spread, never what it returns.
     """
-    salt = F.pmod(F.hash(*row_id), F.lit(SALTS))
-    has_key = F.col(key).isNotNull()
-    totals_by_salt = (
-        source.where(has_key)
-        .groupBy(key, *by, salt.alias("_salt"))
-        .agg(*[total.alias(name) for name, total in totals.items()])
-        .withColumn("_salts", F.collect_set("_salt").over(Window.partitionBy(key)))
-        .groupBy(key, *by, "_salts")
-        .agg(*sums(*totals))
-        .select(key, *by, *totals, F.explode("_salts").alias("_salt"))
-    )
-    salted = facts.where(has_key).withColumn("_salt", salt)
-    return salted.join(totals_by_salt.hint("merge"), [key, "_salt"]).drop("_salt")
+    sampled = frame.select(_key_hash(keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sampled.rollup("key").agg(F.count("*").alias("rows")).where(F.col("rows") >= MIN_SAMPLED_ROWS)
+    largest = dict(counts.orderBy(F.desc("rows"), "key").take(SALTS))
+    total = largest.pop(None, 0)
+    return [key for key, rows in largest.items() if rows * SALTS > total]
+
+
+def salted_join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[int], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that deals the facts of each `hot` key over many tasks. `other` has few rows per key."""
+    if not hot:
+        return facts.join(other.hint("merge"), list(keys), how)
+    salts = F.when(_key_hash(keys).isin(hot), SALTS).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, from `updates` where it has one. A null key is a key; each side is read once."""
     values = [name for name in updates.columns if name not in keys]
-    both = (
-        stored.select(*updates.columns, F.lit(0).alias("_age"))
-        .unionByName(updates.withColumn("_age", F.lit(-1)))
-    )
-    newest = both.groupBy(*keys).agg(F.min_by(F.struct(*values), "_age").alias("_newest"))
+    both = stored.select(*updates.columns, F.lit(False).alias("_new")).union(updates.withColumn("_new", F.lit(True)))
+    newest = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*updates.columns)
 
 
 def side_by_side(keys: Sequence[str], *counts: DataFrame) -> DataFrame:
     """Several counts by the same keys as one table, with 0 where one of them lacks a key."""
     return reduce(lambda left, right: left.join(right, list(keys), "full"), counts).fillna(0)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])

@@ -18,7 +18,7 @@ from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import Lookup
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
-from decklens.warehouse.tables import TABLE_BUILDERS, Holdings, normalise_runs
+from decklens.warehouse.tables import TABLE_BUILDERS, Holdings, RunTables, normalise_runs
 
 PARSED_LINES = "parsed_lines"
 LEDGER = "ledger"
@@ -26,7 +26,7 @@ MONTHLY_TABLES = (*TABLE_BUILDERS, PARSED_LINES)
 MONTH_VERSIONS = "month_versions"
 
 
-class StoredTables:
+class StoredTables(RunTables):
     """One consistent state of a warehouse. Before the first load, all its tables are empty."""
 
     def __init__(self, snapshot: Snapshot):
@@ -38,11 +38,11 @@ class StoredTables:
         return self.snapshot.read(name, self.snapshot.folders(name, months))
 
     def packs_held(self) -> Holdings:
-        return Holdings(self.table("packs_present").select("play_id", *ORIGIN, "pack"), F.col("pack"))
+        return Holdings(self.table("packs_present").select("play_id", *ORIGIN, "pack"))
 
     def cards_held(self) -> Holdings:
         copies = self.table("cards").where(F.col("context") == "final")
-        return Holdings(copies.select("play_id", *ORIGIN, "card_id"), F.col("card_id"))
+        return Holdings(copies.select("play_id", *ORIGIN, F.col("card_id").alias("card")))
 
     def records(self) -> DataFrame:
         """The loaded run records, nested."""

@@ -1,15 +1,19 @@
 """From run records to runs, and from runs to the five warehouse tables. Nothing here shuffles."""
 
-from typing import NamedTuple, Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.functions.cards import card_id, is_real_pick, upgrade_level
-from decklens.functions.lists import list_size, or_empty
+from decklens.functions.lists import list_size, pick_first
 from decklens.functions.packs import pack_pieces
 from decklens.functions.paths import path_month
 from decklens.functions.times import instant
+from decklens.operators.joins import hot_keys
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.landing import read_table
 
@@ -68,9 +72,8 @@ def card_offers(runs: DataFrame, *keep: str) -> DataFrame:
     """
     rewards = runs.select(*keep, F.posexplode("card_choices").alias("index", "reward"))
     rewards = rewards.select(*keep, "index", "reward.*").withColumn("taken", is_real_pick(F.col("picked")))
-    options = F.concat(F.array("picked"), or_empty("not_picked"))
     return (
-        rewards.select(*keep, "index", "taken", F.posexplode(options).alias("place", "text"))
+        rewards.select(*keep, "index", "taken", F.posexplode(pick_first()).alias("place", "text"))
         .where(F.col("taken") | (F.col("place") > 0))
         .select(
             *keep,
@@ -122,11 +125,10 @@ def present_pack_rows(runs: DataFrame) -> DataFrame:
 
 def pack_choice_rows(runs: DataFrame) -> DataFrame:
     """The table `pack_choices`: per draft a row for the pick, even a missing one, and one per other pack."""
-    options = F.concat(F.array("picked"), or_empty("not_picked"))
     place, pack = F.col("place"), F.col("pack")
     return (
         runs.select(*RUN_KEY, *ORIGIN, F.inline("pack_choices"))
-        .select(*RUN_KEY, *ORIGIN, F.posexplode(options).alias("place", "pack"))
+        .select(*RUN_KEY, *ORIGIN, F.posexplode(pick_first()).alias("place", "pack"))
         .select(
             *RUN_KEY,
             F.when(place == 0, pack).alias("picked_pack"),
@@ -155,26 +157,34 @@ TABLE_BUILDERS = {
 
 
 class Holdings(NamedTuple):
-    """`rows` with a play id and an origin, and the expression that gives each row's `items`, one or many."""
+    """`rows` with a play id and an origin, and the step that will `unpack` them into one row per pack or card."""
 
     rows: DataFrame
-    items: Column
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-class RunTables(Protocol):
+class RunTables(ABC):
     """The warehouse tables as insights see them, whether stored or derived on the fly."""
 
+    @abstractmethod
     def table(self, name: str) -> DataFrame:
         """One of the five tables. Each row ends with the file and line that it came from."""
 
+    @abstractmethod
     def packs_held(self) -> Holdings:
-        """The packs present in each run."""
+        """Each `pack` present in each run."""
 
+    @abstractmethod
     def cards_held(self) -> Holdings:
-        """The card copies in each run's final deck."""
+        """Each copy of a `card` in each run's final deck."""
 
+    @cached_property
+    def hot_play_ids(self) -> list[int]:
+        """The play ids that every join on them has to salt."""
+        return hot_keys(self.table("runs").dropna(subset="play_id"), ["play_id"])
 
-class DerivedTables:
+
+class DerivedTables(RunTables):
     """The tables as views of runs. Lists cross shuffles whole and are taken apart afterwards."""
 
     def __init__(self, runs: DataFrame):
@@ -184,12 +194,16 @@ class DerivedTables:
         return TABLE_BUILDERS[name](self.runs)
 
     def packs_held(self) -> Holdings:
-        rows = self.runs.select("play_id", *ORIGIN, "current_packs_csv")
-        return Holdings(rows, F.explode(pack_pieces("current_packs_csv")))
+        def unpack(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("pack", F.explode(pack_pieces("current_packs_csv")))
+
+        return Holdings(self.runs.select("play_id", *ORIGIN, "current_packs_csv"), unpack)
 
     def cards_held(self) -> Holdings:
-        rows = self.runs.select("play_id", *ORIGIN, "master_deck")
-        return Holdings(rows, F.explode(F.transform("master_deck", card_id)))
+        def unpack(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("text", F.explode("master_deck")).withColumn("card", card_id(F.col("text")))
+
+        return Holdings(self.runs.select("play_id", *ORIGIN, "master_deck"), unpack)
 
 
 def landed_tables(spark: SparkSession, data_dir: str) -> DerivedTables:

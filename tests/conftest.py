@@ -53,6 +53,7 @@ def data_dir(request, landings):
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for large data: nothing is broadcast and no shuffle collapses into one task."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with temporary_settings(spark, settings):
         yield

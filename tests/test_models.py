@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklens.models import card_effects, choices, decks, players, queries, skill
+from decklens.schemas import ORIGIN
 from decklens.warehouse.tables import landed_runs
 from tests.plain_runs import area_under_roc, indicator_matrix, log_loss, modularity, packs_by_card, plain_runs
 from tests.support import DAY, JULY_1, assert_same_rows, catalogue_frame, choice, record, rows_of, runs_frame
@@ -235,6 +236,14 @@ def test_predictions_never_see_what_they_predict(spark, landings):
         assert_same_rows(model(runs.where(~is_later)).drop(answer), model(runs).drop(answer))
 
 
+@pytest.mark.parametrize("model", [skill.win_prediction, choices.card_pick_prediction])
+def test_a_flood_of_copies_teaches_a_model_nothing(spark, landings, model):
+    runs = landed_runs(spark, landings["sample"])
+    one = runs.where(F.col("play_id").isNotNull() & (F.col("epoch_time") < JULY_1)).orderBy(*ORIGIN).limit(1)
+    flood = one.withColumn("line_no", F.explode(F.sequence(F.lit(-3000), F.lit(-1))))
+    assert_same_rows(model(runs.unionByName(flood)), model(runs))
+
+
 @pytest.mark.parametrize("model", [skill.win_prediction, choices.card_pick_prediction, players.host_return_prediction])
 def test_chances_stay_inside_zero_and_one_on_odd_rows_and_without_training(spark, landings, model):
     odd = landed_runs(spark, landings["odd"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from decklens.analytics.queries import linked_hosts
 from decklens.operators import cooccurrence, itemsets, parameters
 from decklens.operators.components import connected_components
-from decklens.operators.joins import Lookup, join_key_totals, upsert
+from decklens.operators.joins import Lookup, hot_keys, salted_join, upsert
 from decklens.operators.ordering import in_ordered_chunks, renumber
 from decklens.operators.scratch import new_folder, shared_folder
 from tests.plain_runs import plain_runs
@@ -46,14 +46,18 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert largest_task_share(joined) < 0.2
 
 
-def test_key_totals_equal_the_summed_pairs_and_spread_the_hot_key(skewed, as_if_large):
-    rows = skewed.withColumn("colour", F.col("id") % 3)
-    joined = join_key_totals(skewed, rows, "key", ["id"], {"total": F.count("*")}, ["colour"])
-    totals = rows.groupBy("key", "colour").agg(F.count("*").alias("total"))
+def test_a_salted_join_with_several_rows_per_key_spreads_the_hot_key(skewed, as_if_large):
+    totals = skewed.groupBy("key", (F.col("id") % 3).alias("colour")).count()
+    joined = salted_join(skewed, totals, ["key"], hot_keys(skewed, ["key"]))
     assert_same_rows(joined, skewed.join(totals, "key"))
     assert largest_task_share(joined) < 0.2
 
 
+def test_only_hot_keys_are_found(skewed):
+    assert len(hot_keys(skewed.dropna(), ["key"])) == 1
+    assert hot_keys(skewed, ["id"]) == hot_keys(skewed.limit(0), ["key"]) == []
+
+
 def test_ordered_chunks_cut_through_a_hot_key(skewed, as_if_large):
     chunked = in_ordered_chunks(skewed.dropna(), ["key", "id"]).select("key", "id", "chunk", "position")
     rows = sorted(rows_of(chunked))
@@ -88,15 +92,17 @@ def test_gram_matrix_survives_a_full_buffer(spark, monkeypatch):
     assert_same_rows(cells, [(*pair, total) for pair, total in expected.items()])
 
 
-def test_frequent_sets_with_more_candidates_than_one_pass_takes(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 9)
+@pytest.mark.parametrize("held_sets", [9, 30, 1000])
+def test_frequent_sets_are_the_same_within_and_beyond_the_bound(spark, monkeypatch, held_sets):
+    monkeypatch.setattr(itemsets, "MAX_HELD_SETS", held_sets)
     rng = random.Random(5)
     baskets = [[rng.randint(-1, 5) for _ in range(rng.randint(0, 8))] for _ in range(300)]
     subsets = Counter(
         subset for basket in baskets for size in range(1, 7) for subset in combinations(sorted({*basket} - {-1}), size)
     )
     frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<int>")
-    assert itemsets.frequent_sets(frame, 6, 15) == {subset: n for subset, n in subsets.items() if n >= 15}
+    expected = [(list(subset), count) for subset, count in subsets.items() if count >= 15]
+    assert_same_rows(itemsets.frequent_sets(frame, 6, 15), expected)
 
 
 def assert_components(spark, edges):

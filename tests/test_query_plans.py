@@ -14,7 +14,7 @@ from decklens.warehouse import queries as warehouse
 FIELDS_READ = {
     insights.win_rate_by_level: {"victory", "ascension_level"},
     insights.card_pick_rate: {"card_choices", "picked", "not_picked"},
-    insights.card_win_rate: {"file_path", "line_no", "play_id", "victory", "master_deck"},
+    insights.card_win_rate: {"play_id", "victory", "master_deck"},
     analytics.pack_pair_synergy: {"victory", "current_packs"},
     analytics.host_retention: {"host", "epoch_time"},
 }

@@ -9,6 +9,7 @@ import pytest
 import decklens
 from decklens.sources.landing import TABLE_SCHEMAS
 from decklens.sqlspec import sql_specifications
+from decklens.warehouse.tables import landed_tables
 from tests.support import assert_same_rows
 
 SPECIFICATIONS = sql_specifications()
@@ -35,4 +36,5 @@ def test_query_matches_its_sql(spark, name, data_dir):
 
 @pytest.mark.parametrize("name", SPLIT_OVER_TASKS)
 def test_hot_keys_split_over_tasks_give_the_same_rows(spark, name, landings, as_if_large):
+    assert landed_tables(spark, landings["odd"]).hot_play_ids
     assert_matches_sql(spark, name, landings["odd"])
