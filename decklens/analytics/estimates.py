@@ -1,13 +1,12 @@
 """Answers with a stated error, from summaries whose size does not grow with the runs."""
 
-from collections.abc import Iterator
 from functools import partial
 from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.packs import pack_outcomes
@@ -15,10 +14,12 @@ from decklens.functions.lists import list_size
 from decklens.functions.packs import distinct_packs
 from decklens.functions.statistics import sums
 from decklens.operators.scratch import checkpoint_measuring
+from decklens.schemas import Batches
 
 SKETCH_BITS = 14
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 1000
+MIN_RESAMPLE_SHARE = 0.75
 
 
 def monthly_host_sketches(runs: DataFrame) -> DataFrame:
@@ -83,6 +84,9 @@ def pack_win_bootstrap(runs: DataFrame, resamples: int = 1000, min_hosts: int =
     In each resample a host is drawn a Poisson(1) number of times, the form that sampling with replacement
     takes at scale. The draws depend only on the host's name, so a host weighs the same in all its packs
     and in any task that computes it again.
+
+    A resample that misses a dominant host is far smaller than the data and would overstate the error. One with
+    less than `MIN_RESAMPLE_SHARE` of a pack's runs has its surplus of wins spread over that many runs.
     """
     tallies = pack_outcomes(runs.where(F.col("host").isNotNull()), "host")
     totals = (
@@ -92,20 +96,22 @@ def pack_win_bootstrap(runs: DataFrame, resamples: int = 1000, min_hosts: int =
         .mapInArrow(partial(_resampled, resamples), "pack string, resample int, hosts long, runs long, wins long")
         .groupBy("pack", "resample")
         .agg(*sums("hosts", "runs", "wins"))
-        .withColumn("win_rate", F.try_divide("wins", "runs"))
     )
-    as_observed = F.col("resample") == 0
-    resampled_rate = F.when(~as_observed, F.col("win_rate"))
-    packs = totals.groupBy("pack").agg(
-        *[F.max(F.when(as_observed, F.col(name))).alias(name) for name in ("hosts", "runs", "win_rate")],
-        F.round(F.stddev(resampled_rate), 12).alias("std_error"),
-        F.percentile(resampled_rate, [0.025, 0.975]).alias("ends"),
+    as_observed = F.struct("hosts", "runs", F.try_divide("wins", "runs").alias("win_rate"))
+    surplus = F.col("wins") - F.col("observed.win_rate") * F.col("runs")
+    rate = F.col("observed.win_rate") + surplus / F.greatest("runs", F.col("observed.runs") * MIN_RESAMPLE_SHARE)
+    packs = (
+        totals.withColumn("observed", F.first(as_observed).over(Window.partitionBy("pack").orderBy("resample")))
+        .where(F.col("resample") > 0)
+        .groupBy("pack", "observed")
+        .agg(F.round(F.stddev(rate), 12).alias("std_error"), F.percentile(rate, [0.025, 0.975]).alias("ends"))
+        .select("pack", "observed.*", "std_error", "ends")
     )
     ends = {"rate_low": F.least(F.get("ends", 0), "win_rate"), "rate_high": F.greatest(F.get("ends", 1), "win_rate")}
     return packs.where(F.col("hosts") >= min_hosts).withColumns(ends).drop("ends")
 
 
-def _heavy_in_block(error: float, batches) -> Iterator[pa.RecordBatch]:
+def _heavy_in_block(error: float, batches: Batches) -> Batches:
     """Each block's heavy loadouts, and all its other runs with packs under a null loadout."""
     for batch in batches:
         loadouts = batch["loadout"].filter(pc.not_equal(batch["loadout"], ""))
@@ -120,14 +126,16 @@ def _heavy_in_block(error: float, batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _resampled(resamples: int, batches) -> Iterator[pa.RecordBatch]:
+def _resampled(resamples: int, batches: Batches) -> Batches:
     """A task's hosts, runs and wins per pack in each resample. Resample 0 draws every host once."""
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         seeds, host = np.unique(batch["seed"].to_numpy(), return_inverse=True)
         draws = np.column_stack([np.ones(len(seeds)), _poisson_draws(seeds, resamples)])
         tallies = np.stack([np.ones(len(batch)), batch["runs"].to_numpy(), batch["wins"].to_numpy()])
-        for pack, rows in batch.select(["pack"]).to_pandas().groupby("pack").indices.items():
+        packs = batch["pack"].dictionary_encode()
+        for number, pack in enumerate(packs.dictionary.to_pylist()):
+            rows = np.flatnonzero(packs.indices.to_numpy() == number)
             totals[pack] = totals.get(pack, 0) + tallies[:, rows] @ draws[host[rows]]
     for pack, total in totals.items():
         keys = [pa.repeat(pack, resamples + 1), np.arange(resamples + 1, dtype=np.int32)]

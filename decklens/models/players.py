@@ -1,6 +1,5 @@
 """Predictions about hosts: which packs they would like, and whether they will come back."""
 
-from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
@@ -20,6 +19,7 @@ from decklens.models.holdout import DEFAULT_CUTOFF
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.parameters import MAX_PARAMETER_ROWS, SymmetricMatrix, collect_parameters
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
+from decklens.schemas import Batches
 
 AFFINITY_PRIOR_HOSTS = 20
 RECENT_DAYS = 90
@@ -117,7 +117,7 @@ def _affinities(together: pd.DataFrame, packs: pd.Index) -> np.ndarray:
     return np.log((shared + AFFINITY_PRIOR_HOSTS) / (expected + AFFINITY_PRIOR_HOSTS))
 
 
-def _suggest(popularity: pd.Series, affinities: np.ndarray, places: int, batches) -> Iterator[pa.RecordBatch]:
+def _suggest(popularity: pd.Series, affinities: np.ndarray, places: int, batches: Batches) -> Batches:
     packs, prior = pa.array(popularity.index, pa.string()), np.log(popularity / popularity.sum()).to_numpy()
     for batch in batches:
         own, taste = batch["own"].flatten(), np.zeros((len(batch), len(packs)))

@@ -69,7 +69,7 @@ def fit_trait_effects(runs: DataFrame, traits: Column, penalty: float = PENALTY)
 
     every_run, won_run = _matrix_row(cells, EVERY_RUN), _matrix_row(cells, WON_RUN)
     mean = every_run["runs"].get(WON_RUN, 0.0) / every_run["runs"].get(EVERY_RUN, 1.0)
-    names = every_run.index.difference([EVERY_RUN, WON_RUN])
+    names = every_run.index.drop([EVERY_RUN, WON_RUN], errors="ignore").sort_values()
     every_run, won_run = every_run.reindex(names), won_run.reindex(names, fill_value=0.0)
     target = (won_run["reduced"] - mean * every_run["reduced"]).to_numpy()
     effects = SymmetricMatrix.from_cells(cells, "reduced", names).solve(penalty, target)

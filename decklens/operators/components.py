@@ -1,6 +1,5 @@
 """Connected components of a graph of any size, by randomised contraction (Bögeholz et al., 2020)."""
 
-from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from decklens.operators.joins import Lookup
 from decklens.operators.scratch import scratch_table
+from decklens.schemas import Batches
 
 BATCHES_PER_BLOCK = 200
 
@@ -51,7 +51,7 @@ def _rename_and_turn(edges: DataFrame, leaders: Lookup) -> DataFrame:
     return leaders.join(edges).select(F.col("other").alias("node"), F.col("leader").alias("other"))
 
 
-def _block_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_leaders(batches: Batches) -> Batches:
     """For each node in a block of edges, the lowest-ranked node that the block connects it to."""
     while block := list(islice(batches, BATCHES_PER_BLOCK)):
         ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in block])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.functions.statistics import sums
+from decklens.schemas import Batches
 
 BUFFER_CELLS = 2_000_000
 DENSE_SHARE = 0.08
@@ -52,7 +53,7 @@ def pair_counts(rows: DataFrame, items: Column, conditions: dict[str, Column]) -
     return counts.withColumns(margins).where(~alone)
 
 
-def _task_cells(names: list[str], buffer_cells: int, batches) -> Iterator[pa.RecordBatch]:
+def _task_cells(names: list[str], buffer_cells: int, batches: Batches) -> Batches:
     codes: dict[str, int] = {}
     buffer: list[pa.Table] = []
     for batch in batches:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from decklens.functions.statistics import sums
 from decklens.operators.parameters import collect_parameters, distribute
+from decklens.schemas import Batches
 
 MAX_HELD_SETS = 1_000_000
 CANDIDATES_PER_STEP = 256
@@ -61,7 +62,7 @@ def _next_candidates(level: dict[ItemSet, int]) -> Iterator[ItemSet]:
                 yield stem + ending
 
 
-def _count_candidates(candidates: np.ndarray, items: int, batches) -> Iterator[pa.RecordBatch]:
+def _count_candidates(candidates: np.ndarray, items: int, batches: Batches) -> Batches:
     totals = np.zeros(len(candidates), np.int64)
     for batch in batches:
         item, basket = batch["items"].flatten().to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()

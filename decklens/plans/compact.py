@@ -16,7 +16,10 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def compact_months(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, list[str]]:
-    """Rewrite the months that have more files than their size calls for, and name them per table."""
+    """Rewrite the months that have at least twice the files their size calls for, and name them per table.
+
+    The margin keeps a large month from being rewritten for the sake of one more small file.
+    """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
     with warehouse.change() as draft:
@@ -56,10 +59,13 @@ def _compact(draft: Draft, table: str, target_bytes: int) -> list[str]:
     """Give each fragmented partition its own tasks, one per file that it should have."""
     sizes = partition_sizes(draft, table).collect()
     wanted = {size.partition: math.ceil(size.size_bytes / target_bytes) for size in sizes}
-    tasks = {size.partition: wanted[size.partition] for size in sizes if size.files > wanted[size.partition]}
+    tasks = {size.partition: wanted[size.partition] for size in sizes if size.files >= 2 * wanted[size.partition]}
     if tasks:
         folders = draft.folders(table, tasks)
         # Dealing rows by their origin keeps those of a run together, so that they still compress well.
         rows = own_tasks_per_group(draft.read(table, folders), draft.partition_column(table), tasks, ORIGIN)
+        if "context" in rows.columns:
+            # Queries read one context of the cards and can skip the row groups of the other.
+            rows = rows.sortWithinPartitions(*MONTH, "context")
         draft.replace_folders(table, folders, rows)
     return sorted(tasks)

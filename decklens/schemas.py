@@ -1,5 +1,8 @@
 """Declared schemas of everything that is read. Nothing is ever inferred from the data."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -13,6 +16,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# What a function handed to `mapInArrow` takes and gives.
+Batches = Iterator[pa.RecordBatch]
+
 
 def struct_of(**fields: DataType) -> StructType:
     """A struct of nullable fields, in the order given."""

@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 from pathlib import PurePosixPath
@@ -19,6 +19,7 @@ from decklens import schemas
 from decklens.functions.paths import DAY_FILE_GLOB, is_day_file
 from decklens.operators.joins import Lookup
 from decklens.operators.partitioning import over_all_cores, own_tasks_per_group
+from decklens.schemas import Batches
 from decklens.sources.landing import file_stream, read_table
 
 MAX_PUSHED_MONTHS = 36
@@ -140,7 +141,7 @@ def _entries(infos: Sequence[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
     )
 
 
-def _descend(fs, base: str, recursive: bool, batches) -> Iterator[pa.RecordBatch]:
+def _descend(fs: arrow_fs.FileSystem, base: str, recursive: bool, batches: Batches) -> Batches:
     """Pass files on and put each folder's entries in its place."""
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
@@ -149,7 +150,7 @@ def _descend(fs, base: str, recursive: bool, batches) -> Iterator[pa.RecordBatch
             yield _entries(fs.get_file_info(selector), base)
 
 
-def _stretch_lines(fs, base: str, stretch: dict) -> list[bytes]:
+def _stretch_lines(fs: arrow_fs.FileSystem, base: str, stretch: dict) -> list[bytes]:
     """The lines that begin within a stretch of a file."""
     with io.BufferedReader(fs.open_input_file(f"{base}/{stretch['file_path']}")) as file:
         if stretch["start"]:
@@ -161,7 +162,7 @@ def _stretch_lines(fs, base: str, stretch: dict) -> list[bytes]:
     return data.splitlines()
 
 
-def _count_lines(fs, base: str, batches) -> Iterator[pa.RecordBatch]:
+def _count_lines(fs: arrow_fs.FileSystem, base: str, batches: Batches) -> Batches:
     """Each stretch's number of lines, under the start of the next stretch."""
     for batch in batches:
         counts = [len(_stretch_lines(fs, base, stretch)) for stretch in batch.to_pylist()]
@@ -170,7 +171,7 @@ def _count_lines(fs, base: str, batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _read_lines(fs, base: str, batches) -> Iterator[pa.RecordBatch]:
+def _read_lines(fs: arrow_fs.FileSystem, base: str, batches: Batches) -> Batches:
     for batch in batches:
         for stretch in batch.to_pylist():
             lines, first = _stretch_lines(fs, base, stretch), (stretch["lines_before"] or 0) + 1

@@ -1,9 +1,6 @@
 """Streams that pass rows on: logs into the warehouse, and each run once."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +12,7 @@ from decklens.logs.parsing import parse_lines
 from decklens.operators.joins import Lookup
 from decklens.operators.partitioning import over_all_cores
 from decklens.plans.load import load_files
-from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT
+from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT, Batches
 from decklens.sources.logs import LogFolder
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import apply_each_batch_once, start
@@ -33,14 +30,16 @@ STATE_ON_DISK = {
 def load_arriving_files(logs: LogFolder, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Load each day file once, when it appears. Files must be complete by then.
 
-    The stream keeps the ledger, so a later batch load picks up just the files that changed after all.
+    The stream keeps the ledger. So a replayed batch finds nothing due, and a later batch load picks up just
+    the files that changed after all.
     """
 
-    def load(draft: Draft, arrived: DataFrame) -> None:
-        due = Lookup(due_files(arrived, StoredTables(draft).ledger()), "file_path")
-        load_files(draft, logs, due, replace=True)
+    def load(arrived: DataFrame, _: int) -> None:
+        with warehouse.change() as draft:
+            due = Lookup(due_files(arrived, StoredTables(draft).ledger()), "file_path")
+            load_files(draft, logs, due, replace=True)
 
-    return apply_each_batch_once(logs.arrivals(), warehouse, "arriving_files", load, interval)
+    return start(logs.arrivals().writeStream.foreachBatch(load), warehouse, "arriving_files", interval)
 
 
 def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -78,7 +77,7 @@ def passed_records(output: TableFolder, shelf: str = "runs") -> DataFrame:
     return stored.where(F.col("shelf") == shelf).drop("shelf")
 
 
-def _one_copy_per_block(batches) -> Iterator[pa.RecordBatch]:
+def _one_copy_per_block(batches: Batches) -> Batches:
     """Streaming deduplication has no step before its shuffle; without this, a flood of one id hits one task."""
     for batch in batches:
         ids = pc.struct_field(batch["event"], "play_id").dictionary_encode().indices.to_numpy()

@@ -1,5 +1,6 @@
 """Start streams whose progress is kept beside their output, so that a restart resumes."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from decklens.session import temporary_settings
 from decklens.sources.table_folder import Draft, TableFolder
 
-LAST_BATCHES = "stream_batches"
+CHECKPOINTS = "_streams"
 
 
 def start(
@@ -20,7 +21,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream. It copies the session's settings as it starts, so `settings` affect only this stream."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", output.files.path(f"_streams/{name}"))
+    writer = writer.trigger(**trigger).option("checkpointLocation", output.files.path(f"{CHECKPOINTS}/{name}"))
     with temporary_settings(output.spark, settings or {}):
         return writer.start()
 
@@ -32,13 +33,19 @@ def apply_each_batch_once(
     apply: Callable[[Draft, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each batch's changes together with its number, so that a replayed batch is recognised."""
+    """Publish each batch's changes together with its number, so that a replayed batch is recognised.
+
+    A stream that has lost its checkpoint counts from 0 again. It is refused, as it would skip or double rows.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(output.files.read_text(f"{CHECKPOINTS}/{name}/metadata"))["id"]
         with output.change() as draft:
-            last_batches = draft.notes.setdefault(LAST_BATCHES, {})
-            if number > last_batches.get(name, -1):
+            progress = draft.notes.setdefault("streams", {}).setdefault(name, {"id": stream_id, "batch": -1})
+            if progress["id"] != stream_id:
+                raise RuntimeError(f"{output.files.root} was written by a stream whose checkpoint is gone")
+            if number > progress["batch"]:
                 apply(draft, batch)
-                last_batches[name] = number
+                progress["batch"] = number
 
     return start(stream.writeStream.foreachBatch(write), output, name, interval)

@@ -6,7 +6,7 @@ import random
 from tests.support import DAY, JULY_1, numbered
 
 PACKS = ["mod:AlphaPack", "mod:alphapack", "mod:PackMulePack", "mod:PackHound", "other:GammaPack", "plain"]
-PACKS += ["mod:AlphaPackV2", "mod:ＡPack", "mod:\U0001f600Pack"]
+PACKS += ["mod:AlphaPackV2", "plain\x00too", "mod:ＡPack", "mod:\U0001f600Pack"]
 CARDS = ["mod:Bolt", "mod:Bolt+1", "mod:Bolt+0", "mod:Ward+12", "mod:Ward", "X+1+2", "X+1", "X+", "+3", "SKIP+1"]
 CARDS += ["mod:Café", "mod:Cafe\u0301", "Basic", "Basic+99999999999", "Basic+1\n", "Basic+٣", " Basic", None]
 NON_PICKS = ["SKIP", "sKiP", "Singing Bowl", "singing bowl", "SKIPS", None]

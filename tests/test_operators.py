@@ -1,6 +1,7 @@
 """The general building blocks, on the paths that only large data would otherwise take."""
 
 import random
+import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement
 from types import SimpleNamespace
@@ -148,6 +149,14 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+    assert chosen == [str(folder) for folder in tmp_path.iterdir()]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,7 +12,7 @@ from decklens.sources.landing import stream_table
 from decklens.sources.logs import LogFolder
 from decklens.sources.mappings import landed_catalogue
 from decklens.sources.table_folder import TableFolder
-from decklens.streaming import alerts, ingest, live_rates, queries, sessions
+from decklens.streaming import alerts, ingest, live_rates, queries, runner, sessions
 from decklens.warehouse.store import Warehouse
 from decklens.warehouse.tables import TABLE_BUILDERS, normalise_runs
 from tests.support import (
@@ -116,6 +116,14 @@ def test_a_late_run_merges_sessions_across_months_and_leaves_other_months_alone(
     assert may_folders and may_folders == output.latest().folders(sessions.PLAY_SESSIONS, ["period=2024-05-01"])
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(inbox, output, monkeypatch):
+    inbox.deliver(numbered([record()]))
+    sessions.track_sessions(normalise_runs(inbox.stream), output).awaitTermination()
+    monkeypatch.setattr(runner, "CHECKPOINTS", "_fresh")
+    with pytest.raises(Exception, match="checkpoint is gone"):
+        sessions.track_sessions(normalise_runs(inbox.stream), output).awaitTermination()
+
+
 def test_ids_are_remembered_across_restarts(spark, landings, inbox, output):
     records, first_batch = read_landing(landings["odd"], "run_records"), {}
     for number, batch in enumerate((records[0::2], records[1::2])):
