@@ -1,7 +1,9 @@
 """The command line: one command per job. It only reads options and prints; the work is in the library."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from decklens.sources.mappings import card_catalogue, landed_catalogue, read_map
 from decklens.sources.table_folder import TableFolder
 from decklens.streaming import alerts, ingest, live_rates, sessions
 from decklens.warehouse.store import StoredTables, Warehouse
-from decklens.warehouse.tables import normalise_runs
+from decklens.warehouse.tables import PlainTables, RunTables, normalise_runs
 
 RUN_ANALYSES = (
     quality.duplicate_bias,
@@ -87,6 +89,7 @@ OPTIONS: dict[str, dict] = {
     "--logs": {"required": True, "help": "the log root, above YYYY/MM"},
     "--cleaned": {"required": True, "help": "the folder of the cleaned logs"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
+    "--cutoff": {"type": date.fromisoformat, "help": "for predictions: learn before this day, predict from it on"},
     "--reports": {"required": True, "help": "the folder of the published reports"},
     "--landing": {"required": True, "help": "a folder of landed tables, such as run_records.parquet"},
     "--output": {"required": True, "help": "the folder to write to"},
@@ -188,14 +191,14 @@ def totals(spark, args):
 def insight(spark, args):
     """Show one insight."""
     min_support = DEFAULT_MIN_SUPPORT if args.min_support is None else args.min_support
-    return run_insight(args.kind, _loaded_tables(spark, args), min_support)
+    return run_insight(args.kind, _report_tables(spark, args), min_support)
 
 
 @command("--warehouse", *REPORT_OPTIONS, "--kind", "--dry-run")
 def publish(spark, args):
     """Publish all reports, or some, each in place of its earlier version."""
     catalogue = _catalogue(spark, args) if args.mappings else None
-    inputs = ReportInputs(_loaded_tables(spark, args), catalogue, _report_options(args))
+    inputs = ReportInputs(_report_tables(spark, args), catalogue, _report_options(args))
     if args.dry_run:
         return preview_text(inputs, args.kind)
     publish_reports(inputs, ReportFolder(spark, args.reports), args.kind)
@@ -227,11 +230,16 @@ def nightly(spark, args):
     return run_nightly(LogFolder(spark, args.logs), _catalogue(spark, args), *folders, _report_options(args)).summary
 
 
-@command("analysis", "--warehouse", "--mappings", "--store")
+@command("analysis", "--warehouse", "--mappings", "--cutoff", "--store")
 def analyse(spark, args):
     """Run an analysis or fit a model on the warehouse's records."""
     analysis, runs = ANALYSES[args.analysis], _loaded_runs(spark, args)
-    result = analysis(runs, _catalogue(spark, args)) if analysis in CATALOGUE_ANALYSES else analysis(runs)
+    inputs = {"catalogue": _catalogue(spark, args)} if analysis in CATALOGUE_ANALYSES else {}
+    if args.cutoff:
+        if "cutoff" not in inspect.signature(analysis).parameters:
+            raise ValueError(f"{args.analysis} takes no cut-off")
+        inputs["cutoff"] = args.cutoff
+    result = analysis(runs, **inputs)
     return TableFolder(spark, args.store).store(args.analysis, result) if args.store else result
 
 
@@ -319,6 +327,10 @@ def _loaded_tables(spark: SparkSession, args: argparse.Namespace) -> StoredTable
     return tables
 
 
+def _report_tables(spark: SparkSession, args: argparse.Namespace) -> RunTables:
+    return PlainTables(spark, args.warehouse) if "{table}" in args.warehouse else _loaded_tables(spark, args)
+
+
 def _loaded_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return normalise_runs(_loaded_tables(spark, args).records())
 

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from decklens.analytics.cards import deck_outcomes
 from decklens.analytics.quality import latest_runs
-from decklens.functions.cards import distinct_cards, taken_card
-from decklens.functions.lists import computed_once, list_size
-from decklens.models.choices import each_option, estimate_choice_scores, option_chance, with_strengths
+from decklens.functions.cards import distinct_cards
+from decklens.functions.lists import list_size, or_empty
+from decklens.models.choices import (
+    card_rewards,
+    contests,
+    each_option,
+    estimate_choice_scores,
+    option_chance,
+    with_strengths,
+)
 from decklens.operators.joins import Lookup
 from decklens.operators.parameters import collect_parameters, distribute
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
@@ -89,18 +96,18 @@ def _with_starting_prospects(runs: DataFrame) -> DataFrame:
 
 def _rewards(runs: DataFrame) -> DataFrame:
     """Each reward that offered a card, with the pick first among its options and `NO_CARD` always one of them."""
-    context = (*ORIGIN, "won", "level_rate", "skill")
-    rewards = runs.select(*context, F.posexplode("card_choices").alias("index", "reward"))
-    picked = F.coalesce(taken_card(F.col("reward.picked")), F.lit(NO_CARD))
-    options = F.array_union(F.array(picked, F.lit(NO_CARD)), distinct_cards(F.col("reward.not_picked")))
-    return rewards.select(*context, "index", computed_once(options).alias("options")).where(F.array_size("options") > 1)
+    with_no_card = {
+        "picked": F.coalesce("picked", F.lit(NO_CARD)),
+        "not_picked": F.array_append(or_empty("not_picked"), NO_CARD),
+    }
+    return contests(card_rewards(runs, *ORIGIN, "won", "level_rate", "skill").withColumns(with_no_card))
 
 
 def _with_outcome_surprise(rewards: DataFrame) -> DataFrame:
     """Add the `surprise`: the outcome minus what the state of the run before the reward predicts."""
-    before = Window.partitionBy(*ORIGIN).orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*ORIGIN).orderBy("choice_no").rowsBetween(Window.unboundedPreceding, -1)
     appeal = F.when(F.get("options", 0) != NO_CARD, F.log(F.get("strengths", 0)))
-    stage = F.log1p("index")
+    stage = F.log("choice_no")
     state = F.array(
         "level_rate",
         "skill",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.analytics.quality import latest_runs
-from decklens.functions.cards import distinct_cards, is_real_pick
+from decklens.functions.cards import card_id, taken_card
 from decklens.functions.lists import as_set, computed_once, list_sum, pick_first
 from decklens.models.holdout import DEFAULT_CUTOFF, split_at
 from decklens.operators.cooccurrence import gram_matrix
@@ -78,25 +78,26 @@ def option_chance() -> Column:
 
 def pack_draft_strength(runs: DataFrame) -> DataFrame:
     """How attractive each pack is in drafts, allowing for the packs that it was offered against."""
-    drafts = (
-        runs.select(F.inline("pack_choices"))
-        .where(F.col("picked").isNotNull())
-        .groupBy("picked", F.sort_array("not_picked").alias("not_picked"))
-        .count()
-        .select(as_set(pick_first()).alias("options"), "count")
-    )
-    fitted = optimal_choice_scores(checkpoint(drafts.where(F.array_size("options") > 1)))
+    drafts = runs.select(F.inline("pack_choices")).groupBy("picked", F.sort_array("not_picked").alias("not_picked"))
+    fitted = optimal_choice_scores(checkpoint(contests(drafts.count())))
     packs = fitted.assign(score=np.exp(fitted["score"])).reset_index()
     return distribute(runs, packs, "pack string, offers bigint, picks bigint, strength double")
 
 
-def taken_rewards(runs: DataFrame, *keep: str) -> DataFrame:
-    """`choice_no, options` of the rewards in which one card, the first option, was taken over another."""
-    rewards = runs.select(*keep, F.posexplode("card_choices").alias("index", "reward")).select("*", "reward.*")
-    options = computed_once(distinct_cards(pick_first())).alias("options")
-    taken = rewards.where(is_real_pick(F.col("picked")))
-    numbered = taken.select(*keep, (F.col("index") + 1).alias("choice_no"), options)
-    return numbered.where(F.array_size("options") > 1)
+def card_rewards(runs: DataFrame, *keep: str) -> DataFrame:
+    """`choice_no, picked, not_picked` of every reward, as cards; `picked` is null if no card was taken."""
+    return runs.select(*keep, F.posexplode("card_choices").alias("index", "reward")).select(
+        *keep,
+        (F.col("index") + 1).alias("choice_no"),
+        taken_card(F.col("reward.picked")).alias("picked"),
+        F.transform("reward.not_picked", card_id).alias("not_picked"),
+    )
+
+
+def contests(choices: DataFrame) -> DataFrame:
+    """The choices in which something was picked over something else, with their distinct `options`, pick first."""
+    decided = choices.dropna(subset="picked").withColumn("options", computed_once(as_set(pick_first())))
+    return decided.where(F.array_size("options") > 1).drop("picked", "not_picked")
 
 
 def card_pick_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -105,16 +106,17 @@ def card_pick_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Data
     Every later record is scored, but a run that was resent teaches the model only once.
     """
     earlier, later = split_at(runs, cutoff)
-    rewards = taken_rewards(latest_runs(earlier, "card_choices"))
+    rewards = contests(card_rewards(latest_runs(earlier, "card_choices")))
     fitted = estimate_choice_scores(checkpoint(rewards.select("options", F.lit(1).alias("count"))))
-    offers = each_option(with_strengths(taken_rewards(later, *ORIGIN), fitted["score"]), "card")
+    offers = each_option(with_strengths(contests(card_rewards(later, *ORIGIN)), fitted["score"]), "card")
     picked = F.col("place") == 0
     return offers.select(*ORIGIN, "choice_no", "card", picked.alias("picked"), option_chance().alias("pick_chance"))
 
 
 def card_preference_rank(runs: DataFrame) -> DataFrame:
     """Cards by PageRank over edges from each card passed over to the card taken in its place."""
-    duels = taken_rewards(runs).select(F.explode("options").alias("source"), F.get("options", 0).alias("target"))
+    rewards = contests(card_rewards(runs))
+    duels = rewards.select(F.explode("options").alias("source"), F.get("options", 0).alias("target"))
     edges = duels.where(F.col("source") != F.col("target")).groupBy("source", "target")
     graph = Graph.from_edges(edges.agg(F.count("*").alias("weight")))
     cards = graph.nodes.assign(score=page_rank(graph))

@@ -44,7 +44,7 @@ def frequent_sets(baskets: DataFrame, items: int, min_baskets: int) -> DataFrame
         found |= level
         candidates = list(islice(_next_candidates(level), MAX_HELD_SETS + 1))
     sets = pd.DataFrame({"items": list(found), "baskets": list(found.values())})
-    return distribute(baskets, sets, "items array<int>, baskets bigint")
+    return distribute(baskets, sets, "items array<int>, baskets bigint").repartition("items")
 
 
 def _grown_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of everything that is read. Nothing is ever inferred from the data."""
+"""Declared schemas of the logs and the landed tables, so that no type depends on what a sample holds."""
 
 from collections.abc import Iterator
 

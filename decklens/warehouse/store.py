@@ -18,7 +18,7 @@ from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import Lookup
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
-from decklens.warehouse.tables import TABLE_BUILDERS, Holdings, RunTables, normalise_runs
+from decklens.warehouse.tables import TABLE_BUILDERS, RunTables, normalise_runs
 
 PARSED_LINES = "parsed_lines"
 LEDGER = "ledger"
@@ -37,13 +37,6 @@ class StoredTables(RunTables):
             return TABLE_BUILDERS[name](normalise_runs(self.records()))
         return self.snapshot.read(name, self.snapshot.folders(name, months))
 
-    def packs_held(self) -> Holdings:
-        return Holdings(self.table("packs_present").select("play_id", *ORIGIN, "pack"))
-
-    def cards_held(self) -> Holdings:
-        copies = self.table("cards").where(F.col("context") == "final")
-        return Holdings(copies.select("play_id", *ORIGIN, F.col("card_id").alias("card")))
-
     def records(self) -> DataFrame:
         """The loaded run records, nested."""
         return self._shelf("records").select(*schemas.RUN_RECORDS.names)

@@ -1,4 +1,7 @@
-"""From run records to runs, and from runs to the five warehouse tables. Nothing here shuffles."""
+"""From run records to runs, and from runs to the five warehouse tables, without a shuffle.
+
+Each row of a table ends with the file and line that it came from.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -157,7 +160,7 @@ TABLE_BUILDERS = {
 
 
 class Holdings(NamedTuple):
-    """`rows` with a play id and an origin, and the step that will `unpack` them into one row per pack or card."""
+    """`rows` with a play id, and the step that will `unpack` them into one row per pack or card."""
 
     rows: DataFrame
     unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -168,15 +171,15 @@ class RunTables(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """One of the five tables. Each row ends with the file and line that it came from."""
+        """One of the five tables."""
 
-    @abstractmethod
     def packs_held(self) -> Holdings:
         """Each `pack` present in each run."""
+        return Holdings(self.table("packs_present"))
 
-    @abstractmethod
     def cards_held(self) -> Holdings:
         """Each copy of a `card` in each run's final deck."""
+        return Holdings(self.table("cards").where(F.col("context") == "final").withColumnRenamed("card_id", "card"))
 
     @cached_property
     def hot_play_ids(self) -> list[int]:
@@ -206,6 +209,18 @@ class DerivedTables(RunTables):
         return Holdings(self.runs.select("play_id", *ORIGIN, "master_deck"), unpack)
 
 
+class PlainTables(RunTables):
+    """The five tables as ordinary Parquet folders that some other loader wrote. `{table}` in the path names each."""
+
+    def __init__(self, spark: SparkSession, path_pattern: str):
+        self.spark, self.path_pattern = spark, path_pattern
+
+    def table(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(self.path_pattern.replace("{table}", name))
+        # A row's place in its Parquet file stands in for its origin, which tells the copies of a hot run apart.
+        return rows.withColumns({"file_path": F.col("_metadata.file_path"), "line_no": F.col("_metadata.row_index")})
+
+
 def landed_tables(spark: SparkSession, data_dir: str) -> DerivedTables:
     """The warehouse tables of the run records in a landing folder."""
     return DerivedTables(landed_runs(spark, data_dir))
