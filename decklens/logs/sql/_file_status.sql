@@ -1,6 +1,7 @@
 -- Each listed or recorded file, with both of its signatures.
 WITH files AS (
-    SELECT file_path, mtime_ns // 1000000000 AS listed_time, listing.size_bytes AS listed_size,
+    SELECT file_path, listing.size_bytes AS listed_size,
+           mtime_ns // 1000000000 - CAST(mtime_ns % 1000000000 < 0 AS INTEGER) AS listed_time,
            mtime_s AS recorded_time, ledger.size_bytes AS recorded_size,
            ledger.file_path IS NOT NULL AS recorded,
            regexp_full_match(file_path, '[0-9]{4}/[0-9]{2}/[^/]+') AND file_path NOT LIKE '%.cleaning' AS day_file

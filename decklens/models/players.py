@@ -22,6 +22,9 @@ from decklens.operators.scratch import checkpoint, checkpoint_measuring
 from decklens.schemas import Batches
 
 AFFINITY_PRIOR_HOSTS = 20
+# Busy hosts draft nearly every pack, so affinities are faint. This weight was chosen on earlier cut-offs.
+AFFINITY_WEIGHT = 20
+
 RECENT_DAYS = 90
 RETURN_DAYS = 31
 TRAINING_PERIODS = 3
@@ -30,7 +33,7 @@ TRAINING_PERIODS = 3
 def pack_recommendations(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: int = 5) -> DataFrame:
     """For each host, the packs that it never drafted before the cut-off and is most likely to like.
 
-    A pack's score is the logarithm of its share of all picks plus its mean affinity to the host's own picks.
+    A pack's score is the logarithm of its share of all picks plus its weighted mean affinity to the host's picks.
     Two packs' affinity is the logarithm of how many more hosts drafted both than activity alone explains.
     `later_picked` tells whether the host went on to draft the pack.
     """
@@ -114,7 +117,7 @@ def _affinities(together: pd.DataFrame, packs: pd.Index) -> np.ndarray:
     shared = np.zeros((len(packs), len(packs)))
     shared[cells.rows, cells.columns] = cells.values
     expected = np.outer(shared.sum(axis=0), shared.sum(axis=0)) / max(shared.sum(), 1)
-    return np.log((shared + AFFINITY_PRIOR_HOSTS) / (expected + AFFINITY_PRIOR_HOSTS))
+    return AFFINITY_WEIGHT * np.log((shared + AFFINITY_PRIOR_HOSTS) / (expected + AFFINITY_PRIOR_HOSTS))
 
 
 def _suggest(popularity: pd.Series, affinities: np.ndarray, places: int, batches: Batches) -> Batches:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -38,7 +38,7 @@ STATE = struct_of(
 class CleanedLogs(TableFolder):
     """The output folder of the cleaner, which can itself be the log source of a load.
 
-    `text/batch=…/file_path=…/` has a source file's cleaned lines as text, in line order across its parts.
+    `text/batch=…/file=…/` has a source file's cleaned lines as text, in line order across its parts.
     The table `lines` has the kept and the rejected lines with their original numbers. The table `state`
     says which batch `folder`, in both, is current for each file.
     """
@@ -54,6 +54,12 @@ class CleanedLogs(TableFolder):
         """`file_path, line_no, rejected_line`, the last as the bytes received."""
         return self._current_lines("rejected_line", None)
 
+    def text_folders(self) -> DataFrame:
+        """`file_path, text_folder`: where the current cleaned text of each file with a kept line lies."""
+        name = F.replace(_text_name(F.col("file_path")), F.lit("/"), F.lit("%2F"))
+        folder = F.concat(F.lit(self.files.path("text/")), "folder", F.lit("/file="), name)
+        return self.state().where(F.col("kept") > 0).select("file_path", folder.alias("text_folder"))
+
     def listing(self, paths: Sequence[str] | None = None) -> DataFrame:
         return only_paths(self.state().dropna(subset="folder").select(*schemas.LOG_FILES.names), paths)
 
@@ -128,12 +134,18 @@ def _write_cleaned(draft: Draft, files: Lookup, cleaned: DataFrame) -> DataFrame
     [folder] = draft.append("lines", cleaned)
     lines = draft.read("lines", [folder])
     # Ranges, not whole files, go to the tasks, so a long file is written in parallel as consecutive parts.
-    ordered = lines.dropna(subset="clean_line").repartitionByRange(*ORIGIN).sortWithinPartitions(*ORIGIN)
+    kept = lines.dropna(subset="clean_line").withColumn("file", _text_name(F.col("file_path")))
+    ordered = kept.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
     with temporary_settings(draft.spark, KEEP_ROW_ORDER):
-        text = ordered.select("file_path", "clean_line")
-        text.write.partitionBy("file_path").text(draft.files.path(f"text/{folder}"))
+        text = ordered.select("file", "clean_line")
+        text.write.partitionBy("file").text(draft.files.path(f"text/{folder}"))
     counts = lines.groupBy("file_path").agg(
         F.count_if(F.col("rejected_line").isNull()).alias("kept"), F.count("rejected_line").alias("skipped")
     )
     entries = files.frame.join(counts, "file_path", "left").fillna(0, ["kept", "skipped"])
     return entries.withColumn("folder", F.lit(folder)).select(*STATE.names)
+
+
+def _text_name(path: Column) -> Column:
+    """The path itself if any file system takes it as one folder name, else its hash."""
+    return F.when(path.rlike(r"\A[\w./-]{1,80}\z"), path).otherwise(F.concat(F.lit("~"), F.sha2(path, 256)))

@@ -61,6 +61,7 @@ def odd_tables(records=1500, seed=7):
     files["2024/09/01"] += ODD_LINES
     files |= {PATHS[4]: [], "2024/11/empty": [], "2024/12/broken": [b"{"], "notes.txt": [b"a note"]}
     files |= {path: [_line(rng), b"{"] for path in ("2024/09/01.cleaning", "2024/09/old/01", "backup/09/01")}
+    files |= {path: [_line(rng)] for path in ("2024/09/é", "2024/09/è", "2024/09/[a]*{b}?#:", "deep/" * 80 + "x")}
     sizes = {path: sum(len(line) + 1 for line in lines) for path, lines in files.items()}
     ledger = [(PATHS[0], sizes[PATHS[0]], 5), (PATHS[1], 1, 5), (PATHS[2], None, 5), (PATHS[3], sizes[PATHS[3]], 6)]
     ledger += [(PATHS[4], 9, 5), (PATHS[5], 9, None), ("notes.txt", 1, 1)]
@@ -72,7 +73,10 @@ def odd_tables(records=1500, seed=7):
             for path, lines in files.items()
             for line_no, line in enumerate(lines, 1)
         ],
-        "log_files": [{"file_path": p, "size_bytes": size, "mtime_ns": 5_999_999_999} for p, size in sizes.items()],
+        "log_files": [
+            {"file_path": path, "size_bytes": size, "mtime_ns": 5_999_999_999 if size else -1}
+            for path, size in sizes.items()
+        ],
         "ingested_files": [{"file_path": p, "size_bytes": size, "mtime_s": time} for p, size, time in ledger],
         "cleaner_state": [{"file_path": path, "mtime_ns": time} for path, time in state],
         "mapping_files": [

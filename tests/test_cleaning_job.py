@@ -1,7 +1,7 @@
 """The cleaning job on real files. The broken lines are made up for the tests."""
 
 import os
-from urllib.parse import quote
+from pathlib import Path
 
 import pytest
 
@@ -29,10 +29,9 @@ def clean(spark, logs, output):
 
 
 @pytest.fixture
-def text_parts(tmp_path, output):
+def text_parts(output):
     def read(path):
-        [entry] = [row for row in output.state().collect() if row.file_path == path]
-        folder = tmp_path / "cleaned/text" / entry.folder / f"file_path={quote(path, safe='')}"
+        folder = Path(dict(output.text_folders().collect())[path].removeprefix("file:"))
         return [part.read_text() for part in sorted(folder.glob("part-*"))]
 
     return read
@@ -44,6 +43,14 @@ def test_kept_lines_are_written_per_file_and_rejected_ones_are_kept(clean, outpu
     assert_same_rows(output.rejected_lines(), [("2024/01/15", 3, b'{"cut'), ("deep/er/still/notes", 1, b"\xff")])
 
 
+def test_very_deep_and_unusual_paths_each_get_their_own_text(clean, logs, text_parts):
+    paths = ["deep/" * 80 + "x", "a/" * 39 + "aa", "é", "è", "a b=c%d:*"]
+    for number, path in enumerate(paths):
+        write_log(logs, path, str(number))
+    clean()
+    assert [text_parts(path) for path in paths] == [[f"{number}\n"] for number in range(len(paths))]
+
+
 def test_a_second_run_writes_nothing(clean, tmp_path):
     clean()
     before = all_files(tmp_path)

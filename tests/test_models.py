@@ -188,7 +188,7 @@ def test_pick_prediction_beats_equal_chances(spark, telemetry):
     assert loss <= 0.9 * sum(math.log(len(own)) for own in chances.values())
 
 
-def test_recommendations_are_new_to_the_host_and_match_popularity(spark, telemetry):
+def test_recommendations_are_new_to_the_host_and_beat_popularity(spark, telemetry):
     data_dir, runs = telemetry
     picks = [(run.host, pick, run.time < JULY_1) for run in runs if run.host is not None for pick, _ in run.drafts]
     known, popularity = set(picks), Counter(pack for _, pack, early in picks if early)
@@ -204,7 +204,7 @@ def test_recommendations_are_new_to_the_host_and_match_popularity(spark, telemet
         assert scores == sorted(scores, reverse=True)
     popular_hits = sum((host, pack, False) in known for host in hosts for pack in candidates[host][:5])
     if len(hosts) >= 1000:
-        assert sum(later for own in found.values() for _, _, later in own) >= 0.9 * popular_hits
+        assert sum(later for own in found.values() for _, _, later in own) > popular_hits
 
 
 def test_recommendations_follow_taste_over_popularity(spark):
