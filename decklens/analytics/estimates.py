@@ -35,10 +35,11 @@ def monthly_host_sketches(runs: DataFrame) -> DataFrame:
     )
 
 
-def hosts_between(sketches: DataFrame, first: str = "0000/00", last: str = "9999/99") -> DataFrame:
+def hosts_between(sketches: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
     """`pack, runs, hosts` over any range of `YYYY/MM` months, from the sketches alone."""
     hosts = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("hosts")
-    return sketches.where(F.col("period").between(first, last)).groupBy("pack").agg(*sums("runs"), hosts)
+    in_range = F.col("period").between(first or "0000/00", last or "9999/99")
+    return sketches.where(in_range).groupBy("pack").agg(*sums("runs"), hosts)
 
 
 def hosts_per_period(sketches: DataFrame) -> DataFrame:

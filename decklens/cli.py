@@ -17,11 +17,11 @@ from decklens.logs.drift import schema_drift
 from decklens.logs.ledger import file_status
 from decklens.models import card_effects, choices, decks, players, skill
 from decklens.operators.joins import Lookup
-from decklens.plans.card_totals import refresh_totals
 from decklens.plans.clean import CleanedLogs, clean_changed_files
 from decklens.plans.compact import TARGET_FILE_BYTES, compact_months
-from decklens.plans.curate import store_host_sketches, store_latest_records, store_validated_records
+from decklens.plans.curate import store_latest_records, store_validated_records
 from decklens.plans.load import adopt_history, load_logs
+from decklens.plans.monthly import HOST_SKETCHES, refresh_host_sketches, refresh_totals
 from decklens.plans.nightly import run_nightly
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
 from decklens.session import build_session
@@ -90,6 +90,8 @@ OPTIONS: dict[str, dict] = {
     "--cleaned": {"required": True, "help": "the folder of the cleaned logs"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--cutoff": {"type": date.fromisoformat, "help": "for predictions: learn before this day, predict from it on"},
+    "--since": {"metavar": "YYYY/MM", "help": "the first month"},
+    "--until": {"metavar": "YYYY/MM", "help": "the last month"},
     "--reports": {"required": True, "help": "the folder of the published reports"},
     "--landing": {"required": True, "help": "a folder of landed tables, such as run_records.parquet"},
     "--output": {"required": True, "help": "the folder to write to"},
@@ -257,11 +259,12 @@ def validate(spark, args):
     return quarantine.select(F.explode("rules").alias("rule")).groupBy("rule").count().orderBy("rule")
 
 
-@command("--warehouse", "--output")
+@command("--warehouse", "--since", "--until")
 def sketch(spark, args):
-    """Store monthly sketches of the hosts of each pack, and show the estimates."""
-    sketches = store_host_sketches(_loaded_runs(spark, args), TableFolder(spark, args.output))
-    return estimates.hosts_per_period(sketches).orderBy("pack", "period")
+    """Bring the monthly sketches of each pack's hosts up to date, and estimate the hosts of a range of months."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh_host_sketches(warehouse)
+    return estimates.hosts_between(warehouse.read(HOST_SKETCHES), args.since, args.until).orderBy("pack")
 
 
 @command("--warehouse", "--mappings", "--output")
@@ -300,6 +303,7 @@ def superseded(spark, args):
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and print its result."""
     parser = argparse.ArgumentParser(prog="decklens", description="Jobs on the telemetry of a deck-building game.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in COMMANDS.items():

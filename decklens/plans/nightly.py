@@ -14,6 +14,8 @@ from decklens.warehouse.store import Warehouse
 
 @dataclass(frozen=True)
 class NightlyResult:
+    """What each stage did."""
+
     cleaning: CleaningResult
     load: LoadResult
     summary: DataFrame

@@ -13,10 +13,10 @@ from decklens.logs.cleaning import number_clean_lines
 from decklens.logs.ledger import due_files, file_status
 from decklens.operators.joins import side_by_side
 from decklens.operators.scratch import new_folder
-from decklens.plans.card_totals import CARD_TOTALS, refresh_totals
 from decklens.plans.clean import CleanedLogs, clean_changed_files
 from decklens.plans.curate import store_latest_records, store_validated_records
 from decklens.plans.load import adopt_history, load_logs, write_ledger
+from decklens.plans.monthly import CARD_TOTALS, refresh_totals
 from decklens.plans.nightly import run_nightly
 from decklens.plans.publish import ReportFolder, preview_reports, publish_reports, publish_summary
 from decklens.schemas import MONTH, ORIGIN

@@ -37,9 +37,9 @@ class StoredTables(RunTables):
             return TABLE_BUILDERS[name](normalise_runs(self.records()))
         return self.snapshot.read(name, self.snapshot.folders(name, months))
 
-    def records(self) -> DataFrame:
-        """The loaded run records, nested."""
-        return self._shelf("records").select(*schemas.RUN_RECORDS.names)
+    def records(self, months: Collection[str] | None = None) -> DataFrame:
+        """The loaded run records, nested, of all month partitions or the given ones."""
+        return self._shelf("records", months).select(*schemas.RUN_RECORDS.names)
 
     def quarantine(self) -> DataFrame:
         """The lines that were `broken` or `not_object`, as received."""
@@ -59,10 +59,10 @@ class StoredTables(RunTables):
         """For each month partition, the version of the warehouse in which a load last touched it."""
         return self.snapshot.notes.get(MONTH_VERSIONS, {})
 
-    def _shelf(self, shelf: str) -> DataFrame:
+    def _shelf(self, shelf: str, months: Collection[str] | None = None) -> DataFrame:
         if PARSED_LINES not in self.snapshot.tables:
             return as_parsed_lines(empty_frame(self.snapshot.spark, schemas.RUN_RECORDS))
-        return self.snapshot.read(PARSED_LINES).where(F.col("shelf") == shelf)
+        return self.table(PARSED_LINES, months).where(F.col("shelf") == shelf)
 
 
 class Warehouse(TableFolder):

@@ -66,7 +66,7 @@ def test_stored_by_products(decklens):
     decklens("load @logs @warehouse")
     assert "recordskept:2" in decklens("dedup @warehouse @output")
     assert "|missing_outcome|1|" in decklens("validate @warehouse @output")
-    assert "|mod:AlphaPack|all|2|1|" in decklens("sketch @warehouse @output")
+    assert "|mod:AlphaPack|2|1|" in decklens("sketch @warehouse --since 2024/01")
     assert "|2024/01/15|1|true|" in decklens("analyse win_prediction @warehouse --cutoff 2024-01-01")
     assert "|0|1|" in decklens("archetypes @warehouse @mappings @output")
 
