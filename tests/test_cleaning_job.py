@@ -1,13 +1,14 @@
 """The cleaning job on real files. The broken lines are made up for the tests."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from decklens.plans.clean import CleanedLogs, clean_changed_files
-from decklens.sources.logs import LogFolder
-from tests.support import all_files, assert_same_rows, write_log
+from decklens.sources.logs import LandedLogs, LogFolder
+from tests.support import all_files, assert_same_rows, write_landing, write_log
 
 
 @pytest.fixture
@@ -74,6 +75,14 @@ def test_a_long_file_is_written_by_several_tasks_in_order(clean, logs, text_part
     assert len(parts) > 4 and "".join(parts).split() == list(map(str, range(5000)))
 
 
+def test_a_long_file_that_landed_out_of_order_is_written_in_order(spark, tmp_path, output, text_parts, as_if_large):
+    numbers = random.Random(0).sample(range(1, 3001), 3000)
+    lines = [{"file_path": "long", "line_no": number, "raw_line": b"%d" % number} for number in numbers]
+    listing = [{"file_path": "long", "size_bytes": 1, "mtime_ns": 1}]
+    clean_changed_files(LandedLogs(spark, write_landing(tmp_path, log_lines=lines, log_files=listing)), output)
+    assert "".join(text_parts("long")).split() == list(map(str, sorted(numbers)))
+
+
 @pytest.mark.parametrize("step", ["lines", "state", "manifest"])
 def test_a_stopped_run_shows_nothing_and_a_restart_completes_it(clean, output, stop_at, step):
     stop_at(step, clean)
