@@ -38,12 +38,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def local_roots(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the lowest one that the columns of `pairs` connect each to."""
+    parent = np.arange(nodes)
+    while np.diff(roots := parent[pairs], axis=0).any():
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name).alias(f"{name}_rank")
 
     ranked = edges.select("node", "other", rank("node"), rank("other"))
-    proposals = ranked.mapInArrow(_block_leaders, "node string, leader string")
+    proposals = ranked.mapInArrow(_block_leaders, edges.toDF("node", "leader").schema)
     return proposals.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
@@ -57,9 +67,5 @@ def _block_leaders(batches: Batches) -> Batches:
         ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in block])
         ranks = np.concatenate([batch[f"{end}_rank"] for end in ("node", "other") for batch in block])
         nodes = ends.take(np.argsort(ranks)).unique()
-        pairs, parent = pc.index_in(ends, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
-        while np.diff(roots := parent[pairs], axis=0).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(parent)})
+        roots = local_roots(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(roots)})

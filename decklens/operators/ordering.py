@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from decklens.operators.scratch import checkpoint
+
 BLOCK_ROWS = 8192
 
 
@@ -44,3 +46,19 @@ def in_ordered_chunks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"chunk": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
+
+
+def running_totals(frame: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add the sum of each amount over the rows up to this one, in an `order` without ties.
+
+    Chunks are summed side by side and shifted by the totals of the earlier ones, of which there is one per task.
+    """
+    chunked = checkpoint(in_ordered_chunks(frame.withColumns(amounts), order))
+    totals = chunked.groupBy("chunk").agg(*[F.sum(name).alias(name) for name in amounts])
+    earlier = [(F.sum(name).over(Window.orderBy("chunk")) - F.col(name)).alias(name) for name in amounts]
+    within = Window.partitionBy("chunk").orderBy("position")
+    return (
+        chunked.join(F.broadcast(totals.select("chunk", F.struct(*earlier).alias("_earlier"))), "chunk")
+        .withColumns({name: F.col("_earlier")[name] + F.sum(name).over(within) for name in amounts})
+        .drop("chunk", "position", "_earlier")
+    )

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from decklens.session import with_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing can need the shuffles behind it, so executors get their disks back at once.
+TABLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +43,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but the planner learns the true size. In a loop of joins its estimates would compound."""
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    return write_table(frame, new_folder(frame.sparkSession, "table"))
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write the frame to a path that must not exist yet, and read it from there."""
+    with_settings(frame, TABLE_SETTINGS).write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `scratch_table` whose tables, in a folder made for them, last until the block ends."""
+    folder = new_folder(spark, "temporary")
+    try:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def checkpoint_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the frame, and evaluate aggregates over the stored rows."""
     stored = checkpoint(frame)

@@ -1,9 +1,10 @@
 """The Spark session used by the command line, and settings that hold for one step of a job."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("decklens").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The frame in a session of its own, so that `settings` apply to its jobs and to nobody else's."""
+    spark, view = frame.sparkSession, f"frame_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings within the block and put the session's own back afterwards."""
