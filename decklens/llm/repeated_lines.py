@@ -1,8 +1,8 @@
 """Deleting runs of lines that already occurred earlier in the corpus, by a suffix array over line ids.
 
 A line's id is a 64-bit hash of its exact text. A line that occurs once cannot be part of a repeat, so only the
-stretches between such lines are indexed. Neighbours in the suffix array whose common prefix is long enough form
-an interval: all places where one run of lines starts. The earliest stays, and the others are deleted.
+stretches between such lines are indexed. Neighbours in the suffix array with a common prefix form an interval: all
+places where one run of lines starts. A place loses the longest run for which it is not the interval's earliest.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from decklens.functions.lists import or_empty
 from decklens.llm.documents import attach, document_key, unused_name
-from decklens.llm.suffix_array import suffix_array
+from decklens.llm.suffix_array import longest_previous, suffix_array
 from decklens.llm.tokens import WORD_PATTERN
-from decklens.operators.ordering import running_totals
 from decklens.operators.scratch import Store, scratch_table, temporary_tables
 
 
@@ -21,8 +20,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
 
     A run is deleted if it has `min_lines` lines and `min_chars` characters, counting one per line end, and also
     starts earlier, in the same document or one before it. So a short or blank line goes only as part of a longer
-    repeat. `removed_lines` are numbered from 0, and `longest_repeat` is the number of lines in the document's
-    longest such run that occurs anywhere else. A null text stays null, and repeated rows get the same answer.
+    repeat. `removed_lines` are numbered from 0, and `longest_repeat` is the number of lines in the longest
+    deleted run. A null text stays null, and repeated rows get the same answer.
     """
     marked = attach(docs, _repeats(docs, min_chars, min_lines))
     return marked.withColumns(
@@ -37,25 +36,21 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
     """Like `remove_repeated_lines`, but with no new columns, and without the rows that it leaves with no word."""
     removed = unused_name()
-    repeats = _repeats(docs, min_chars, min_lines).where(F.size("removed_lines") > 0)
-    marked = attach(docs, repeats.select("doc", F.col("removed_lines").alias(removed)))
+    marked = attach(docs, _repeats(docs, min_chars, min_lines).select("doc", F.col("removed_lines").alias(removed)))
     rewritten = marked.withColumn("text", _without_lines(F.col(removed)))
     return rewritten.where(F.col(removed).isNull() | F.col("text").rlike(WORD_PATTERN)).drop(removed)
 
 
 def _repeats(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """`doc, removed_lines, longest_repeat` for the documents that hold a repeated run."""
+    """`doc, removed_lines, longest_repeat` for the documents that lose a line."""
     with temporary_tables(docs.sparkSession) as store:
         lines = store(_stretches(_repeated_lines(docs, store), min_chars, min_lines))
-        neighbours = suffix_array(lines.select("at", "symbol", "length", "end"), store)
-        neighbours = store(neighbours.join(lines.select("at", "shortest"), "at"))
-        intervals = running_totals(neighbours, ["place"], interval=(F.col("lcp") < F.col("shortest")).cast("int"))
-        firsts = intervals.groupBy("interval").agg(F.min("at").alias("at"), F.lit(True).alias("first"))
-        members = neighbours.where("lcp >= shortest").select(F.explode(F.array("at", "before")).alias("at"), "lcp")
-        runs = lines.join(members.groupBy("at").agg(F.max("lcp").alias("lcp")), "at").join(firsts, "at", "left")
-        later_copy = F.when(F.isnull("first"), F.sequence("line_no", F.col("line_no") + F.col("shortest") - 1))
-        removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list(later_copy)))).alias("removed_lines")
-        return scratch_table(runs.groupBy("doc").agg(removed, F.max("lcp").alias("longest_repeat")))
+        neighbours = store(suffix_array(lines.select("at", "symbol", "length", "end"), store))
+        run = F.when(F.col("repeated") >= F.col("shortest"), F.col("repeated"))
+        reach = F.max(F.col("at") + run).over(Window.partitionBy("doc").orderBy("at"))
+        deleted = lines.join(longest_previous(neighbours, store), "at").withColumn("reach", reach).where("at < reach")
+        numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+        return scratch_table(deleted.groupBy("doc").agg(numbers, F.max(run).alias("longest_repeat")))
 
 
 def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:

@@ -6,6 +6,8 @@ consecutive positions `at` below its `end`. Suffixes stop at the end of their se
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from decklens.operators.ordering import in_ordered_chunks, running_totals
 from decklens.operators.scratch import Store
 
 FIRST_WIDTH = 8
+LEAF_PLACES = 1 << 12
+FAN_IN = 1 << 10
+CANDIDATES = "place bigint, at bigint, lcp bigint, repeated bigint, open boolean"
 
 
 def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
@@ -26,6 +31,44 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     return _common_prefixes(ordered.join(above, "place"), symbols).union(first)
 
 
+def longest_previous(neighbours: DataFrame, store: Store) -> DataFrame:
+    """From a stored `suffix_array`, the length `repeated` of the longest prefix of each suffix `at` that starts earlier.
+
+    That is the depth of the innermost LCP interval in which the suffix is not the earliest. Ranges of places are
+    searched side by side. Only the earliest suffix of each interval that reaches a range's edge stays open and
+    moves up a tree of ranges, so an interval of any size is no burden.
+    """
+    level, places, width, settled = neighbours.withColumn("repeated", F.lit(0)), neighbours.count(), LEAF_PLACES, []
+    while True:
+        ranges = level.select("place", "at", "lcp", "repeated", F.expr(f"place DIV {width}").alias("range"))
+        searched = ranges.groupBy("range").applyInArrow(_search_range, CANDIDATES)
+        if width > places:
+            return reduce(DataFrame.union, settled, searched).select("at", "repeated")
+        searched = store(searched)
+        settled.append(searched.where("NOT open"))
+        level, width = searched.where("open"), width * FAN_IN
+
+
+def _search_range(rows: pa.Table) -> pa.Table:
+    place, at, lcp, repeated, _ = (column.to_numpy().astype(np.int64) for column in rows.sort_by("place").columns)
+    below = np.append(lcp[1:], np.iinfo(np.int64).max)
+    repeated = np.max([repeated, _to_nearest_earlier(at, lcp), _to_nearest_earlier(at[::-1], below[::-1])[::-1]], axis=0)
+    stays_open = repeated < np.maximum(np.minimum.accumulate(lcp), np.minimum.accumulate(below[::-1])[::-1])
+    lcp[stays_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(stays_open)[:-1] + 1))
+    return pa.table({"place": place, "at": at, "lcp": lcp, "repeated": repeated, "open": stays_open})
+
+
+def _to_nearest_earlier(positions: np.ndarray, lcp: np.ndarray) -> list[int]:
+    """Each suffix's common prefix with the nearest one before it in the list that has a lower position."""
+    stack, shared = [], []
+    for position, length in zip(positions.tolist(), lcp.tolist()):
+        while stack and stack[-1][0] > position:
+            length = min(length, stack.pop()[1])
+        stack.append((position, length if stack else 0))
+        shared.append(stack[-1][1])
+    return shared
+
+
 def _along_sequence() -> WindowSpec:
     return Window.partitionBy("end").orderBy("at")
 
@@ -62,9 +105,9 @@ def _common_prefixes(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     Manzini and Puglisi, 2009), so even very long sequences are not sent around once per suffix.
     """
     along, at, above = _along_sequence(), F.col("at"), F.col("above")
-    matches_on = F.when((above["symbol"] == F.col("symbol")) & (above["at"] + 1 < above["end"]), above["at"] + 1)
-    equal_ranks = F.size(F.array_remove(F.zip_with("ranks", above["ranks"], lambda own, other: own == other), False))
-    depth = F.when(~F.lag(matches_on).over(along).eqNullSafe(above["at"]), FIRST_WIDTH * F.pow(2, equal_ranks))
+    goes_on = (above["symbol"] == F.col("symbol")) & (above["at"] + 1 < above["end"])
+    continued = F.lag(F.when(goes_on, F.array(at + 1, above["at"] + 1))).over(along).eqNullSafe(F.array(at, above["at"]))
+    depth = F.when(~continued, FIRST_WIDTH * F.pow(2, _common_length(F.col("ranks"), above["ranks"])))
     pairs = pairs.select("place", "at", "end", above.dropFields("ranks").alias("above"), depth.cast("int").alias("depth"))
 
     def prefix(start: Column, end: Column) -> Column:
@@ -74,7 +117,11 @@ def _common_prefixes(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     sequences = symbols.groupBy("end").agg(in_order.alias("sequence"))
     pairs = pairs.join(sequences, "end").withColumn("own", prefix(at, F.col("end"))).drop("sequence")
     pairs = pairs.withColumn("above_end", above["end"]).join(sequences.toDF("above_end", "sequence"), "above_end")
-    equal = F.zip_with("own", prefix(above["at"], above["end"]), lambda own, other: own.eqNullSafe(other))
-    reach = at + F.array_position(F.array_append(equal, False), False) - 1
+    reach = at + _common_length(F.col("own"), prefix(above["at"], above["end"]))
     measured = pairs.select("place", "at", "end", above["at"].alias("before"), reach.alias("reach"))
     return measured.select("place", "at", "before", (F.last("reach", ignorenulls=True).over(along) - at).alias("lcp"))
+
+
+def _common_length(first: Column, second: Column) -> Column:
+    equal = F.zip_with(first, second, lambda own, other: own.eqNullSafe(other))
+    return F.array_position(F.array_append(equal, False), False) - 1
