@@ -19,7 +19,6 @@ from decklens.schemas import Batches
 SKETCH_BITS = 14
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 1000
-MIN_RESAMPLE_SHARE = 0.75
 
 
 def monthly_host_sketches(runs: DataFrame) -> DataFrame:
@@ -84,10 +83,7 @@ def pack_win_bootstrap(runs: DataFrame, resamples: int = 1000, min_hosts: int =
 
     In each resample a host is drawn a Poisson(1) number of times, the form that sampling with replacement
     takes at scale. The draws depend only on the host's name, so a host weighs the same in all its packs
-    and in any task that computes it again.
-
-    A resample that misses a dominant host is far smaller than the data and would overstate the error. One with
-    less than `MIN_RESAMPLE_SHARE` of a pack's runs has its surplus of wins spread over that many runs.
+    and in any task that computes it again. Every resample that holds a pack gives a rate: its wins over its runs.
     """
     tallies = pack_outcomes(runs.where(F.col("host").isNotNull()), "host")
     totals = (
@@ -99,8 +95,7 @@ def pack_win_bootstrap(runs: DataFrame, resamples: int = 1000, min_hosts: int =
         .agg(*sums("hosts", "runs", "wins"))
     )
     as_observed = F.struct("hosts", "runs", F.try_divide("wins", "runs").alias("win_rate"))
-    surplus = F.col("wins") - F.col("observed.win_rate") * F.col("runs")
-    rate = F.col("observed.win_rate") + surplus / F.greatest("runs", F.col("observed.runs") * MIN_RESAMPLE_SHARE)
+    rate = F.try_divide("wins", "runs")
     packs = (
         totals.withColumn("observed", F.first(as_observed).over(Window.partitionBy("pack").orderBy("resample")))
         .where(F.col("resample") > 0)

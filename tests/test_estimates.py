@@ -77,12 +77,12 @@ def test_bootstrap_agrees_with_drawing_hosts_one_by_one(spark, data_dir):
     for pack, hosts, runs, rate, error, low, high in found:
         played, won = np.array([(len(own), sum(own)) for own in outcomes[pack].values()]).T
         assert (hosts, runs, rate) == (len(played), played.sum(), won.sum() / played.sum())
-        sizes = draws[:, :hosts] @ played
-        rates = rate + (draws[:, :hosts] @ won / sizes - rate) * np.minimum(sizes / (0.75 * runs), 1)
+        rates = draws[:, :hosts] @ won / (draws[:, :hosts] @ played)
         assert error == pytest.approx(rates.std(), rel=0.12)
         assert [low, high] == pytest.approx(np.percentile(rates, [2.5, 97.5]), abs=error / 2)
         assert low < rate < high
-        assert error * runs == pytest.approx(math.sqrt(((won - rate * played) ** 2).sum()), rel=0.3)
+        if played.max() <= runs / 4:
+            assert error * runs == pytest.approx(math.sqrt(((won - rate * played) ** 2).sum()), rel=0.3)
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, landings, as_if_large):
