@@ -1,17 +1,15 @@
 """What a card does for the chance of winning, with the things that travel with it held equal."""
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.cards import deck_outcomes
 from decklens.analytics.quality import latest_runs
-from decklens.functions.cards import distinct_cards
-from decklens.functions.lists import list_size, or_empty
+from decklens.functions.cards import distinct_cards, taken_card
+from decklens.functions.lists import as_set, computed_once, list_size, list_sum, or_empty
+from decklens.functions.statistics import sums
 from decklens.models.choices import (
     card_rewards,
     contests,
@@ -20,14 +18,21 @@ from decklens.models.choices import (
     option_chance,
     with_strengths,
 )
+from decklens.operators.concurrency import map_concurrently
+from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.joins import Lookup
-from decklens.operators.parameters import collect_parameters, distribute
+from decklens.operators.logistic import logistic_weights
+from decklens.operators.matrices import SymmetricMatrix
+from decklens.operators.parameters import collect_parameters, distribute, values_of
+from decklens.operators.partial_slopes import partial_slopes
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
 from decklens.schemas import ORIGIN
 
-# The option of taking no card, under a name that is no card id.
-NO_CARD = "\x00no card"
+# The option of taking no card, and the features beside the cards, under names that are no card ids.
+NO_CARD, INTERCEPT, LEVEL, DECK_SIZE = "\x00no card", "\x00intercept", "\x00level", "\x00size"
 HOST_PRIOR_RUNS = 10
+PICK_PRIOR_RUNS = 100
+DAY_SECONDS = 86_400
 
 
 def card_win_effects(runs: DataFrame, penalty: float = 5.0) -> DataFrame:
@@ -35,92 +40,95 @@ def card_win_effects(runs: DataFrame, penalty: float = 5.0) -> DataFrame:
 
     The fit minimises the summed log loss plus `penalty` times the squared weights, on unscaled features.
     """
-    cards = collect_parameters(deck_outcomes(runs).drop("wins")).sort_values("card").assign(odds_ratio=1.0)
-    if not cards.empty:
-        decks = runs.select(
-            F.col("victory").cast("double").alias("label"),
-            distinct_cards(F.col("master_deck")).alias("cards"),
-            (F.col("ascension_level") / 20).alias("level"),
-            F.log1p(list_size("master_deck")).alias("size"),
-        )
-        held = CountVectorizerModel.from_vocabulary(cards["card"].tolist(), "cards", "held").transform(decks)
-        features = VectorAssembler(inputCols=["held", "level", "size"], outputCol="features").transform(held)
-        training, measured = checkpoint_measuring(features.select("label", "features"), runs=F.count("*"))
-        # MLlib averages the loss and halves the penalty. A rare card moves that average less the more runs
-        # there are, so the tolerance shrinks with them.
-        per_run = 1 / measured["runs"]
-        regression = LogisticRegression(
-            regParam=2 * penalty * per_run, standardization=False, maxIter=1000, tol=min(1e-6, 0.02 * per_run)
-        )
-        cards["odds_ratio"] = np.exp(regression.fit(training).coefficients.toArray()[: len(cards)])
+    cards = collect_parameters(deck_outcomes(runs).drop("wins")).assign(odds_ratio=1.0)
+    cards = cards.sort_values(["decks", "card"], ascending=False)
+    others = F.array(F.lit(1.0), F.col("ascension_level") / 20, F.log1p(list_size("master_deck")))
+    rows = runs.withColumn("cards", computed_once(distinct_cards(F.col("master_deck")))).select(
+        F.concat(F.lit([INTERCEPT, LEVEL, DECK_SIZE]), "cards").alias("items"),
+        F.concat(others, F.array_repeat(F.lit(1.0), F.size("cards"))).alias("amounts"),
+        F.col("victory").cast("double").alias("label"),
+    )
+    rows, measured = checkpoint_measuring(rows, differ=F.min("label") != F.max("label"))
+    if measured["differ"]:
+        penalties = pd.Series({INTERCEPT: 0} | dict.fromkeys([LEVEL, DECK_SIZE, *cards["card"]], penalty))
+        cards["odds_ratio"] = np.exp(cards["card"].map(logistic_weights(rows, penalties)))
     return distribute(runs, cards, "card string, decks bigint, odds_ratio double")
 
 
 def card_pick_uplift(runs: DataFrame) -> DataFrame:
     """By how much taking an offered card, rather than anything else, changes the chance of winning.
 
-    Both the pick and the outcome are first predicted from what was known at the reward: the pick from the
-    other options, the outcome from level, host, stage and earlier picks. The uplift is the slope of the
-    unexplained outcome on the unexplained pick (Robinson, 1988), with a robust standard error. A run that was
+    For each card, both the pick and the outcome are regressed on what was known at the reward: the level, the
+    host's earlier results, the stage, the rival options, and what the cards picked so far are worth. The uplift is
+    the slope of the unexplained outcome on the unexplained pick, with its error clustered by run. A run that was
     resent counts once.
     """
-    rewards = checkpoint(_rewards(_with_starting_prospects(runs)))
+    runs = _with_pick_values(_with_starting_prospects(runs))
+    rewards = checkpoint(_rewards(runs))
     scores = estimate_choice_scores(rewards.select("options", F.lit(1).alias("count")))["score"]
-    explained = _with_outcome_surprise(with_strengths(rewards, scores))
-    offers = each_option(explained, "card").where(F.col("card") != NO_CARD)
-    taken = F.col("place") == 0
-    pick_surprise = taken.cast("int") - option_chance()
-    joint, spread = pick_surprise * F.col("surprise"), pick_surprise * pick_surprise
-    uplift = F.try_divide(F.sum(joint), F.sum(spread))
-    scatter = F.sum(joint * joint) - 2 * uplift * F.sum(joint * spread) + uplift**2 * F.sum(spread * spread)
-    comparable = (F.count_if(taken) > 0) & (F.count_if(~taken) > 0)
-    return offers.groupBy("card").agg(
-        F.count("*").alias("offers"),
-        F.count_if(taken).alias("picks"),
-        (F.avg(F.when(taken, F.col("won"))) - F.avg(F.when(~taken, F.col("won")))).alias("raw_difference"),
-        F.when(comparable, uplift).alias("uplift"),
-        F.when(comparable, F.try_divide(F.sqrt(F.abs(scatter)), F.sum(spread))).alias("std_error"),
+    offers = each_option(with_strengths(rewards, scores), "item").where(F.col("item") != NO_CARD)
+    slopes = partial_slopes(
+        offers.select(
+            "item",
+            F.col("run").alias("cluster"),
+            (F.col("place") == 0).alias("treated"),
+            F.array_append("known", option_chance()).alias("controls"),
+            F.col("won").alias("outcome"),
+        )
     )
+    return slopes.toDF("card", "offers", "picks", "raw_difference", "uplift", "std_error")
 
 
 def _with_starting_prospects(runs: DataFrame) -> DataFrame:
-    """Add the level's win rate and the host's edge over it, the latter from the host's other runs only."""
-    runs = checkpoint(latest_runs(runs, *ORIGIN, "host", "ascension_level", "victory", "card_choices"))
-    runs = runs.withColumn("won", F.col("victory").cast("double"))
+    """Add the level's win rate and the host's `skill`: its edge over those rates on earlier days."""
+    runs = checkpoint(latest_runs(runs, *ORIGIN, "host", "epoch_time", "ascension_level", "victory", "card_choices"))
+    runs = runs.withColumns({"won": F.col("victory").cast("double"), "day": F.floor(F.col("epoch_time") / DAY_SECONDS)})
     levels = runs.groupBy("ascension_level").agg(F.avg("won").alias("level_rate"))
     runs, edge = Lookup(levels, "ascension_level").join(runs), F.col("won") - F.col("level_rate")
-    hosts = runs.groupBy("host").agg(F.sum(edge).alias("host_edge"), F.count("*").alias("host_runs"))
-    from_other_runs = (F.col("host_edge") - edge) / (F.col("host_runs") - 1 + HOST_PRIOR_RUNS)
-    return Lookup(hosts, "host").join(runs, "left").withColumn("skill", F.coalesce(from_other_runs, F.lit(0.0)))
+    days = runs.groupBy("host", "day").agg(F.sum(edge).alias("edge"), F.count("*").alias("runs")).dropna()
+    before = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    skill = F.sum("edge").over(before) / (F.sum("runs").over(before) + HOST_PRIOR_RUNS)
+    skills = Lookup(days.select("host", "day", skill.alias("skill")), "host", "day")
+    return skills.join(runs, "left").fillna({"skill": 0})
+
+
+def _with_pick_values(runs: DataFrame) -> DataFrame:
+    """Add the `values` of a run's picks, reward by reward, from a ridge regression of winning on all picks.
+
+    Each half of the runs gets the values learned from the other, so that no run's outcome explains itself.
+    """
+    picks = or_empty(F.transform("card_choices.picked", taken_card))
+    runs = checkpoint(runs.withColumns({"run": F.xxhash64(*ORIGIN), "picks": picks}))
+    surprise, halves = F.col("won") - F.col("level_rate") - F.col("skill"), (F.col("run") < 0, F.col("run") >= 0)
+
+    def learned_from(half: Column) -> Column:
+        lists = runs.where(half).select(as_set("picks").alias("cards"), surprise.alias("surprise"))
+        totals = lists.select(F.explode("cards").alias("card"), "surprise", F.lit(1).alias("runs")).groupBy("card")
+        cards = collect_parameters(totals.agg(*sums("surprise", "runs"))).sort_values(["runs", "card"], ascending=False)
+        cells = gram_matrix(lists, F.col("cards"), {"runs": F.lit(1)})
+        values = SymmetricMatrix(cells, "runs", cards["card"]).solve(PICK_PRIOR_RUNS, cards["surprise"].to_numpy())
+        return values_of("picks", pd.Series(values, cards["card"]), default=0.0)
+
+    first, second = map_concurrently(runs.sparkSession, learned_from, halves)
+    return runs.withColumn("values", F.when(halves[0], second).otherwise(first))
 
 
 def _rewards(runs: DataFrame) -> DataFrame:
-    """Each reward that offered a card, with the pick first among its options and `NO_CARD` always one of them."""
+    """Each reward that offered a card: its options, the pick first and `NO_CARD` among them, and what was `known`."""
     with_no_card = {
         "picked": F.coalesce("picked", F.lit(NO_CARD)),
         "not_picked": F.array_append(or_empty("not_picked"), NO_CARD),
     }
-    return contests(card_rewards(runs, *ORIGIN, "won", "level_rate", "skill").withColumns(with_no_card))
-
-
-def _with_outcome_surprise(rewards: DataFrame) -> DataFrame:
-    """Add the `surprise`: the outcome minus what the state of the run before the reward predicts."""
-    before = Window.partitionBy(*ORIGIN).orderBy("choice_no").rowsBetween(Window.unboundedPreceding, -1)
-    appeal = F.when(F.get("options", 0) != NO_CARD, F.log(F.get("strengths", 0)))
-    stage = F.log("choice_no")
-    state = F.array(
+    kept = "run", "won", "ascension_level", "level_rate", "skill", "picks", "values"
+    stage, earlier = F.log("choice_no"), F.col("choice_no") - 1
+    known = F.array(
         "level_rate",
+        F.greatest(F.least("ascension_level", F.lit(20)), F.lit(0)) / 20,
         "skill",
         stage,
         stage * stage,
-        F.log1p(F.count(appeal).over(before)),
-        F.asinh(F.coalesce(F.sum(appeal).over(before), F.lit(0.0))),
-    )
-    states, measured = checkpoint_measuring(
-        rewards.select("won", "options", "strengths", "total_strength", array_to_vector(state).alias("features")),
-        rewards=F.count("*"),
+        F.log1p(F.size(F.array_compact(F.slice("picks", 1, earlier)))),
+        list_sum(F.slice("values", 1, earlier)),
     )
-    if not measured["rewards"]:
-        return states.withColumn("surprise", F.lit(0.0))
-    baseline = LinearRegression(labelCol="won", regParam=1e-6, solver="normal").fit(states)
-    return baseline.transform(states).withColumn("surprise", F.col("won") - F.col("prediction"))
+    rewards = contests(card_rewards(runs, *kept).withColumns(with_no_card))
+    return rewards.select("run", "won", "options", known.alias("known"))

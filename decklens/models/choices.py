@@ -13,7 +13,8 @@ from decklens.functions.lists import as_set, computed_once, list_sum, pick_first
 from decklens.models.holdout import DEFAULT_CUTOFF, split_at
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.graphs import Graph, page_rank
-from decklens.operators.parameters import SymmetricMatrix, collect_parameters, distribute, values_of
+from decklens.operators.matrices import SymmetricMatrix
+from decklens.operators.parameters import collect_parameters, distribute, values_of
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN
 
@@ -44,13 +45,13 @@ def optimal_choice_scores(choices: DataFrame, tolerance: float = 0.02) -> pd.Dat
     Each Newton step is one pass: the matrix of products of chances is the Hessian's off-diagonal part, and its
     row sums give the gradient. The error left after a step below `tolerance` is about the square of that step.
     """
-    fitted = estimate_choice_scores(choices)
+    fitted = estimate_choice_scores(choices).sort_values("offers", ascending=False, kind="stable")
     picks, scores = fitted["picks"].to_numpy(), fitted["score"].to_numpy()
     reach, last_step = 1.0, np.zeros(len(picks))
     for _ in range(MAX_NEWTON_STEPS):
         products = _chance_products(choices, pd.Series(scores, fitted.index))
         expected = products @ np.ones(len(picks))
-        step = (-products).solve(expected + 1, picks - expected - scores)
+        step = products.solve(expected + 1, picks - expected - scores, factor=-1)
         longest = np.abs(step).max(initial=0)
         if longest < tolerance:
             return fitted.assign(score=scores + step)
@@ -132,4 +133,4 @@ def _per_option(choices: DataFrame, **totals: Column) -> pd.DataFrame:
 def _chance_products(choices: DataFrame, scores: pd.Series) -> SymmetricMatrix:
     weight = {"product": F.col("count") / F.col("total_strength") ** 2}
     cells = gram_matrix(with_strengths(choices, scores), F.col("options"), weight, F.col("strengths"))
-    return SymmetricMatrix.from_cells(collect_parameters(cells), "product", scores.index)
+    return SymmetricMatrix(cells, "product", scores.index)

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -17,21 +18,28 @@ from decklens.functions.cards import card_id, distinct_cards
 from decklens.functions.lists import constant, list_sum
 from decklens.operators.cooccurrence import pair_counts
 from decklens.operators.graphs import Graph, communities
-from decklens.operators.itemsets import frequent_sets
 from decklens.operators.joins import Lookup
 from decklens.operators.parameters import collect_parameters, distribute, values_of
 from decklens.operators.scratch import checkpoint_measuring
 from decklens.schemas import ORIGIN
 from decklens.sources.mappings import mapped_cards
 
+MAX_K_MEANS_STEPS = 1000
+
 
 def frequent_card_sets(runs: DataFrame, catalogue: DataFrame, min_decks: int = 10, one_in: int = 500) -> DataFrame:
-    """The sets of two or more mapped cards that lie in `min_decks` won decks, and in one in `one_in` of them."""
+    """The sets of two or more mapped cards that lie in `min_decks` won decks, and in one in `one_in` of them.
+
+    Parallel FP-growth mines them on the executors, each set in the task of its rarest card.
+    """
     cards = sorted(collect_parameters(mapped_cards(catalogue).select("card"))["card"])
     numbers = values_of(F.transform("master_deck", card_id), pd.Series(range(len(cards)), cards), -1)
-    won_decks = runs.where("victory").select(numbers.cast("array<int>").alias("items"))
+    won_decks = runs.where("victory").select(F.array_except(numbers.cast("array<int>"), F.lit([-1])).alias("items"))
     decks, measured = checkpoint_measuring(won_decks, wins=F.count("*"))
-    found = frequent_sets(decks, len(cards), max(min_decks, -(-measured["wins"] // one_in)))
+    needed = max(min_decks, -(-measured["wins"] // one_in))
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(measured["wins"], needed), numPartitions=tasks)
+    found = miner.fit(decks).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
     names = constant(cards, "array<string>")
     return found.where(F.array_size("items") > 1).select(
         F.transform("items", lambda number: names[number]).alias("cards"),
@@ -76,8 +84,11 @@ def deck_archetypes(runs: DataFrame, catalogue: DataFrame, archetypes: int = 12,
         decks=F.count("*"),
     )
     if measured["decks"]:
-        k_means = KMeans(k=archetypes, seed=seed, maxIter=100, tol=1e-3, predictionCol="archetype")
-        placed = k_means.fit(decks).transform(decks)
+        k_means = KMeans(k=archetypes, seed=seed, maxIter=MAX_K_MEANS_STEPS, tol=1e-3, predictionCol="archetype")
+        model = k_means.fit(decks)
+        if model.summary.numIter >= MAX_K_MEANS_STEPS:
+            raise ArithmeticError(f"the archetypes did not settle in {MAX_K_MEANS_STEPS} steps")
+        placed = model.transform(decks)
     else:
         placed = decks.withColumn("archetype", F.lit(0))
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")

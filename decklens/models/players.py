@@ -17,7 +17,7 @@ from decklens.functions.statistics import sigmoid, sums
 from decklens.functions.times import start_of, utc_date
 from decklens.models.holdout import DEFAULT_CUTOFF
 from decklens.operators.cooccurrence import gram_matrix
-from decklens.operators.parameters import MAX_PARAMETER_ROWS, SymmetricMatrix, collect_parameters
+from decklens.operators.parameters import collect_parameters, values_of
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
 from decklens.schemas import Batches
 
@@ -27,14 +27,16 @@ AFFINITY_WEIGHT = 20
 
 RECENT_DAYS = 90
 RETURN_DAYS = 31
-TRAINING_PERIODS = 3
 
 
-def pack_recommendations(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: int = 5) -> DataFrame:
+def pack_recommendations(
+    runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, places: int = 5, min_hosts: int = 5
+) -> DataFrame:
     """For each host, the packs that it never drafted before the cut-off and is most likely to like.
 
     A pack's score is the logarithm of its share of all picks plus its weighted mean affinity to the host's picks.
     Two packs' affinity is the logarithm of how many more hosts drafted both than activity alone explains.
+    A pack that fewer than `min_hosts` drafted, such as one from a garbled record, is judged by its share alone.
     `later_picked` tells whether the host went on to draft the pack.
     """
     before = F.col("epoch_time") < start_of(cutoff)
@@ -50,10 +52,9 @@ def pack_recommendations(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, places:
         F.collect_list(F.when(F.col("later"), F.col("pack"))).alias("later"),
     )
     hosts = checkpoint(histories.where(F.array_size("own") > 0))
-    packs = collect_parameters(hosts.select(F.inline("own")).groupBy("pack").agg(*sums("picks")))
-    popularity = packs.set_index("pack")["picks"].sort_index()
-    together = collect_parameters(gram_matrix(hosts, F.col("own.pack"), {"hosts": F.lit(1)}))
-    suggest = partial(_suggest, popularity, _affinities(together, popularity.index), places)
+    totals = hosts.select(F.inline("own")).groupBy("pack").agg(*sums("picks"), (F.count("*") < min_hosts).alias("rare"))
+    packs = collect_parameters(totals).sort_values(["rare", "pack"]).set_index("pack")
+    suggest = partial(_suggest, packs["picks"], _affinities(hosts, packs.index[~packs["rare"]]), places)
     ranked = hosts.mapInArrow(suggest, "host string, later array<string>, packs array<string>, scores array<double>")
     return ranked.select("*", F.posexplode("packs").alias("index", "pack")).select(
         "host",
@@ -64,13 +65,14 @@ def pack_recommendations(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, places:
     )
 
 
-def host_return_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def host_return_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF, training_periods: int = 3) -> DataFrame:
     """For the hosts active in the 90 days before the cut-off, the chance of playing in the 31 days after it.
 
     The same question, put at earlier cut-offs whose answers were known by then, trains a logistic regression.
+    There are `training_periods` of them, 31 days apart, so each host gives at most that many labelled rows.
     """
     activity, measured = checkpoint_measuring(
-        _activity(runs, cutoff),
+        _activity(runs, cutoff, training_periods),
         returned=F.count_if((F.col("periods_back") > 0) & F.col("returned")),
         left=F.count_if((F.col("periods_back") > 0) & ~F.col("returned")),
     )
@@ -87,10 +89,10 @@ def host_return_prediction(runs: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Da
     return current.select("host", "recent_runs", "returned", sigmoid(log_odds).alias("return_chance"))
 
 
-def _activity(runs: DataFrame, cutoff: date) -> DataFrame:
+def _activity(runs: DataFrame, cutoff: date, training_periods: int) -> DataFrame:
     """Each recently active host's play before and after the cut-off, and before and after earlier ones."""
     days = timed_runs(runs).groupBy("host", utc_date(F.col("epoch_time")).alias("day")).count()
-    seen_from = days.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+    seen_from = days.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(training_periods))))
     age = F.datediff(F.lit(cutoff), "day") - F.col("periods_back") * RETURN_DAYS
 
     def within(days_before: int) -> Column:
@@ -110,12 +112,12 @@ def _activity(runs: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _affinities(together: pd.DataFrame, packs: pd.Index) -> np.ndarray:
-    if len(packs) ** 2 > 8 * MAX_PARAMETER_ROWS:
-        raise ValueError(f"{len(packs):,} packs are too many for a table of affinities")
-    cells = SymmetricMatrix.from_cells(together[together["item_a"] != together["item_b"]], "hosts", packs)
+def _affinities(hosts: DataFrame, packs: pd.Index) -> np.ndarray:
+    numbers = F.array_remove(values_of("own.pack", pd.Series(range(len(packs)), packs), -1).cast("array<int>"), -1)
+    cells = gram_matrix(hosts, numbers.cast("array<string>"), {"hosts": F.lit(1)})
+    a, b, together = collect_parameters(cells.where("item_a != item_b")).astype(int).to_numpy().T
     shared = np.zeros((len(packs), len(packs)))
-    shared[cells.rows, cells.columns] = cells.values
+    shared[a, b] = shared[b, a] = together
     expected = np.outer(shared.sum(axis=0), shared.sum(axis=0)) / max(shared.sum(), 1)
     return AFFINITY_WEIGHT * np.log((shared + AFFINITY_PRIOR_HOSTS) / (expected + AFFINITY_PRIOR_HOSTS))
 
@@ -126,7 +128,8 @@ def _suggest(popularity: pd.Series, affinities: np.ndarray, places: int, batches
         own, taste = batch["own"].flatten(), np.zeros((len(batch), len(packs)))
         cells = pc.list_parent_indices(batch["own"]).to_numpy(), pc.index_in(own.field("pack"), packs).to_numpy()
         taste[cells] = own.field("picks").to_numpy()
-        scores = np.where(taste > 0, -np.inf, prior + taste @ affinities / taste.sum(axis=1, keepdims=True))
+        scores = np.where(taste > 0, -np.inf, prior)
+        scores[:, : len(affinities)] += taste[:, : len(affinities)] @ affinities / taste.sum(axis=1, keepdims=True)
         best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
         best_scores = np.take_along_axis(scores, best, axis=1)
         is_new = np.isfinite(best_scores)

@@ -21,7 +21,8 @@ from decklens.functions.statistics import sigmoid
 from decklens.models.holdout import DEFAULT_CUTOFF, split_at
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.joins import Lookup
-from decklens.operators.parameters import SymmetricMatrix, collect_parameters, distribute, values_of
+from decklens.operators.matrices import SymmetricMatrix
+from decklens.operators.parameters import collect_parameters, distribute, values_of
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN
 
@@ -64,15 +65,18 @@ def fit_trait_effects(runs: DataFrame, traits: Column, penalty: float = PENALTY)
     )
     by_run = gram_matrix(rows, F.col("items"), {"runs": F.lit(1)})
     by_host = gram_matrix(hosts, F.col("tally.item"), {"absorbed": 1 / (F.col("runs") + penalty)}, F.col("tally.count"))
-    cells = collect_parameters(by_run.join(by_host, ["item_a", "item_b"], "full").fillna(0.0))
-    cells["reduced"] = cells["runs"] - cells["absorbed"]
+    cells = by_run.join(by_host, ["item_a", "item_b"], "full").fillna(0.0)
+    cells = checkpoint(cells.withColumn("reduced", F.col("runs") - F.col("absorbed")))
 
-    every_run, won_run = _matrix_row(cells, EVERY_RUN), _matrix_row(cells, WON_RUN)
+    marked = F.arrays_overlap(F.array("item_a", "item_b"), F.lit([EVERY_RUN, WON_RUN]))
+    margins = collect_parameters(cells.where(marked))
+    every_run, won_run = _matrix_row(margins, EVERY_RUN), _matrix_row(margins, WON_RUN)
     mean = every_run["runs"].get(WON_RUN, 0.0) / every_run["runs"].get(EVERY_RUN, 1.0)
-    names = every_run.index.drop([EVERY_RUN, WON_RUN], errors="ignore").sort_values()
+    by_frequency = every_run.sort_index().sort_values("runs", ascending=False, kind="stable")
+    names = by_frequency.index.drop([EVERY_RUN, WON_RUN], errors="ignore")
     every_run, won_run = every_run.reindex(names), won_run.reindex(names, fill_value=0.0)
     target = (won_run["reduced"] - mean * every_run["reduced"]).to_numpy()
-    effects = SymmetricMatrix.from_cells(cells, "reduced", names).solve(penalty, target)
+    effects = SymmetricMatrix(cells, "reduced", names).solve(penalty, target)
     fitted = pd.DataFrame({"runs": every_run["runs"], "wins": won_run["runs"], "effect": effects})
     return TraitEffects(float(mean), fitted)
 

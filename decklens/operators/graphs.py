@@ -14,10 +14,6 @@ from decklens.functions.lists import constant
 from decklens.operators.parameters import collect_parameters, values_of
 from decklens.operators.scratch import checkpoint
 
-# A pass, or a whole level of merging, that raises modularity by less than this share ends the search.
-MIN_PASS_GAIN = 0.02
-MIN_LEVEL_GAIN = 0.1
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -58,21 +54,24 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 2e-4) -> n
     return scores
 
 
-def communities(graph: Graph, seed: int = 0) -> np.ndarray:
+def communities(graph: Graph, seed: int = 0, tolerance: float = 1e-3) -> np.ndarray:
     """A community number per node of a graph that has each edge in both directions.
 
     Louvain's scheme (Blondel et al., 2008): move single nodes while modularity rises, then whole groups.
+    It has converged when neither kind of move changes modularity, which is at most 1, by more than `tolerance`.
     """
     labels, quality, random = np.arange(len(graph.nodes)), 0.0, np.random.default_rng(seed)
     improving = len(labels) > 0
     while improving:
         units, earlier_quality = np.unique(labels, return_inverse=True)[1], quality
-        unit_labels, quality = _move_units(graph, units, random)
-        labels, improving = unit_labels[units], quality - earlier_quality > MIN_LEVEL_GAIN * abs(quality)
+        unit_labels, quality = _move_units(graph, units, random, tolerance)
+        labels, improving = unit_labels[units], quality - earlier_quality > tolerance
     return labels
 
 
-def _move_units(graph: Graph, units: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float]:
+def _move_units(
+    graph: Graph, units: np.ndarray, random: np.random.Generator, tolerance: float
+) -> tuple[np.ndarray, float]:
     """A community per unit, and the modularity. Moves made at once can undo each other, so only some move."""
     degree = np.bincount(units, graph.nodes["weight_out"])
     labels, moving_share = np.arange(len(degree)), 0.75
@@ -87,7 +86,7 @@ def _move_units(graph: Graph, units: np.ndarray, random: np.random.Generator) ->
             labels, quality, wanted = trial, trial_quality, trial_wanted
         else:
             moving_share /= 2
-        if abs(gain) < MIN_PASS_GAIN * quality or (gain <= 0 and len(movers) == 1):
+        if abs(gain) < tolerance or (gain <= 0 and len(movers) == 1):
             break
     return labels, quality
 

@@ -12,6 +12,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 5
+HOT_KEY_ROWS = 5_000_000
+MAX_HOT_KEYS = 50_000
 
 
 class Lookup:
@@ -32,15 +34,16 @@ class Lookup:
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold more than 1/SALTS of the rows, of which there are fewer than SALTS.
+    """The hashes of the keys that hold more than 1/SALTS of the rows or more than HOT_KEY_ROWS.
 
     A sample is enough to find them: the answer decides only how a join is spread, never what it returns.
+    Beyond the MAX_HOT_KEYS largest, adaptive execution is left to split the join.
     """
     sampled = frame.select(_key_hash(keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sampled.rollup("key").agg(F.count("*").alias("rows")).where(F.col("rows") >= MIN_SAMPLED_ROWS)
-    largest = dict(counts.orderBy(F.desc("rows"), "key").take(SALTS))
+    largest = dict(counts.orderBy(F.desc("rows"), "key").take(MAX_HOT_KEYS + 1))
     total = largest.pop(None, 0)
-    return [key for key, rows in largest.items() if rows * SALTS > total]
+    return [key for key, rows in largest.items() if rows * SALTS > total or rows > HOT_KEY_ROWS * HOT_KEY_SAMPLE]
 
 
 def salted_join(

@@ -1,0 +1,64 @@
+"""Penalised logistic regression on sparse rows over a catalogue, in a number of passes that does not grow with them."""
+
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyarrow import compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from decklens.operators.cooccurrence import gram_matrix
+from decklens.operators.matrices import SymmetricMatrix
+from decklens.operators.parameters import summed_vector
+
+MAX_STEPS = 200
+
+
+def logistic_weights(rows: DataFrame, penalties: pd.Series, tolerance: float = 1e-3) -> pd.Series:
+    """Minimise the log loss of rows of `items, amounts, label` plus each item's penalty times its squared weight.
+
+    `penalties` names all items, most frequent first. One pass bounds the Hessian from above (Böhning and Lindsay,
+    1988), and a step by that bound always descends. Quasi-Newton updates refine it from one gradient pass per
+    step, until no weight moves by `tolerance`.
+    """
+    items, penalty = penalties.index, penalties.to_numpy(float)
+    squares = SymmetricMatrix(gram_matrix(rows, F.col("items"), {"sum": F.lit(1)}, F.col("amounts")), "sum", items)
+    by_bound = squares.rough_inverse(2 * penalty, factor=1 / 4)
+
+    def evaluate(weights: np.ndarray) -> tuple[np.ndarray, float]:
+        sums = summed_vector(rows, len(items) + 1, partial(_gradient_and_loss, pa.array(items, pa.string()), weights))
+        return sums[:-1] + 2 * penalty * weights, sums[-1] + penalty @ weights**2
+
+    def by_curvature(vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        if not history:
+            return by_bound(vector)
+        step, change = history[-1]
+        along = step @ vector / (step @ change)
+        rest = by_curvature(vector - along * change, history[:-1])
+        return rest + (along - change @ rest / (step @ change)) * step
+
+    weights, history = np.zeros(len(items)), []
+    gradient, loss = evaluate(weights)
+    for _ in range(MAX_STEPS):
+        step = -by_curvature(gradient, history)
+        if np.abs(step).max() < tolerance:
+            return pd.Series(weights + step, items)
+        new_gradient, new_loss = evaluate(weights + step)
+        if new_loss > loss:
+            history.clear()
+        else:
+            history.append((step, new_gradient - gradient))
+            weights, gradient, loss = weights + step, new_gradient, new_loss
+    raise ArithmeticError(f"the regression did not settle in {MAX_STEPS} steps")
+
+
+def _gradient_and_loss(items: pa.Array, weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    lists = batch["items"]
+    item, row = pc.index_in(lists.flatten(), items).to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    amount, label = batch["amounts"].flatten().to_numpy(), batch["label"].to_numpy()
+    log_odds = np.bincount(row, weights[item] * amount, len(batch))
+    error = (1 + np.tanh(log_odds / 2)) / 2 - label
+    loss = np.logaddexp(0, log_odds).sum() - label @ log_odds
+    return np.append(np.bincount(item, error[row] * amount, len(items)), loss)

@@ -3,7 +3,7 @@
 This is the only way in which aggregated rows leave the cluster for a model, and their number is checked.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from decklens.schemas import Batches
+
 MAX_PARAMETER_ROWS = 2_000_000
 
 
@@ -44,50 +46,12 @@ def values_of(items: Column | str, values: pd.Series, default: float) -> Column:
     return look_up_values(items)
 
 
-@dataclass(frozen=True)
-class SymmetricMatrix:
-    """A sparse symmetric matrix over `items`, given by the cells of both triangles."""
-
-    items: pd.Index
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def from_cells(cls, cells: pd.DataFrame, value: str, items: pd.Index) -> "SymmetricMatrix":
-        """From collected `gram_matrix` cells. Cells of other items are left out."""
-        a, b = items.get_indexer(cells["item_a"]), items.get_indexer(cells["item_b"])
-        kept, values = (a >= 0) & (b >= 0), cells[value].to_numpy()
-        mirrored = kept & (a != b)
-        return cls(
-            items,
-            np.append(a[kept], b[mirrored]),
-            np.append(b[kept], a[mirrored]),
-            np.append(values[kept], values[mirrored]),
-        )
-
-    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], len(self.items))
-
-    def __neg__(self) -> "SymmetricMatrix":
-        return SymmetricMatrix(self.items, self.rows, self.columns, -self.values)
-
-    def diagonal(self) -> np.ndarray:
-        return np.bincount(self.rows, self.values * (self.rows == self.columns), len(self.items))
-
-    def solve(self, added_diagonal: np.ndarray | float, target: np.ndarray) -> np.ndarray:
-        """Solve `(matrix + diag(added_diagonal)) x = target`, positive definite, by conjugate gradients."""
-        scale = self.diagonal() + added_diagonal
-        solution, residual = np.zeros(len(target)), np.array(target, float)
-        direction = residual / scale
-        size = first_size = residual @ direction
-        for _ in range(100 + 10 * len(target)):
-            if size <= first_size * 1e-26:
-                break
-            image = self @ direction + added_diagonal * direction
-            step = size / (direction @ image)
-            solution += step * direction
-            residual -= step * image
-            size, last_size = residual @ (residual / scale), size
-            direction = residual / scale + size / last_size * direction
-        return solution
+def summed_vector(rows: DataFrame, size: int, contribution: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """One pass over the rows: the sum of the vectors of length `size` that their batches contribute."""
+
+    def task_sum(batches: Batches) -> Batches:
+        total = sum(map(contribution, batches), np.zeros(size))
+        yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    sums = collect_parameters(rows.mapInArrow(task_sum, "place bigint, value double").groupBy("place").sum("value"))
+    return np.bincount(sums["place"], sums["sum(value)"], size)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklens.models import card_effects, choices, decks, players, queries, skill
+from decklens.operators import logistic
 from decklens.schemas import ORIGIN
 from decklens.warehouse.tables import landed_runs
 from tests.plain_runs import area_under_roc, indicator_matrix, log_loss, modularity, packs_by_card, plain_runs
@@ -269,6 +270,40 @@ def test_uplift_finds_a_planted_effect_and_sees_through_a_confounder(spark):
     assert found["Boon"].std_error == pytest.approx(0.0092, rel=0.2)
 
 
+def test_uplift_allows_for_earlier_picks_and_for_picks_that_depend_on_the_level(spark):
+    rng, records = random.Random(2), []
+    for n in range(16_000):
+        level, strong = rng.choice([0, 20]), rng.random() < 0.5
+        picks = {"Strong": strong, "Useless": rng.random() < (0.9 if strong else 0.1)}
+        picks["Easy"] = rng.random() < (0.9 if level == 0 else 0.1)
+        won = rng.random() < (0.3 if level == 0 else 0.05) + 0.3 * strong + 0.3 * picks["Easy"]
+        rewards = [choice(card) if taken else choice("SKIP", card) for card, taken in picks.items()]
+        records.append(record(f"h{n % 50}", JULY_1 + n * 900, victory=won, ascension_level=level, card_choices=rewards))
+    found = dict(rows_of(card_effects.card_pick_uplift(runs_frame(spark, records)).select("card", "uplift")))
+    assert found == pytest.approx({"Strong": 0.3, "Useless": 0, "Easy": 0.3}, abs=0.03)
+
+
+def test_one_record_with_thousands_of_packs_stops_no_model(spark):
+    # The garbled pack list is made up for the test.
+    garbled = [f"junk{n}" for n in range(2100)]
+    usual = {"current_packs": "A", "pack_choices": [choice("A")]}
+    records = [record(f"h{n % 7}", victory=n % 3 == 0, **usual) for n in range(60)]
+    records.append(record("h0", current_packs=",".join(["A", *garbled]), pack_choices=[*map(choice, garbled)]))
+    runs = runs_frame(spark, records)
+    assert skill.skill_adjusted_packs(runs).count() == 1 + len(garbled)
+    assert players.pack_recommendations(runs).count() == 6 * 5
+
+
+@pytest.mark.parametrize(
+    "module, limit, query",
+    [(logistic, "MAX_STEPS", "card_win_effects"), (decks, "MAX_K_MEANS_STEPS", "deck_archetypes")],
+)
+def test_a_model_that_does_not_settle_says_so(spark, landings, monkeypatch, module, limit, query):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        getattr(queries, query)(spark, landings["sample"])
+
+
 @pytest.mark.parametrize(
     "query",
     [

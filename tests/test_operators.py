@@ -4,17 +4,22 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement
+from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from decklens.analytics.queries import linked_hosts
-from decklens.operators import cooccurrence, itemsets, parameters
+from decklens.operators import cooccurrence, joins, matrices, parameters
 from decklens.operators.components import connected_components
 from decklens.operators.joins import Lookup, hot_keys, salted_join, upsert
-from decklens.operators.ordering import in_ordered_chunks, renumber
-from decklens.operators.scratch import new_folder, shared_folder
+from decklens.operators.ordering import in_ordered_chunks, renumber, running_totals
+from decklens.operators.partial_slopes import partial_slopes
+from decklens.operators.scratch import new_folder, scratch_table, shared_folder, temporary_tables
+from decklens.session import with_settings
 from tests.plain_runs import plain_runs
 from tests.support import assert_same_rows, rows_of
 
@@ -59,6 +64,12 @@ def test_only_hot_keys_are_found(skewed):
     assert hot_keys(skewed, ["id"]) == hot_keys(skewed.limit(0), ["key"]) == []
 
 
+def test_a_key_with_a_small_share_but_too_many_rows_is_hot(spark, monkeypatch):
+    frame = spark.range(4_000_000).withColumn("key", F.when(F.col("id") < 3000, -1).otherwise(F.col("id")))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    assert len(hot_keys(frame, ["key"])) == 1
+
+
 def test_ordered_chunks_cut_through_a_hot_key(skewed, as_if_large):
     chunked = in_ordered_chunks(skewed.dropna(), ["key", "id"]).select("key", "id", "chunk", "position")
     rows = sorted(rows_of(chunked))
@@ -93,17 +104,46 @@ def test_gram_matrix_survives_a_full_buffer(spark, monkeypatch):
     assert_same_rows(cells, [(*pair, total) for pair, total in expected.items()])
 
 
-@pytest.mark.parametrize("held_sets", [9, 30, 1000])
-def test_frequent_sets_are_the_same_within_and_beyond_the_bound(spark, monkeypatch, held_sets):
-    monkeypatch.setattr(itemsets, "MAX_HELD_SETS", held_sets)
-    rng = random.Random(5)
-    baskets = [[rng.randint(-1, 5) for _ in range(rng.randint(0, 8))] for _ in range(300)]
-    subsets = Counter(
-        subset for basket in baskets for size in range(1, 7) for subset in combinations(sorted({*basket} - {-1}), size)
-    )
-    frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<int>")
-    expected = [(list(subset), count) for subset, count in subsets.items() if count >= 15]
-    assert_same_rows(itemsets.frequent_sets(frame, 6, 15), expected)
+@pytest.mark.parametrize("leading_items", [3, 1000])
+def test_equations_are_solved_wherever_the_cells_lie(spark, monkeypatch, leading_items):
+    monkeypatch.setattr(matrices, "LEADING_ITEMS", leading_items)
+    items, holds = np.array(list("abcdefg")), np.random.default_rng(5).random((200, 7)) < 0.4
+    frame = spark.createDataFrame([(items[row].tolist(),) for row in holds], "items array<string>")
+    matrix = matrices.SymmetricMatrix(cooccurrence.gram_matrix(frame, F.col("items"), {"n": F.lit(1)}), "n", items[:6])
+    dense, target = holds[:, :6].T.astype(float) @ holds[:, :6] + 2 * np.eye(6), np.arange(6.0)
+    assert matrix.solve(2, target) == pytest.approx(np.linalg.solve(dense, target))
+
+
+def test_partial_slopes_and_clustered_errors_equal_the_dense_formulas(spark):
+    rng, size = np.random.default_rng(6), 12_000
+    cluster, control = np.arange(size) // 7, rng.normal(size=size)
+    treated = control + rng.normal(size=size)[cluster] > 0
+    outcome = 0.5 * treated + control + rng.normal(size=size)[cluster]
+    columns = {"item": ["a"] * size, "cluster": cluster, "treated": treated, "controls": list(control[:, None])}
+    rows = spark.createDataFrame(pa.table(columns | {"outcome": outcome})).coalesce(1)
+    design = np.column_stack([treated, control, np.ones(size)])
+    influence = np.linalg.pinv(design)
+    error = np.linalg.norm(np.bincount(cluster, influence[0] * (outcome - design @ (influence @ outcome))))
+    raw = outcome[treated].mean() - outcome[~treated].mean()
+    assert_same_rows(partial_slopes(rows), [("a", size, treated.sum(), raw, influence[0] @ outcome, error)])
+
+
+def test_running_totals_cross_chunks(spark, as_if_large):
+    totals = running_totals(spark.range(1000).repartition(5), ["id"], place=F.lit(1), total=F.col("id"))
+    assert_same_rows(totals, [(n, n + 1, n * (n + 1) // 2) for n in range(1000)])
+
+
+def test_temporary_tables_go_with_their_block_and_nothing_else_does(spark):
+    with temporary_tables(spark) as store:
+        brief = store(spark.range(5))
+        lasting = scratch_table(brief)
+    assert not Path(brief.inputFiles()[0].removeprefix("file://")).parents[1].exists() and lasting.count() == 5
+
+
+def test_a_frames_own_settings_leave_the_session_alone(spark):
+    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert own.count() == 3 and own.sparkSession.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own.sparkSession, spark)] == ["3", "8"]
 
 
 def assert_components(spark, edges):
