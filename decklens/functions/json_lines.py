@@ -2,7 +2,7 @@
 
 A line is sound if it is exactly one JSON value; `NaN`, `Infinity` and repeated keys are allowed.
 Spark's parsers cannot decide that alone, as they stop after the first of two glued records, so
-Python's `json` has the last word. `plain_object` lets ordinary lines stay in the JVM.
+Python's `json` has the last word. `plain_object` and `plain_value` let ordinary lines stay in the JVM.
 """
 
 import json
@@ -26,6 +26,12 @@ NOT_OBJECT = "not_object"
 
 READING = struct_of(verdict=TEXT, text=TEXT)
 LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+# Tokens that `compact` would write just as they are: strings without escapes, integers, and decimals of at most
+# 15 digits, which survive the trip through a double, with no exponent and no needless zero.
+COMPACT_TOKENS = (
+    r'\A(?:"[^"\\]*+"|[\[\]{}:,]|true|false|null'
+    r"|(?:0|-?[1-9]\d*+|-?(?![\d.]{17}|0\.0000)\d++\.(?:0|\d*[1-9]))(?![\d.]))*+\z"
+)
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,11 +46,10 @@ def plain_object(raw_line: Column, shape: StructType) -> Column:
     That seal is found in second place only if the line ends exactly where its first value does.
     """
     text, seal = raw_line.cast("string"), F.xxhash64(raw_line)
-    encodes_cleanly = F.is_valid_utf8(text) & ~text.contains("\\ud") & ~text.contains("\\uD")
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     element = StructType([*shape, StructField("_seal", LongType())])
     parsed = F.from_json(
-        F.when(encodes_cleanly, sealed), struct_of(pair=ArrayType(element), unparsed=TEXT), STRICT_JSON
+        F.when(_encodes_cleanly(text), sealed), struct_of(pair=ArrayType(element), unparsed=TEXT), STRICT_JSON
     )
 
     def unseal(result: Column) -> Column:
@@ -56,6 +61,22 @@ def plain_object(raw_line: Column, shape: StructType) -> Column:
     return F.get(F.transform(F.array(parsed), unseal), 0)
 
 
+def plain_value(raw_line: Column) -> Column:
+    """The line as a variant if it is one standard JSON value without a repeated key, else null; sealed as above."""
+    text, seal = raw_line.cast("string"), F.xxhash64(raw_line).cast("string")
+    parsed = F.try_parse_json(F.when(_encodes_cleanly(text), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
+
+    def unseal(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.variant_get(pair, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(parsed), unseal), 0)
+
+
+def is_compact(raw_line: Column) -> Column:
+    """Whether the line is sound and provably already in the form that `compact` gives."""
+    return raw_line.cast("string").rlike(COMPACT_TOKENS) & plain_value(raw_line).isNotNull()
+
+
 def read_line(raw_line: Column, render: Callable[[Any], str | None]) -> Column:
     """A struct of the line's `verdict` and, for a sound line, the `text` that `render` makes of its value."""
 
@@ -79,6 +100,10 @@ def conformed_json(shape: StructType, value: Any) -> str:
     return compact(_conform(value, shape))
 
 
+def _encodes_cleanly(text: Column) -> Column:
+    return F.is_valid_utf8(text) & ~text.contains("\\ud") & ~text.contains("\\uD")
+
+
 def _conform(value: Any, shape: DataType) -> Any:
     if isinstance(shape, StructType):
         if not isinstance(value, dict):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decklens.functions.json_lines import BLANK, BROKEN, OBJECT, compact, plain_object, read_line
+from decklens.functions.json_lines import BLANK, BROKEN, OBJECT, compact, is_compact, plain_object, read_line
 from decklens.functions.paths import is_leftover
 from decklens.functions.statistics import sums
 from decklens.operators.ordering import renumber
@@ -16,17 +16,20 @@ def without_leftovers(rows: DataFrame) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """One row per non-blank line: its `clean_line` if it is sound, else its `rejected_line` as received."""
-    verdict = F.col("reading.verdict")
+    """One row per non-blank line: its `clean_line` if it is sound, else its `rejected_line` as received.
+
+    Python sees only the lines that need rewriting or rejecting.
+    """
+    raw_line, verdict = F.col("raw_line"), F.col("reading.verdict")
     return (
         without_leftovers(lines)
-        .withColumn("reading", read_line(F.col("raw_line"), compact))
-        .where(verdict != BLANK)
+        .withColumn("reading", read_line(F.when(~is_compact(raw_line), raw_line), compact))
+        .where(~verdict.eqNullSafe(BLANK))
         .select(
             "file_path",
             "line_no",
-            F.col("reading.text").alias("clean_line"),
-            F.when(verdict == BROKEN, F.col("raw_line")).alias("rejected_line"),
+            F.when(verdict.isNull(), raw_line.cast("string")).otherwise(F.col("reading.text")).alias("clean_line"),
+            F.when(verdict == BROKEN, raw_line).alias("rejected_line"),
         )
     )
 

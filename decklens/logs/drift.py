@@ -2,10 +2,11 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decklens.functions.json_lines import OBJECT, compact, read_line
+from decklens.functions.json_lines import compact, plain_value, read_line
+from decklens.functions.lists import computed_once, or_empty
 from decklens.functions.paths import is_day_file, path_month
 from decklens.schemas import MONTH
 
@@ -24,18 +25,20 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Per month, field and JSON type: the number and share of the day files' objects that have it.
 
     Fields are the top-level keys and the keys of `event`. Lines are first counted by their whole outline,
-    of which there are few, and only the outlines are taken apart.
+    of which there are few, and only the outlines are taken apart. Python outlines just the irregular lines.
     """
+    value, irregular = F.col("value"), F.when(F.isnull("value"), F.col("raw_line")).alias("raw_line")
     outlines = (
         lines.where(is_day_file(F.col("file_path")))
         .withColumns(path_month())
-        .select(*MONTH, read_line(F.col("raw_line"), _outline).alias("reading"))
-        .where(F.col("reading.verdict") == OBJECT)
-        .groupBy(*MONTH, "reading.text")
+        .withColumn("value", computed_once(plain_value(F.col("raw_line"))))
+        .select(*MONTH, irregular, F.concat(_fields(value, ""), or_empty(_fields(value, "event."))).alias("fields"))
+        .select(*MONTH, "fields", read_line(F.col("raw_line"), _outline)["text"].alias("text"))
+        .groupBy(*MONTH, F.coalesce("fields", F.from_json("text", "array<array<string>>")).alias("fields"))
         .count()
     )
-    # The extra null field, which every line has, counts the month's lines.
-    fields = F.array_append(F.array_distinct(F.from_json("text", "array<array<string>>")), F.lit(None))
+    # The extra null field, which every object has, counts the month's lines.
+    fields = F.array_append(F.array_distinct("fields"), F.lit(None))
     counts = (
         outlines.withColumn("typed_field", F.explode(fields))
         .groupBy(*MONTH, F.get("typed_field", 0).alias("field"), F.get("typed_field", 1).alias("json_type"))
@@ -45,6 +48,22 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     return counts.withColumn("share", share).where(F.col("field").isNotNull())
 
 
+def _fields(line: Column, prefix: str) -> Column:
+    """`[field, type]` for each key of the line's object or of the one under `prefix`; null if that is no object."""
+
+    def typed(entry: Column) -> Column:
+        value, scalar = entry["value"], F.lower(F.schema_of_variant(entry["value"]))
+        json_type = (
+            F.when(F.is_variant_null(value), "null")
+            .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
+            .when(F.try_variant_get(value, "$", "map<string, variant>").isNotNull(), "object")
+            .when(scalar.isin("string", "boolean"), scalar)
+        )
+        return F.array(F.concat(F.lit(prefix), entry["key"]), json_type.otherwise("number"))
+
+    return F.transform(F.map_entries(F.try_variant_get(line, f"$.{prefix}"[:-1], "map<string, variant>")), typed)
+
+
 def _outline(value: Any) -> str | None:
     if not isinstance(value, dict):
         return None

@@ -1,6 +1,7 @@
 """Single values whose reading is easy to get wrong. The corrupted lines are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from decklens.functions.cards import card_id, is_real_pick, upgrade_level
 from decklens.functions.conversions import to_integer
-from decklens.functions.json_lines import plain_object
+from decklens.functions.json_lines import compact, is_compact, plain_object, plain_value
 from decklens.functions.labels import pack_label, percent
 from decklens.functions.packs import pack_pieces
 from decklens.functions.paths import is_day_file
@@ -80,6 +81,18 @@ def test_cleaning_rewrites_lines_once_and_for_all(spark):
 def test_ordinary_lines_need_no_python(spark):
     lines = lines_frame(spark, [log_line("é", victory="true", playtime=1.5, extra={"a": [None]}), "{}"])
     assert lines.where(plain_object(F.col("raw_line"), SENT_RECORD).isNull()).count() == 0
+    assert lines.where(plain_value(F.col("raw_line")).isNull()).count() == 0
+    sent = lines_frame(spark, [compact(json.loads(log_line("é", playtime=-0.25, victory=False, extra=[None, 0])))])
+    assert sent.where(is_compact(F.col("raw_line"))).count() == 1
+
+
+def test_a_line_passes_as_compact_only_if_cleaning_would_not_change_it(spark):
+    numbers = ["".join(signs) for size in range(1, 7) for signs in product("-0.1e", repeat=size)]
+    long_numbers = ["0.00001", "0.1234567890123456789", "9007199254740993.0", "1" + "0" * 16 + ".0", "9" * 60]
+    others = ['{"a":1,"a":2}', '[{"a":1,"a":1}]', "1,2", "1],[2", "[1,]", "{}{}", '"\x01"', '"\\u0041"', "[1, 2]", ""]
+    lines = lines_frame(spark, [*numbers, *long_numbers, *others]).where(is_compact(F.col("raw_line")))
+    passed = [row.raw_line.decode() for row in lines.collect()]
+    assert len(passed) > 100 and passed == [compact(json.loads(line)) for line in passed]
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
