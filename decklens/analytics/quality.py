@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.cards import card_usage
-from decklens.functions.lists import list_size
+from decklens.functions.cards import distinct_cards, taken_card
+from decklens.functions.lists import as_set, computed_once, list_size
 from decklens.functions.packs import distinct_packs, pack_pieces
 from decklens.functions.statistics import outcome_counts
 from decklens.functions.times import month_number, utc_month
 from decklens.insights.rates import LEVELS, pack_win_rate
 from decklens.schemas import MONTH, ORIGIN
+from decklens.sources.mappings import mapped_cards
 from decklens.warehouse.tables import DerivedTables
 
 ARRIVAL_ORDER = ("epoch_time", *ORIGIN)
@@ -101,3 +103,36 @@ def unmapped_cards(runs: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
         .where(F.col("lacks_pack") | F.col("lacks_rarity"))
     )
+
+
+def infer_card_packs(runs: DataFrame, catalogue: DataFrame, min_runs: int = 20, min_share: float = 0.9) -> DataFrame:
+    """Each offered card's `likely_pack`, the one most often in play when it is offered, against its mapped pack.
+
+    A tie goes to the pack that is played less. With too little evidence a card is `unsure`; otherwise its mapping
+    is `missing`, `agrees` or `differs`.
+    """
+    taken = as_set(F.transform("card_choices.picked", taken_card))
+    offered = F.array_union(taken, distinct_cards(F.flatten(F.array_compact("card_choices.not_picked"))))
+    lists = runs.select("card_choices", computed_once(distinct_packs("current_packs_csv")).alias("packs"))
+    # A null on either side counts all runs of the other, so one scan gives the pairs and both totals.
+    together = (
+        lists.where(F.size("packs") > 0)
+        .withColumn("card", F.explode(F.array_append(offered, F.lit(None))))
+        .withColumn("pack", F.explode(F.array_append("packs", F.lit(None))))
+        .groupBy("card", "pack")
+        .count()
+        .withColumn("pack_runs", F.max("count").over(Window.partitionBy("pack")))
+    )
+    ranking = F.when(F.isnotnull("pack"), F.struct(-F.col("count"), "pack_runs", "pack", "count"))
+    by_card = together.dropna(subset="card").groupBy("card")
+    cards = by_card.agg(F.max("count").alias("runs"), F.min(ranking).alias("best"))
+    share, mapped = F.col("best.count") / F.col("runs"), F.col("pack")
+    status = (
+        F.when((F.col("runs") < min_runs) | (share < min_share), "unsure")
+        .when(mapped.isNull(), "missing")
+        .when(mapped == F.col("best.pack"), "agrees")
+        .otherwise("differs")
+    )
+    beside = cards.join(mapped_cards(catalogue), "card", "left")
+    judged = beside.select("card", "runs", "best.pack", share, mapped, status)
+    return judged.toDF("card", "offered_runs", "likely_pack", "share", "mapped_pack", "status")

@@ -19,11 +19,14 @@ from decklens.models import card_effects, choices, decks, players, skill
 from decklens.operators.joins import Lookup
 from decklens.plans.clean import CleanedLogs, clean_changed_files
 from decklens.plans.compact import TARGET_FILE_BYTES, compact_months
-from decklens.plans.curate import store_latest_records, store_validated_records
+from decklens.plans.curate import store_latest_records, store_validated_records, write_plain_tables
+from decklens.plans.export import export_csv
 from decklens.plans.load import adopt_history, load_logs
 from decklens.plans.monthly import HOST_SKETCHES, refresh_host_sketches, refresh_totals
 from decklens.plans.nightly import run_nightly
+from decklens.plans.propose import propose_pack_cards
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
+from decklens.plans.reconcile import reconcile_with_logs
 from decklens.session import build_session
 from decklens.sources.landing import read_table, stream_table
 from decklens.sources.logs import LogFolder
@@ -104,6 +107,7 @@ OPTIONS: dict[str, dict] = {
     "--no-overall": {"action": "store_true", "help": "leave out the Overall row"},
     "--namespace": {"default": OWN_NAMESPACE, "help": "the prefix of the game's own ids"},
     "--all-packs": {"action": "store_true", "help": "also show the packs of other namespaces"},
+    "--marks": {"action": "store_true", "help": "for the pivot: show which levels are above or below overall"},
     "--dry-run": {"action": "store_true", "help": "show what would be published and write nothing"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size of a compacted file"},
     "--interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
@@ -178,11 +182,31 @@ def watch(spark, args):
 
 @command("--warehouse", "--target-bytes")
 def compact(spark, args):
-    """Merge the small files of fragmented months."""
+    """Merge small files and split oversized ones."""
     rewritten = compact_months(Warehouse(spark, args.warehouse), args.target_bytes)
     return f"partitions rewritten: {sum(map(len, rewritten.values()))}"
 
 
+@command("--warehouse", "--output")
+def copy(spark, args):
+    """Write the current tables to a new folder as plain Parquet, for any reader."""
+    write_plain_tables(_loaded_tables(spark, args), args.output)
+
+
+@command("--logs", "--warehouse", "--output")
+def reconcile(spark, args):
+    """Compare the stored runs with the logs by content, store the differences, and show the files that have any."""
+    folders = LogFolder(spark, args.logs), Warehouse(spark, args.warehouse), TableFolder(spark, args.output)
+    return reconcile_with_logs(*folders).where("missing_runs + surplus_runs > 0").orderBy("status", "file_path")
+
+
+@command("--warehouse", "--mappings", "--output")
+def propose(spark, args):
+    """Write a pack file that gives unmapped cards their likely pack, and show where the given one seems wrong."""
+    findings = propose_pack_cards(_loaded_runs(spark, args), _mapping_files(spark, args), args.output)
+    return findings.where("status IN ('missing', 'differs')").orderBy("status", "card")
+
+
 @command("--warehouse")
 def totals(spark, args):
     """Bring the monthly card pick totals up to date."""
@@ -213,16 +237,16 @@ def summary(spark, args):
     return publish_summary(ReportFolder(spark, args.reports), dry_run=args.dry_run)
 
 
-@command("kind", "--reports", "--all-packs")
+@command("kind", "--reports", "--all-packs", "--marks")
 def show(spark, args):
     """Show a published report."""
-    return ReportFolder(spark, args.reports).as_sheet(args.kind, args.all_packs)
+    return ReportFolder(spark, args.reports).as_sheet(args.kind, args.all_packs, args.marks)
 
 
 @command("--reports", "--output")
 def export(spark, args):
-    """Write the published reports as CSV files for a spreadsheet."""
-    ReportFolder(spark, args.reports).export_csv(args.output)
+    """Write the published reports as CSV files for a spreadsheet, in place of the last export."""
+    export_csv(ReportFolder(spark, args.reports), args.output)
 
 
 @command("--logs", "--cleaned", "--warehouse", *REPORT_OPTIONS)
@@ -296,7 +320,7 @@ def track(spark, args):
 
 @command("folder")
 def superseded(spark, args):
-    """List the folders that no current table uses, for a retention rule to remove."""
+    """List the folders and files that no current table uses, for a retention rule to remove."""
     folder = TableFolder(spark, args.folder)
     holds_cleaned_logs = {"lines", "state"} <= folder.latest().tables.keys()
     return "\n".join((CleanedLogs(spark, args.folder) if holds_cleaned_logs else folder).superseded())
@@ -339,10 +363,14 @@ def _loaded_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return normalise_runs(_loaded_tables(spark, args).records())
 
 
-def _catalogue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _mapping_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.mappings:
         raise ValueError("this needs --mappings")
-    return card_catalogue(read_mapping_files(spark, args.mappings))
+    return read_mapping_files(spark, args.mappings)
+
+
+def _catalogue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return card_catalogue(_mapping_files(spark, args))
 
 
 def _report_options(args: argparse.Namespace) -> ReportOptions:

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FILE = r"\A[0-9]{4}/[0-9]{2}/[^/]+\z"
-DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
 LEFTOVER_SUFFIX = ".cleaning"
 
 

@@ -64,14 +64,17 @@ def pick_rates(offers: DataFrame, *keys: str) -> DataFrame:
 
 
 def pack_level_outcomes(tables: RunTables) -> DataFrame:
-    """`wins` and `total` per pack and level: the one join behind all pack win rates."""
+    """`wins` and `total` per pack and level."""
     return _matched_outcomes(tables, tables.packs_held(), "pack", "ascension_level")
 
 
-def pack_win_rate(tables: RunTables, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
-    """The win rate of the runs in which a pack was present."""
-    outcomes = pack_level_outcomes(tables).groupBy("pack").agg(*sums("wins", "total"))
-    return _supported_win_rates(outcomes, min_support)
+def pack_win_rate(
+    tables: RunTables, min_support: int = DEFAULT_MIN_SUPPORT, by_level: DataFrame | None = None
+) -> DataFrame:
+    """The win rate of the runs in which a pack was present. `pack_level_outcomes`, if at hand, spare it the join."""
+    if by_level is None:
+        return _supported_win_rates(_matched_outcomes(tables, tables.packs_held(), "pack"), min_support)
+    return _supported_win_rates(by_level.groupBy("pack").agg(*sums("wins", "total")), min_support)
 
 
 def card_win_rate(tables: RunTables, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.functions.labels import OWN_NAMESPACE, card_label, pack_label, percent
@@ -32,6 +32,11 @@ class ReportInputs:
     tables: RunTables
     catalogue: DataFrame | None = None
     options: ReportOptions = ReportOptions()
+    pack_level_outcomes: DataFrame | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.table("runs").sparkSession
 
 
 def win_by_level_report(inputs: ReportInputs) -> DataFrame:
@@ -62,7 +67,7 @@ def pack_pick_report(inputs: ReportInputs) -> DataFrame:
 
 def pack_win_report(inputs: ReportInputs) -> DataFrame:
     """Packs by win rate."""
-    rows = rates.pack_win_rate(inputs.tables, inputs.options.min_support)
+    rows = rates.pack_win_rate(inputs.tables, inputs.options.min_support, inputs.pack_level_outcomes)
     return _ranking(rows, "pack", ["win_rate"], inputs)
 
 

@@ -1,6 +1,6 @@
 """Ways of looking at a report that leave the report itself as it is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.functions.labels import percent
@@ -40,10 +40,19 @@ def levels_against_overall(pivot: DataFrame) -> DataFrame:
     """
     by_level = F.array(*[f"a{level}" for level in sorted(LEVELS)])
     cells = pivot.select("pack", "overall_win_rate", F.posexplode(by_level).alias("ascension_level", "rate"))
-    level, overall = F.col("level_percent").try_cast("double"), F.col("overall_percent").try_cast("double")
     return cells.select(
         "pack",
         "ascension_level",
         percent(F.col("rate")).alias("level_percent"),
         percent(F.col("overall_win_rate")).alias("overall_percent"),
-    ).withColumn("direction", F.when(level < overall, "below").when(level > overall, "above"))
+    ).withColumn("direction", _direction("level_percent", "overall_percent"))
+
+
+def marks(pivot_report: DataFrame) -> DataFrame:
+    """The pack-by-level report with `below`, `above` or null in place of each level's percent."""
+    return pivot_report.withColumns({f"a{level}": _direction(f"a{level}", "overall_win_rate") for level in LEVELS})
+
+
+def _direction(level_percent: str, overall_percent: str) -> Column:
+    level, overall = F.col(level_percent).try_cast("double"), F.col(overall_percent).try_cast("double")
+    return F.when(level < overall, "below").when(level > overall, "above")

@@ -15,9 +15,9 @@ from decklens.logs.cleaning import clean_lines, plan_cleaning
 from decklens.operators.joins import Lookup, upsert
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import ORIGIN, TEXT, struct_of
-from decklens.session import temporary_settings
+from decklens.session import with_settings
 from decklens.sources.logs import LogSource, only_paths
-from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
+from decklens.sources.table_folder import Draft, TableFolder, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +56,7 @@ class CleanedLogs(TableFolder):
 
     def text_folders(self) -> DataFrame:
         """`file_path, text_folder`: where the current cleaned text of each file with a kept line lies."""
-        name = F.replace(_text_name(F.col("file_path")), F.lit("/"), F.lit("%2F"))
-        folder = F.concat(F.lit(self.files.path("text/")), "folder", F.lit("/file="), name)
+        folder = F.concat(F.lit(self.files.path("text/")), "folder", F.lit("/file="), _text_name(F.col("file_path")))
         return self.state().where(F.col("kept") > 0).select("file_path", folder.alias("text_folder"))
 
     def listing(self, paths: Sequence[str] | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ class CleanedLogs(TableFolder):
         return self.kept_lines(files.frame).select(*ORIGIN, F.col("clean_line").cast("binary").alias("raw_line"))
 
     def adopt_state(self, cleaner_state: DataFrame) -> None:
-        """Take over the `file_path, mtime_ns` of files that were cleaned elsewhere."""
+        """Take over the `file_path, mtime_ns` of files that were cleaned elsewhere, and so have no copy here."""
         entries = empty_frame(self.spark, STATE).unionByName(cleaner_state, allowMissingColumns=True)
         with self.change() as draft:
             draft.replace("state", upsert(entries, draft.read("state", if_missing=STATE), ["file_path"]))
@@ -106,11 +105,15 @@ class CleaningResult:
         return totals.fillna(0).first().asDict()
 
 
-def clean_changed_files(source: LogSource, output: CleanedLogs) -> CleaningResult:
-    """Clean the files whose time differs from the stored one, then remember their times."""
-    with output.change() as draft:
-        state = _readable_state(draft)
-        plan = checkpoint(plan_cleaning(source.listing(), state))
+def clean_changed_files(source: LogSource, output: CleanedLogs, copy_adopted: bool = False) -> CleaningResult:
+    """Clean the files whose time differs from the stored one, then remember their times.
+
+    Before the output serves as the source of a load, `copy_adopted` also cleans the files that have no copy in it.
+    """
+    state = _readable_state(output)
+    with output.change(afresh=state is None) as draft:
+        state = empty_frame(output.spark, STATE) if state is None else state
+        plan = checkpoint(plan_cleaning(source.listing(), state.dropna(subset="folder") if copy_adopted else state))
         changed = Lookup(plan.where(F.col("action") == "cleaned").drop("action"), "file_path")
         if changed.rows:
             entries = _write_cleaned(draft, changed, clean_lines(source.lines(changed)))
@@ -120,13 +123,13 @@ def clean_changed_files(source: LogSource, output: CleanedLogs) -> CleaningResul
     return CleaningResult(plan.select("file_path", "action").join(counts, ["file_path", "action"], "left"))
 
 
-def _readable_state(snapshot: Snapshot) -> DataFrame:
-    if "state" in snapshot.tables:
-        try:
-            return checkpoint(snapshot.read("state"))
-        except (PySparkException, Py4JJavaError):
-            log.warning("the state in %s is unreadable; cleaning every file", snapshot.files.root)
-    return empty_frame(snapshot.spark, STATE)
+def _readable_state(output: CleanedLogs) -> DataFrame | None:
+    try:
+        snapshot = output.latest()
+        return checkpoint(snapshot.read("state")) if "state" in snapshot.tables else empty_frame(output.spark, STATE)
+    except (PySparkException, Py4JJavaError, ValueError):
+        log.warning("the state in %s is unreadable; cleaning every file", output.files.root)
+        return None
 
 
 def _write_cleaned(draft: Draft, files: Lookup, cleaned: DataFrame) -> DataFrame:
@@ -136,9 +139,8 @@ def _write_cleaned(draft: Draft, files: Lookup, cleaned: DataFrame) -> DataFrame
     # Ranges, not whole files, go to the tasks, so a long file is written in parallel as consecutive parts.
     kept = lines.dropna(subset="clean_line").withColumn("file", _text_name(F.col("file_path")))
     ordered = kept.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
-    with temporary_settings(draft.spark, KEEP_ROW_ORDER):
-        text = ordered.select("file", "clean_line")
-        text.write.partitionBy("file").text(draft.files.path(f"text/{folder}"))
+    text = with_settings(ordered.select("file", "clean_line"), KEEP_ROW_ORDER)
+    text.write.partitionBy("file").text(draft.files.path(f"text/{folder}"))
     counts = lines.groupBy("file_path").agg(
         F.count_if(F.col("rejected_line").isNull()).alias("kept"), F.count("rejected_line").alias("skipped")
     )
@@ -147,5 +149,5 @@ def _write_cleaned(draft: Draft, files: Lookup, cleaned: DataFrame) -> DataFrame
 
 
 def _text_name(path: Column) -> Column:
-    """The path itself if any file system takes it as one folder name, else its hash."""
-    return F.when(path.rlike(r"\A[\w./-]{1,80}\z"), path).otherwise(F.concat(F.lit("~"), F.sha2(path, 256)))
+    """A folder name that any file system takes: the end of the path for the reader, and its hash to be unique."""
+    return F.concat_ws("-", F.regexp_replace(F.right(path, F.lit(60)), r"[^\w.-]", "-"), F.md5(path))

@@ -1,24 +1,26 @@
 """The compaction job: merge the small files that repeated loads leave in each month."""
 
-import math
+from collections.abc import Collection
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import side_by_side
-from decklens.operators.partitioning import own_tasks_per_group
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.table_folder import Draft, Snapshot
 from decklens.warehouse.store import MONTHLY_TABLES, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# The shares of the target between which a file has a good size.
+SMALLEST, LARGEST = 0.75, 1.5
 
 
 def compact_months(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, list[str]]:
-    """Rewrite the months that have at least twice the files their size calls for, and name them per table.
+    """Merge each month's small files, split its oversized ones, and name the changed months per table.
 
-    The margin keeps a large month from being rewritten for the sake of one more small file.
+    A month of about the target size or less becomes one file. In a larger one, files of a good size are not read.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
@@ -42,12 +44,12 @@ def compact_and_count(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTE
     return side_by_side(MONTH, runs, decks, before, _files_per_month(tables.table("runs"), "files_after"))
 
 
-def partition_sizes(snapshot: Snapshot, table: str) -> DataFrame:
-    """`partition, files, size_bytes` of a table's current data files, from the listing alone."""
-    paths = [snapshot.files.path(f"{table}/{folder}") for folder in snapshot.folders(table)]
+def file_sizes(snapshot: Snapshot, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+    """`partition, file, size_bytes` of a table's current data files, from the listing alone."""
+    paths = [snapshot.files.path(f"{table}/{folder}") for folder in snapshot.folders(table, partitions)]
     files = snapshot.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    partition = F.regexp_extract("path", r".*/batch=[^/]+/(.*)/[^/]+", 1).alias("partition")
-    return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
+    file, partition = (F.regexp_extract("path", r".*/(batch=[^/]+/(.*)/[^/]+)", group) for group in (1, 2))
+    return files.select(partition, file, "length").toDF("partition", "file", "size_bytes")
 
 
 def _files_per_month(table: DataFrame, name: str) -> DataFrame:
@@ -56,16 +58,37 @@ def _files_per_month(table: DataFrame, name: str) -> DataFrame:
 
 
 def _compact(draft: Draft, table: str, target_bytes: int) -> list[str]:
-    """Give each fragmented partition its own tasks, one per file that it should have."""
-    sizes = partition_sizes(draft, table).collect()
-    wanted = {size.partition: math.ceil(size.size_bytes / target_bytes) for size in sizes}
-    tasks = {size.partition: wanted[size.partition] for size in sizes if size.files >= 2 * wanted[size.partition]}
-    if tasks:
-        folders = draft.folders(table, tasks)
-        # Dealing rows by their origin keeps those of a run together, so that they still compress well.
-        rows = own_tasks_per_group(draft.read(table, folders), draft.partition_column(table), tasks, ORIGIN)
-        if "context" in rows.columns:
-            # Queries read one context of the cards and can skip the row groups of the other.
-            rows = rows.sortWithinPartitions(*MONTH, "context")
-        draft.replace_folders(table, folders, rows)
-    return sorted(tasks)
+    """Merged rows compress better than their fragments, so what was merged into several files is measured again."""
+    plans = _plan(file_sizes(draft, table), target_bytes).collect()
+    changed = sorted(plan.partition for plan in plans)
+    while plans:
+        _rewrite(draft, table, plans)
+        unsure = [plan.partition for plan in plans if plan.wanted > 1]
+        plans = unsure and _plan(file_sizes(draft, table, unsure), target_bytes).where("wanted < size(files)").collect()
+    return changed
+
+
+def _plan(sizes: DataFrame, target_bytes: int) -> DataFrame:
+    """Per partition with work to do, the `files` to rewrite and the number of files `wanted` in their place."""
+    share = F.col("size_bytes") / target_bytes
+    fits_one_file = F.sum(share).over(Window.partitionBy("partition")) < LARGEST
+    misfits = sizes.withColumn("misfit", fits_one_file | ~share.between(SMALLEST, LARGEST)).where("misfit")
+    wanted = F.greatest(F.round(F.sum(share)).cast("int"), F.lit(1)).alias("wanted")
+    plans = misfits.groupBy("partition").agg(F.collect_list("file").alias("files"), wanted, F.max(share).alias("top"))
+    return plans.where((F.size("files") != F.col("wanted")) | (F.col("top") > LARGEST))
+
+
+def _rewrite(draft: Draft, table: str, plans: list[Row]) -> None:
+    """Rows are ranged by their origin, so that replacing a day file later touches few Parquet files."""
+    files = [file for plan in plans for file in plan.files]
+    rows, partition = draft.read(table, files), draft.partition_column(table)
+    single = [plan.partition for plan in plans if plan.wanted == 1]
+    dealt = [rows.where(partition.isin(single)).repartition(len(single), partition)] if single else []
+    dealt += [
+        rows.where(partition == plan.partition).repartitionByRange(plan.wanted, *ORIGIN)
+        for plan in plans
+        if plan.wanted > 1
+    ]
+    # Queries read one context of the cards and can skip the row groups of the other.
+    order = [name for name in (*draft.tables[table].partition_by, "context", *ORIGIN) if name in rows.columns]
+    draft.replace_files(table, files, reduce(DataFrame.union, dealt).sortWithinPartitions(order))

@@ -1,12 +1,15 @@
-"""Jobs that store a deduplicated or a validated copy of the run records, whole and by month."""
+"""Jobs that store a copy for others: deduplicated or validated run records, or the tables as plain Parquet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decklens.analytics.quality import latest_records, with_broken_rules
 from decklens.functions.paths import path_month
+from decklens.operators.concurrency import map_concurrently
 from decklens.schemas import MONTH
 from decklens.sources.table_folder import TableFolder
+from decklens.warehouse.store import StoredTables
+from decklens.warehouse.tables import TABLE_BUILDERS
 
 
 def store_latest_records(records: DataFrame, output: TableFolder) -> DataFrame:
@@ -25,3 +28,17 @@ def store_validated_records(records: DataFrame, output: TableFolder) -> tuple[Da
     stored = output.store("validated_records", judged, ("shelf", *MONTH))
     sound, quarantine = (stored.where(F.col("shelf") == name).drop("shelf") for name in ("sound", "quarantine"))
     return sound.drop("rules"), quarantine
+
+
+def write_plain_tables(tables: StoredTables, target: str) -> None:
+    """Write the current rows of the five tables to new folders `target/<table>/year=…/month=…`.
+
+    They come from one version of the warehouse, and any Parquet reader can scan them without knowing of manifests.
+    """
+
+    def write(name: str) -> None:
+        # An empty table has no partitions to carry its schema.
+        partitions = MONTH if tables.snapshot.folders(name) else ()
+        tables.table(name).write.partitionBy(*partitions).parquet(f"{target}/{name}", compression="zstd")
+
+    map_concurrently(tables.snapshot.spark, write, TABLE_BUILDERS)

@@ -33,7 +33,7 @@ def run_nightly(
 
     Each stage finds its work in what the stage before has stored, so a restart skips what is done.
     """
-    cleaning = clean_changed_files(source, cleaned)
+    cleaning = clean_changed_files(source, cleaned, copy_adopted=True)
     load = load_logs(cleaned, warehouse)
     publish_reports(ReportInputs(warehouse.tables(), catalogue, options), reports)
     return NightlyResult(cleaning, load, publish_summary(reports))

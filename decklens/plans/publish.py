@@ -1,24 +1,28 @@
 """The publishing job: keep one current version of each report, and a summary of them, in a folder."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from decklens.insights import views
 from decklens.insights.rates import pack_level_outcomes, resolve_kind
-from decklens.insights.reports import ReportInputs, reports_of
+from decklens.insights.reports import Report, ReportInputs, reports_of
 from decklens.operators.concurrency import map_concurrently
 from decklens.schemas import TEXT, struct_of
 from decklens.sources.table_folder import Snapshot, TableFolder, empty_frame
 
 SUMMARY = "summary"
 SUMMARY_ROWS = struct_of(title=TEXT, description=TEXT, row_count=LongType())
-SPREADSHEET_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-PACK_OUTCOME_KINDS = {"pack_win", "win_by_asc_and_pack"}
+PREVIEW = struct_of(title=TEXT, row_no=LongType(), line=TEXT, total_rows=LongType())
+PIVOT = "win_by_asc_and_pack"
+PIVOT_MARKS = "pivot_marks"
+PACK_OUTCOME_KINDS = {"pack_win", PIVOT}
 
 
 class ReportFolder(TableFolder):
@@ -26,7 +30,7 @@ class ReportFolder(TableFolder):
 
     def captions(self) -> dict[str, dict]:
         """The `title`, `description` and `headers` of each published report, by kind."""
-        return _captions(self.latest())
+        return captions_in(self.latest())
 
     def report(self, kind: str) -> DataFrame:
         """A published report, in row order."""
@@ -35,46 +39,44 @@ class ReportFolder(TableFolder):
     def cells(self) -> DataFrame:
         """`title, row_no, cells` of all published reports."""
         snapshot = self.latest()
-        parts = [views.as_cells(own["title"], snapshot.read(kind)) for kind, own in _captions(snapshot).items()]
+        parts = [views.as_cells(own["title"], snapshot.read(kind)) for kind, own in captions_in(snapshot).items()]
         if not parts:
             raise FileNotFoundError(f"no reports in {self.files.root}")
         return reduce(DataFrame.unionByName, parts)
 
-    def as_sheet(self, kind: str, all_packs: bool = False) -> DataFrame:
-        """A published report under its headers, by default without the packs of other namespaces."""
-        rows = self.report(kind) if all_packs else views.own_packs(self.report(kind))
-        return rows.drop("row_no").toDF(*self.captions()[resolve_kind(kind)]["headers"])
+    def as_sheet(self, kind: str, all_packs: bool = False, marks: bool = False) -> DataFrame:
+        """A published report under its headers, by default without the packs of other namespaces.
 
-    def export_csv(self, target: str) -> None:
-        """Write each published report and the summary as CSV for a spreadsheet, to new folders named by title."""
-        sheets = {own["title"]: self.as_sheet(kind, all_packs=True) for kind, own in self.captions().items()}
-        if SUMMARY in self.latest().tables:
-            sheets["Summary"] = self.read(SUMMARY)
-        for title, sheet in sheets.items():
-            sheet.write.options(**SPREADSHEET_CSV).csv(f"{target}/{title}")
+        With `marks`, the pivot says of each level whether it is above or below the pack's overall rate.
+        """
+        if marks and kind != PIVOT:
+            raise ValueError(f"only {PIVOT} has marks")
+        rows = self.read(PIVOT_MARKS).orderBy("row_no") if marks else self.report(kind)
+        rows = rows if all_packs else views.own_packs(rows)
+        return rows.drop("row_no").toDF(*self.captions()[resolve_kind(kind)]["headers"])
 
 
 def publish_reports(inputs: ReportInputs, folder: ReportFolder, kinds: Iterable[str] | None = None) -> None:
     """Compute the reports of the given kinds, or all eight, then replace their earlier versions at once."""
     reports = reports_of(kinds)
-    shares_a_join = PACK_OUTCOME_KINDS <= {report.kind for report in reports}
-    shared = pack_level_outcomes(inputs.tables).persist() if shares_a_join else None
-    try:
-        with folder.change() as draft:
-            map_concurrently(folder.spark, lambda own: draft.replace(own.kind, own.build(inputs)), reports)
-            draft.notes["reports"] = _captions(draft) | {
-                own.kind: {"title": own.title, "description": own.description, "headers": own.headers}
-                for own in reports
-            }
-    finally:
-        if shared is not None:
-            shared.unpersist()
+
+    def store(report: Report, rows: DataFrame) -> None:
+        draft.replace(report.kind, rows)
+        if report.kind == PIVOT:
+            draft.replace(PIVOT_MARKS, views.marks(draft.read(PIVOT)))
+
+    with folder.change() as draft:
+        _each_report(inputs, reports, store)
+        draft.notes["reports"] = captions_in(draft) | {
+            own.kind: {"title": own.title, "description": own.description, "headers": own.headers} for own in reports
+        }
 
 
 def preview_reports(inputs: ReportInputs, kinds: Iterable[str] | None = None) -> DataFrame:
     """The dry run of `publish_reports`: each report's first rows and its size. Nothing is written."""
-    previews = [views.preview(report.title, report.build(inputs)) for report in reports_of(kinds)]
-    return reduce(DataFrame.unionByName, previews)
+    previews = _each_report(inputs, reports_of(kinds), lambda own, rows: views.preview(own.title, rows).toArrow())
+    rows = pa.concat_tables(previews, promote_options="default")
+    return inputs.spark.createDataFrame(rows if len(rows) else [], PREVIEW)
 
 
 def preview_text(inputs: ReportInputs, kinds: list[str] | None = None) -> str:
@@ -95,7 +97,7 @@ def publish_summary(folder: ReportFolder, updated: datetime | None = None, dry_r
     with folder.change() as draft:
         entries = [
             draft.read(kind).select(F.lit(own["title"]), F.lit(own["description"]), F.count("*"))
-            for kind, own in _captions(draft).items()
+            for kind, own in captions_in(draft).items()
         ]
         summary = reduce(DataFrame.union, entries, empty_frame(folder.spark, SUMMARY_ROWS))
         summary = summary.withColumn("last_updated", F.lit(stamp))
@@ -105,5 +107,18 @@ def publish_summary(folder: ReportFolder, updated: datetime | None = None, dry_r
     return folder.read(SUMMARY)
 
 
-def _captions(snapshot: Snapshot) -> dict[str, dict]:
+def captions_in(snapshot: Snapshot) -> dict[str, dict]:
+    """The captions of one version of a report folder."""
     return snapshot.notes.get("reports", {})
+
+
+def _each_report(inputs: ReportInputs, reports: list[Report], job: Callable[[Report, DataFrame], object]) -> list:
+    """Run a job on the rows of all reports side by side. The two pack reports share their join."""
+    shares_a_join = PACK_OUTCOME_KINDS <= {report.kind for report in reports}
+    shared = pack_level_outcomes(inputs.tables).persist() if shares_a_join else None
+    inputs = replace(inputs, pack_level_outcomes=shared)
+    try:
+        return map_concurrently(inputs.spark, lambda own: job(own, own.build(inputs)), reports)
+    finally:
+        if shared is not None:
+            shared.unpersist()

@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 
 from decklens.functions.paths import path_month
 from decklens.functions.statistics import outcome_counts
-from decklens.insights.reports import ReportInputs
+from decklens.insights.reports import ReportInputs, ReportOptions
 from decklens.logs.cleaning import number_clean_lines
 from decklens.logs.ledger import due_files, file_status
 from decklens.operators.joins import side_by_side
 from decklens.operators.scratch import new_folder
 from decklens.plans.clean import CleanedLogs, clean_changed_files
-from decklens.plans.curate import store_latest_records, store_validated_records
+from decklens.plans.curate import store_latest_records, store_validated_records, write_plain_tables
+from decklens.plans.export import export_csv, read_export
 from decklens.plans.load import adopt_history, load_logs, write_ledger
 from decklens.plans.monthly import CARD_TOTALS, refresh_totals
 from decklens.plans.nightly import run_nightly
+from decklens.plans.propose import propose_pack_cards
 from decklens.plans.publish import ReportFolder, preview_reports, publish_reports, publish_summary
+from decklens.plans.reconcile import reconcile_runs
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.landing import read_table
 from decklens.sources.logs import LandedLogs
 from decklens.sources.mappings import landed_catalogue
 from decklens.sources.table_folder import TableFolder
 from decklens.warehouse.store import LEDGER, Warehouse
-from decklens.warehouse.tables import landed_tables
+from decklens.warehouse.tables import PlainTables, landed_tables
 
 
 def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,27 @@ def refresh_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read(CARD_TOTALS).withColumn("refreshed", stored.partition_column(CARD_TOTALS).isin(months))
 
 
+def plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the due files, then copy the tables for other readers; return the rows per month that those find."""
+    warehouse, target = _warehouse_with_history(spark, data_dir), new_folder(spark, "plain")
+    load_logs(LandedLogs(spark, data_dir), warehouse)
+    write_plain_tables(warehouse.tables(), target)
+    return PlainTables(spark, f"{target}/{{table}}").row_counts()
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the runs of the earlier loads with the logs; return what is missing or surplus in each file."""
+    stored, ledger = landed_tables(spark, data_dir).table("runs"), read_table(spark, data_dir, "ingested_files")
+    output = TableFolder(spark, new_folder(spark, "reconciled"))
+    return reconcile_runs(LandedLogs(spark, data_dir), stored, ledger, output)
+
+
+def infer_card_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose packs for the unmapped cards; return each card's likely pack beside its mapped one."""
+    mapping_files = read_table(spark, data_dir, "mapping_files")
+    return propose_pack_cards(landed_tables(spark, data_dir).runs, mapping_files, new_folder(spark, "proposal"))
+
+
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the due files in the ledger; return it with what happened to each entry."""
     listing, earlier = read_table(spark, data_dir, "log_files"), read_table(spark, data_dir, "ingested_files")
@@ -174,6 +198,16 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_reports(_report_inputs(spark, data_dir))
 
 
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and export all reports, then again with a minimum support of 200; return the records of the files."""
+    folder, target = ReportFolder(spark, new_folder(spark, "reports")), new_folder(spark, "export")
+    tables, catalogue = landed_tables(spark, data_dir), landed_catalogue(spark, data_dir)
+    for min_support in (1, 200):
+        publish_reports(ReportInputs(tables, catalogue, ReportOptions(min_support)), folder)
+        export_csv(folder, target)
+    return read_export(spark, target)
+
+
 def logs_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job from an empty warehouse; return the published pack win report."""
     root = new_folder(spark, "nightly")

@@ -1,8 +1,6 @@
 """The Spark session used by the command line, and settings that hold for one step of a job."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +35,3 @@ def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings within the block and put the session's own back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

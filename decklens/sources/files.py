@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder and the paths below it. Nothing here deletes or overwrites."""
+    """A folder and the paths below it. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -33,14 +33,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all."""
-        draft, target = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.tmp"), self._hadoop_path(name)
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Make the text the whole content of a small file."""
+        stream = self._fs.create(self._hadoop_path(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new small file appear whole or not at all. Of two writers one fails, where renaming is atomic."""
+        self.write_text(unfinished := f"{name}.{uuid.uuid4().hex}.tmp", text)
+        draft, target = self._hadoop_path(unfinished), self._hadoop_path(name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.path(name))
 

@@ -1,13 +1,16 @@
 """Raw logs, either as real files or landed in two tables."""
 
 import io
-import math
 import os
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 from operator import or_
 from pathlib import PurePosixPath
 from typing import Protocol
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -16,19 +19,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decklens import schemas
-from decklens.functions.paths import DAY_FILE_GLOB, is_day_file
 from decklens.operators.joins import Lookup
-from decklens.operators.partitioning import over_all_cores, own_tasks_per_group
+from decklens.operators.partitioning import over_all_cores
+from decklens.operators.scratch import checkpoint
 from decklens.schemas import Batches
-from decklens.sources.landing import file_stream, read_table
+from decklens.sources.landing import read_table
 
 MAX_PUSHED_MONTHS = 36
-STRETCH_BYTES = 8 * 1024 * 1024
-STRETCH_KEY = ["file_path", "start"]
-TASK_BYTES = 128 * 1024 * 1024
-FILE_OPEN_COST_BYTES = 64 * 1024
+LINES_PER_BATCH = 2000
 FOLDER_ENTRIES = "file_path string, size_bytes bigint, mtime_ns bigint, is_folder boolean"
-ARRIVING_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Paths that Spark neither hides nor takes for a pattern, and endings by which it skips or decompresses a file.
+PLAIN_PATH = r"\A(\p{Alnum}[\w.-]*/)*\p{Alnum}[\w.-]*\z"
+SPECIAL_ENDING = r"(?i)\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 class LogSource(Protocol):
@@ -68,12 +70,11 @@ class LandedLogs:
 class LogFolder:
     """Log files below a root: a mounted path, or a URI of a file system that Arrow knows.
 
-    Tasks list and read the files. Spark's text source would miss empty files and names that start with
-    `_`, hide a leading byte-order mark, give no line numbers, and hold the whole listing in one process.
+    Tasks list the files, since Spark's sources would miss empty ones and names that start with `_` or `.`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stretch_bytes: int = STRETCH_BYTES):
-        self.spark, self.stretch_bytes = spark, stretch_bytes
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = str(root).rstrip("/") if ":/" in str(root) else os.path.abspath(root)
         self._fs, self._base = arrow_fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
 
@@ -93,42 +94,48 @@ class LogFolder:
         return entries.where(~F.col("is_folder")).drop("is_folder")
 
     def lines(self, files: Lookup) -> DataFrame:
-        """The files' lines up to their listed size, so that a growing file matches its ledger entry.
+        """The files' lines as they are, each file read once.
 
-        Long files are read in stretches. The lines of all but a file's last stretch are counted first,
-        which tells each task the number of its first line. Each month gets tasks in proportion to its bytes,
-        so that later writes by month need no shuffle of the lines.
+        Spark's text source reads and splits all files but the few that it would misread: those with an unusual
+        name or a byte-order mark, and those that have grown past their listed size, where their lines end.
         """
-        path, size, start = F.col("file_path"), F.col("size_bytes"), F.col("start")
-        starts = F.sequence(F.lit(0), size - 1, F.lit(self.stretch_bytes))
-        stretches = (
-            files.frame.where(size > 0)
-            .select(path, size, F.explode(starts).alias("start"))
-            .withColumn("end", F.least(start + self.stretch_bytes, size))
-        )
-        month = F.when(is_day_file(path), F.substring(path, 1, 7)).otherwise("elsewhere")
-        costs = dict(files.frame.groupBy(month).agg(F.sum(size + FILE_OPEN_COST_BYTES)).collect())
-        task_cost = min(TASK_BYTES, sum(costs.values()) / self.spark.sparkContext.defaultParallelism)
-        tasks = {name: math.ceil(cost / task_cost) for name, cost in costs.items()}
-        lines_before = (
-            own_tasks_per_group(stretches.where(F.col("end") < size), month, tasks, STRETCH_KEY)
-            .mapInArrow(partial(_count_lines, self._fs, self._base), "file_path string, start long, n long")
-            .withColumn("lines_before", F.sum("n").over(Window.partitionBy(path).orderBy(start)))
-        )
-        placed = stretches.join(lines_before.hint("merge"), STRETCH_KEY, "left")
-        read = partial(_read_lines, self._fs, self._base)
-        return own_tasks_per_group(placed, month, tasks, STRETCH_KEY).mapInArrow(read, schemas.LOG_LINES)
-
-    def arrivals(self) -> DataFrame:
-        """The listing of the month folders as a stream that names each file once, when it appears."""
-        files = file_stream(self.spark, ARRIVING_FILES).load(f"{self.root}/{DAY_FILE_GLOB}", "binaryFile")
-        return files.select(
-            F.substring_index("path", "/", -3).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            (F.unix_micros("modificationTime") * 1000).alias("mtime_ns"),
+        path, cores = F.col("file_path"), self.spark.sparkContext.defaultParallelism
+        listed = files.frame.select(path, "size_bytes").where("size_bytes > 0").repartition(cores, path)
+        probed = listed.mapInArrow(partial(_probe, self._fs, self._base), "file_path string, size long, plain boolean")
+        plain = F.col("plain") & path.rlike(PLAIN_PATH) & ~path.rlike(SPECIAL_ENDING)
+        probed = checkpoint(probed.withColumn("plain", plain))
+        unusual = probed.where("NOT plain").mapInArrow(partial(_read_lines, self._fs, self._base), schemas.LOG_LINES)
+
+        by_folder = probed.where("plain").groupBy(F.regexp_extract(path, "(.*/)?", 0))
+        # One scan per folder keeps months apart, so that later writes by month need no shuffle of the lines.
+        scans = [self._scan(*row) for row in by_folder.agg(F.collect_list(F.substring_index(path, "/", -1))).collect()]
+        return _numbered(checkpoint(reduce(DataFrame.union, scans))).union(unusual) if scans else unusual
+
+    def _scan(self, folder: str, names: list[str]) -> DataFrame:
+        """The lines of some files of a folder, with a `position` that rises by one within each `split` of a file."""
+        literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(self.root) if ":/" in self.root else self.root)
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return (
+            # Looking recursively keeps a subfolder named `a=b` from being taken for a partition.
+            self.spark.read.text(f"{literal}/{folder}", recursiveFileLookup=True)
+            .where(location.endswith(F.concat(F.lit(f"{self._base}/{folder}"), "_metadata.file_name")))
+            .where(f"_metadata.file_name IN ({', '.join(map(repr, names))})")
+            .select(
+                F.concat(F.lit(folder), "_metadata.file_name").alias("file_path"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").cast("binary").alias("raw_line"),
+            )
         )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy("file_path", "split").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+    shift = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split")) - F.col("last")
+    shifted = Lookup(splits.select("file_path", "split", shift.alias("shift")), "file_path", "split").join(lines)
+    return shifted.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "raw_line")
+
+
 def _entries(infos: Sequence[arrow_fs.FileInfo], base: str) -> pa.RecordBatch:
     infos = [info for info in infos if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
     return pa.record_batch(
@@ -150,35 +157,24 @@ def _descend(fs: arrow_fs.FileSystem, base: str, recursive: bool, batches: Batch
             yield _entries(fs.get_file_info(selector), base)
 
 
-def _stretch_lines(fs: arrow_fs.FileSystem, base: str, stretch: dict) -> list[bytes]:
-    """The lines that begin within a stretch of a file."""
-    with io.BufferedReader(fs.open_input_file(f"{base}/{stretch['file_path']}")) as file:
-        if stretch["start"]:
-            file.seek(stretch["start"] - 1)
-            file.readline()
-        data = file.read(max(stretch["end"] - file.tell(), 0))
-        if data and not data.endswith(b"\n"):
-            data += file.readline(stretch["size_bytes"] - stretch["end"])
-    return data.splitlines()
-
+def _probe(fs: arrow_fs.FileSystem, base: str, batches: Batches) -> Batches:
+    def is_plain(file_path: str, size_bytes: int) -> bool:
+        with fs.open_input_file(f"{base}/{file_path}") as file:
+            return file.size() == size_bytes and file.read(len(BOM_UTF8)) != BOM_UTF8
 
-def _count_lines(fs: arrow_fs.FileSystem, base: str, batches: Batches) -> Batches:
-    """Each stretch's number of lines, under the start of the next stretch."""
     for batch in batches:
-        counts = [len(_stretch_lines(fs, base, stretch)) for stretch in batch.to_pylist()]
-        yield pa.record_batch(
-            {"file_path": batch["file_path"], "start": batch["end"], "n": pa.array(counts, pa.int64())}
-        )
+        yield batch.append_column("plain", pa.array([is_plain(**file) for file in batch.to_pylist()], pa.bool_()))
+
+
+def _file_lines(fs: arrow_fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    with io.BufferedReader(fs.open_input_file(path)) as file:
+        while size > 0 and (line := file.readline(size)):
+            size -= len(line)
+            yield from line.splitlines()
 
 
 def _read_lines(fs: arrow_fs.FileSystem, base: str, batches: Batches) -> Batches:
-    for batch in batches:
-        for stretch in batch.to_pylist():
-            lines, first = _stretch_lines(fs, base, stretch), (stretch["lines_before"] or 0) + 1
-            yield pa.record_batch(
-                {
-                    "file_path": pa.repeat(stretch["file_path"], len(lines)),
-                    "line_no": pa.array(range(first, first + len(lines)), pa.int64()),
-                    "raw_line": pa.array(lines, pa.binary()),
-                }
-            )
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        numbered = enumerate(_file_lines(fs, f"{base}/{file['file_path']}", file["size"]), 1)
+        while chunk := list(islice(numbered, LINES_PER_BATCH)):
+            yield pa.record_batch([pa.repeat(file["file_path"], len(chunk)), *zip(*chunk)], schemas.LOG_LINES.names)

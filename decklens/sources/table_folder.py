@@ -11,19 +11,21 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from decklens.operators.joins import Lookup
 from decklens.schemas import TEXT
 from decklens.sources.files import Folder
 
 
 @dataclass
 class TableEntry:
-    """A table in the manifest. Its `folders` are leaf folders, relative to the table's own."""
+    """A table in the manifest. Its `folders` are leaf folders below its own, or the files left of one."""
 
     schema: dict
     partition_by: list[str]
@@ -49,11 +51,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class Snapshot:
     """The tables as one manifest names them, with the `notes` that jobs left for their next run."""
 
-    def __init__(self, spark: SparkSession, files: Folder):
+    def __init__(self, spark: SparkSession, files: Folder, afresh: bool = False):
         self.spark, self.files = spark, files
         newest = files.last("_manifests/*.json")
-        manifest = json.loads(files.read_text(newest)) if newest else {}
-        self.version: int = manifest.get("version", 0)
+        manifest = json.loads(files.read_text(newest)) if newest and not afresh else {}
+        self.version = int(basename(newest).removesuffix(".json")) if newest else 0
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self.tables = {name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
@@ -80,11 +82,14 @@ class Snapshot:
         folder = _path_column(["batch", *self.tables[table].partition_by])
         return self._read_with_batch(table, folders).withColumn("folder", folder).drop("batch")
 
-    def values_by_folder(self, table: str, column: str, folders: Sequence[str]) -> DataFrame:
-        """The distinct values of a column in each of the given folders."""
+    def files_holding(self, table: str, folders: Sequence[str], wanted: Lookup) -> list[str]:
+        """The files, in the given folders of a table, that have a row with one of the wanted keys."""
+        if not folders:
+            return []
         levels = ["batch", *self.tables[table].partition_by]
-        values = self._read_with_batch(table, folders).select(column, *levels).distinct()
-        return values.select(column, _path_column(levels).alias("folder"))
+        keys = self._read_with_batch(table, folders).select(*wanted.keys, *levels, "_metadata.file_name").distinct()
+        found = wanted.join(keys, "left_semi").select(F.concat_ws("/", _path_column(levels), "file_name"))
+        return [file for (file,) in found.distinct().collect()]
 
     def partition_column(self, table: str) -> Column:
         """The name of the partition that a row of the table belongs to."""
@@ -130,6 +135,16 @@ class Draft(Snapshot):
         entry = self.tables[table]
         entry.folders = [folder for folder in entry.folders if folder not in retired]
 
+    def replace_files(
+        self, table: str, files: Collection[str], rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Put the rows in place of some of the table's files. The other files of their folders stay as they are."""
+        opened = {dirname(file) for file in files}.intersection(self.folders(table))
+        for folder in sorted(opened):
+            parts = self.files.glob(f"{table}/{folder}/part-*")
+            self.tables[table].folders += [part.removeprefix(f"{table}/") for part in parts]
+        self.replace_folders(table, {*opened, *files}, rows, partition_by)
+
     def content(self) -> dict:
         return {"tables": {name: asdict(entry) for name, entry in self.tables.items()}, "notes": self.notes}
 
@@ -154,9 +169,12 @@ class TableFolder:
         return draft.read(table)
 
     @contextmanager
-    def change(self) -> Iterator[Draft]:
-        """A draft that is published if the block ends without an error and has changed anything."""
-        draft = Draft(self.spark, self.files)
+    def change(self, afresh: bool = False) -> Iterator[Draft]:
+        """A draft that is published if the block ends without an error and has changed anything.
+
+        It starts from the latest tables, or `afresh` from none.
+        """
+        draft = Draft(self.spark, self.files, afresh)
         before = json.dumps(draft.content())
         yield draft
         if json.dumps(draft.content()) != before:
@@ -165,12 +183,15 @@ class TableFolder:
             self.files.create_text(f"_manifests/{version:010d}.json", manifest)
 
     def superseded(self) -> list[str]:
-        """Folders of replaced rows and of stopped jobs. Ask while no job is writing."""
+        """Folders and files of replaced rows and of stopped jobs. Ask while no job is writing."""
         unused = []
         for name, entry in self.latest().tables.items():
             pattern = "/".join([name, "batch=*", *[f"{column}=*" for column in entry.partition_by]])
             current = {f"{name}/{folder}" for folder in entry.folders}
-            unused += [self.files.path(leaf) for leaf in self.files.glob(pattern) if leaf not in current]
+            partly_current = set(map(dirname, current))
+            for leaf in self.files.glob(pattern):
+                paths = self.files.glob(f"{leaf}/part-*") if leaf in partly_current else [leaf]
+                unused += [self.files.path(path) for path in paths if path not in current]
         return unused
 
 

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from decklens.analytics.packs import pack_outcomes
 from decklens.functions.statistics import sums, two_proportion_z
 from decklens.sources.table_folder import Draft, TableFolder
+from decklens.streaming.ingest import STATE_ON_DISK, first_copies
 from decklens.streaming.live_rates import dated_runs, keep_counts
 
 log = logging.getLogger(__name__)
 
 BALANCE_ALERTS = "balance_alerts"
+RAISED_EPISODES = "raised_episodes"
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,10 @@ class AlertRule:
 
 
 def balance_alerts(outcomes: DataFrame, rule: AlertRule = AlertRule()) -> DataFrame:
-    """From `runs` and `wins` per pack, day and version, the days on which a departure begins.
+    """From `runs` and `wins` per pack, day and version, the episodes in which a win rate departs.
 
-    A departure must be both beyond chance and large enough to matter. It raises one alert however long it
-    lasts, which names the version that the pack was most played in on that day.
+    A departure must be both beyond chance and large enough to matter. An episode is one row however long it
+    lasts, with the figures and the most played version of its first day, and its `last_date` so far.
     """
     days = outcomes.groupBy("pack", "play_date").agg(
         *sums("runs", "wins"), F.max(F.struct("runs", "pmversion"))["pmversion"].alias("pmversion")
@@ -59,9 +61,14 @@ def balance_alerts(outcomes: DataFrame, rule: AlertRule = AlertRule()) -> DataFr
         & (F.abs("z_score") >= rule.min_z_score)
         & (F.abs(F.col("recent_win_rate") - F.col("history_win_rate")) >= rule.min_rate_change)
     ).withColumn("direction", F.when(F.col("z_score") > 0, "up").otherwise("down"))
-    last_departure = F.lag("alert_date").over(Window.partitionBy("pack", "direction").orderBy("alert_date"))
-    continues = F.coalesce(F.datediff("alert_date", last_departure) <= rule.recent_days, F.lit(False))
-    return departures.withColumn("continues", continues).where(~F.col("continues")).drop("continues")
+    in_order = Window.partitionBy("pack", "direction").orderBy("alert_date")
+    return (
+        departures.withColumn("opens", F.datediff("alert_date", F.lag("alert_date").over(in_order)) > rule.recent_days)
+        .withColumn("episode", F.count_if("opens").over(in_order))
+        .groupBy("pack", "direction", "episode")
+        .agg(F.min(F.struct(*departures.columns)).alias("first"), F.max("alert_date").alias("last_date"))
+        .select("first.*", "last_date")
+    )
 
 
 def log_alerts(alerts: DataFrame) -> None:
@@ -77,15 +84,25 @@ def watch_balance(
     notify: Callable[[DataFrame], None] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table of alerts, and hand each batch's new ones to `notify`, at least once."""
+    """Keep the table of alerts, and hand each batch's new ones to `notify`, at least once.
+
+    A resent run counts once. Late runs can move an episode or undo it for a while, so one is new only if it lies
+    apart from all that were raised before.
+    """
 
     def derive(draft: Draft, outcomes: DataFrame) -> None:
-        alerts = balance_alerts(outcomes, rule)
-        known = draft.read(BALANCE_ALERTS, if_missing=alerts.schema)
-        draft.replace(BALANCE_ALERTS, alerts)
+        draft.replace(BALANCE_ALERTS, balance_alerts(outcomes, rule))
+        alerts = draft.read(BALANCE_ALERTS)
+        reach = F.date_sub("alert_date", rule.recent_days), F.date_add("last_date", rule.recent_days)
+        episodes = alerts.select("pack", "direction", *reach).toDF("known_pack", "known_direction", "since", "until")
+        raised = draft.read(RAISED_EPISODES, if_missing=episodes.schema)
         if notify:
-            new = draft.read(BALANCE_ALERTS).join(known, ["pack", "alert_date", "direction"], "left_anti")
-            notify(new.select(*alerts.columns))
-
-    daily = pack_outcomes(dated_runs(runs), "play_date", "pmversion")
-    return keep_counts(daily, ["pack", "play_date", "pmversion"], output, "daily_pack_outcomes", derive, interval)
+            same = "pack = known_pack AND direction = known_direction AND alert_date <= until AND last_date >= since"
+            notify(alerts.join(raised, F.expr(same), "left_anti"))
+        starts = raised.union(episodes).groupBy("known_pack", "known_direction", "since")
+        draft.replace(RAISED_EPISODES, starts.agg(F.max("until").alias("until")))
+
+    days = ["play_date", "pmversion"]
+    once = first_copies(dated_runs(runs).select("play_id", "current_packs_csv", "victory", *days))
+    daily = pack_outcomes(once, *days)
+    return keep_counts(daily, ["pack", *days], output, "daily_pack_outcomes", STATE_ON_DISK, derive, interval)

@@ -1,22 +1,21 @@
 """Streams that pass rows on: logs into the warehouse, and each run once."""
 
 import numpy as np
-from pyarrow import compute as pc
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from decklens.logs.ledger import due_files
 from decklens.logs.parsing import parse_lines
-from decklens.operators.joins import Lookup
 from decklens.operators.partitioning import over_all_cores
-from decklens.plans.load import load_files
-from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT, Batches
+from decklens.plans.load import load_logs
+from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT
+from decklens.session import with_settings
 from decklens.sources.logs import LogFolder
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import apply_each_batch_once, start
-from decklens.warehouse.store import StoredTables, Warehouse, add_lines
+from decklens.warehouse.store import Warehouse, add_lines
 
 UNIQUE_RECORDS = "unique_records"
 STATE_ON_DISK = {
@@ -28,18 +27,14 @@ STATE_ON_DISK = {
 
 
 def load_arriving_files(logs: LogFolder, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Load each day file once, when it appears. Files must be complete by then.
+    """Load each day file once, when it appears, and again in place of its earlier rows should it change.
 
-    The stream keeps the ledger. So a replayed batch finds nothing due, and a later batch load picks up just
-    the files that changed after all.
+    Spark's file streams skip names that start with `_` or `.`, so each batch compares the folder's own listing with
+    the ledger. A replayed batch therefore finds nothing due.
     """
-
-    def load(arrived: DataFrame, _: int) -> None:
-        with warehouse.change() as draft:
-            due = Lookup(due_files(arrived, StoredTables(draft).ledger()), "file_path")
-            load_files(draft, logs, due, replace=True)
-
-    return start(logs.arrivals().writeStream.foreachBatch(load), warehouse, "arriving_files", interval)
+    ticks = logs.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.foreachBatch(lambda *_: load_logs(logs, warehouse))
+    return start(writer, warehouse, "folder_watch", interval)
 
 
 def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -56,18 +51,26 @@ def pass_runs_once(records: DataFrame, output: TableFolder, interval: str | None
 
     Ids are remembered for ever, so the state is kept on disk rather than in memory.
     """
-    play_id = F.col("event.play_id")
-    firsts = (
-        records.where(play_id.isNotNull())
-        .mapInArrow(_one_copy_per_block, records.schema)
-        .withColumn("play_id", play_id)
-        .dropDuplicates(["play_id"])
-        .select(*records.columns, F.lit("runs").alias("shelf"))
-    )
-    shelved = firsts.unionByName(records.where(play_id.isNull()).withColumn("shelf", F.lit("without_id")))
-    writer = shelved.writeStream.format("parquet").partitionBy("shelf")
+    shelf = F.when(F.isnull("event.play_id"), "without_id").otherwise("runs")
+    shelved = first_copies(records, "event.play_id").withColumn("shelf", shelf)
+    writer = with_settings(shelved, STATE_ON_DISK).writeStream.format("parquet").partitionBy("shelf")
     writer = writer.options(path=output.files.path(UNIQUE_RECORDS), compression="zstd")
-    return start(writer, output, UNIQUE_RECORDS, interval, STATE_ON_DISK)
+    return start(writer, output, UNIQUE_RECORDS, interval)
+
+
+def first_copies(stream: DataFrame, play_id: str = "play_id") -> DataFrame:
+    """The first row to arrive of each play id, and all rows without one."""
+
+    # Streaming deduplication has no step before its shuffle; without this, a flood of one id hits one task.
+    @F.arrow_udf("boolean")
+    def first_in_block(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.dictionary_encode("encode").indices.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
+
+    named = stream.where(F.isnotnull(play_id)).withColumn("_id", F.col(play_id))
+    firsts = named.where(first_in_block.asNondeterministic()("_id")).dropDuplicates(["_id"])
+    return firsts.drop("_id").union(stream.where(F.isnull(play_id)))
 
 
 def passed_records(output: TableFolder, shelf: str = "runs") -> DataFrame:
@@ -75,10 +78,3 @@ def passed_records(output: TableFolder, shelf: str = "runs") -> DataFrame:
     schema = StructType([*RUN_RECORDS, StructField("shelf", TEXT)])
     stored = output.spark.read.schema(schema).parquet(output.files.path(UNIQUE_RECORDS))
     return stored.where(F.col("shelf") == shelf).drop("shelf")
-
-
-def _one_copy_per_block(batches: Batches) -> Batches:
-    """Streaming deduplication has no step before its shuffle; without this, a flood of one id hits one task."""
-    for batch in batches:
-        ids = pc.struct_field(batch["event"], "play_id").dictionary_encode().indices.to_numpy()
-        yield batch.take(np.unique(ids, return_index=True)[1])

@@ -11,6 +11,7 @@ from decklens.functions.statistics import sums
 from decklens.functions.times import utc_date
 from decklens.insights.rates import level_win_rates, pick_rates
 from decklens.operators.joins import upsert
+from decklens.session import with_settings
 from decklens.sources.mappings import mapped_cards
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import start
@@ -23,7 +24,7 @@ DAILY_ADOPTION = "daily_adoption"
 PERIOD_WEEKS = 4
 
 # Tasks combine their rows before the shuffle, so few state partitions suffice on any cluster.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+STATE_PARTITIONS = 4
 
 
 def keep_counts(
@@ -31,6 +32,7 @@ def keep_counts(
     keys: Sequence[str],
     output: TableFolder,
     table: str,
+    settings: dict[str, str],
     derive: Callable[[Draft, DataFrame], None] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -45,26 +47,37 @@ def keep_counts(
             if derive:
                 derive(draft, draft.read(table))
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(write), output, table, interval, SMALL_STATE)
+    writer = with_settings(counts, settings).writeStream.outputMode("update").foreachBatch(write)
+    return start(writer, output, table, interval)
 
 
-def track_level_win_rates(runs: DataFrame, output: TableFolder, interval: str | None = None) -> StreamingQuery:
+def track_level_win_rates(
+    runs: DataFrame, output: TableFolder, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep the win rate per difficulty level."""
-    return keep_counts(level_win_rates(runs), ["ascension_level"], output, LEVEL_WIN_RATES, interval=interval)
+    rates, state = level_win_rates(runs), _state(state_partitions)
+    return keep_counts(rates, ["ascension_level"], output, LEVEL_WIN_RATES, state, interval=interval)
 
 
 def track_card_pick_rates(
-    runs: DataFrame, catalogue: DataFrame, output: TableFolder, interval: str | None = None
+    runs: DataFrame,
+    catalogue: DataFrame,
+    output: TableFolder,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep the pick rates of mapped cards. All cards are counted, so one that is mapped later has its history."""
 
     def derive(draft: Draft, cards: DataFrame) -> None:
         draft.replace(CARD_PICK_RATES, mapped_cards(catalogue).join(cards, "card"))
 
-    return keep_counts(pick_rates(card_offers(runs), "card"), ["card"], output, "card_offers", derive, interval)
+    offers = pick_rates(card_offers(runs), "card")
+    return keep_counts(offers, ["card"], output, "card_offers", _state(state_partitions), derive, interval)
 
 
-def track_recent_pack_wins(runs: DataFrame, output: TableFolder, interval: str | None = None) -> StreamingQuery:
+def track_recent_pack_wins(
+    runs: DataFrame, output: TableFolder, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep each pack's win rate over four-week periods that start every Monday.
 
     A run is counted once, in its week, and the overlapping periods are summed from the weeks.
@@ -77,10 +90,13 @@ def track_recent_pack_wins(runs: DataFrame, output: TableFolder, interval: str |
         draft.replace(RECENT_PACK_WINS, totals.withColumn("win_rate", F.try_divide("wins", "runs")))
 
     weekly = pack_outcomes(dated_runs(runs).withColumn("week", F.trunc("play_date", "week")), "week")
-    return keep_counts(weekly, ["pack", "week"], output, "weekly_pack_outcomes", derive, interval)
+    state = _state(state_partitions)
+    return keep_counts(weekly, ["pack", "week"], output, "weekly_pack_outcomes", state, derive, interval)
 
 
-def track_daily_adoption(runs: DataFrame, output: TableFolder, interval: str | None = None) -> StreamingQuery:
+def track_daily_adoption(
+    runs: DataFrame, output: TableFolder, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep each day's runs per game version, with their share of the day and their use of expansions."""
 
     def derive(draft: Draft, days: DataFrame) -> None:
@@ -89,9 +105,14 @@ def track_daily_adoption(runs: DataFrame, output: TableFolder, interval: str | N
 
     keys = ["play_date", "pmversion"]
     counts = F.count("*").alias("runs"), F.count_if("expansion_enabled").alias("with_expansion")
-    return keep_counts(dated_runs(runs).groupBy(*keys).agg(*counts), keys, output, "daily_versions", derive, interval)
+    daily = dated_runs(runs).groupBy(*keys).agg(*counts)
+    return keep_counts(daily, keys, output, "daily_versions", _state(state_partitions), derive, interval)
 
 
 def dated_runs(runs: DataFrame) -> DataFrame:
     """The runs that have a time, with its UTC day as `play_date`."""
     return runs.where(F.col("epoch_time").isNotNull()).withColumn("play_date", utc_date(F.col("epoch_time")))
+
+
+def _state(partitions: int) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -6,24 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from decklens.session import temporary_settings
 from decklens.sources.table_folder import Draft, TableFolder
 
 CHECKPOINTS = "_streams"
 
 
-def start(
-    writer: DataStreamWriter,
-    output: TableFolder,
-    name: str,
-    interval: str | None = None,
-    settings: dict[str, str] | None = None,
-) -> StreamingQuery:
-    """Start a stream. It copies the session's settings as it starts, so `settings` affect only this stream."""
+def start(writer: DataStreamWriter, output: TableFolder, name: str, interval: str | None = None) -> StreamingQuery:
+    """Start a stream that runs a batch every `interval`, or else takes in what has arrived and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", output.files.path(f"{CHECKPOINTS}/{name}"))
-    with temporary_settings(output.spark, settings or {}):
-        return writer.start()
+    return writer.trigger(**trigger).option("checkpointLocation", output.files.path(f"{CHECKPOINTS}/{name}")).start()
 
 
 def apply_each_batch_once(

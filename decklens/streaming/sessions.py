@@ -2,7 +2,8 @@
 
 Spark's session windows need a watermark or else rewrite all sessions in every batch, and they send all of a
 busy host's runs to one task. Here the stored table is the state. Sessions are stored by month, with one more
-partition for those that span months, and a batch rewrites only the partitions within reach of its runs.
+partition for those that span months, and in files that each cover a range of hosts. A batch rewrites only the files
+that hold its hosts in the months within reach of its runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType
 from decklens.analytics.hosts import timed_runs
 from decklens.functions.statistics import outcome_counts, sums
 from decklens.functions.times import instant, utc_month
+from decklens.operators.joins import Lookup
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import TEXT, struct_of
 from decklens.sources.table_folder import Draft, TableFolder, partition_name
@@ -62,10 +64,15 @@ def _add_runs(draft: Draft, runs: DataFrame) -> None:
     in_reach = F.explode(F.array(_month(first - MAX_PAUSE_SECONDS), _month(last + MAX_PAUSE_SECONDS)))
     months = [row.month for row in spells.select(in_reach.alias("month")).distinct().collect()]
     folders = draft.folders(PLAY_SESSIONS, [partition_name(period=period) for period in (*months, SPANNING)])
-    stored = draft.read(PLAY_SESSIONS, folders, if_missing=SPELLS).select(*SPELLS.names)
+    files, sessions = [], merge_spells(spells)
+    if folders:
+        hosts = Lookup(spells.select("host").distinct(), "host")
+        files = draft.files_holding(PLAY_SESSIONS, folders, hosts)
+        stored = draft.read(PLAY_SESSIONS, files).select(*SPELLS.names)
+        sessions = merge_spells(hosts.join(stored, "left_semi").union(spells)).union(hosts.join(stored, "left_anti"))
     period = F.when(_month(first) == _month(last), _month(first)).otherwise(SPANNING)
-    sessions = merge_spells(stored.unionByName(spells)).withColumn("period", period)
-    draft.replace_folders(PLAY_SESSIONS, folders, sessions.hint("rebalance", "period"), ["period"])
+    ranged = sessions.withColumn("period", period).repartitionByRange("period", "host")
+    draft.replace_files(PLAY_SESSIONS, files, ranged, ["period"])
 
 
 def _month(epoch_time: Column) -> Column:

@@ -6,7 +6,6 @@ shelf `quarantine` has the lines that could not become runs.
 """
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +48,6 @@ class StoredTables(RunTables):
         """The size and time that each file had when it was last loaded."""
         return self.snapshot.read(LEDGER, if_missing=schemas.LEDGER)
 
-    def row_counts(self) -> DataFrame:
-        """`table_name, year, month, row_count` for the five tables."""
-        months = [self.table(name).select(F.lit(name).alias("table_name"), *MONTH) for name in TABLE_BUILDERS]
-        rows = reduce(DataFrame.unionByName, months)
-        return rows.groupBy("table_name", *MONTH).agg(F.count("*").alias("row_count"))
-
     def month_versions(self) -> dict[str, int]:
         """For each month partition, the version of the warehouse in which a load last touched it."""
         return self.snapshot.notes.get(MONTH_VERSIONS, {})
@@ -92,21 +85,16 @@ def add_lines(draft: Draft, parsed_lines: DataFrame) -> None:
 def remove_files(draft: Draft, files: Lookup, months: Collection[str]) -> None:
     """Take the rows of the given files, which lie in `months`, out of all tables.
 
-    The parsed lines tell in which months the larger tables need to be searched at all, and only the folders
-    that hold such rows are rewritten, not their whole months.
+    The parsed lines tell in which months the larger tables need to be searched at all, and only the Parquet
+    files that hold such rows are rewritten.
     """
-
-    def folders_holding(table: str, searched_months: Collection[str]) -> list[str]:
-        if not (folders := draft.folders(table, searched_months)):
-            return []
-        origins = draft.values_by_folder(table, "file_path", folders)
-        return [row.folder for row in files.join(origins, "left_semi").select("folder").distinct().collect()]
+    parsed = draft.files_holding(PARSED_LINES, draft.folders(PARSED_LINES, months), files)
 
     def remove_from(table: str) -> None:
-        if folders := folders_holding(table, affected_months):
-            draft.replace_folders(table, folders, files.join(draft.read(table, folders), "left_anti"))
+        folders = draft.folders(table, _months_of(parsed))
+        if holders := parsed if table == PARSED_LINES else draft.files_holding(table, folders, files):
+            draft.replace_files(table, holders, files.join(draft.read(table, holders), "left_anti"))
 
-    affected_months = _months_of(folders_holding(PARSED_LINES, months))
     map_concurrently(draft.spark, remove_from, MONTHLY_TABLES)
 
 

@@ -5,7 +5,7 @@ Each row of a table ends with the file and line that it came from.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -181,6 +181,12 @@ class RunTables(ABC):
         """Each copy of a `card` in each run's final deck."""
         return Holdings(self.table("cards").where(F.col("context") == "final").withColumnRenamed("card_id", "card"))
 
+    def row_counts(self) -> DataFrame:
+        """`table_name, year, month, row_count` for the five tables."""
+        months = [self.table(name).select(F.lit(name).alias("table_name"), *MONTH) for name in TABLE_BUILDERS]
+        rows = reduce(DataFrame.unionByName, months)
+        return rows.groupBy("table_name", *MONTH).agg(F.count("*").alias("row_count"))
+
     @cached_property
     def hot_play_ids(self) -> list[int]:
         """The play ids that every join on them has to salt."""

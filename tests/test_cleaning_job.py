@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 from decklens.plans.clean import CleanedLogs, clean_changed_files
+from decklens.plans.nightly import run_nightly
+from decklens.plans.publish import ReportFolder
 from decklens.sources.logs import LandedLogs, LogFolder
-from tests.support import all_files, assert_same_rows, write_landing, write_log
+from decklens.warehouse.store import Warehouse
+from tests.support import all_files, assert_same_rows, catalogue_frame, write_landing, write_log
 
 
 @pytest.fixture
@@ -91,14 +94,23 @@ def test_a_stopped_run_shows_nothing_and_a_restart_completes_it(clean, output, s
     assert output.kept_lines().count() == 3
 
 
-def test_an_unreadable_state_means_every_file_is_cleaned(clean, output, tmp_path):
+@pytest.mark.parametrize("damaged", ["state/*/*.parquet", "_manifests/*.json"])
+def test_an_unreadable_state_means_every_file_is_cleaned(clean, output, tmp_path, damaged):
     clean()
-    for part in (tmp_path / "cleaned/state").rglob("*.parquet"):
+    for part in (tmp_path / "cleaned").glob(damaged):
         part.write_bytes(b"damaged")
     assert clean() == (3, 2, 0)
     assert output.kept_lines().count() == 3
 
 
+def test_the_nightly_job_loads_files_that_were_cleaned_elsewhere(spark, clean, logs, output, tmp_path):
+    source, warehouse = LogFolder(spark, logs), Warehouse(spark, tmp_path / "warehouse")
+    output.adopt_state(source.listing().drop("size_bytes"))
+    assert clean() == (0, 0, 2)
+    run_nightly(source, catalogue_frame(spark, {}), output, warehouse, ReportFolder(spark, tmp_path / "reports"))
+    assert_same_rows(warehouse.read("runs").select("file_path", "line_no"), [("2024/01/15", 1)])
+
+
 def test_a_batch_is_superseded_only_when_all_its_files_are(clean, logs, output):
     clean()
     first_text = output.files.path(f"text/{output.state().first().folder}")

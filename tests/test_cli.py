@@ -46,7 +46,7 @@ def test_step_by_step(decklens, tmp_path):
     assert "|Alpha|1|4|25.00|" in decklens("show pack_win @reports")
     assert "|PackWinRate|" in decklens("summary @reports")
     decklens("export @reports @output")
-    assert {sheet.parent.name for sheet in tmp_path.glob("output/*/*.csv")} == {"Pack Win Rate", "Summary"}
+    assert {sheet.stem for sheet in tmp_path.glob("output/*.csv")} == {"Pack Win Rate", "Summary"}
 
 
 def test_the_nightly_job_resumes_after_a_stop_at_any_stage(decklens, stop_at, tmp_path):
@@ -55,6 +55,7 @@ def test_the_nightly_job_resumes_after_a_stop_at_any_stage(decklens, stop_at, tm
         stop_at(step, lambda: decklens(nightly))
     decklens(nightly)
     assert "|Rare|Alpha|Bolt|1|2|50.00|" in decklens("show card_win @reports")
+    assert "|Alpha|50.00|NULL|" in decklens("show win_by_asc_and_pack @reports --marks")
 
     write_log(tmp_path, "logs/2024/01/15", log_line("a", victory=True))
     write_log(tmp_path, "logs/2024/02/01", log_line("c"), log_line("d"))
@@ -62,13 +63,17 @@ def test_the_nightly_job_resumes_after_a_stop_at_any_stage(decklens, stop_at, tm
     assert "|Rare|Alpha|Bolt|1|3|33.33|" in decklens("show card_win @reports")
 
 
-def test_stored_by_products(decklens):
+def test_stored_by_products(decklens, tmp_path):
     decklens("load @logs @warehouse")
     assert "recordskept:2" in decklens("dedup @warehouse @output")
     assert "|missing_outcome|1|" in decklens("validate @warehouse @output")
     assert "|mod:AlphaPack|2|1|" in decklens("sketch @warehouse --since 2024/01")
     assert "|2024/01/15|1|true|" in decklens("analyse win_prediction @warehouse --cutoff 2024-01-01")
     assert "|0|1|" in decklens("archetypes @warehouse @mappings @output")
+    assert "2024/01/15" not in decklens("reconcile @logs @warehouse @output")
+    decklens("copy @warehouse @output")
+    decklens("propose @warehouse @mappings @output")
+    assert {"runs", "packCards.json"} <= {path.name for path in (tmp_path / "output").iterdir()}
 
 
 def test_adopting_a_landing_folder(decklens, landings):

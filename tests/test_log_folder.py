@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklens.operators.joins import Lookup
+from decklens.sources import logs
 from decklens.sources.logs import LogFolder
 from tests.support import assert_same_rows, rows_of, write_log
 
@@ -35,18 +36,35 @@ def test_a_missing_root_is_an_error(spark, tmp_path):
         LogFolder(spark, tmp_path / "nowhere").listing()
 
 
-@pytest.mark.parametrize("stretch_bytes", [1, 7, 1000])
-def test_lines_and_their_numbers_do_not_depend_on_stretches(spark, tmp_path, stretch_bytes):
-    # Made-up content with a byte-order mark, invalid UTF-8 and every kind of line end.
-    lines = [b"\xef\xbb\xbffirst", b"", b"x" * 40, b"\xff\x00", b"dos", b"mac", b"", b"unfinished"]
+@pytest.fixture
+def split_at(spark):
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_lines_and_their_numbers_do_not_depend_on_splits_or_names(spark, tmp_path, split_at, split_bytes):
+    # Made-up content with invalid UTF-8 and every kind of line end, and in one file a byte-order mark.
+    lines = [b"first", b"", b"x" * 10, b"\xff\x00", b"dos", b"mac", b"", b"\xef\xbb\xbfunfinished"]
     ends = [b"\n", b"\n", b"\n", b"\n", b"\r\n", b"\r", b"\r\n", b""]
-    for path in PATHS:
-        write_log(tmp_path, path).write_bytes(b"".join(line + end for line, end in zip(lines, ends)))
-    folder = LogFolder(spark, tmp_path, stretch_bytes)
-    expected = [(path, line_no, line) for path in PATHS for line_no, line in enumerate(lines, 1)]
+    files = dict.fromkeys([*PATHS, "2024/01/x", "2024/01/x.gz"], lines) | {"marked": [b"\xef\xbb\xbf", *lines[1:]]}
+    for path, own in files.items():
+        write_log(tmp_path, path).write_bytes(b"".join(line + end for line, end in zip(own, ends)))
+    split_at(split_bytes)
+    folder = LogFolder(spark, tmp_path)
+    expected = [(path, line_no, line) for path, own in files.items() for line_no, line in enumerate(own, 1)]
     assert_same_rows(folder.lines(Lookup(folder.listing(), "file_path")), expected)
 
 
+def test_the_lines_of_ordinary_files_never_reach_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "_file_lines", None)
+    for path in ("2024/01/01", "2024/01/02"):
+        write_log(tmp_path, path, "one", "two")
+    folder = LogFolder(spark, tmp_path)
+    lines = folder.lines(Lookup(folder.listing(["2024/01/02"]), "file_path"))
+    assert_same_rows(lines, [("2024/01/02", 1, b"one"), ("2024/01/02", 2, b"two")])
+
+
 def test_a_growing_file_is_read_up_to_its_listed_size(spark, tmp_path):
     write_log(tmp_path, "2024/01/01", "one", "two")
     folder = LogFolder(spark, tmp_path)
@@ -55,11 +73,12 @@ def test_a_growing_file_is_read_up_to_its_listed_size(spark, tmp_path):
     assert sorted(line for _, _, line in rows_of(folder.lines(listed))) == [b"one", b"two"]
 
 
-def test_a_long_file_among_short_ones_is_shared_out_and_no_task_mixes_months(spark, tmp_path):
+def test_a_long_file_among_short_ones_is_shared_out_and_no_task_mixes_months(spark, tmp_path, split_at):
     write_log(tmp_path, "2024/01/long", *["x" * 999] * 20_000)
     for day in range(60):
         write_log(tmp_path, f"2024/0{day % 3 + 1}/{day}", "short")
-    folder = LogFolder(spark, tmp_path, stretch_bytes=100_000)
+    split_at(2_000_000)
+    folder = LogFolder(spark, tmp_path)
     lines = folder.lines(Lookup(folder.listing(), "file_path"))
     sizes = Counter(rows_of(lines.select(F.spark_partition_id(), F.substring("file_path", 1, 7))))
     assert len({task for task, _ in sizes}) == len(sizes)

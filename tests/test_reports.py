@@ -9,6 +9,7 @@ from decklens.insights import views
 from decklens.insights.rates import run_insight
 from decklens.insights.reports import REPORTS, ReportInputs, ReportOptions, win_by_level_report
 from decklens.plans import queries
+from decklens.plans.export import export_csv, read_export
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
 from decklens.schemas import MAPPING_FILES
 from decklens.sources.mappings import card_catalogue
@@ -110,9 +111,9 @@ def test_other_namespaces_are_hidden_from_view_but_published_and_exported(inputs
     publish_reports(inputs(), folder, ["pack_pick", "median_deck"])
     assert [row.Pack for row in folder.as_sheet("pack_pick").collect()] == ["Alpha", "Beta"]
     assert rows_of(views.own_packs(folder.report("median_deck"))) == [(1, 20, 2)]
-    folder.export_csv(tmp_path / "csv")
-    [sheet] = (tmp_path / "csv/Pack Pick Rate").glob("*.csv")
-    assert [row[::3] for row in csv.reader(sheet.read_text().splitlines())] == [
+    export_csv(folder, tmp_path / "csv")
+    assert [row[::3] for row in exported(tmp_path, "Pack Pick Rate")] == [
+        ["How often a pack is picked"],
         ["Pack", "Pick Rate"],
         ["Alpha", "100.00"],
         ["Beta", "50.00"],
@@ -120,6 +121,22 @@ def test_other_namespaces_are_hidden_from_view_but_published_and_exported(inputs
     ]
 
 
+def exported(tmp_path, title):
+    return list(csv.reader((tmp_path / f"csv/{title}.csv").read_text().splitlines()))
+
+
+def test_a_repeated_export_replaces_each_report_and_carries_the_marks(spark, inputs, folder, tmp_path):
+    for min_support in (1, 3):
+        publish_reports(inputs(min_support=min_support), folder, ["win_by_asc_and_pack", "median_deck"])
+        export_csv(folder, tmp_path / "csv")
+    assert exported(tmp_path, "Win Rate by Pack and Asc")[2:] == [["Alpha", "66.67", "100.00", *["N/A"] * 20]]
+    assert exported(tmp_path, "Median Deck Sizes")[1:] == [["Ascension Level", "Median Deck Size"]]
+    marks = ["above", *[None] * 20]
+    assert rows_of(folder.as_sheet("win_by_asc_and_pack", marks=True)) == [("Alpha", "66.67", *marks)]
+    read_back = read_export(spark, tmp_path / "csv").select("record_no", "marks")
+    assert_same_rows(read_back, [(1, None), (2, None), (1, None), (2, None), (3, marks)])
+
+
 def test_the_dry_run_shows_size_and_headers_even_of_an_empty_report(inputs):
     assert preview_text(inputs(min_support=3), ["pack_win", "median_deck"]).splitlines() == [
         "Pack Win Rate (1 of 1 rows)",

@@ -116,6 +116,17 @@ def test_a_late_run_merges_sessions_across_months_and_leaves_other_months_alone(
     assert may_folders and may_folders == output.latest().folders(sessions.PLAY_SESSIONS, ["period=2024-05-01"])
 
 
+def test_a_batch_leaves_the_session_files_of_other_hosts_alone(inbox, output):
+    def send(*hosts):
+        inbox.deliver(numbered([record(host) for host in hosts]))
+        sessions.track_sessions(normalise_runs(inbox.stream), output).awaitTermination()
+        return set(output.read(sessions.PLAY_SESSIONS).inputFiles())
+
+    first, second, third = send("a"), send("b", "c"), send("b")
+    assert second & third == first
+    assert_same_rows(sessions.stored_sessions(output).select("host", "runs"), [("a", 1), ("b", 2), ("c", 1)])
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(inbox, output, monkeypatch):
     inbox.deliver(numbered([record()]))
     sessions.track_sessions(normalise_runs(inbox.stream), output).awaitTermination()
@@ -157,12 +168,13 @@ def test_arriving_files_give_the_tables_of_a_batch_load(spark, tmp_path, stop_af
     write_log(tmp_path, "my logs/2024/02/a b%20c", f"\ufeff{log_line('x')}", log_line("a"), '{"cut')
     write_log(tmp_path, "my logs/2024/02/old/01", log_line("x"))
     stop_after_publishing(lambda: ingest.load_arriving_files(logs, streamed))
-    write_log(tmp_path, "my logs/2019/01/01", log_line("b"))
+    for name, play_id in (("01", "b"), ("_16", "c"), (".17", "d")):
+        write_log(tmp_path, f"my logs/2019/01/{name}", log_line(play_id))
     write_log(tmp_path, "my logs/2019/01/01.cleaning", log_line("x"))
     ingest.load_arriving_files(logs, streamed).awaitTermination()
 
     load_logs(logs, batch)
-    assert sorted(row.play_id for row in streamed.read("runs").collect()) == ["a", "b"]
+    assert sorted(row.play_id for row in streamed.read("runs").collect()) == ["a", "b", "c", "d"]
     for table in (*TABLE_BUILDERS, "parsed_lines", "ledger"):
         assert_same_rows(streamed.read(table), batch.read(table))
     assert load_logs(logs, streamed).files_loaded == 0
@@ -191,9 +203,13 @@ def test_a_release_that_breaks_a_pack_raises_one_prompt_alert(inbox, output):
         alerts.watch_balance(runs, output, notify=lambda new: raised.extend(new.collect())).awaitTermination()
 
     play(range(-90, 0), "1.0.0", {"Steady": 0.4, "Broken": 0.4})
+    inbox.deliver(numbered([record(time=JULY_1 - DAY, play_id="resent", current_packs="Steady", victory=True)] * 100))
+    play([], "1.0.0", {})
     assert raised == []
-    for days in (range(10), range(10, 40)):
+    # The release's first days arrive last, which moves the start of the episode.
+    for days in (range(3, 10), range(10, 40), range(3)):
         play(days, "1.1.0", {"Steady": 0.4, "Broken": 0.8})
         assert [(alert.pack, alert.direction, alert.pmversion) for alert in raised] == [("Broken", "up", "1.1.0")]
     assert raised[0].alert_date - date(2024, 7, 1) < timedelta(days=10)
-    assert output.read(alerts.BALANCE_ALERTS).collect() == raised
+    [stored] = output.read(alerts.BALANCE_ALERTS).collect()
+    assert stored.pack == "Broken" and stored.alert_date < raised[0].alert_date <= stored.last_date
