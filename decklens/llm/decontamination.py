@@ -30,7 +30,9 @@ ITEM_MARK, DOCUMENT_MARK = 1, 2
 TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """Add, or replace, `contaminated`, `coverage` and `leaks` in every row.
 
     A document leaks an `item_id, text` of `benchmark` if tiles of `min_match` tokens or more cover the share

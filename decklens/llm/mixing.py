@@ -44,7 +44,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     return rows.select("doc.doc_id", "size", "source_size", "target", taken, "copies", "pool.source")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix of `plan_mix` itself: one row per copy, with all columns and, added or replaced, `copy` from 1."""
     planned = _plan(docs, weights, share, max_copies, seed).where("copies > 0")
     wanted = planned.select(F.struct("doc", "pool"), F.col("copies").alias("copy"))

@@ -55,9 +55,11 @@ def _repeats(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     """The lines that occur more than once. `at` follows corpus order and is consecutive within a document."""
-    ids = F.transform(
-        F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
-    )
+
+    def identified(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
+
+    ids = F.transform(F.split("text", "\n"), identified)
     ordered = docs.select(document_key(), ids.alias("ids")).dropDuplicates(["doc"]).repartitionByRange("doc")
     lines = ordered.sortWithinPartitions("doc").select("doc", F.posexplode("ids").alias("line_no", "line"))
     lines = store(lines.select("doc", "line_no", "line.*", F.monotonically_increasing_id().alias("at")))

@@ -32,7 +32,7 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
 
 
 def longest_previous(neighbours: DataFrame, store: Store) -> DataFrame:
-    """From a stored `suffix_array`, the length `repeated` of the longest prefix of each suffix `at` that starts earlier.
+    """From a stored `suffix_array`: for each suffix `at`, how many of its symbols are `repeated` from an earlier one.
 
     That is the depth of the innermost LCP interval in which the suffix is not the earliest. Ranges of places are
     searched side by side. Only the earliest suffix of each interval that reaches a range's edge stays open and
@@ -52,7 +52,8 @@ def longest_previous(neighbours: DataFrame, store: Store) -> DataFrame:
 def _search_range(rows: pa.Table) -> pa.Table:
     place, at, lcp, repeated, _ = (column.to_numpy().astype(np.int64) for column in rows.sort_by("place").columns)
     below = np.append(lcp[1:], np.iinfo(np.int64).max)
-    repeated = np.max([repeated, _to_nearest_earlier(at, lcp), _to_nearest_earlier(at[::-1], below[::-1])[::-1]], axis=0)
+    upwards, downwards = _to_nearest_earlier(at, lcp), _to_nearest_earlier(at[::-1], below[::-1])[::-1]
+    repeated = np.max([repeated, upwards, downwards], axis=0)
     stays_open = repeated < np.maximum(np.minimum.accumulate(lcp), np.minimum.accumulate(below[::-1])[::-1])
     lcp[stays_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(stays_open)[:-1] + 1))
     return pa.table({"place": place, "at": at, "lcp": lcp, "repeated": repeated, "open": stays_open})
@@ -106,9 +107,10 @@ def _common_prefixes(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     """
     along, at, above = _along_sequence(), F.col("at"), F.col("above")
     goes_on = (above["symbol"] == F.col("symbol")) & (above["at"] + 1 < above["end"])
-    continued = F.lag(F.when(goes_on, F.array(at + 1, above["at"] + 1))).over(along).eqNullSafe(F.array(at, above["at"]))
+    next_pair = F.when(goes_on, F.array(at + 1, above["at"] + 1))
+    continued = F.lag(next_pair).over(along).eqNullSafe(F.array(at, above["at"]))
     depth = F.when(~continued, FIRST_WIDTH * F.pow(2, _common_length(F.col("ranks"), above["ranks"])))
-    pairs = pairs.select("place", "at", "end", above.dropFields("ranks").alias("above"), depth.cast("int").alias("depth"))
+    pairs = pairs.withColumns({"depth": depth.cast("int"), "above": above.dropFields("ranks")})
 
     def prefix(start: Column, end: Column) -> Column:
         return F.slice("sequence", (start - end).cast("int"), F.col("depth"))

@@ -1,5 +1,5 @@
 import random
-from itertools import accumulate, takewhile
+from itertools import accumulate, pairwise, takewhile
 
 from decklens.llm import suffix_array
 from decklens.llm.repeated_lines import drop_repeated_lines, remove_repeated_lines
@@ -37,11 +37,16 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(spark, monkeypatch
     base = chance.choices([-5, 0, 7], k=40)
     sequences = [base, base, [*base[:35], 9, *base[36:]], base[:16], base[8:40], [0] * 33, [0] * 8, [7], [0, 7] * 12]
     ends = list(accumulate(len(sequence) for sequence in sequences))
-    suffixes = [(own[start:], end - len(own) + start, len(own), end) for own, end in zip(sequences, ends) for start in range(len(own))]
+    suffixes = [
+        (own[start:], end - len(own) + start, len(own), end)
+        for own, end in zip(sequences, ends)
+        for start in range(len(own))
+    ]
     rows = [(at, suffix[0], length, end) for suffix, at, length, end in suffixes]
     ordered = sorted(suffixes)
     expected = [(1, ordered[0][1], ordered[0][1], 0)] + [
-        (place, own[1], above[1], len(common(own[0], above[0]))) for place, (above, own) in enumerate(zip(ordered, ordered[1:]), 2)
+        (place, own[1], above[1], len(common(own[0], above[0])))
+        for place, (above, own) in enumerate(pairwise(ordered), 2)
     ]
     symbols = spark.createDataFrame(rows, "at long, symbol long, length long, end long")
     neighbours = scratch_table(suffix_array.suffix_array(symbols, scratch_table))
@@ -52,7 +57,7 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(spark, monkeypatch
 
 def test_removal_equals_comparing_all_suffixes(spark, as_if_large):
     chance, pool = random.Random(2), ["", "Yes.", "é" * 9, *[prose(number, number) for number in range(1, 9)]]
-    texts = ["\n".join(chance.choices([*pool, prose(f"own {number}", 5)], k=chance.randint(1, 14))) for number in range(60)]
+    texts = ["\n".join(chance.choices([*pool, prose(f"own {n}", 5)], k=chance.randint(1, 14))) for n in range(60)]
     rows = [(number * 7 % 101, text) for number, text in enumerate([*texts, *texts[:5], "ab\n" * 20])] + odd_rows()
     docs = frame(spark, rows)
     expected, cut = plain_removal(in_corpus_order(docs), 40, 2), remove_repeated_lines(docs, 40, 2).collect()
