@@ -22,6 +22,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_out(docs: DataFrame) -> DataFrame:
+    """Before costly work per text: deal a table whose scan would leave cores idle over all of them."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores, "doc_id") if docs.rdd.getNumPartitions() < cores else docs
+
+
 def document_key() -> Column:
     """What identifies a document and sorts it into corpus order, as the column `doc`."""
     doc_id = F.col("doc_id").cast("bigint")

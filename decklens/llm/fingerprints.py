@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from decklens.llm.documents import document_key
 from decklens.llm.tokens import Lists, per_text, shingles
+from decklens.operators.scratch import scratch_table
 
 
 def sketch(text: Column | str, fraction: float = 1 / 8, shingle_words: int = 5) -> Column:
@@ -53,6 +55,22 @@ def resemblance(first: Column | str, second: Column | str) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
 
 
+def merge_all(sketched: DataFrame) -> DataFrame:
+    """The `sketch` of a whole table as one, with a row per `hash`, since it grows with the table."""
+    return sketched.select(F.explode("sketch").alias("hash")).distinct()
+
+
+def containment_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:
+    """`doc_id, containment`: the share of each document's shingles that a corpus has, given its `merge_all`.
+
+    Repeated rows give one row, and an empty sketch gives null.
+    """
+    hashes = sketched.select(document_key(), F.explode_outer("sketch").alias("hash"))
+    found = hashes.join(scratch_table(merged).withColumn("found", F.lit(True)), "hash", "left")
+    shares = found.groupBy("doc").agg(F.try_divide(F.count("found"), F.count("hash")).alias("containment"))
+    return shares.select("doc.doc_id", "containment")
+
+
 def _sketches(threshold: int, shingle_words: int, texts: pa.Array) -> pa.Array:
     hashes, offsets = shingles(texts, shingle_words)
     retained, _ = Lists(hashes >> 1, offsets).where(hashes >> 1 < np.uint64(threshold)).counted()

@@ -16,7 +16,7 @@ from decklens.llm.documents import document_key, pick_rows
 from decklens.llm.tokens import word_count
 from decklens.operators.joins import Lookup
 from decklens.operators.ordering import running_totals
-from decklens.operators.scratch import Store, scratch_table, temporary_tables
+from decklens.operators.scratch import Store, checkpoint, scratch_table, temporary_tables
 
 FAN_IN = 64
 
@@ -83,7 +83,7 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_copies: int
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.ceil(F.count("*") / FAN_IN).alias("leaves")
     )
     given = weights.where("weight > 0").groupBy(_pool()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sources = sources.join(given, "pool", "left").withColumn("room", F.col("source_size") * max_copies)
+    sources = checkpoint(sources.join(given, "pool", "left").withColumn("room", F.col("source_size") * max_copies))
     words, all_weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     level = 0.0
     if all_weights:

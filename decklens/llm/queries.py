@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.llm.decontamination import flag_contamination
-from decklens.llm.documents import in_fold, read_corpus_table
+from decklens.llm.documents import in_fold, read_corpus_table, spread_out
 from decklens.llm.katz import fit_katz, score_documents
 from decklens.llm.language import identify_language, learn_prototypes
 from decklens.llm.mixing import plan_mix, repeating_weights
@@ -19,7 +19,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A fifth of them is held out of training, to measure the accuracy on."""
-    docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(5, 0))
+    docs = spread_out(read_corpus_table(spark, data_dir)).withColumn("held_out", in_fold(5, 0))
     prototypes = learn_prototypes(docs.where("NOT held_out"))
     return identify_language(docs, prototypes).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a backoff model of the corpus, a seventh of which is held out."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
+    docs, held_out = spread_out(read_corpus_table(spark, data_dir)), in_fold(7, 2)
     model = fit_katz(docs.where(~held_out))
     train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
     scores = score_documents(docs, model).withColumn("held_out", held_out)
@@ -60,7 +60,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a quarter of them are held out of training."""
-    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    docs, held_out = spread_out(read_corpus_table(spark, data_dir)), in_fold(4, 2)
     model = train_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from decklens.llm.fingerprints import containment, merge, resemblance, sketch, with_fingerprints
+from decklens.llm.fingerprints import (
+    containment,
+    containment_in,
+    merge,
+    merge_all,
+    resemblance,
+    sketch,
+    with_fingerprints,
+)
 from tests.llm.corpus import assert_extras_survive, frame, odd_rows, plain_words, prose
 
 
@@ -32,6 +40,13 @@ def test_merged_sketches_are_the_sketch_of_the_whole(spark):
     assert parts.select(merge("head", "tail") == F.col("whole")).first()[0]
 
 
+def test_a_text_pieced_together_is_contained_in_the_merged_corpus(spark):
+    corpus = merge_all(with_fingerprints(frame(spark, [(number, prose(number, 500)) for number in range(20)])))
+    rows = [(1, f"{prose(3, 400)} {prose(7, 400)}"), (2, prose("new", 400)), (None, None)] * 2
+    found = containment_in(with_fingerprints(frame(spark, rows)), corpus).collect()
+    assert len(found) == 3 and dict(found) == {1: pytest.approx(1, abs=0.04), 2: 0, None: None}
+
+
 def test_odd_rows(spark):
     rows = odd_rows() + [(1, prose(1, 200)), (2, prose(1, 200).upper().replace(" ", "\t\n"))]
     printed = with_fingerprints(frame(spark, rows).withColumn("sketch", F.lit("old"))).collect()
