@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decklens.llm.decontamination import decontaminate
-from decklens.llm.documents import read_corpus_table
+from decklens.llm.documents import read_corpus_table, spread_out
 from decklens.llm.language import keep_languages, learn_prototypes
 from decklens.llm.mixing import mix_sources, repeating_weights
 from decklens.llm.near_duplicates import drop_near_duplicates
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written to the shared folder and read back."""
-    folder, docs = new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
+    folder, docs = new_folder(spark, "corpus"), spread_out(read_corpus_table(spark, sf_dir))
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
