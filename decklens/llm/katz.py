@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from decklens.llm import tallies
 from decklens.llm.tallies import Totals, distinct_keys, pack, parcel_schema, parcels, tally, unpack, with_totals
-from decklens.llm.tokens import Lists, scramble, slices, window_hashes, words
+from decklens.llm.tokens import Lists, ranges, run_edges, slices, window_hashes, words
 from decklens.operators.scratch import new_folder, scratch_table, temporary_tables, write_table
 from decklens.schemas import Batches
 
@@ -130,18 +130,42 @@ class _Level(NamedTuple):
     keys: np.ndarray
     ending: np.ndarray
 
-    @classmethod
-    def of(cls, tokens: Lists, length: int) -> "_Level":
-        fits = tokens.places() >= length - 2
-        hashes = window_hashes(np.append(np.full(length - 1, END), tokens.values), length)
-        ending = np.full(len(fits), -1, np.int32)
-        keys, ending[fits] = distinct_keys(scramble(hashes[fits]))
-        return cls(keys, ending)
-
     def per_token(self, values: np.ndarray) -> np.ndarray:
         return np.append(values, 0)[self.ending]
 
 
+class _Block:
+    """A stored row of BLOCKS: its documents' `tokens`, as numbers into its list of `words`."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        self.number, self.words = row["block"][0].as_py(), Lists.of_arrow(row["words"]).values.view(np.uint64)
+        numbers = unpack(row["tokens"]).values.view(np.int64)
+        self.tokens = Lists(numbers, np.append(0, np.flatnonzero(numbers == np.argmax(self.words == END)) + 1))
+
+    def counts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams in order, and how often each occurs."""
+        if length == 1:
+            order = np.argsort(self.words)
+            return self.words[order], np.bincount(self.tokens.values)[order]
+        edges = run_edges(ordered := np.sort(self._ngrams(length)[1]))
+        return ordered[edges[:-1]], np.diff(edges)
+
+    def level(self, length: int) -> _Level:
+        if length == 1:
+            keys, places = distinct_keys(self.words)
+            return _Level(keys, places[self.tokens.values])
+        fits, hashes = self._ngrams(length)
+        ending = np.full(len(fits), -1, np.int32)
+        keys, ending[fits] = distinct_keys(hashes)
+        return _Level(keys, ending)
+
+    def _ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        fits = np.ones(len(self.tokens.values), bool)
+        fits[ranges(self.tokens.offsets[:-1], self.tokens.sizes().clip(max=length - 2))] = False
+        stream = np.append(np.full(length - 1, END), self.words[self.tokens.values])
+        return fits, window_hashes(stream, length)[fits]
+
+
 def _token_blocks(docs: DataFrame) -> DataFrame:
     def encode(block_bytes: int, batches: Batches) -> Batches:
         for number, block in tallies.numbered_blocks(batches, block_bytes):
@@ -162,16 +186,11 @@ def _token_count(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def _tokens(block: pa.Table | pa.RecordBatch) -> Lists:
-    stream = Lists.of_arrow(block["words"]).values.view(np.uint64)[unpack(block["tokens"]).values]
-    return Lists(stream, np.append(0, np.flatnonzero(stream == END) + 1))
-
-
 def _count_parcels(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            keys, ending = _Level.of(_tokens(block), length)
-            yield parcels(block["block"][0].as_py(), shards, keys, count=np.bincount(ending + 1)[1:])
+        for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            keys, counts = block.counts(length)
+            yield parcels(block.number, shards, keys, count=counts)
 
     return blocks.drop("doc_ids").mapInArrow(count, parcel_schema("count"))
 
@@ -201,10 +220,10 @@ def _seen_probabilities(summary: CountSummary, levels: list[_Level], totals: lis
     return probabilities
 
 
-def _follower_masses(summary: CountSummary, shards: int, block: pa.Table, totals: list[Totals]) -> pa.Table:
+def _follower_masses(summary: CountSummary, shards: int, row: pa.Table, totals: list[Totals]) -> pa.Table:
     """By context, the probability of the longest n-grams that this block owns, and that of their suffixes."""
-    tokens = _tokens(block)
-    levels = [_Level.of(tokens, length) for length in range(1, len(totals) + 1)]
+    block = _Block(row)
+    levels = [block.level(length) for length in range(1, len(totals) + 1)]
     *_, shorter, seen = _seen_probabilities(summary, levels, totals)
     *_, contexts, longest = levels
     example = np.empty(len(longest.keys) + 1, np.int64)
@@ -212,15 +231,16 @@ def _follower_masses(summary: CountSummary, shards: int, block: pa.Table, totals
     at = example[:-1][totals[-1]["owner"] == 1]
 
     def by_context(probabilities: np.ndarray) -> np.ndarray:
-        return (np.bincount(contexts.ending[at - 1], probabilities[at], len(contexts.keys)) / MASS_UNIT).astype(np.int64)
+        sums = np.bincount(contexts.ending[at - 1], probabilities[at], len(contexts.keys))
+        return (sums / MASS_UNIT).astype(np.int64)
 
     masses = {"seen": by_context(seen), "shorter": by_context(shorter)}
-    return pa.table(parcels(block["block"][0].as_py(), shards, contexts.keys, **masses))
+    return pa.table(parcels(block.number, shards, contexts.keys, **masses))
 
 
-def _ngram_rows(length: int, block: pa.Table, totals: list[Totals]) -> pa.Table:
+def _ngram_rows(length: int, row: pa.Table, totals: list[Totals]) -> pa.Table:
     counted, *followers = totals
-    keys = _Level.of(_tokens(block), length).keys
+    keys, _ = _Block(row).counts(length)
     backoff = np.ones(len(keys))
     for masses in followers:
         backoff = (1 - masses["seen"] * MASS_UNIT) / (1 - masses["shorter"] * MASS_UNIT)
@@ -235,9 +255,9 @@ def _table_parcels(shards: int, batches: Batches) -> Batches:
         yield parcels(tallies.NO_REPLY, shards, keys[order], **values)
 
 
-def _score_block(summary: CountSummary, block: pa.Table, totals: list[Totals]) -> pa.Table:
-    tokens = _tokens(block)
-    levels = [_Level.of(tokens, length) for length in range(1, summary.order + 1)]
+def _score_block(summary: CountSummary, row: pa.Table, totals: list[Totals]) -> pa.Table:
+    block = _Block(row)
+    tokens, levels = block.tokens, [block.level(length) for length in range(1, summary.order + 1)]
     seen = _seen_probabilities(summary, levels, totals)
 
     def log_probability(length: int) -> np.ndarray:
@@ -255,4 +275,4 @@ def _score_block(summary: CountSummary, block: pa.Table, totals: list[Totals]) -
         "score": log_probability(summary.order),
     }
     sums = {name: np.add.reduceat(values, tokens.offsets[:-1]) for name, values in per_token.items()}
-    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "n_tokens": tokens.sizes()} | sums)
+    return pa.table({"doc_id": pc.list_flatten(row["doc_ids"]), "n_tokens": tokens.sizes()} | sums)

@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decklens.llm.documents import with_fields
-from decklens.llm.tallies import distinct_keys
 from decklens.llm.tokens import Lists, decoded, per_text, scramble, slices
 from decklens.operators.parameters import collect_parameters
 from decklens.schemas import Batches
@@ -80,7 +80,8 @@ def letter_vectors(letters: np.ndarray, dimensions: int, rotation: int) -> np.nd
 def profiles(texts: pa.Array, owners: np.ndarray, dimensions: int) -> np.ndarray:
     """Row `i` is the sum of the trigram vectors of the texts whose owner is `i`."""
     found = _trigrams(texts)
-    trigrams, column = distinct_keys(found.values)
+    encoded = pc.dictionary_encode(found.values)
+    trigrams, column = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     bundles = np.zeros((owners.max() + 1, dimensions))
     part, cell = column // TRIGRAMS_AT_ONCE, np.repeat(owners * TRIGRAMS_AT_ONCE, found.sizes())
     cell += column % TRIGRAMS_AT_ONCE

@@ -33,7 +33,7 @@ LINKS = "node bigint, other bigint"
 
 @dataclass(frozen=True)
 class MinMaxHash:
-    """Signatures of `2 * permutations` values. By default a pair of similarity 0.75 misses all bands once in 190,000."""
+    """Signatures of `2 * permutations` values. By default, one pair in 190,000 of similarity 0.75 shares no band."""
 
     shingle_words: int = 5
     permutations: int = 64
@@ -165,7 +165,7 @@ def _tiles(members: DataFrame, store: Store) -> DataFrame:
 def _tile_forest(similarity: Fraction, tile: pa.Table) -> pa.Table:
     """Intersect the asking sets with all sets of the tile, and link each node to the first one that it reaches."""
     sets, asking = Lists.of_arrow(tile["shingles"]), np.flatnonzero(tile["asks"].to_numpy())
-    _, shingle = distinct_keys(sets.values)
+    _, shingle = distinct_keys(sets.values.view(np.uint64))
     repeated = np.bincount(shingle) > 1
     rows, columns = sets.rows()[repeated[shingle]], (np.cumsum(repeated) - 1)[shingle[repeated[shingle]]]
     shared = np.zeros((len(asking), len(tile)), np.int64)

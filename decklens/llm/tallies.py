@@ -41,8 +41,10 @@ def shard_count(spark: SparkSession, keys: int) -> int:
 def pack(numbers: np.ndarray, offsets: np.ndarray | None = None) -> pa.BinaryArray:
     """64-bit numbers in base 128, so that small ones take a byte: one binary per row, or one for all."""
     rest = numbers.view(np.uint64)
-    widths = 1 + np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), rest, "right")
-    starts = np.append(0, np.cumsum(widths))
+    widths = np.ones(len(rest), np.uint8)
+    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
+        widths += rest >= 1 << bits
+    starts = Lists.of_sizes(rest, widths).offsets
     data, at = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(at):
         data[at] = rest.astype(np.uint8) | 128
@@ -66,12 +68,16 @@ def unpack(packed: pa.Array | pa.ChunkedArray) -> Lists:
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the place of each given key among them."""
-    encoded = pc.dictionary_encode(keys)
-    order = np.argsort(distinct := encoded.dictionary.to_numpy())
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    return distinct[order], places[encoded.indices.to_numpy()]
+    """The distinct hashes in order, and the place of each given one among them."""
+    # Sorting with the index in place of the low bits is several times faster than argsort, and leaves little to mend.
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order, ordered = order[np.argsort(ordered, kind="stable")], np.sort(ordered, kind="stable")
+    edges, places = run_edges(ordered), np.empty(len(keys), np.int32)
+    places[order] = Lists(order, edges).rows()
+    return ordered[edges[:-1]], places
 
 
 def parcel_schema(*values: str) -> str:
