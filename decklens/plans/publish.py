@@ -75,7 +75,8 @@ def publish_reports(inputs: ReportInputs, folder: ReportFolder, kinds: Iterable[
 def preview_reports(inputs: ReportInputs, kinds: Iterable[str] | None = None) -> DataFrame:
     """The dry run of `publish_reports`: each report's first rows and its size. Nothing is written."""
     previews = _each_report(inputs, reports_of(kinds), lambda own, rows: views.preview(own.title, rows).toArrow())
-    rows = pa.concat_tables(previews, promote_options="default")
+    # Spark would stop reading at the empty chunk of an empty report.
+    rows = pa.concat_tables(previews, promote_options="default").combine_chunks()
     return inputs.spark.createDataFrame(rows if len(rows) else [], PREVIEW)
 
 
