@@ -26,6 +26,10 @@ class Lookup:
         self.rows: int = size["rows"]
         self.size_bytes: int = size["size_bytes"] or 0
 
+    def hinted(self) -> DataFrame:
+        """The table for a join on keys that are rarely hot: broadcast if it is small, else shuffled."""
+        return self.frame.hint("broadcast" if self.size_bytes <= BROADCAST_BYTES else "shuffle_hash")
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts`, on the left, to the lookup: by broadcast if it is small, else with hot keys salted."""
         if self.size_bytes <= BROADCAST_BYTES:
