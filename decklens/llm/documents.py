@@ -58,14 +58,15 @@ def attach(docs: DataFrame, facts: DataFrame, sparse: bool = False) -> DataFrame
     doc, found = unused_name(), unused_name()
     names = [name for name in facts.columns if name != "doc"]
     keyed, facts = docs.withColumn(doc, document_key()), facts.select("doc", F.struct(*names)).toDF(doc, found)
-    joined = Lookup(facts, doc).join(keyed, "left") if sparse else keyed.join(facts.hint("shuffle_hash"), doc, "left")
+    joined = keyed.join(Lookup(facts, doc).hinted() if sparse else facts.hint("shuffle_hash"), doc, "left")
     return with_fields(joined, F.col(found), *names).drop(doc, found)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, whose key is no `doc` of `unwanted`, which has one row per key."""
     doc = unused_name()
-    return Lookup(unwanted.select("doc").toDF(doc), doc).join(docs.withColumn(doc, document_key()), "anti").drop(doc)
+    keys = Lookup(unwanted.select("doc").toDF(doc), doc).hinted()
+    return docs.withColumn(doc, document_key()).join(keys, doc, "anti").drop(doc)
 
 
 def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

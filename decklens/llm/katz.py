@@ -112,16 +112,11 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     Of `n_tokens`, `n_known` occur in training. A null or empty text is just its end mark. Scores are finite;
     a model without training gives 0.
     """
-    blocks = scratch_table(_token_blocks(docs))
-    tokens, found = _token_count(blocks), []
-    # The largest table is looked up first, while no other answers take up room.
-    for length in range(model.summary.order, 0, -1):
-        shards = tallies.shard_count(docs.sparkSession, tokens + sum(model.summary.spectrum[length - 1]))
-        table = model.ngrams.where(F.col("length") == length).drop("length")
-        stored = table.mapInArrow(partial(_table_parcels, shards), parcel_schema("count", "log_backoff"))
-        sent = stored.unionByName(_count_parcels(blocks, length, shards).drop("count"), allowMissingColumns=True)
-        found.insert(0, scratch_table(tally(sent, count=np.add, log_backoff=np.add).drop("owner")))
-    return with_totals(blocks, found, partial(_score_block, model.summary), SCORES)
+    with temporary_tables(docs.sparkSession) as store:
+        blocks = store(_token_blocks(docs))
+        # The largest table is looked up first, while no other answers take up room.
+        found = [store(_look_up(blocks, model, length)) for length in range(model.summary.order, 0, -1)]
+        return scratch_table(with_totals(blocks, found[::-1], partial(_score_block, model.summary), SCORES))
 
 
 class _Level(NamedTuple):
@@ -248,6 +243,15 @@ def _ngram_rows(length: int, row: pa.Table, totals: list[Totals]) -> pa.Table:
     return pa.table(rows).filter(counted["owner"] == 1)
 
 
+def _look_up(blocks: DataFrame, model: KatzModel, length: int) -> DataFrame:
+    """A tally to which only the model adds anything, so each block is answered with its n-grams' stored values."""
+    shards = tallies.shard_count(blocks.sparkSession, _token_count(blocks) + sum(model.summary.spectrum[length - 1]))
+    table = model.ngrams.where(F.col("length") == length).drop("length")
+    stored = table.mapInArrow(partial(_table_parcels, shards), parcel_schema("count", "log_backoff"))
+    sent = stored.unionByName(_count_parcels(blocks, length, shards).drop("count"), allowMissingColumns=True)
+    return tally(sent, count=np.add, log_backoff=np.add).drop("owner")
+
+
 def _table_parcels(shards: int, batches: Batches) -> Batches:
     for batch in batches:
         order = np.argsort(keys := batch["ngram"].to_numpy().view(np.uint64), kind="stable")

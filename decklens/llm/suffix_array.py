@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from decklens.functions.lists import computed_once
 from decklens.operators.ordering import in_ordered_chunks, running_totals
 from decklens.operators.scratch import Store
 
@@ -113,13 +114,15 @@ def _common_prefixes(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     pairs = pairs.withColumns({"depth": depth.cast("int"), "above": above.dropFields("ranks")})
 
     def prefix(start: Column, end: Column) -> Column:
-        return F.slice("sequence", (start - end).cast("int"), F.col("depth"))
+        """Cut right after the join, so that a whole sequence is never copied into a row."""
+        return computed_once(F.slice("sequence", (start - end).cast("int"), F.col("depth")))
 
     in_order = F.sort_array(F.collect_list(F.struct("at", "symbol")))["symbol"]
     sequences = symbols.groupBy("end").agg(in_order.alias("sequence"))
     pairs = pairs.join(sequences, "end").withColumn("own", prefix(at, F.col("end"))).drop("sequence")
     pairs = pairs.withColumn("above_end", above["end"]).join(sequences.toDF("above_end", "sequence"), "above_end")
-    reach = at + _common_length(F.col("own"), prefix(above["at"], above["end"]))
+    pairs = pairs.withColumn("other", prefix(above["at"], above["end"]))
+    reach = at + _common_length(F.col("own"), F.col("other"))
     measured = pairs.select("place", "at", "end", above["at"].alias("before"), reach.alias("reach"))
     return measured.select("place", "at", "before", (F.last("reach", ignorenulls=True).over(along) - at).alias("lcp"))
 
