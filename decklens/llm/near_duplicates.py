@@ -8,6 +8,8 @@
 4. Nodes unlike their centre may still be like another member. Those with too many shingles that no other
    member has are ruled out by counting. The rest are compared with the whole cell, in tiles of bounded size
    that return a spanning forest rather than pairs.
+5. A cell with too many of those is first divided by the rare shingles that any similar pair would have to
+   share, and its parts go back to step 3.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,7 @@ from decklens.operators.scratch import Store, scratch_table, temporary_tables
 
 TILE_SIDE_SHINGLES = 1 << 18
 TILE_SIDE_NODES = 512
+MAX_DIVISIONS = 3
 SHINGLES_AT_ONCE = 4096
 LINKS = "node bigint, other bigint"
 
@@ -99,7 +102,7 @@ def _verdicts(docs: DataFrame, threshold: float, hashing: MinMaxHash) -> DataFra
         candidates = store(nodes.join(seats, "node", "semi").select("doc", "node"))
         candidate_texts = texts.join(candidates.hint("merge"), "doc").dropDuplicates(["doc"])
         sets = store(candidate_texts.select("node", full_set("text").alias("shingles")))
-        components = connected_components(_links(seats, sets, similarity, store))
+        components = connected_components(_links(seats, sets, similarity, store, MAX_DIVISIONS))
 
         grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         grouped = store(grouped.select("digest", "doc", "component"))
@@ -121,39 +124,73 @@ def _seats(nodes: DataFrame, store: Store) -> DataFrame:
     return members.join(cells, "bucket").select("cell", "node", "centrality").distinct()
 
 
-def _links(seats: DataFrame, sets: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
+def _links(seats: DataFrame, sets: DataFrame, similarity: Fraction, store: Store, divisions: int) -> DataFrame:
     """Confirmed `node, other` links that connect whatever the similar pairs within the cells connect."""
+    compared = store(_against_centres(seats, sets, similarity))
+    links = compared.where("settled").select("node", F.col("centre").alias("other"))
+    smallest = store(compared.groupBy("cell").agg(F.min("size").alias("smallest")))
+    members = store(_hopeful(compared, smallest, similarity))
+    grids = store(_grids(members))
+    if divisions and not (crowded := grids.where("rows > 1")).isEmpty():
+        in_crowds = store(compared.join(store(smallest.join(crowded, "cell", "semi")), "cell"))
+        parts = store(_divided(in_crowds, similarity, store))
+        links, grids = links.union(_links(parts, sets, similarity, store, divisions - 1)), grids.where("rows = 1")
+    tiles = _tiles(members.join(grids, "cell")).join(sets, "node").groupBy("cell", "tile")
+    return links.union(tiles.applyInArrow(lambda tile: _tile_forest(similarity, tile), LINKS))
+
+
+def _against_centres(seats: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Add each node's `centre`, its `size`, its `extra` shingles beyond the centre's, and whether it is `settled`."""
     centres = seats.groupBy("cell").agg(F.max(F.struct("centrality", "node"))["node"].alias("node"))
     centres = centres.join(sets, "node").select("cell", F.col("node").alias("centre"), F.col("shingles").alias("core"))
     compared = seats.join(sets, "node").join(centres.hint("merge"), "cell")
     compared = compared.withColumns({"size": F.size("shingles"), "extra": F.array_except("shingles", "core")})
     settled = _similar(similarity, F.col("size") - F.size("extra"), F.col("size") + F.size("core"))
-    compared = store(compared.select("cell", "node", "centre", "size", "extra", settled.alias("settled")))
-    to_centres = compared.where("settled").select("node", F.col("centre").alias("other"))
+    return compared.withColumn("settled", settled).drop("shingles", "core")
+
 
-    tiles = _tiles(store(_hopeful(compared, similarity, store)), store).join(sets, "node")
-    forests = tiles.groupBy("cell", "tile").applyInArrow(lambda tile: _tile_forest(similarity, tile), LINKS)
-    return to_centres.union(forests)
+def _could_match(similarity: Fraction, shared: Column) -> Column:
+    """Whether a node that shares at most this many shingles could be like even the `smallest` in its cell."""
+    return _similar(similarity, shared, F.col("size") + F.greatest("smallest", shared))
 
 
-def _hopeful(compared: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
-    """The members that would be like the smallest one of their cell if they shared all but their private shingles."""
+def _hopeful(compared: DataFrame, smallest: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members that could still match without the shingles that they alone have."""
     extras = compared.select("cell", "node", F.explode("extra").alias("shingle"))
     holders = extras.groupBy("cell", "shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     private = holders.where("holders = 1").groupBy("cell", "node").agg(F.count("*").alias("private"))
-    smallest = store(compared.groupBy("cell").agg(F.min("size").alias("smallest")))
-    measured = compared.drop("extra").join(smallest, "cell").join(private, ["cell", "node"], "left").fillna(0)
-    shared = F.col("size") - F.col("private")
-    hopeful = measured.where(_similar(similarity, shared, F.col("size") + F.greatest("smallest", shared)))
+    measured = compared.join(smallest, "cell").join(private, ["cell", "node"], "left").fillna(0)
+    hopeful = measured.where(_could_match(similarity, F.col("size") - F.col("private")))
     return hopeful.select("cell", "node", "size", "settled")
 
 
-def _tiles(members: DataFrame, store: Store) -> DataFrame:
-    """Deal each cell over a grid whose rows divide its unsettled nodes and whose columns divide all its nodes."""
+def _divided(compared: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
+    """Seats in smaller cells, such that each similar pair with an unsettled node still shares one.
+
+    A pair meets under its rarest common extra shingle, and shares at most that one, the commoner ones and the
+    centre's. A pair without a common extra shingle stays in the cell. Shingles with the same holders are one part.
+    """
+    compared = compared.withColumn("central", F.col("size") - F.size("extra"))
+    extras = compared.withColumn("shingle", F.explode("extra"))
+    part, done = F.bit_xor(F.xxhash64("cell", "node")).alias("part"), F.bool_and("settled").alias("done")
+    holders = store(extras.groupBy("cell", "shingle").agg(F.count("*").alias("count"), part, done).where("count > 1"))
+    commoner = F.row_number().over(Window.partitionBy("cell", "node").orderBy(F.desc("count"), "shingle"))
+    ranked = extras.join(holders, ["cell", "shingle"]).withColumn("shared", F.col("central") + commoner)
+    moving = ranked.where(~F.col("done") & _could_match(similarity, F.col("shared")))
+    staying = compared.where(_could_match(similarity, F.col("central")))
+    return staying.select("cell", "node", "centrality").union(moving.select("part", "node", "centrality")).distinct()
+
+
+def _grids(members: DataFrame) -> DataFrame:
+    """For each cell with work left, how many `rows` divide its unsettled nodes and how many `columns` all its nodes."""
     load = F.greatest(F.col("size") / TILE_SIDE_SHINGLES, F.lit(1 / TILE_SIDE_NODES))
     rows, columns = F.ceil(F.sum(F.when(~F.col("settled"), load))), F.ceil(F.sum(load))
     grids = members.groupBy("cell").agg(rows.alias("rows"), columns.alias("columns"), F.count("*").alias("nodes"))
-    placed = members.join(store(grids.where("rows > 0 AND nodes > 1")), "cell")
+    return grids.where("rows > 0 AND nodes > 1")
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Send each node to the tiles of its column, and an unsettled one also to those of its row, where it `asks`."""
     rows, columns = F.col("rows"), F.col("columns")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
     across = F.when(F.col("settled"), F.array()).otherwise(F.sequence(row * columns, (row + 1) * columns - 1))
