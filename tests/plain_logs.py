@@ -118,7 +118,11 @@ class PlainLogs:
         return {path for path, _, _ in entries - ledger if is_day_file(path)}
 
     def history(self):
-        return [SentRun(row["file_path"], row["line_no"], row) for row in read_landing(self.data_dir, "run_records")]
+        sent_keys, runs = {"current_packs": "currentPacks", "pack_choices": "packChoices"}, []
+        for row in read_landing(self.data_dir, "run_records"):
+            event = {sent_keys.get(key, key): value for key, value in as_dict(row["event"]).items()}
+            runs.append(SentRun(row["file_path"], row["line_no"], row | {"event": event}))
+        return runs
 
     def after_replacing(self):
         due = self.due()

@@ -8,8 +8,10 @@ import pytest
 
 from decklens.logs import queries as logs
 from decklens.plans import queries as plans
+from decklens.sources.landing import read_table
 from decklens.streaming import queries as streaming
-from tests.plain_logs import PlainLogs, month_of, pieces
+from decklens.warehouse.tables import flat_runs
+from tests.plain_logs import PlainLogs, is_day_file, month_of, pieces
 from tests.support import assert_same_rows, read_landing, rows_of
 
 JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
@@ -107,6 +109,28 @@ def test_replace_changed_files(spark, data_dir, plain):
     assert_same_rows(plans.replace_changed_files(spark, data_dir), expected)
 
 
+def test_plain_tables(spark, data_dir, plain):
+    expected = [(*key, rows) for key, rows in table_counts(plain.after_replacing()).items() if rows]
+    assert_same_rows(plans.plain_tables(spark, data_dir), expected)
+
+
+def test_reconcile_warehouse(spark, data_dir, plain):
+    history = rows_of(flat_runs(read_table(spark, data_dir, "run_records")))
+    sides, due = (history, [run.flat() for run in plain.runs]), plain.due()
+
+    def finding(path):
+        # The table of runs lacks the pack list and the numbers of choices.
+        stored, logged = (Counter(run[2:10] + run[11:-2] for run in runs if run[0] == path) for runs in sides)
+        if path not in plain.files:
+            return path, "gone", stored.total(), None, None, None
+        status = "equal" if stored == logged else "pending" if path in due else "drifted"
+        return path, status, stored.total(), logged.total(), (logged - stored).total(), (stored - logged).total()
+
+    recorded = [row["file_path"] for row in read_landing(data_dir, "ingested_files")]
+    paths = filter(is_day_file, {*plain.files, *recorded, *(run[0] for run in history)})
+    assert_same_rows(plans.reconcile_warehouse(spark, data_dir), map(finding, paths))
+
+
 def test_refresh_card_totals(spark, data_dir, plain):
     offers = [((*run.month, card), picked) for run in plain.after_replacing() for card, picked in run.offers()]
     seen = Counter(key for key, _ in offers if key[2] is not None)

@@ -1,6 +1,7 @@
 """Insights and reports on five runs whose answers were worked out by hand."""
 
 import csv
+import json
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from decklens.insights.rates import run_insight
 from decklens.insights.reports import REPORTS, ReportInputs, ReportOptions, win_by_level_report
 from decklens.plans import queries
 from decklens.plans.export import export_csv, read_export
+from decklens.plans.propose import propose_pack_cards
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
 from decklens.schemas import MAPPING_FILES
 from decklens.sources.mappings import card_catalogue
@@ -159,6 +161,28 @@ def test_the_summary_lists_what_is_published(inputs, folder, tmp_path):
     assert sorted(row[2] for row in dry_run) == [0, 1]
 
 
+def test_the_exported_marks_are_those_of_the_exported_percents(spark, data_dir):
+    records = queries.export_reports(spark, data_dir).collect()
+    for report in REPORTS:
+        description, headers, *rows = sorted(row for row in records if row.title == report.title)
+        assert (description.cells, tuple(headers.cells)) == ([report.description], report.headers)
+        for row in rows:
+            assert len(row.cells) == len(report.headers)
+            if report.kind == "pack_win":
+                assert int(row.cells[2]) >= 200
+            if report.kind == "win_by_asc_and_pack":
+                overall, *levels = (float(cell.replace("N/A", "nan")) for cell in row.cells[1:])
+                assert row.marks == ["above" if own > overall else "below" if own < overall else None for own in levels]
+
+
+def test_the_proposed_pack_file_adds_only_the_missing_cards(spark, tmp_path):
+    given = {ALPHA: ["Misplaced"], "": ["Homeless"]}
+    files = spark.createDataFrame([("packCards.json", json.dumps(given)), ("rarities.json", "{}")], MAPPING_FILES)
+    records = [record(current_packs=BETA, card_choices=[choice("New", "Misplaced", "Homeless")])] * 20
+    propose_pack_cards(runs_frame(spark, [*records, *RECORDS]), files, tmp_path)
+    assert json.loads((tmp_path / "packCards.json").read_text()) == given | {BETA: ["Homeless", "New"]}
+
+
 def test_the_summary_counts_the_published_rows(spark, data_dir):
     sizes = dict(rows_of(queries.publish_all_reports(spark, data_dir).groupBy("title").count()))
     expected = [(report.title, report.description, sizes.get(report.title, 0)) for report in REPORTS]
