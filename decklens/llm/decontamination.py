@@ -38,7 +38,8 @@ def flag_contamination(
     A document leaks an `item_id, text` of `benchmark` if tiles of `min_match` tokens or more cover the share
     `min_coverage` of the item. `leaks` lists these items with their coverage and tiles, and `coverage` is the
     highest of them, else 0. Null and empty texts are clean, items shorter than one tile never match, and
-    repeated rows on either side get, or give, the same answer once.
+    repeated rows on either side get, or give, the same answer once. Ids may be null. Texts are searched whole,
+    other columns are kept, and against an empty benchmark everything is clean.
     """
     flagged = attach(docs, _leaks(docs, benchmark, min_match, min_coverage), sparse=True)
     coverage = F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0))

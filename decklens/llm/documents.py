@@ -5,6 +5,8 @@ A table of documents has an integer `doc_id` and a `text`. Either may be null, a
 - A document is an id together with a text. Rows that agree in both are repeats of one document.
 - Documents are ordered by id, null last, and documents with one id by a hash of their text.
 - Other columns pass through untouched, whatever their names, unless a result column replaces them.
+- A text is always processed whole, however long. A task needs some tens of times its size in memory.
+- An empty table gives an empty result with the usual columns.
 """
 
 import uuid

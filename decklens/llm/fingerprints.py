@@ -34,7 +34,11 @@ def fingerprint(hashes: Column | str) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, fraction: float = 1 / 8, shingle_words: int = 5) -> DataFrame:
-    """Add, or replace, `sketch` and `fingerprint` in every row. Equal texts get equal ones. Nothing is shuffled."""
+    """Add, or replace, `sketch` and `fingerprint` in every row, and keep all other columns.
+
+    Both depend on the whole text alone, so equal texts and repeated rows get equal ones. A null or empty text has
+    the empty fingerprint. An empty table stays empty, and nothing is shuffled.
+    """
     sketched = docs.withColumn("sketch", sketch("text", fraction, shingle_words))
     return sketched.withColumn("fingerprint", fingerprint("sketch"))
 

@@ -110,7 +110,7 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     `score` is the text's log10 probability, and `base_score` the same under add-one unigrams, as a yardstick.
     Of `n_tokens`, `n_known` occur in training. A null or empty text is just its end mark. Scores are finite;
-    a model without training gives 0.
+    a model without training gives 0. Null and repeated ids pass through, and an empty table gives no rows.
     """
     with temporary_tables(docs.sparkSession) as store:
         blocks = store(_token_blocks(docs))

@@ -54,7 +54,8 @@ def identify_language(docs: DataFrame, prototypes: LanguagePrototypes) -> DataFr
     """Add `lang_pred` and its cosine `score`, from 0 to 1, to every row. Only the whole `text` is read.
 
     A null text, one without letters, and any text when no language was learned get `und` and 0. A tie goes to
-    the first language in order. Columns of those two names are replaced. Nothing is shuffled.
+    the first language in order. Columns of those two names are replaced and all others kept. Each row is judged on
+    its own, so repeated rows get the same answer, an empty table stays empty, and nothing is shuffled.
     """
     return with_fields(docs, _prediction(prototypes), "lang_pred", "score")
 

@@ -35,7 +35,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     Sizes are numbers of words. The sources divide `share` times all words by their `source, weight` in `weights`.
     No target exceeds `max_copies` times its source's size; the excess goes to the others by weight, as far as they
     can take it. A null source is a source. One without a positive weight gets nothing, and neither does a null or
-    wordless text. Repeated rows divide their copies evenly. The result depends on the rows and `seed` alone.
+    wordless text. Repeated rows divide their copies evenly. Null ids pass through, and an empty table gives no
+    rows. The result depends on the rows and `seed` alone.
     """
     planned = _plan(docs, weights, share, max_copies, seed)
     rows = planned.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))

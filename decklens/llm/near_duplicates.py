@@ -78,6 +78,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, hashing: Min
     Texts are linked if the Jaccard similarity of their word shingles is `threshold` or more. A group is all that
     links connect; its first document gives it its id and is `kept`. Null texts and those without words are linked
     with nothing. Repeated rows get the same answer, and a null id names a group only if it has no other.
+    Texts of any length are shingled whole, and an empty table gives no rows.
     """
     return _verdicts(docs, threshold, hashing).select("doc.doc_id", "n_shingles", "component_id", "kept")
 

@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
     """Add, or replace, `score`, the chance of label 1 given the whole `text`, and `predicted`, 1 from `threshold` up.
 
     A null or empty text is scored by the intercept alone; a model without examples gives 0.5. Every row is
-    scored on its own, and nothing is shuffled.
+    scored on its own and keeps its other columns, so repeats agree, no rows give no rows, and nothing is shuffled.
     """
     scored = docs.withColumn("score", per_text(partial(_scores, model), "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -21,7 +21,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     A run is deleted if it has `min_lines` lines and `min_chars` characters, counting one per line end, and also
     starts earlier, in the same document or one before it. So a short or blank line goes only as part of a longer
     repeat. `removed_lines` are numbered from 0, and `longest_repeat` is the number of lines in the longest
-    deleted run. A null text stays null, and repeated rows get the same answer.
+    deleted run. A null text stays null, and repeated rows get the same answer. Null ids come last. Texts of any
+    length are searched whole, other columns are kept, and an empty table stays empty.
     """
     marked = attach(docs, _repeats(docs, min_chars, min_lines))
     return marked.withColumns(

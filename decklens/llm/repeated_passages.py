@@ -49,6 +49,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     A byte is removed if it lies in a string of `min_bytes` UTF-8 bytes that also starts earlier, in the same
     document or in one before it. Strings never cross documents and are judged on the input. A cut may fall inside
     a character; `make_valid_utf8` mends that. A null text is empty, and repeated rows get the same answer.
+    Null ids come last. Texts of any length are searched whole, other columns are kept, and no rows give no rows.
     """
     texts = docs.select(document_key(), F.col("text").cast("binary").alias("text"))
     with temporary_tables(docs.sparkSession) as store:
