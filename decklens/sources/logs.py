@@ -23,6 +23,7 @@ from decklens.operators.joins import Lookup
 from decklens.operators.partitioning import over_all_cores
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import Batches
+from decklens.sources.files import Folder
 from decklens.sources.landing import read_table
 
 MAX_PUSHED_MONTHS = 36
@@ -113,12 +114,13 @@ class LogFolder:
 
     def _scan(self, folder: str, names: list[str]) -> DataFrame:
         """The lines of some files of a folder, with a `position` that rises by one within each `split` of a file."""
-        literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(self.root) if ":/" in self.root else self.root)
+        qualified = Folder(self.spark, f"{unquote(self.root) if ':/' in self.root else self.root}/{folder}").path("")
+        literal, parent = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", qualified), qualified.partition(":")[2]
         location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return (
             # Looking recursively keeps a subfolder named `a=b` from being taken for a partition.
-            self.spark.read.text(f"{literal}/{folder}", recursiveFileLookup=True)
-            .where(location.endswith(F.concat(F.lit(f"{self._base}/{folder}"), "_metadata.file_name")))
+            self.spark.read.text(literal, recursiveFileLookup=True)
+            .where(location.endswith(F.concat(F.lit(parent), "_metadata.file_name")))
             .where(f"_metadata.file_name IN ({', '.join(map(repr, names))})")
             .select(
                 F.concat(F.lit(folder), "_metadata.file_name").alias("file_path"),

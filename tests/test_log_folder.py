@@ -58,9 +58,9 @@ def test_lines_and_their_numbers_do_not_depend_on_splits_or_names(spark, tmp_pat
 
 def test_the_lines_of_ordinary_files_never_reach_python(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "_file_lines", None)
-    for path in ("2024/01/01", "2024/01/02"):
-        write_log(tmp_path, path, "one", "two")
-    folder = LogFolder(spark, tmp_path)
+    for path in ("2024/01/01", "2024/01/02", "2024/01/old=1/02"):
+        write_log(tmp_path / "a+b [1] 5%", path, "one", "two")
+    folder = LogFolder(spark, (tmp_path / "a+b [1] 5%").as_uri())
     lines = folder.lines(Lookup(folder.listing(["2024/01/02"]), "file_path"))
     assert_same_rows(lines, [("2024/01/02", 1, b"one"), ("2024/01/02", 2, b"two")])
 
