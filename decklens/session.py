@@ -1,7 +1,9 @@
 """The Spark session used by the command line, and settings that hold for one step of a job."""
 
 import uuid
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -28,7 +30,11 @@ def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The frame in a session of its own, so that `settings` apply to its jobs and to nobody else's."""
     spark, view = frame.sparkSession, f"frame_{uuid.uuid4().hex}"
     session = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Joining a running session can leave cluster settings in it that never took effect and cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     frame.createGlobalTempView(view)
     try:

@@ -141,6 +141,7 @@ def test_temporary_tables_go_with_their_block_and_nothing_else_does(spark):
 
 
 def test_a_frames_own_settings_leave_the_session_alone(spark):
+    assert spark.builder.config("spark.executor.memory", "3g").getOrCreate() is spark
     own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
     assert own.count() == 3 and own.sparkSession.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own.sparkSession, spark)] == ["3", "8"]
