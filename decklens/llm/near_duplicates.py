@@ -29,6 +29,8 @@ from decklens.operators.scratch import Store, scratch_table, temporary_tables
 
 TILE_SIDE_SHINGLES = 1 << 18
 TILE_SIDE_NODES = 512
+# Tiles send each set about twice per row of the grid. From this many rows on, dividing the cell costs less.
+CROWDED_ROWS = 8
 MAX_DIVISIONS = 3
 SHINGLES_AT_ONCE = 4096
 LINKS = "node bigint, other bigint"
@@ -132,10 +134,11 @@ def _links(seats: DataFrame, sets: DataFrame, similarity: Fraction, store: Store
     smallest = store(compared.groupBy("cell").agg(F.min("size").alias("smallest")))
     members = store(_hopeful(compared, smallest, similarity))
     grids = store(_grids(members))
-    if divisions and not (crowded := grids.where("rows > 1")).isEmpty():
-        in_crowds = store(compared.join(store(smallest.join(crowded, "cell", "semi")), "cell"))
-        parts = store(_divided(in_crowds, similarity, store))
-        links, grids = links.union(_links(parts, sets, similarity, store, divisions - 1)), grids.where("rows = 1")
+    crowded = F.col("rows") >= CROWDED_ROWS
+    if divisions and not grids.where(crowded).isEmpty():
+        crowds = store(smallest.join(grids.where(crowded), "cell", "semi"))
+        parts = store(_divided(store(compared.join(crowds, "cell")), similarity, store))
+        links, grids = links.union(_links(parts, sets, similarity, store, divisions - 1)), grids.where(~crowded)
     tiles = _tiles(members.join(grids, "cell")).join(sets, "node").groupBy("cell", "tile")
     return links.union(tiles.applyInArrow(lambda tile: _tile_forest(similarity, tile), LINKS))
 

@@ -45,6 +45,7 @@ def varied_copies():
 
 @pytest.mark.parametrize("divisions", [0, 2])
 def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, as_if_large, divisions):
+    monkeypatch.setattr(near_duplicates, "CROWDED_ROWS", 2)
     monkeypatch.setattr(near_duplicates, "MAX_DIVISIONS", divisions)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE_NODES", 8)
     rows = varied_copies() + odd_rows()
