@@ -2,13 +2,15 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.cards import deck_outcomes
 from decklens.analytics.quality import latest_runs
 from decklens.functions.cards import distinct_cards, taken_card
-from decklens.functions.lists import as_set, computed_once, list_size, list_sum, or_empty
+from decklens.functions.lists import as_set, list_size, list_sum, or_empty
 from decklens.functions.statistics import sums
 from decklens.models.choices import (
     card_rewards,
@@ -21,15 +23,15 @@ from decklens.models.choices import (
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.cooccurrence import gram_matrix
 from decklens.operators.joins import Lookup
-from decklens.operators.logistic import logistic_weights
 from decklens.operators.matrices import SymmetricMatrix
 from decklens.operators.parameters import collect_parameters, distribute, values_of
 from decklens.operators.partial_slopes import partial_slopes
 from decklens.operators.scratch import checkpoint, checkpoint_measuring
 from decklens.schemas import ORIGIN
 
-# The option of taking no card, and the features beside the cards, under names that are no card ids.
-NO_CARD, INTERCEPT, LEVEL, DECK_SIZE = "\x00no card", "\x00intercept", "\x00level", "\x00size"
+# The option of taking no card, under a name that is no card id.
+NO_CARD = "\x00no card"
+MAX_STEPS = 1000
 HOST_PRIOR_RUNS = 10
 PICK_PRIOR_RUNS = 100
 DAY_SECONDS = 86_400
@@ -40,18 +42,27 @@ def card_win_effects(runs: DataFrame, penalty: float = 5.0) -> DataFrame:
 
     The fit minimises the summed log loss plus `penalty` times the squared weights, on unscaled features.
     """
-    cards = collect_parameters(deck_outcomes(runs).drop("wins")).assign(odds_ratio=1.0)
-    cards = cards.sort_values(["decks", "card"], ascending=False)
-    others = F.array(F.lit(1.0), F.col("ascension_level") / 20, F.log1p(list_size("master_deck")))
-    rows = runs.withColumn("cards", computed_once(distinct_cards(F.col("master_deck")))).select(
-        F.concat(F.lit([INTERCEPT, LEVEL, DECK_SIZE]), "cards").alias("items"),
-        F.concat(others, F.array_repeat(F.lit(1.0), F.size("cards"))).alias("amounts"),
-        F.col("victory").cast("double").alias("label"),
-    )
-    rows, measured = checkpoint_measuring(rows, differ=F.min("label") != F.max("label"))
-    if measured["differ"]:
-        penalties = pd.Series({INTERCEPT: 0} | dict.fromkeys([LEVEL, DECK_SIZE, *cards["card"]], penalty))
-        cards["odds_ratio"] = np.exp(cards["card"].map(logistic_weights(rows, penalties)))
+    cards = collect_parameters(deck_outcomes(runs).drop("wins")).sort_values("card").assign(odds_ratio=1.0)
+    if not cards.empty:
+        decks = runs.select(
+            F.col("victory").cast("double").alias("label"),
+            distinct_cards(F.col("master_deck")).alias("cards"),
+            (F.col("ascension_level") / 20).alias("level"),
+            F.log1p(list_size("master_deck")).alias("size"),
+        )
+        held = CountVectorizerModel.from_vocabulary(cards["card"].tolist(), "cards", "held").transform(decks)
+        features = VectorAssembler(inputCols=["held", "level", "size"], outputCol="features").transform(held)
+        training, measured = checkpoint_measuring(features.select("label", "features"), runs=F.count("*"))
+        # MLlib averages the loss and halves the penalty. A rare card moves that average less the more runs
+        # there are, so the tolerance shrinks with them.
+        per_run = 1 / measured["runs"]
+        regression = LogisticRegression(
+            regParam=2 * penalty * per_run, standardization=False, maxIter=MAX_STEPS, tol=min(1e-6, 0.02 * per_run)
+        )
+        model = regression.fit(training)
+        if model.summary.totalIterations >= MAX_STEPS:
+            raise ArithmeticError(f"the regression did not settle in {MAX_STEPS} steps")
+        cards["odds_ratio"] = np.exp(model.coefficients.toArray()[: len(cards)])
     return distribute(runs, cards, "card string, decks bigint, odds_ratio double")
 
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from decklens.models import card_effects, choices, decks, players, queries, skill
-from decklens.operators import logistic
 from decklens.schemas import ORIGIN
 from decklens.warehouse.tables import landed_runs
 from tests.plain_runs import area_under_roc, indicator_matrix, log_loss, modularity, packs_by_card, plain_runs
@@ -296,7 +295,7 @@ def test_one_record_with_thousands_of_packs_stops_no_model(spark):
 
 @pytest.mark.parametrize(
     "module, limit, query",
-    [(logistic, "MAX_STEPS", "card_win_effects"), (decks, "MAX_K_MEANS_STEPS", "deck_archetypes")],
+    [(card_effects, "MAX_STEPS", "card_win_effects"), (decks, "MAX_K_MEANS_STEPS", "deck_archetypes")],
 )
 def test_a_model_that_does_not_settle_says_so(spark, landings, monkeypatch, module, limit, query):
     monkeypatch.setattr(module, limit, 1)
