@@ -20,6 +20,16 @@ LEADING_ITEMS = 1000
 MAX_STEPS = 1000
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its eigenvectors.
+
+    `np.linalg.inv` will not do: with some OpenBLAS builds it waits for ever on a matrix of about a hundred rows
+    once the process has forked, as PySpark does to start the JVM.
+    """
+    values, vectors = np.linalg.eigh(matrix)
+    return vectors / values @ vectors.T
+
+
 class SymmetricMatrix:
     """The `gram_matrix` cells among `items`, which come most frequent first. Cells of other items are left out."""
 
@@ -53,7 +63,7 @@ class SymmetricMatrix:
     def rough_inverse(self, added_diagonal: np.ndarray | float, factor: float = 1) -> Callable:
         """Like `solve`, but without any pass: exact among the leading items, and by the diagonal for the others."""
         added, leading = np.broadcast_to(added_diagonal, self._size), len(self._head)
-        inverse = np.linalg.inv(factor * self._head + np.diag(added[:leading]))
+        inverse = symmetric_inverse(factor * self._head + np.diag(added[:leading]))
         scale = (factor * self._diagonal + added)[leading:]
         return lambda target: np.append(inverse @ target[:leading], target[leading:] / scale)
 

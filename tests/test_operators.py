@@ -1,6 +1,8 @@
 """The general building blocks, on the paths that only large data would otherwise take."""
 
 import random
+import subprocess
+import sys
 import tempfile
 from collections import Counter, defaultdict
 from itertools import combinations, combinations_with_replacement
@@ -114,6 +116,20 @@ def test_equations_are_solved_wherever_the_cells_lie(spark, monkeypatch, leading
     assert matrix.solve(2, target) == pytest.approx(np.linalg.solve(dense, target))
 
 
+def test_a_matrix_is_inverted_right_after_a_fork():
+    """In a process of its own, so that a deadlock ends as a failure."""
+    script = """
+import subprocess, sys
+import numpy as np
+from decklens.operators.matrices import symmetric_inverse
+
+matrix = 3 * np.eye(104) + 0.5
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+assert np.allclose(symmetric_inverse(matrix) @ matrix, np.eye(104))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_partial_slopes_and_clustered_errors_equal_the_dense_formulas(spark):
     rng, size = np.random.default_rng(6), 12_000
     cluster, control = np.arange(size) // 7, rng.normal(size=size)
