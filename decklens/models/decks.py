@@ -35,9 +35,10 @@ def frequent_card_sets(runs: DataFrame, catalogue: DataFrame, min_decks: int = 1
     cards = sorted(collect_parameters(mapped_cards(catalogue).select("card"))["card"])
     numbers = values_of(F.transform("master_deck", card_id), pd.Series(range(len(cards)), cards), -1)
     won_decks = runs.where("victory").select(F.array_except(numbers.cast("array<int>"), F.lit([-1])).alias("items"))
-    decks, measured = checkpoint_measuring(won_decks, wins=F.count("*"))
-    needed = max(min_decks, -(-measured["wins"] // one_in))
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Building the trees costs far more than reading the decks, so it must not be left to the scan's tasks.
+    decks, measured = checkpoint_measuring(won_decks.repartition(tasks), wins=F.count("*"))
+    needed = max(min_decks, -(-measured["wins"] // one_in))
     miner = FPGrowth(minSupport=(needed - 0.5) / max(measured["wins"], needed), numPartitions=tasks)
     found = miner.fit(decks).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
     names = constant(cards, "array<string>")
