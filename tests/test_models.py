@@ -16,9 +16,15 @@ from tests.support import DAY, JULY_1, assert_same_rows, catalogue_frame, choice
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def telemetry(request, data_root):
+def all_telemetry(request, data_root):
     data_dir = str(data_root / request.param)
-    return data_dir, [run for run in plain_runs(data_dir) if run.time is not None]
+    return data_dir, list(plain_runs(data_dir))
+
+
+@pytest.fixture(scope="module")
+def telemetry(all_telemetry):
+    data_dir, runs = all_telemetry
+    return data_dir, [run for run in runs if run.time is not None]
 
 
 def assert_last_column_close(result, expected, tolerance):
@@ -111,9 +117,9 @@ def test_frequent_card_sets_are_complete(spark, data_dir):
     assert_same_rows(queries.frequent_card_sets(spark, data_dir), expected)
 
 
-def test_card_communities_are_as_modular_as_the_packs(spark, telemetry):
-    data_dir, _ = telemetry
-    held = [run.cards for run in plain_runs(data_dir) if run.cards]
+def test_card_communities_are_as_modular_as_the_packs(spark, all_telemetry):
+    data_dir, runs = all_telemetry
+    held = [run.cards for run in runs if run.cards]
     cards, packs = np.array(sorted(set().union(*held))), packs_by_card(spark, data_dir)
     holds = indicator_matrix(held, cards)
     shared = holds.T @ holds
