@@ -41,8 +41,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the table `benchmark`."""
-    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold half of an item of the table `benchmark`, or eight of its tokens in a row.
+
+    Deleting repeated lines can cut a leak smaller than that, so what is left of a leak in `documents` counts too.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return decontaminate(docs, benchmark, originals=read_corpus_table(spark, sf_dir))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

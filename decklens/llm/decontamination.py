@@ -4,7 +4,8 @@ An item and a document are covered with *tiles*: common runs of tokens, longest
 tile. Tiles may lie in any order, so an item whose sentences were shuffled or spread out is still covered.
 Tokens are runs of letters and digits; case, ASCII punctuation and layout do not matter.
 
-Only pairs that share enough *seeds*, runs as long as the shortest tile, are tiled. No other pair could be flagged.
+Only pairs that share enough *seeds*, runs as long as the shortest tile, or one whole *passage* are tiled. No other
+pair could be flagged.
 """
 
 from bisect import bisect_left
@@ -28,27 +29,42 @@ FILTER_SHIFTS = (0, 32)
 TEMPLATE_ITEMS = 16
 ITEM_MARK, DOCUMENT_MARK = 1, 2
 TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
+RUNS = "struct<seeds: array<bigint>, passages: array<bigint>>"
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_passage: int = 8
 ) -> DataFrame:
     """Add, or replace, `contaminated`, `coverage` and `leaks` in every row.
 
     A document leaks an `item_id, text` of `benchmark` if tiles of `min_match` tokens or more cover the share
-    `min_coverage` of the item. `leaks` lists these items with their coverage and tiles, and `coverage` is the
+    `min_coverage` of the item, or if it quotes a passage of `min_passage` tokens, however long the item is.
+    An instruction is no passage: wording that more than TEMPLATE_ITEMS items have, and that is less than that share.
+    `leaks` lists the leaked items with their coverage and tiles, and `coverage` is the
     highest of them, else 0. Null and empty texts are clean, items shorter than one tile never match, and
     repeated rows on either side get, or give, the same answer once. Ids may be null. Texts are searched whole,
     other columns are kept, and against an empty benchmark everything is clean.
     """
-    flagged = attach(docs, _leaks(docs, benchmark, min_match, min_coverage), sparse=True)
+    flagged = attach(docs, _leaks([docs], benchmark, min_match, min_coverage, min_passage), sparse=True)
     coverage = F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0))
     return flagged.withColumns({"contaminated": F.isnotnull("leaks"), "coverage": coverage, "leaks": or_empty("leaks")})
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that `flag_contamination` finds clean."""
-    return without_documents(docs, _leaks(docs, benchmark, min_match, min_coverage))
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_coverage: float = 0.5,
+    min_passage: int = 8,
+    originals: DataFrame | None = None,
+) -> DataFrame:
+    """The rows, unchanged, that `flag_contamination` finds clean.
+
+    Editing can break a leak into pieces that look like chance. Given the unedited `originals`, a row also goes if it
+    still has a tile of an item that an original with its id leaked. A null id has no original.
+    """
+    versions = [docs] if originals is None else [originals, docs]
+    return without_documents(docs, _leaks(versions, benchmark, min_match, min_coverage, min_passage))
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -75,32 +91,56 @@ def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list
     return tiles
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """`doc, leaks` for the contaminated documents. Only texts with a seed of some item are stored and shuffled."""
-    with temporary_tables(docs.sparkSession) as store:
+def _leaks(
+    versions: list[DataFrame], benchmark: DataFrame, min_match: int, min_coverage: float, min_passage: int
+) -> DataFrame:
+    """`doc, leaks` for the contaminated documents in the last of the `versions` of a corpus.
+
+    Only texts with a seed or a passage of some item are stored and shuffled.
+    """
+    lengths = {"seeds": min_match, "passages": max(min_passage, min_match)}
+    with temporary_tables(benchmark.sparkSession) as store:
         items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
-        items = items.withColumn("seeds", per_text(partial(_seeds, min_match), "array<bigint>")("item_text"))
+        for name, length in lengths.items():
+            items = items.withColumn(name, per_text(partial(_seeds, length), "array<bigint>")("item_text"))
         numbers = {"item": F.monotonically_increasing_id(), "n_tokens": F.size("seeds") + min_match - 1}
         items = store(items.withColumns(numbers))
         index = store(_seed_index(items, min_match, min_coverage))
-
-        likely_seeds = per_text(partial(_likely_seeds, min_match, _bloom_filter(index)), "array<bigint>")
-        suspects = docs.select(document_key(), "text", computed_once(likely_seeds("text")).alias("seeds"))
-        suspects = store(suspects.where(F.size("seeds") > 0).dropDuplicates(["doc"]))
-        hits = suspects.select("doc", F.explode("seeds").alias("seed")).join(index, "seed")
-        reach = hits.groupBy("doc", "item", "missing").agg((F.sum("count") * min_match).alias("reach"))
-        pairs = reach.where("reach >= missing").join(suspects.drop("seeds"), "doc").join(items.drop("seeds"), "item")
-
+        passages = store(_seed_index(items.withColumn("seeds", F.col("passages")), lengths["passages"], min_coverage))
+        likely_runs = per_text(partial(_likely_runs, lengths, _bloom_filter(index.union(passages))), RUNS)
         tile_pairs = F.arrow_udf(lambda item_texts, texts: _tile_pairs(min_match, item_texts, texts), TILES)
-        tiles = computed_once(tile_pairs("item_text", "text"))
         covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-        tiled = pairs.withColumn("tiles", tiles).withColumn("coverage", covered / F.col("n_tokens"))
+
+        leaked = None
+        for docs in versions:
+            suspects = docs.select(document_key(), "text", computed_once(likely_runs("text")).alias("runs"))
+            suspects = store(suspects.where("size(runs.seeds) + size(runs.passages) > 0").dropDuplicates(["doc"]))
+            pairs = _candidates(suspects, index, passages, leaked)
+            pairs = pairs.join(suspects.drop("runs"), "doc").join(items.drop(*lengths), "item")
+            tiles = computed_once(tile_pairs("item_text", "text"))
+            tiled = pairs.withColumn("tiles", tiles).withColumn("coverage", covered / F.col("n_tokens"))
+            leaked = tiled.where(F.col("certain") | (F.col("coverage") >= min_coverage))
+            leaked = store(leaked.select("doc", "item", "item_id", "coverage", "tiles"))
         leaks = F.array_sort(F.collect_list(F.struct("item_id", "coverage", "tiles"))).alias("leaks")
-        return scratch_table(tiled.where(F.col("coverage") >= min_coverage).groupBy("doc").agg(leaks))
+        return scratch_table(leaked.groupBy("doc").agg(leaks))
+
+
+def _candidates(suspects: DataFrame, index: DataFrame, passages: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The pairs `doc, item` to tile. A passage, or the rest of an `earlier` leak, is `certain` at any coverage."""
+    hits = suspects.select("doc", F.explode("runs.seeds").alias("seed")).join(index, "seed")
+    reach = hits.groupBy("doc", "item", "missing").agg(F.sum("reach").alias("reach"))
+    certain = suspects.select("doc", F.explode("runs.passages").alias("seed")).join(passages, "seed")
+    if earlier is not None:
+        known = Lookup(earlier.select("doc.doc_id", "item").distinct(), "doc_id", "item")
+        rests = known.join(hits.withColumn("doc_id", F.col("doc.doc_id")), "left_semi")
+        certain = certain.unionByName(rests.drop("doc_id"))
+    possible = reach.where("reach >= missing").select("doc", "item", F.lit(False).alias("certain"))
+    pairs = possible.union(certain.select("doc", "item", F.lit(True)))
+    return pairs.groupBy("doc", "item").agg(F.max("certain").alias("certain"))
 
 
 def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """How often each item has each seed, and how many of its tokens are `missing` before any seed is found.
+    """How many tokens of each item each seed can `reach`, and how many are `missing` before any seed is found.
 
     Wording that many items share would pair them all with every document that has it. Unless it alone reaches the
     threshold, it is taken as found and left out of the index.
@@ -113,7 +153,8 @@ def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     needed = F.floor(F.col("n_tokens") * min_coverage)
     placed = placed.withColumn("rest", needed - F.sum("tokens").over(Window.partitionBy("item")))
     missing = F.when(F.col("rest") > 0, F.col("rest")).otherwise(needed).alias("missing")
-    return placed.where("NOT template OR rest <= 0").groupBy("seed", "item", missing).count()
+    reach = (F.count("*") * min_match).alias("reach")
+    return placed.where("NOT template OR rest <= 0").groupBy("seed", "item", missing).agg(reach)
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:
@@ -133,8 +174,13 @@ def _seeds(min_match: int, texts: pa.Array) -> pa.Array:
     return ngrams(_tokens(texts), min_match).to_arrow()
 
 
-def _likely_seeds(min_match: int, bits: np.ndarray, texts: pa.Array) -> pa.Array:
-    seeds = ngrams(_tokens(texts), min_match)
+def _likely_runs(lengths: dict[str, int], bits: np.ndarray, texts: pa.Array) -> pa.Array:
+    tokens = _tokens(texts)
+    runs = [_likely_seeds(ngrams(tokens, length), bits) for length in lengths.values()]
+    return pa.StructArray.from_arrays(runs, list(lengths))
+
+
+def _likely_seeds(seeds: Lists, bits: np.ndarray) -> pa.Array:
     for shift in FILTER_SHIFTS:
         slots = (seeds.values >> shift).view(np.int64) & FILTER_BITS - 1
         seeds = seeds.where(bits[slots >> 6] >> (slots & 63) & 1)

@@ -48,8 +48,11 @@ def test_whole_reordered_and_disguised_items_are_found_and_nothing_else(spark):
         (hidden(*[ITEM[start : start + 5] for start in range(35, -1, -5)]), {1: 1.0}),
         (" | ".join(ITEM).upper(), {1: 1.0}),
         (hidden(ITEM[:20]), {1: 0.5}),
-        (hidden(ITEM[:19]), {}),
-        (hidden(ITEM[:12], ITEM[:12], ITEM[:12]), {}),
+        (hidden(ITEM[:19]), {1: 0.475}),
+        (hidden(ITEM[:12], ITEM[:12], ITEM[:12]), {1: 0.3}),
+        (hidden(ITEM[32:]), {1: 0.2}),
+        (hidden(ITEM[:7], ITEM[:7], ITEM[:7]), {}),
+        (hidden(questions[3][1].split()[4:12]), {103: 8 / 24}),
         (hidden(*[ITEM[start : start + 3] for start in range(0, 39, 3)]), {}),
         (hidden(TEMPLATE.split()), {}),
         (hidden(questions[7][1].split()[-4:], TEMPLATE.split(), ITEM), {1: 1.0, 107: 0.5}),
@@ -67,6 +70,12 @@ def test_whole_reordered_and_disguised_items_are_found_and_nothing_else(spark):
         assert (row.contaminated, row.coverage) == (bool(leaks), max(leaks.values(), default=0))
 
 
+def test_a_passage_of_a_text_that_many_questions_ask_about_leaks_them_all(spark):
+    benchmark = benchmark_frame(spark, [(n, f"{' '.join(ITEM)} {prose(n, 10, 'east')}") for n in range(30)])
+    [row] = flag_contamination(frame(spark, [(1, hidden(ITEM[5:15]))]), benchmark).collect()
+    assert [(leak.item_id, leak.coverage) for leak in row.leaks] == [(n, 0.2) for n in range(30)]
+
+
 @pytest.mark.parametrize("rows, items, kept", [([], [(1, TEMPLATE)], 0), ([(1, TEMPLATE)], [], 1)])
 def test_empty_tables(spark, rows, items, kept):
     assert decontaminate(frame(spark, rows), benchmark_frame(spark, items)).count() == kept

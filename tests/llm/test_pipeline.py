@@ -9,10 +9,10 @@ from tests.llm.corpus import assert_extras_survive, edited, frame, odd_rows, pro
 FOOTER, ITEM = prose("footer", 15), prose("item", 30)
 
 
-def write_tables(spark, folder, rows):
+def write_tables(spark, folder, rows, item=ITEM):
     docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 
@@ -43,6 +43,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert Counter(row.doc_id for row in mix if row.source == "web") == dict.fromkeys([*range(0, 40, 2), 904], 3)
 
 
+def test_a_leak_goes_also_after_its_inner_lines_were_deleted_as_repeats(spark, tmp_path):
+    opening, closing = prose("opening", 5), prose("closing", 2)
+    item = f"{opening}\n{ITEM}\n{closing}"
+    quotes = {1: item, 2: item, 3: opening, 4: f"\n{ITEM}\n"}
+    rows = [(n, f"{prose(n, 60)} {quote} {prose(-n, 60)}", "north", "web") for n, quote in quotes.items()]
+    write_tables(spark, tmp_path, rows, item)
+    kept = {row.doc_id: row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert kept.keys() == {3, 4} and ITEM not in kept[4]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 20), "north", "web")]])
 def test_the_smallest_tables_pass_through(spark, tmp_path, rows):
     docs = write_tables(spark, tmp_path, rows)
