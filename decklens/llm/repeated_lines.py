@@ -14,17 +14,25 @@ from decklens.llm.suffix_array import longest_previous, suffix_array
 from decklens.llm.tokens import WORD_PATTERN
 from decklens.operators.scratch import Store, scratch_table, temporary_tables
 
+# Matches once in each word that has a letter or a digit.
+WORDING = r"[\p{L}\p{N}][^\x20\x09-\x0D]*"
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_words: int = 5, min_copies: int = 3
+) -> DataFrame:
     """Rewrite each `text` without its repeated runs, and add, or replace, `removed_lines` and `longest_repeat`.
 
-    A run is deleted if it has `min_lines` lines and `min_chars` characters, counting one per line end, and also
-    starts earlier, in the same document or one before it. So a short or blank line goes only as part of a longer
-    repeat. `removed_lines` are numbered from 0, and `longest_repeat` is the number of lines in the longest
+    A run of `min_lines` lines or more is deleted if it also starts earlier, in the same document or one before it,
+    and is unlikely to be chance: it has `min_chars` characters, counting one per line end, or `min_words` words, or
+    a worded line that the corpus has `min_copies` times. Only words with a letter or digit count, so a blank line
+    or a lone bracket goes only as part of a longer repeat.
+
+    `removed_lines` are numbered from 0, and `longest_repeat` is the number of lines in the longest
     deleted run. A null text stays null, and repeated rows get the same answer. Null ids come last. Texts of any
     length are searched whole, other columns are kept, and an empty table stays empty.
     """
-    marked = attach(docs, _repeats(docs, min_chars, min_lines))
+    marked = attach(docs, _repeats(docs, min_chars, min_lines, min_words, min_copies))
     return marked.withColumns(
         {
             "text": _without_lines(F.col("removed_lines")),
@@ -34,18 +42,23 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_words: int = 5, min_copies: int = 3
+) -> DataFrame:
     """Like `remove_repeated_lines`, but with no new columns, and without the rows that it leaves with no word."""
-    removed = unused_name()
-    marked = attach(docs, _repeats(docs, min_chars, min_lines).select("doc", F.col("removed_lines").alias(removed)))
+    removed, repeats = unused_name(), _repeats(docs, min_chars, min_lines, min_words, min_copies)
+    marked = attach(docs, repeats.select("doc", F.col("removed_lines").alias(removed)))
     rewritten = marked.withColumn("text", _without_lines(F.col(removed)))
     return rewritten.where(F.col(removed).isNull() | F.col("text").rlike(WORD_PATTERN)).drop(removed)
 
 
-def _repeats(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+def _repeats(docs: DataFrame, min_chars: int, min_lines: int, min_words: int, min_copies: int) -> DataFrame:
     """`doc, removed_lines, longest_repeat` for the documents that lose a line."""
     with temporary_tables(docs.sparkSession) as store:
-        lines = store(_stretches(_repeated_lines(docs, store), min_chars, min_lines))
+        lines = _repeated_lines(docs, min_chars, store)
+        boilerplate = (F.col("words") > 0) & (F.col("count") >= min_copies)
+        lines = lines.withColumn("words", F.when(boilerplate, min_words).otherwise(F.col("words")))
+        lines = store(_stretches(lines, min_lines, chars=min_chars, words=min_words))
         neighbours = store(suffix_array(lines.select("at", "symbol", "length", "end"), store))
         run = F.when(F.col("repeated") >= F.col("shortest"), F.col("repeated"))
         reach = F.max(F.col("at") + run).over(Window.partitionBy("doc").orderBy("at"))
@@ -54,35 +67,41 @@ def _repeats(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
         return scratch_table(deleted.groupBy("doc").agg(numbers, F.max(run).alias("longest_repeat")))
 
 
-def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
-    """The lines that occur more than once. `at` follows corpus order and is consecutive within a document."""
+def _repeated_lines(docs: DataFrame, min_chars: int, store: Store) -> DataFrame:
+    """The lines whose `count` is more than one. `at` follows corpus order and is consecutive within a document.
+
+    A line of `min_chars` is long enough as it is, so its `words` are not counted.
+    """
 
     def identified(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("symbol"), (F.length(line) + 1).alias("chars"))
+        chars = F.length(line) + 1
+        words = F.when(chars < min_chars, F.regexp_count(line, F.lit(WORDING))).otherwise(0)
+        return F.struct(F.xxhash64(line).alias("symbol"), chars.alias("chars"), words.alias("words"))
 
     ids = F.transform(F.split("text", "\n"), identified)
     ordered = docs.select(document_key(), ids.alias("ids")).dropDuplicates(["doc"]).repartitionByRange("doc")
     lines = ordered.sortWithinPartitions("doc").select("doc", F.posexplode("ids").alias("line_no", "line"))
     lines = store(lines.select("doc", "line_no", "line.*", F.monotonically_increasing_id().alias("at")))
-    return lines.join(store(lines.groupBy("symbol").count().where("count > 1").select("symbol")), "symbol")
+    return lines.join(store(lines.groupBy("symbol").count().where("count > 1")), "symbol")
 
 
-def _stretches(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Make consecutive lines into sequences, and find the `shortest` run from each line that may be deleted."""
+def _stretches(lines: DataFrame, min_lines: int, **enough: int) -> DataFrame:
+    """Make consecutive lines into sequences, and find the `shortest` run from each line that may be deleted.
+
+    Such a run has `enough` of any one of the named columns. Where the sequence ends too soon, there is none.
+    """
     lines = lines.withColumn("stretch", F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at")))
     stretch = Window.partitionBy("doc", "stretch")
-    lines = lines.withColumns(
-        {
-            "length": F.count("*").over(stretch),
-            "end": F.max("at").over(stretch) + 1,
-            "all_chars": F.sum("chars").over(stretch),
-            "offset": F.sum("chars").over(stretch.orderBy("at")) - F.col("chars"),
-        }
-    ).where((F.col("length") >= min_lines) & (F.col("all_chars") >= min_chars))
-    enough = F.count("*").over(stretch.orderBy("offset").rangeBetween(0, max(min_chars - 1, 0)))
-    beyond_end = (F.col("all_chars") - F.col("offset") < min_chars).cast("int")
-    shortest = F.greatest(enough + beyond_end, F.lit(min_lines)).cast("int")
-    return lines.select("doc", "line_no", "at", "symbol", "length", "end", shortest.alias("shortest"))
+    sizes, useful, runs = {"length": F.count("*").over(stretch), "end": F.max("at").over(stretch) + 1}, F.lit(False), []
+    for name, least in enough.items():
+        total, offset = f"all_{name}", f"{name}_before"
+        sizes |= {total: F.sum(name).over(stretch), offset: F.sum(name).over(stretch.orderBy("at")) - F.col(name)}
+        useful |= F.col(total) >= least
+        last = F.max("at").over(stretch.orderBy(offset).rangeBetween(0, least - 1)) if least > 0 else F.col("at")
+        run = F.greatest(last - F.col("at") + 1, F.lit(min_lines))
+        runs.append(F.when(F.col(total) - F.col(offset) >= least, run))
+    lines = lines.withColumns(sizes).where((F.col("length") >= min_lines) & useful)
+    return lines.select("doc", "line_no", "at", "symbol", "length", "end", F.least(*runs).cast("int").alias("shortest"))
 
 
 def _without_lines(numbers: Column) -> Column:

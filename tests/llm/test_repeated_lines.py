@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 from itertools import accumulate, pairwise, takewhile
 
 from decklens.llm import suffix_array
 from decklens.llm.repeated_lines import drop_repeated_lines, remove_repeated_lines
 from decklens.operators.scratch import scratch_table
-from tests.llm.corpus import assert_extras_survive, frame, in_corpus_order, odd_rows, prose
+from tests.llm.corpus import assert_extras_survive, frame, in_corpus_order, odd_rows, plain_words, prose
 from tests.support import assert_same_rows
 
 
@@ -16,10 +17,17 @@ def plain_removal(documents, min_chars, min_lines):
     lines = {document: [] if document[1] is None else document[1].split("\n") for document in documents}
     suffixes = [(document, start, own[start:]) for document, own in lines.items() for start in range(len(own))]
     removed, longest = {document: set() for document in documents}, dict.fromkeys(documents, 0)
+    copies = Counter(suffix[0] for _, _, suffix in suffixes)
+
+    def no_chance(run):
+        words = [sum(any(map(str.isalnum, word)) for word in plain_words(line)) for line in run]
+        boilerplate = any(count and copies[line] >= 3 for line, count in zip(run, words))
+        return sum(len(line) + 1 for line in run) >= min_chars or sum(words) >= 5 or boilerplate
+
     for number, (document, start, suffix) in enumerate(suffixes):
         for _, _, other in suffixes[:number]:
             run = common(suffix, other)
-            if len(run) >= min_lines and sum(len(line) + 1 for line in run) >= min_chars:
+            if len(run) >= min_lines and no_chance(run):
                 removed[document].update(range(start, start + len(run)))
                 longest[document] = max(longest[document], len(run))
 
@@ -75,5 +83,21 @@ def test_emptied_documents_go_and_short_lines_stay(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(0, texts[0]), (1, f"{short}\ntwo"), (3, ""), (4, None)])
 
 
+def test_short_runs_go_if_they_have_five_words_or_occur_often(spark):
+    cases = [
+        ("we sat by the sea", 2, [1]),
+        ("up we go\n\nand down", 2, [1, 2, 3]),
+        ("Меню", 3, [1]),
+        ("so it is - then", 2, []),
+        ("", 9, []),
+        ("}", 9, []),
+        ("* * * * *", 9, []),
+    ]
+    runs = [(run, removed if copy else []) for run, copies, removed in cases for copy in range(copies)]
+    docs = frame(spark, [(n, f"before {n}\n{run}\nafter {n}") for n, (run, _) in enumerate(runs)])
+    found = {row.doc_id: row.removed_lines for row in remove_repeated_lines(docs).collect()}
+    assert found == {n: removed for n, (_, removed) in enumerate(runs)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
