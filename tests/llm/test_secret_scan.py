@@ -39,7 +39,7 @@ CONTEXTS = {"assign": "'API_KEY' = '", "bearer": "Bearer ", "url_login": "https:
 
 def plain_findings(text, rules=RULES):
     found = [
-        (match.start("secret"), number, match.end("secret"))
+        (match.start(0 if rule.kind == "assign" else "secret"), number, match.end("secret"))
         for number, rule in enumerate(rules)
         for match in re.finditer(f"(?:{rule.context})(?P<secret>{rule.secret})", text or "", re.ASCII)
         if len(match["secret"].encode()) >= rule.min_bytes
@@ -61,7 +61,13 @@ def test_findings_equal_those_of_a_backtracking_engine(texts):
 @pytest.mark.parametrize("kind", [rule.kind for rule in RULES])
 def test_each_rule_finds_its_secret_by_code_points(kind):
     before = f"😀é {CONTEXTS.get(kind, '')}"
-    assert scan([f"{before}{EXAMPLES[kind]} and more"]) == [[(kind, len(before), len(before) + len(EXAMPLES[kind]))]]
+    start = before.index("API_KEY") if kind == "assign" else len(before)
+    assert scan([f"{before}{EXAMPLES[kind]} and more"]) == [[(kind, start, len(before) + len(EXAMPLES[kind]))]]
+
+
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value():
+    texts = ["é token = 'example1'", "password=abcde", f"secret:{'ab' * 12}"]
+    assert scan(texts) == [[("assign", 2, 19)], [], [("assign", 0, 31), ("hex", 7, 31)]]
 
 
 def test_short_matches_are_dropped_and_none_crosses_texts():
