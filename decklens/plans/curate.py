@@ -7,6 +7,7 @@ from decklens.analytics.quality import latest_records, with_broken_rules
 from decklens.functions.paths import path_month
 from decklens.operators.concurrency import map_concurrently
 from decklens.schemas import MONTH
+from decklens.session import partitioned_writer
 from decklens.sources.table_folder import TableFolder
 from decklens.warehouse.store import StoredTables
 from decklens.warehouse.tables import TABLE_BUILDERS
@@ -39,6 +40,6 @@ def write_plain_tables(tables: StoredTables, target: str) -> None:
     def write(name: str) -> None:
         # An empty table has no partitions to carry its schema.
         partitions = MONTH if tables.snapshot.folders(name) else ()
-        tables.table(name).write.partitionBy(*partitions).parquet(f"{target}/{name}", compression="zstd")
+        partitioned_writer(tables.table(name), partitions).parquet(f"{target}/{name}", compression="zstd")
 
     map_concurrently(tables.snapshot.spark, write, TABLE_BUILDERS)

@@ -1,18 +1,20 @@
 """The Spark session used by the command line, and settings that hold for one step of a job."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task writes to a few months at once instead of sorting its rows by month first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task writes to its months at once instead of sorting its rows first. This covers a year on two shelves.
+    OPEN_FILES_SETTING: "32",
     # Iterative jobs and streams reuse their generated code, also across the sessions that streams clone.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -41,3 +43,13 @@ def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that streams rows straight into their partitions' files, whoever built the session.
+
+    By default Spark sorts each task's rows by partition first, and spills many times the bytes that it then writes.
+    """
+    if columns and rows.sparkSession.conf.get(OPEN_FILES_SETTING) == "0":
+        rows = with_settings(rows, {OPEN_FILES_SETTING: SETTINGS[OPEN_FILES_SETTING]})
+    return rows.write.partitionBy(*columns)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from decklens.operators.joins import Lookup
 from decklens.schemas import TEXT
+from decklens.session import partitioned_writer
 from decklens.sources.files import Folder
 
 
@@ -115,7 +116,7 @@ class Draft(Snapshot):
         """Write the rows as ZSTD Parquet, add them to the table and return their folders."""
         entry = self.tables.setdefault(table, TableEntry(rows.schema.jsonValue(), list(partition_by)))
         batch = f"{table}/{self.new_batch()}"
-        rows.write.partitionBy(*entry.partition_by).parquet(self.files.path(batch), compression="zstd")
+        partitioned_writer(rows, entry.partition_by).parquet(self.files.path(batch), compression="zstd")
         leaves = self.files.glob("/".join([batch, *[f"{column}=*" for column in entry.partition_by]]))
         written = [leaf.removeprefix(f"{table}/") for leaf in leaves]
         entry.folders += written
