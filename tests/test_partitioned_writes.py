@@ -9,6 +9,7 @@ from tests.support import choice, log_line, numbered, record, write_landing
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 ROWS_RETURNED = {
     queries.plain_tables: 38,
+    queries.replace_changed_files: 12,
 }
 
 
