@@ -10,6 +10,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 ROWS_RETURNED = {
     queries.plain_tables: 38,
     queries.replace_changed_files: 12,
+    queries.refresh_card_totals: 24,
 }
 
 
