@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from functools import reduce
+from itertools import groupby
+from math import ceil
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -9,12 +11,16 @@ from pyspark.sql import functions as F
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import side_by_side
 from decklens.schemas import MONTH, ORIGIN
+from decklens.session import with_settings
 from decklens.sources.table_folder import Draft, Snapshot
 from decklens.warehouse.store import MONTHLY_TABLES, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 # The shares of the target between which a file has a good size.
 SMALLEST, LARGEST = 0.75, 1.5
+MERGES_PER_JOB = 256
+# Spark would otherwise fold a union of single tasks into one task.
+TASK_PER_MERGE = {"spark.sql.unionOutputPartitioning": "false", "spark.sql.files.maxRecordsPerFile": "0"}
 
 
 def compact_months(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, list[str]]:
@@ -58,37 +64,60 @@ def _files_per_month(table: DataFrame, name: str) -> DataFrame:
 
 
 def _compact(draft: Draft, table: str, target_bytes: int) -> list[str]:
-    """Merged rows compress better than their fragments, so what was merged into several files is measured again."""
-    plans = _plan(file_sizes(draft, table), target_bytes).collect()
-    changed = sorted(plan.partition for plan in plans)
-    while plans:
-        _rewrite(draft, table, plans)
-        unsure = [plan.partition for plan in plans if plan.wanted > 1]
-        plans = unsure and _plan(file_sizes(draft, table, unsure), target_bytes).where("wanted < size(files)").collect()
-    return changed
-
-
-def _plan(sizes: DataFrame, target_bytes: int) -> DataFrame:
-    """Per partition with work to do, the `files` to rewrite and the number of files `wanted` in their place."""
+    """Merged rows compress better than their fragments, so the months that changed are measured again."""
+    misfits = _misfits(file_sizes(draft, table), target_bytes)
+    oversized = [misfit for misfit in misfits if misfit.share > LARGEST]
+    changed = {misfit.partition for misfit in oversized}
+    if oversized:
+        _split(draft, table, oversized)
+        misfits = _misfits(file_sizes(draft, table), target_bytes)
+    while groups := _merge_groups(misfits):
+        for first in range(0, len(groups), MERGES_PER_JOB):
+            _merge(draft, table, groups[first : first + MERGES_PER_JOB])
+        changed.update(group[0].partition for group in groups)
+        unsure = {group[0].partition for group in groups if not group[0].fits_one_file}
+        misfits = _misfits(file_sizes(draft, table, unsure), target_bytes) if unsure else []
+    return sorted(changed)
+
+
+def _misfits(sizes: DataFrame, target_bytes: int) -> list[Row]:
+    """The files of a wrong size and their `share` of the target, by partition and in the order of their loads."""
     share = F.col("size_bytes") / target_bytes
     fits_one_file = F.sum(share).over(Window.partitionBy("partition")) < LARGEST
-    misfits = sizes.withColumn("misfit", fits_one_file | ~share.between(SMALLEST, LARGEST)).where("misfit")
-    wanted = F.greatest(F.round(F.sum(share)).cast("int"), F.lit(1)).alias("wanted")
-    plans = misfits.groupBy("partition").agg(F.collect_list("file").alias("files"), wanted, F.max(share).alias("top"))
-    return plans.where((F.size("files") != F.col("wanted")) | (F.col("top") > LARGEST))
-
-
-def _rewrite(draft: Draft, table: str, plans: list[Row]) -> None:
-    """Rows are ranged by their origin, so that replacing a day file later touches few Parquet files."""
-    files = [file for plan in plans for file in plan.files]
-    rows, partition = draft.read(table, files), draft.partition_column(table)
-    single = [plan.partition for plan in plans if plan.wanted == 1]
-    dealt = [rows.where(partition.isin(single)).repartition(len(single), partition)] if single else []
-    dealt += [
-        rows.where(partition == plan.partition).repartitionByRange(plan.wanted, *ORIGIN)
-        for plan in plans
-        if plan.wanted > 1
-    ]
+    files = sizes.select("partition", "file", share.alias("share"), fits_one_file.alias("fits_one_file"))
+    return sorted(files.where(F.col("fits_one_file") | ~F.col("share").between(SMALLEST, LARGEST)).collect())
+
+
+def _merge_groups(misfits: list[Row]) -> list[list[Row]]:
+    """Runs of two or more files of one partition that together come near the target."""
+    groups: list[list[Row]] = []
+    for _, files in groupby(misfits, lambda misfit: misfit.partition):
+        filled = LARGEST
+        for file in files:
+            if filled + file.share >= LARGEST or (filled >= 1 and not file.fits_one_file):
+                groups.append([])
+                filled = 0
+            groups[-1].append(file)
+            filled += file.share
+    return [group for group in groups if len(group) > 1]
+
+
+def _merge(draft: Draft, table: str, groups: list[list[Row]]) -> None:
+    """One task copies each group into one file, without a shuffle or a sort, and so reads about the target size.
+
+    No fragment is cut, so replacing a day file later touches no more Parquet files than it would have before.
+    """
+    names = [[misfit.file for misfit in group] for group in groups]
+    rows = reduce(DataFrame.union, [draft.read(table, files).coalesce(1) for files in names])
+    draft.replace_files(table, [file for files in names for file in files], with_settings(rows, TASK_PER_MERGE))
+
+
+def _split(draft: Draft, table: str, oversized: list[Row]) -> None:
+    """The tasks that read the files cut them into ranges of origin, each of about the target size at most."""
+    files = [misfit.file for misfit in oversized]
+    rows = draft.read(table, files)
+    rows_per_file = ceil(rows.count() / round(sum(misfit.share for misfit in oversized)))
     # Queries read one context of the cards and can skip the row groups of the other.
     order = [name for name in (*draft.tables[table].partition_by, "context", *ORIGIN) if name in rows.columns]
-    draft.replace_files(table, files, reduce(DataFrame.union, dealt).sortWithinPartitions(order))
+    cut = with_settings(rows, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)})
+    draft.replace_files(table, files, cut.sortWithinPartitions(order))
