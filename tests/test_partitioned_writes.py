@@ -11,6 +11,7 @@ ROWS_RETURNED = {
     queries.plain_tables: 38,
     queries.replace_changed_files: 12,
     queries.refresh_card_totals: 24,
+    queries.warehouse_roundtrip: 12,
 }
 
 
