@@ -12,6 +12,7 @@ ROWS_RETURNED = {
     queries.replace_changed_files: 12,
     queries.refresh_card_totals: 24,
     queries.warehouse_roundtrip: 12,
+    queries.incremental_load: 12,
 }
 
 
