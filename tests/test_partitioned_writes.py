@@ -13,6 +13,7 @@ ROWS_RETURNED = {
     queries.refresh_card_totals: 24,
     queries.warehouse_roundtrip: 12,
     queries.incremental_load: 12,
+    queries.validate_runs: 36,
 }
 
 
