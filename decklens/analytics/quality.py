@@ -7,9 +7,11 @@ from decklens.analytics.cards import card_usage
 from decklens.functions.cards import distinct_cards, taken_card
 from decklens.functions.lists import as_set, computed_once, list_size
 from decklens.functions.packs import distinct_packs, pack_pieces
+from decklens.functions.paths import path_month
 from decklens.functions.statistics import outcome_counts
 from decklens.functions.times import month_number, utc_month
 from decklens.insights.rates import LEVELS, pack_win_rate
+from decklens.operators.joins import split_off_repeats
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.mappings import mapped_cards
 from decklens.warehouse.tables import DerivedTables
@@ -25,15 +27,19 @@ def run_identity(play_id: Column) -> list[Column]:
 def latest_records(records: DataFrame) -> DataFrame:
     """Each run's latest record, with the number of its `copies` and whether their outcomes are `conflicting`.
 
-    An aggregate, unlike a ranking window, discards most copies of a much repeated run before the shuffle.
+    Runs that were sent once are not shuffled. For the others an aggregate, unlike a ranking window, discards most
+    copies of a much repeated run before the shuffle; they are then gathered by month, to be stored in few files.
     """
-    victory = F.coalesce("event.victory", F.lit(False))
-    runs = records.groupBy(*run_identity(F.col("event.play_id"))).agg(
+    victory, identity = F.coalesce("event.victory", F.lit(False)), run_identity(F.col("event.play_id"))
+    sent_once, others = split_off_repeats(records, identity)
+    runs = others.groupBy(*identity).agg(
         F.max_by(F.struct(*records.columns), F.struct(*ARRIVAL_ORDER)).alias("record"),
         F.count("*").alias("copies"),
         (F.max(victory) != F.min(victory)).alias("conflicting"),
     )
-    return runs.select("record.*", "copies", "conflicting")
+    by_month = runs.withColumns(path_month("record.file_path")).hint("rebalance", *MONTH)
+    alone = sent_once.select("*", F.lit(1), F.lit(False))
+    return by_month.select("record.*", "copies", "conflicting").union(alone)
 
 
 def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decklens.operators.scratch import checkpoint_measuring
+from decklens.operators.scratch import checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
@@ -14,6 +14,7 @@ HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 5
 HOT_KEY_ROWS = 5_000_000
 MAX_HOT_KEYS = 50_000
+REPEAT_FILTER_WORDS = 2**20
 
 
 class Lookup:
@@ -62,6 +63,24 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_off_repeats(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs once, and all the others. Only hashes of the keys are shuffled.
+
+    The repeated hashes are broadcast as a bitmap of bounded size. The fuller it is, the more unrepeated rows land
+    among the others, but the rows of one key always stay together.
+    """
+
+    def place(key: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(key, 6), F.lit(REPEAT_FILTER_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+
+    repeated = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > 1)
+    places = repeated.select(*place(F.col("key"))).toDF("_word", "bit")
+    bitmap = F.broadcast(checkpoint(places.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_bits"))))
+    word, bit = place(F.xxhash64(*keys))
+    marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(bitmap, marked, "left_anti"), rows.join(bitmap, marked, "left_semi")
+
+
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, from `updates` where it has one. A null key is a key; each side is read once."""
     values = [name for name in updates.columns if name not in keys]

@@ -15,8 +15,7 @@ from decklens.warehouse.tables import TABLE_BUILDERS
 
 def store_latest_records(records: DataFrame, output: TableFolder) -> DataFrame:
     """Store one record per run as the table `latest_records`, and return the stored table."""
-    latest = latest_records(records).withColumns(path_month()).hint("rebalance", *MONTH)
-    return output.store("latest_records", latest, MONTH)
+    return output.store("latest_records", latest_records(records).withColumns(path_month()), MONTH)
 
 
 def store_validated_records(records: DataFrame, output: TableFolder) -> tuple[DataFrame, DataFrame]:
