@@ -1,11 +1,12 @@
 """How often items occur together in lists, without making a row for each pair in each list.
 
-Each task adds its lists into a sparse item-by-item matrix and hands Spark only that matrix's cells. The
+Each task adds its lists into an item-by-item matrix of bounded size and hands Spark only its cells. The
 shuffle therefore grows with the number of tasks and the size of the catalogue, not with the lists.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ from decklens.schemas import Batches
 
 BUFFER_CELLS = 2_000_000
 DENSE_SHARE = 0.08
+OUTPUT_CELLS = 20_000
+
+# The lower and the higher item code of some cells, and what each weight adds to them.
+Cells = tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]
 
 
 def gram_matrix(
@@ -54,20 +59,32 @@ def pair_counts(rows: DataFrame, items: Column, conditions: dict[str, Column]) -
 
 
 def _task_cells(names: list[str], buffer_cells: int, batches: Batches) -> Batches:
+    """Pairs among the first items met are summed in place in a fixed grid. Only the others wait in a buffer."""
     codes: dict[str, int] = {}
+    side = isqrt(buffer_cells // 2)
+    grid, met = {name: np.zeros(side * side) for name in names}, np.zeros(side * side, bool)
     buffer: list[pa.Table] = []
     for batch in batches:
-        for cells in _batch_cells(batch, names, codes):
-            buffer.append(cells)
+        for low, high, values in _batch_cells(batch, names, codes):
+            inside = high < side
+            places = (low * side + high)[inside]
+            met[places] = True
+            for name in names:
+                np.add.at(grid[name], places, values[name][inside])
+            if inside.all():
+                continue
+            buffer.append(pa.table({"cell": low << 32 | high} | values).filter(~inside))
             if sum(map(len, buffer)) > buffer_cells:
                 buffer = [_merged(buffer, names)]
                 if len(buffer[0]) > buffer_cells // 2:
                     yield from _decoded(buffer.pop(), codes)
     if buffer:
         yield from _decoded(_merged(buffer, names), codes)
+    low, high = met.reshape(side, side).nonzero()
+    yield from _decoded(pa.table({"cell": low << 32 | high} | {name: grid[name][met] for name in names}), codes)
 
 
-def _batch_cells(batch: pa.RecordBatch, names: list[str], codes: dict[str, int]) -> Iterator[pa.Table]:
+def _batch_cells(batch: pa.RecordBatch, names: list[str], codes: dict[str, int]) -> Iterator[Cells]:
     """A batch's contributions: by one matrix product if its lists are dense, else distance by distance."""
     encoded = batch["items"].flatten().dictionary_encode()
     code = np.array([codes.setdefault(text, len(codes)) for text in encoded.dictionary.to_pylist()], np.int64)
@@ -75,8 +92,8 @@ def _batch_cells(batch: pa.RecordBatch, names: list[str], codes: dict[str, int])
     amount = batch["amounts"].flatten().to_numpy() if "amounts" in batch.schema.names else np.ones(len(item))
     weights = {name: batch[name].to_numpy() for name in names}
 
-    def cells(a: np.ndarray, b: np.ndarray, values: dict[str, np.ndarray]) -> pa.Table:
-        return pa.table({"cell": np.minimum(code[a], code[b]) << 32 | np.maximum(code[a], code[b])} | values)
+    def cells(a: np.ndarray, b: np.ndarray, values: dict[str, np.ndarray]) -> Cells:
+        return np.minimum(code[a], code[b]), np.maximum(code[a], code[b]), values
 
     if len(item) > DENSE_SHARE * len(batch) * len(code):
         present, matrix = np.zeros((2, len(batch), len(code)))
@@ -97,7 +114,9 @@ def _merged(tables: list[pa.Table], names: list[str]) -> pa.Table:
     return pa.table({"cell": summed["cell"]} | {name: summed[f"{name}_sum"] for name in names})
 
 
-def _decoded(cells: pa.Table, codes: dict[str, int]) -> list[pa.RecordBatch]:
-    items, cell = pa.array(list(codes), pa.string()), cells["cell"].to_numpy()
-    pairs = {"a": items.take(cell >> 32), "b": items.take(cell & 0xFFFFFFFF)}
-    return pa.table(pairs | {name: cells[name] for name in cells.column_names[1:]}).to_batches()
+def _decoded(cells: pa.Table, codes: dict[str, int]) -> Batches:
+    items = pa.array(list(codes), pa.string())
+    for batch in cells.to_batches(OUTPUT_CELLS):
+        cell = batch["cell"].to_numpy()
+        pairs = {"a": items.take(cell >> 32), "b": items.take(cell & 0xFFFFFFFF)}
+        yield pa.record_batch(pairs | {name: batch[name] for name in cells.column_names[1:]})
