@@ -7,7 +7,6 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from decklens.functions.cards import card_id, distinct_cards
 from decklens.functions.lists import constant, list_sum
 from decklens.operators.cooccurrence import pair_counts
 from decklens.operators.graphs import Graph, communities
+from decklens.operators.itemsets import frequent_sets
 from decklens.operators.joins import Lookup
 from decklens.operators.parameters import collect_parameters, distribute, values_of
 from decklens.operators.scratch import checkpoint_measuring
@@ -30,19 +30,15 @@ MAX_K_MEANS_STEPS = 1000
 def frequent_card_sets(runs: DataFrame, catalogue: DataFrame, min_decks: int = 10, one_in: int = 500) -> DataFrame:
     """The sets of two or more mapped cards that lie in `min_decks` won decks, and in one in `one_in` of them.
 
-    Parallel FP-growth mines them on the executors, each set in the task of its rarest card.
+    They are mined on the executors, each set in the task of its rarest card.
     """
     cards = sorted(collect_parameters(mapped_cards(catalogue).select("card"))["card"])
     numbers = values_of(F.transform("master_deck", card_id), pd.Series(range(len(cards)), cards), -1)
     won_decks = runs.where("victory").select(F.array_except(numbers.cast("array<int>"), F.lit([-1])).alias("items"))
-    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Building the trees costs far more than reading the decks, so it must not be left to the scan's tasks.
-    decks, measured = checkpoint_measuring(won_decks.repartition(tasks), wins=F.count("*"))
-    needed = max(min_decks, -(-measured["wins"] // one_in))
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(measured["wins"], needed), numPartitions=tasks)
-    found = miner.fit(decks).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
+    decks, measured = checkpoint_measuring(won_decks, wins=F.count("*"))
+    needed = max(min_decks, -(-measured["wins"] // one_in), 1)
     names = constant(cards, "array<string>")
-    return found.where(F.array_size("items") > 1).select(
+    return frequent_sets(decks, needed).select(
         F.transform("items", lambda number: names[number]).alias("cards"),
         F.array_size("items").alias("set_size"),
         F.col("baskets").alias("won_decks"),
