@@ -1,32 +1,29 @@
 """What a card does for the chance of winning, with the things that travel with it held equal."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decklens.analytics.cards import deck_outcomes
-from decklens.analytics.quality import latest_runs
+from decklens.analytics.quality import latest_runs, run_identity
 from decklens.functions.cards import distinct_cards, taken_card
-from decklens.functions.lists import as_set, list_size, list_sum, or_empty
+from decklens.functions.lists import as_set, list_size, or_empty
 from decklens.functions.statistics import sums
-from decklens.models.choices import (
-    card_rewards,
-    contests,
-    each_option,
-    estimate_choice_scores,
-    option_chance,
-    with_strengths,
-)
+from decklens.models.choices import card_rewards, contests, estimate_choice_scores
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.cooccurrence import gram_matrix
-from decklens.operators.joins import Lookup
+from decklens.operators.joins import Lookup, split_off_repeats
 from decklens.operators.matrices import SymmetricMatrix
 from decklens.operators.parameters import collect_parameters, distribute, values_of
-from decklens.operators.partial_slopes import partial_slopes
-from decklens.operators.scratch import checkpoint, checkpoint_measuring
+from decklens.operators.partial_slopes import Observations, partial_slopes
+from decklens.operators.scratch import checkpoint, checkpoint_measuring, scratch_table
 from decklens.schemas import ORIGIN
 
 # The option of taking no card, under a name that is no card id.
@@ -75,24 +72,17 @@ def card_pick_uplift(runs: DataFrame) -> DataFrame:
     resent counts once.
     """
     runs = _with_pick_values(_with_starting_prospects(runs))
-    rewards = checkpoint(_rewards(runs))
+    rewards = scratch_table(_rewards(runs))
     scores = estimate_choice_scores(rewards.select("options", F.lit(1).alias("count")))["score"]
-    offers = each_option(with_strengths(rewards, scores), "item").where(F.col("item") != NO_CARD)
-    slopes = partial_slopes(
-        offers.select(
-            "item",
-            F.col("run").alias("cluster"),
-            (F.col("place") == 0).alias("treated"),
-            F.array_append("known", option_chance()).alias("controls"),
-            F.col("won").alias("outcome"),
-        )
-    )
+    slopes = partial_slopes(rewards, partial(_offers, np.exp(scores)))
     return slopes.toDF("card", "offers", "picks", "raw_difference", "uplift", "std_error")
 
 
 def _with_starting_prospects(runs: DataFrame) -> DataFrame:
     """Add the level's win rate and the host's `skill`: its edge over those rates on earlier days."""
-    runs = checkpoint(latest_runs(runs, *ORIGIN, "host", "epoch_time", "ascension_level", "victory", "card_choices"))
+    columns = *ORIGIN, "host", "epoch_time", "ascension_level", "victory", "card_choices"
+    sent_once, others = split_off_repeats(runs, run_identity(F.col("play_id")))
+    runs = checkpoint(sent_once.select(*columns).union(latest_runs(others, *columns)))
     runs = runs.withColumns({"won": F.col("victory").cast("double"), "day": F.floor(F.col("epoch_time") / DAY_SECONDS)})
     levels = runs.groupBy("ascension_level").agg(F.avg("won").alias("level_rate"))
     runs, edge = Lookup(levels, "ascension_level").join(runs), F.col("won") - F.col("level_rate")
@@ -130,16 +120,44 @@ def _rewards(runs: DataFrame) -> DataFrame:
         "picked": F.coalesce("picked", F.lit(NO_CARD)),
         "not_picked": F.array_append(or_empty("not_picked"), NO_CARD),
     }
-    kept = "run", "won", "ascension_level", "level_rate", "skill", "picks", "values"
-    stage, earlier = F.log("choice_no"), F.col("choice_no") - 1
-    known = F.array(
+    took_card = F.transform("picks", lambda pick: pick.isNotNull().cast("double"))
+    so_far = {"earlier_picks": _sums_before(took_card), "earlier_value": _sums_before(F.col("values"))}
+    kept, stage = ("run", "won", "ascension_level", "level_rate", "skill"), F.log("choice_no")
+    known = F.struct(
         "level_rate",
-        F.greatest(F.least("ascension_level", F.lit(20)), F.lit(0)) / 20,
+        (F.greatest(F.least("ascension_level", F.lit(20)), F.lit(0)) / 20).alias("level"),
         "skill",
-        stage,
-        stage * stage,
-        F.log1p(F.size(F.array_compact(F.slice("picks", 1, earlier)))),
-        list_sum(F.slice("values", 1, earlier)),
+        stage.alias("stage"),
+        (stage * stage).alias("stage_squared"),
+        F.log1p("earlier_picks").alias("deck_growth"),
+        "earlier_value",
     )
-    rewards = contests(card_rewards(runs, *kept).withColumns(with_no_card))
+    rewards = contests(card_rewards(runs.withColumns(so_far), *kept, along=list(so_far)).withColumns(with_no_card))
     return rewards.select("run", "won", "options", known.alias("known"))
+
+
+def _sums_before(numbers: Column) -> Column:
+    """For each element of a list, the sum of those before it, in one pass however long the list is."""
+
+    @F.arrow_udf("array<double>")
+    def sums_before(lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        offsets, totals = np.append(0, np.cumsum(sizes)), np.append(0.0, np.cumsum(lists.flatten().to_numpy()))
+        return pa.ListArray.from_arrays(offsets, totals[:-1] - np.repeat(totals[offsets[:-1]], sizes))
+
+    return sums_before.asNondeterministic()(numbers)
+
+
+def _offers(strengths: pd.Series, rewards: pa.RecordBatch) -> Observations:
+    """One observation per offered card. Its controls are what was known and its chance against the rival options."""
+    options = rewards["options"].flatten().dictionary_encode()
+    option, reward = options.indices.to_numpy(), pc.list_parent_indices(rewards["options"]).to_numpy()
+    names = options.dictionary.to_pylist()
+    strength = strengths.reindex(names, fill_value=1.0).to_numpy()[option]
+    chance, is_pick = strength / np.bincount(reward, strength)[reward], np.diff(reward, prepend=-1) > 0
+    is_card = np.array([name != NO_CARD for name in names])[option]
+    shared = np.column_stack([*[field.to_numpy() for field in rewards["known"].flatten()], np.zeros(len(rewards))])
+    controls = shared[reward := reward[is_card]]
+    controls[:, -1] = chance[is_card]
+    run, won = (rewards[name].to_numpy()[reward] for name in ("run", "won"))
+    return Observations(options.filter(is_card), run, is_pick[is_card], controls, won)

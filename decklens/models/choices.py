@@ -1,5 +1,6 @@
 """What players pick: every option has a score, and is picked with a chance in proportion to exp(score)."""
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -85,10 +86,15 @@ def pack_draft_strength(runs: DataFrame) -> DataFrame:
     return distribute(runs, packs, "pack string, offers bigint, picks bigint, strength double")
 
 
-def card_rewards(runs: DataFrame, *keep: str) -> DataFrame:
-    """`choice_no, picked, not_picked` of every reward, as cards; `picked` is null if no card was taken."""
-    return runs.select(*keep, F.posexplode("card_choices").alias("index", "reward")).select(
+def card_rewards(runs: DataFrame, *keep: str, along: Sequence[str] = ()) -> DataFrame:
+    """`choice_no, picked, not_picked` of every reward, as cards; `picked` is null if no card was taken.
+
+    Of the lists named in `along`, which run beside the rewards, each reward gets its own element.
+    """
+    entries = runs.select(*keep, F.posexplode(F.arrays_zip("card_choices", *along)).alias("index", "entry"))
+    return entries.withColumn("reward", F.col("entry.card_choices")).select(
         *keep,
+        *[f"entry.{name}" for name in along],
         (F.col("index") + 1).alias("choice_no"),
         taken_card(F.col("reward.picked")).alias("picked"),
         F.transform("reward.not_picked", card_id).alias("not_picked"),

@@ -3,8 +3,10 @@
 The rows are never shuffled. One pass sums each item's cross-products, and a second its errors by cluster.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,15 +25,36 @@ SINGULAR, NEGLIGIBLE = 1e-11, 1e-6
 SLOPES = "item string, rows bigint, treated bigint, raw_difference double, slope double, std_error double"
 
 
-def partial_slopes(rows: DataFrame) -> DataFrame:
+class Observations(NamedTuple):
+    """Columns of equal length; `controls` is a matrix with one row per observation."""
+
+    item: pa.DictionaryArray
+    cluster: np.ndarray
+    treated: np.ndarray
+    controls: np.ndarray
+    outcome: np.ndarray
+
+    @classmethod
+    def of_rows(cls, batch: pa.RecordBatch) -> "Observations":
+        cluster, treated, outcome = (np.asarray(batch[name]) for name in ("cluster", "treated", "outcome"))
+        controls = batch["controls"].flatten().to_numpy().reshape(len(batch), -1)
+        return cls(batch["item"].dictionary_encode(), cluster, treated, controls, outcome)
+
+    def terms(self) -> np.ndarray:
+        return np.column_stack([np.ones(len(self.item)), self.controls, self.treated, self.outcome])
+
+
+Unpack = Callable[[pa.RecordBatch], Observations]
+
+
+def partial_slopes(rows: DataFrame, unpack: Unpack = Observations.of_rows) -> DataFrame:
     """`item, rows, treated, raw_difference, slope, std_error` from rows of `item, cluster, treated, controls, outcome`.
 
     Rows of one cluster need not be independent, but must be consecutive. The slope is null if the controls explain
-    the treatment entirely, as when an item's rows are all treated.
+    the treatment entirely, as when an item's rows are all treated. Observations that share most of their values are
+    cheaper to send as one row, in any form that the tasks can `unpack`.
     """
-    ends = F.array(F.col("treated").cast("double"), "outcome")
-    rows = rows.select("item", "cluster", F.concat(F.lit([1.0]), "controls", ends).alias("terms"))
-    items, products = _summed_products(rows)
+    items, products = _summed_products(rows, unpack)
     count, treated, treated_sum = products[:, 0, 0], products[:, 0, TREATMENT], products[:, TREATMENT, OUTCOME]
     raw_difference = _ratio(treated_sum, treated) - _ratio(products[:, 0, OUTCOME] - treated_sum, count - treated)
 
@@ -42,16 +65,17 @@ def partial_slopes(rows: DataFrame) -> DataFrame:
     spread[spread < NEGLIGIBLE * count] = np.nan
     slope = (treatment * products[:, OUTCOME]).sum(axis=1) / spread
 
-    scores = partial(_squared_scores, pa.array(items, pa.string()), treatment, outcome - slope[:, None] * treatment)
+    residual = outcome - slope[:, None] * treatment
+    scores = partial(_squared_scores, unpack, pa.array(items, pa.string()), treatment, residual)
     scatter = collect_parameters(rows.mapInArrow(scores, "item string, square double").groupBy("item").sum("square"))
     error = np.sqrt(scatter.set_index("item")["sum(square)"].reindex(items).to_numpy()) / spread
     figures = [items, count.astype(int), treated.astype(int), raw_difference, slope, error]
     return distribute(rows, pd.DataFrame(dict(enumerate(figures))), SLOPES)
 
 
-def _summed_products(rows: DataFrame) -> tuple[pd.Index, np.ndarray]:
+def _summed_products(rows: DataFrame, unpack: Unpack) -> tuple[pd.Index, np.ndarray]:
     """The items, and for each the square matrix of the summed products of its terms."""
-    by_task = rows.mapInArrow(_cross_products, "item string, products array<double>")
+    by_task = rows.mapInArrow(partial(_cross_products, unpack), "item string, products array<double>")
     cells = collect_parameters(by_task.select("item", F.posexplode("products")).groupBy("item", "pos").sum("col"))
     matrices = cells.pivot(index="item", columns="pos")
     size = isqrt(matrices.shape[1]) or 3
@@ -62,27 +86,27 @@ def _ratio(total: np.ndarray, count: np.ndarray) -> np.ndarray:
     return total / np.where(count > 0, count, np.nan)
 
 
-def _terms(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["terms"].flatten().to_numpy().reshape(len(batch), -1)
-
-
-def _cross_products(batches: Batches) -> Batches:
+def _cross_products(unpack: Unpack, batches: Batches) -> Batches:
     sums: dict[str, np.ndarray] = {}
-    for batch in batches:
-        items = batch["item"].dictionary_encode()
-        groups = np.split(_terms(batch)[np.argsort(items.indices)], np.cumsum(np.bincount(items.indices)))
-        for item, terms in zip(items.dictionary.to_pylist(), groups):
-            sums[item] = sums.get(item, 0) + (terms.T @ terms).ravel()
+    for seen in map(unpack, batches):
+        numbers = seen.item.indices.to_numpy()
+        groups = np.split(seen.terms()[np.argsort(numbers)], np.cumsum(np.bincount(numbers)))
+        for item, terms in zip(seen.item.dictionary.to_pylist(), groups):
+            if len(terms):
+                sums[item] = sums.get(item, 0) + (terms.T @ terms).ravel()
     if sums:
         yield pa.record_batch({"item": list(sums), "products": list(sums.values())})
 
 
-def _squared_scores(items: pa.Array, treatment: np.ndarray, residual: np.ndarray, batches: Batches) -> Batches:
+def _squared_scores(
+    unpack: Unpack, items: pa.Array, treatment: np.ndarray, residual: np.ndarray, batches: Batches
+) -> Batches:
     """Per item, the sum over clusters of the squared sum of unexplained treatment times unexplained outcome."""
     squares, carried, last_cluster = np.zeros(len(items)), np.zeros(len(items)), None
-    for batch in batches:
-        item, terms, cluster = pc.index_in(batch["item"], items).to_numpy(), _terms(batch), batch["cluster"].to_numpy()
-        scores = (terms * treatment[item]).sum(axis=1) * (terms * residual[item]).sum(axis=1)
+    for seen in map(unpack, batches):
+        item = pc.index_in(seen.item.dictionary, items).take(seen.item.indices).to_numpy()
+        terms, cluster = seen.terms(), seen.cluster
+        scores = np.einsum("ij,ij->i", terms, treatment[item]) * np.einsum("ij,ij->i", terms, residual[item])
         # The last cluster of a batch may go on in the next one, where it has the number 0.
         number = np.cumsum(np.append(cluster[0] != last_cluster, cluster[1:] != cluster[:-1]))
         cells, cell = np.unique(np.append(np.arange(len(items)), number * len(items) + item), return_inverse=True)
