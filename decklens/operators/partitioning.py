@@ -1,8 +1,14 @@
 """Deciding how many tasks a piece of work gets."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from decklens.functions.paths import is_day_file
+from decklens.session import partitions_per_task
 
 
 def over_all_cores(scan: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -12,3 +18,22 @@ def over_all_cores(scan: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartitionByRange(cores, *order) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
+def month_ranges(scan: DataFrame, shelves: int = 1) -> list[DataFrame]:
+    """Cut a scan into ranges of as many months as a task can write without sorting, each month on `shelves` shelves.
+
+    Every row is in exactly one range. They are ranges of `file_path`, so a Parquet scan skips the row groups outside.
+    """
+    path, size = F.col("file_path"), max(1, partitions_per_task(scan.sparkSession) // shelves)
+    months = scan.where(is_day_file(path)).select(F.substring(path, 1, 7)).distinct().collect()
+    cuts = sorted(month for (month,) in months)[size::size]
+    if not cuts:
+        return [scan]
+    inner = [(path >= start) & (path < end) for start, end in pairwise(cuts)]
+    return [scan.where(within) for within in (path.isNull() | (path < cuts[0]), *inner, path >= cuts[-1])]
+
+
+def few_months_per_task(scan: DataFrame, shelves: int = 1) -> DataFrame:
+    """Before a write by month: the same rows, unshuffled, with tasks of its own for each of the `month_ranges`."""
+    return reduce(DataFrame.union, month_ranges(scan, shelves))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from decklens.functions.paths import is_day_file, path_month
 from decklens.logs.ledger import due_files, record_loaded
 from decklens.logs.parsing import parse_lines, parse_records
 from decklens.operators.joins import Lookup
+from decklens.operators.partitioning import month_ranges
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import MONTH
 from decklens.sources.logs import LogSource
@@ -57,7 +59,9 @@ def load_files(draft: Draft, source: LogSource, files: Lookup, replace: bool) ->
     months = [partition_name(**row.asDict()) for row in file_months.collect()]
     if replace:
         store.remove_files(draft, files, months)
-    store.add_lines(draft, parse_lines(source.lines(files)))
+    ranges = month_ranges(files.frame, len(store.SHELVES))
+    parts = [Lookup(part, *files.keys) for part in ranges] if len(ranges) > 1 else [files]
+    store.add_lines(draft, parse_lines(reduce(DataFrame.union, map(source.lines, parts))))
     store.touch_months(draft, months)
     write_ledger(draft, files.frame)
 
@@ -75,6 +79,6 @@ def adopt_history(warehouse: Warehouse, records: DataFrame, ledger: DataFrame) -
     with warehouse.change() as draft:
         if draft.tables:
             return False
-        store.add_lines(draft, store.as_parsed_lines(records))
+        store.add_records(draft, records)
         draft.replace(store.LEDGER, ledger)
     return True

@@ -45,6 +45,11 @@ def with_settings(frame: DataFrame, settings: dict[str, str]) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def partitions_per_task(spark: SparkSession) -> int:
+    """How many partitions a task of `partitioned_writer` streams into. On meeting one more, it sorts the rest."""
+    return max(1, (int(spark.conf.get(OPEN_FILES_SETTING)) or int(SETTINGS[OPEN_FILES_SETTING])) - 1)
+
+
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that streams rows straight into their partitions' files, whoever built the session.
 

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from posixpath import basename, dirname
 from typing import Any
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from decklens.operators.joins import Lookup
 from decklens.schemas import TEXT
-from decklens.session import partitioned_writer
+from decklens.session import partitioned_writer, partitions_per_task
 from decklens.sources.files import Folder
 
 
@@ -78,6 +79,19 @@ class Snapshot:
             return empty_frame(self.spark, if_missing)
         return self._read_with_batch(table, folders).drop("batch")
 
+    def read_for_writing(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """Like `read`, but no task gets more partitions than it can write without sorting."""
+        depth, size = len(self.tables[table].partition_by), partitions_per_task(self.spark)
+        by_partition: dict[tuple[str, ...], list[str]] = {}
+        for folder in folders:
+            by_partition.setdefault(tuple(partition_of(folder).split("/")[:depth]), []).append(folder)
+        partitions = list(by_partition.values())
+        scans = [
+            self.read(table, [folder for partition in partitions[start : start + size] for folder in partition])
+            for start in range(0, len(partitions), size)
+        ]
+        return reduce(DataFrame.union, scans) if scans else self.read(table, [])
+
     def scan(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """Like `read`, with each row's `folder` as a last column."""
         folder = _path_column(["batch", *self.tables[table].partition_by])

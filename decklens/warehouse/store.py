@@ -15,11 +15,13 @@ from decklens.functions.json_lines import OBJECT
 from decklens.functions.paths import path_month
 from decklens.operators.concurrency import map_concurrently
 from decklens.operators.joins import Lookup
+from decklens.operators.partitioning import few_months_per_task
 from decklens.schemas import MONTH, ORIGIN
 from decklens.sources.table_folder import Draft, Snapshot, TableFolder, empty_frame
 from decklens.warehouse.tables import TABLE_BUILDERS, RunTables, normalise_runs
 
 PARSED_LINES = "parsed_lines"
+SHELVES = ("records", "quarantine")
 LEDGER = "ledger"
 MONTHLY_TABLES = (*TABLE_BUILDERS, PARSED_LINES)
 MONTH_VERSIONS = "month_versions"
@@ -70,12 +72,17 @@ def as_parsed_lines(records: DataFrame) -> DataFrame:
     return records.withColumns({"verdict": F.lit(OBJECT), "raw_line": F.lit(None).cast("binary")})
 
 
+def add_records(draft: Draft, records: DataFrame) -> None:
+    """Append typed records, of any number of months and in any order, to all tables."""
+    add_lines(draft, as_parsed_lines(few_months_per_task(records)))
+
+
 def add_lines(draft: Draft, parsed_lines: DataFrame) -> None:
     """Append parsed lines to all tables. JSON is parsed once: the five tables read the written records."""
     shelf = F.when(F.col("verdict") == OBJECT, "records").otherwise("quarantine")
     shelved = parsed_lines.withColumns(path_month() | {"shelf": shelf})
     written = draft.append(PARSED_LINES, shelved, (*MONTH, "shelf"))
-    runs = normalise_runs(draft.read(PARSED_LINES, written).where(F.col("shelf") == "records"))
+    runs = normalise_runs(draft.read_for_writing(PARSED_LINES, written).where(F.col("shelf") == "records"))
     map_concurrently(
         draft.spark, lambda name: draft.append(name, TABLE_BUILDERS[name](runs), MONTH), TABLE_BUILDERS
     )
@@ -93,7 +100,7 @@ def remove_files(draft: Draft, files: Lookup, months: Collection[str]) -> None:
     def remove_from(table: str) -> None:
         folders = draft.folders(table, _months_of(parsed))
         if holders := parsed if table == PARSED_LINES else draft.files_holding(table, folders, files):
-            draft.replace_files(table, holders, files.join(draft.read(table, holders), "left_anti"))
+            draft.replace_files(table, holders, files.join(draft.read_for_writing(table, holders), "left_anti"))
 
     map_concurrently(draft.spark, remove_from, MONTHLY_TABLES)
 
