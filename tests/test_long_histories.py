@@ -61,3 +61,9 @@ def test_files_of_many_months_are_replaced_without_sorting(session, history):
     replaced = [(path, "replaced", 1, 1, 1, 1) for path in day_files("01")]
     kept = [(path, "kept", 1, 1, 0, 2) for path in day_files("02")]
     assert_same_rows(queries.replace_changed_files(session, history), replaced + kept)
+
+
+def test_totals_of_many_months_are_refreshed_without_sorting(session, history):
+    totals = [(*month, card, 1, 2, True) for month in MONTHS for card in ("mod:Bolt", "mod:Ward")]
+    stored = queries.refresh_card_totals(session, history)
+    assert_same_rows(stored.select("year", "month", "card", "picked", "seen", "refreshed"), totals)
