@@ -37,8 +37,9 @@ def write_plain_tables(tables: StoredTables, target: str) -> None:
     """
 
     def write(name: str) -> None:
+        folders = tables.snapshot.folders(name)
+        rows = tables.snapshot.read_for_writing(name, folders) if folders else tables.table(name)
         # An empty table has no partitions to carry its schema.
-        partitions = MONTH if tables.snapshot.folders(name) else ()
-        partitioned_writer(tables.table(name), partitions).parquet(f"{target}/{name}", compression="zstd")
+        partitioned_writer(rows, MONTH if folders else ()).parquet(f"{target}/{name}", compression="zstd")
 
     map_concurrently(tables.snapshot.spark, write, TABLE_BUILDERS)

@@ -67,3 +67,14 @@ def test_totals_of_many_months_are_refreshed_without_sorting(session, history):
     totals = [(*month, card, 1, 2, True) for month in MONTHS for card in ("mod:Bolt", "mod:Ward")]
     stored = queries.refresh_card_totals(session, history)
     assert_same_rows(stored.select("year", "month", "card", "picked", "seen", "refreshed"), totals)
+
+
+def test_a_warehouse_starts_from_many_months_without_sorting(session, history):
+    runs = [(path, *month) for day in ("01", "02") for path, month in zip(day_files(day), MONTHS)]
+    assert_same_rows(queries.warehouse_roundtrip(session, history).select("play_id", "year", "month"), runs)
+
+
+def test_a_warehouse_of_many_months_is_copied_without_sorting(session, history):
+    rows = {"runs": 2, "master_deck": 3, "packs_present": 1, "pack_choices": 1, "cards": 7}
+    counts = [(table, *month, count) for table, count in rows.items() for month in MONTHS]
+    assert_same_rows(queries.plain_tables(session, history), counts)
