@@ -1,5 +1,7 @@
 """Streams that pass rows on: logs into the warehouse, and each run once."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from decklens.logs.parsing import parse_lines
-from decklens.operators.partitioning import over_all_cores
+from decklens.operators.partitioning import month_ranges, over_all_cores
 from decklens.plans.load import load_logs
 from decklens.schemas import ORIGIN, RUN_RECORDS, TEXT
 from decklens.session import with_settings
 from decklens.sources.logs import LogFolder
 from decklens.sources.table_folder import Draft, TableFolder
 from decklens.streaming.runner import apply_each_batch_once, start
-from decklens.warehouse.store import Warehouse, add_lines
+from decklens.warehouse.store import SHELVES, Warehouse, add_lines
 
 UNIQUE_RECORDS = "unique_records"
 STATE_ON_DISK = {
@@ -41,7 +43,8 @@ def load_arriving_lines(lines: DataFrame, warehouse: Warehouse, interval: str |
     """Append a stream of `file_path, line_no, raw_line` to the warehouse."""
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        add_lines(draft, parse_lines(over_all_cores(arrived, ORIGIN)))
+        ranges = [over_all_cores(part, ORIGIN) for part in month_ranges(arrived, len(SHELVES))]
+        add_lines(draft, parse_lines(reduce(DataFrame.union, ranges)))
 
     return apply_each_batch_once(lines, warehouse, "arriving_lines", load, interval)
 

@@ -8,6 +8,8 @@ from decklens.operators import partitioning
 from decklens.plans import queries
 from decklens.session import OPEN_FILES_SETTING
 from decklens.sources import logs
+from decklens.streaming import ingest
+from decklens.streaming.queries import stream_load
 from tests.support import assert_same_rows, choice, log_line, numbered, record, write_landing
 
 MONTHS = [(year, month) for year in range(2020, 2024) for month in (3, 11)]
@@ -46,7 +48,8 @@ def session(spark, monkeypatch):
         return partition_by(writer, *columns)
 
     monkeypatch.setattr(DataFrameWriter, "partitionBy", refusing_to_sort)
-    monkeypatch.setattr(logs, "over_all_cores", lambda scan, order: scan)
+    for module in (logs, ingest):
+        monkeypatch.setattr(module, "over_all_cores", lambda scan, order: scan)
     return session
 
 
@@ -78,3 +81,11 @@ def test_a_warehouse_of_many_months_is_copied_without_sorting(session, history):
     rows = {"runs": 2, "master_deck": 3, "packs_present": 1, "pack_choices": 1, "cards": 7}
     counts = [(table, *month, count) for table, count in rows.items() for month in MONTHS]
     assert_same_rows(queries.plain_tables(session, history), counts)
+
+
+def test_files_of_many_months_are_appended_without_sorting(session, history):
+    assert_same_rows(queries.incremental_load(session, history), [(*month, 1, 1, 3, 1, 5) for month in MONTHS])
+
+
+def test_arriving_lines_of_many_months_are_appended_without_sorting(session, history):
+    assert_same_rows(stream_load(session, history), [(*month, 1, 1, 1, 1, 3) for month in MONTHS])
