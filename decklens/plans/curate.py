@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from decklens.analytics.quality import latest_records, with_broken_rules
 from decklens.functions.paths import path_month
 from decklens.operators.concurrency import map_concurrently
+from decklens.operators.partitioning import few_months_per_task
 from decklens.schemas import MONTH
 from decklens.session import partitioned_writer
 from decklens.sources.table_folder import TableFolder
@@ -15,7 +16,8 @@ from decklens.warehouse.tables import TABLE_BUILDERS
 
 def store_latest_records(records: DataFrame, output: TableFolder) -> DataFrame:
     """Store one record per run as the table `latest_records`, and return the stored table."""
-    return output.store("latest_records", latest_records(records).withColumns(path_month()), MONTH)
+    latest = latest_records(few_months_per_task(records))
+    return output.store("latest_records", latest.withColumns(path_month()), MONTH)
 
 
 def store_validated_records(records: DataFrame, output: TableFolder) -> tuple[DataFrame, DataFrame]:
@@ -24,7 +26,7 @@ def store_validated_records(records: DataFrame, output: TableFolder) -> tuple[Da
     They are the shelves `sound` and `quarantine` of the table `validated_records`.
     """
     shelf = F.when(F.array_size("rules") > 0, "quarantine").otherwise("sound")
-    judged = with_broken_rules(records).withColumns({"shelf": shelf} | path_month())
+    judged = with_broken_rules(few_months_per_task(records, shelves=2)).withColumns({"shelf": shelf} | path_month())
     stored = output.store("validated_records", judged, ("shelf", *MONTH))
     sound, quarantine = (stored.where(F.col("shelf") == name).drop("shelf") for name in ("sound", "quarantine"))
     return sound.drop("rules"), quarantine

@@ -89,3 +89,17 @@ def test_files_of_many_months_are_appended_without_sorting(session, history):
 
 def test_arriving_lines_of_many_months_are_appended_without_sorting(session, history):
     assert_same_rows(stream_load(session, history), [(*month, 1, 1, 1, 1, 3) for month in MONTHS])
+
+
+def test_years_of_records_are_validated_without_sorting(session, tmp_path):
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    paths = [f"{year}/{month:02}/01" for month in range(1, 13) for year in range(2021, 2024)]
+    sound = {"victory": False, "ascension_level": 1, "current_packs": "mod:AlphaPack", "master_deck": ["mod:Bolt"]}
+    records = numbered([record(path=path, play_id=play_id, **sound) for play_id in ("a", None) for path in paths])
+    broken = [(path, line_no, "missing_id", None) for line_no, path in enumerate(paths, len(paths) + 1)]
+    assert_same_rows(queries.validate_runs(session, write_landing(tmp_path, run_records=records)), broken)
+
+
+def test_latest_records_of_many_months_are_stored_without_sorting(session, history):
+    kept = queries.dedup_runs(session, history).select("file_path", "copies")
+    assert_same_rows(kept, [(path, 1) for path in day_files("01") + day_files("02")])
