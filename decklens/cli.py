@@ -28,6 +28,7 @@ from decklens.plans.propose import propose_pack_cards
 from decklens.plans.publish import ReportFolder, preview_text, publish_reports, publish_summary
 from decklens.plans.reconcile import reconcile_with_logs
 from decklens.session import build_session
+from decklens.sources.files import Folder
 from decklens.sources.landing import read_table, stream_table
 from decklens.sources.logs import LogFolder
 from decklens.sources.mappings import card_catalogue, landed_catalogue, read_mapping_files
@@ -169,7 +170,9 @@ def load(spark, args):
 def adopt(spark, args):
     """Start a warehouse from landed run records and the ledger of their files."""
     history = [read_table(spark, args.landing, name) for name in ("run_records", "ingested_files")]
-    if not adopt_history(Warehouse(spark, args.warehouse), *history):
+    listed = Folder(spark, args.landing).glob("log_files.parquet")
+    listing = read_table(spark, args.landing, "log_files") if listed else None
+    if not adopt_history(Warehouse(spark, args.warehouse), *history, listing):
         raise ValueError(f"{args.warehouse} already holds a warehouse")
 
 

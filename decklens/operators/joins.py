@@ -69,12 +69,23 @@ def split_off_repeats(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[Da
     The repeated hashes are broadcast as a bitmap of bounded size. The fuller it is, the more unrepeated rows land
     among the others, but the rows of one key always stay together.
     """
+    repeated = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > 1)
+    return _split_by_hashes(rows, keys, repeated)
+
 
+def split_off_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is surely not in `other`, and all the others, by a bitmap as in `split_off_repeats`.
+
+    The keys must have the same types on both sides.
+    """
+    return _split_by_hashes(rows, keys, other.select(F.xxhash64(*keys).alias("key")))
+
+
+def _split_by_hashes(rows: DataFrame, keys: Sequence[Column | str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     def place(key: Column) -> tuple[Column, Column]:
         return F.pmod(F.shiftright(key, 6), F.lit(REPEAT_FILTER_WORDS)), F.pmod(key, F.lit(64)).cast("int")
 
-    repeated = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > 1)
-    places = repeated.select(*place(F.col("key"))).toDF("_word", "bit")
+    places = hashes.select(*place(F.col("key"))).toDF("_word", "bit")
     bitmap = F.broadcast(checkpoint(places.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("_bits"))))
     word, bit = place(F.xxhash64(*keys))
     marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)

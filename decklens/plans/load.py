@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from decklens.functions.paths import is_day_file, path_month
 from decklens.logs.ledger import due_files, record_loaded
 from decklens.logs.parsing import parse_lines, parse_records
-from decklens.operators.joins import Lookup
+from decklens.operators.joins import Lookup, split_off_matches
 from decklens.operators.partitioning import month_ranges
 from decklens.operators.scratch import checkpoint
 from decklens.schemas import MONTH
@@ -71,14 +71,20 @@ def write_ledger(draft: Draft, entries: DataFrame) -> None:
     draft.replace(store.LEDGER, record_loaded(StoredTables(draft).ledger(), entries))
 
 
-def adopt_history(warehouse: Warehouse, records: DataFrame, ledger: DataFrame) -> bool:
+def adopt_history(
+    warehouse: Warehouse, records: DataFrame, ledger: DataFrame, listing: DataFrame | None = None
+) -> bool:
     """Start a warehouse from records that were loaded elsewhere and from the ledger of those loads.
 
+    Only files that are still in the log folder can change. Given the folder's `listing`, their records get Parquet
+    files of their own, so that replacing them later does not copy the rest of the history.
     A warehouse that already has content is left alone, and the answer is false.
     """
     with warehouse.change() as draft:
         if draft.tables:
             return False
-        store.add_records(draft, records)
+        parts = [records] if listing is None else split_off_matches(records, listing, ["file_path"])
+        for part in parts:
+            store.add_records(draft, part)
         draft.replace(store.LEDGER, ledger)
     return True

@@ -75,9 +75,10 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the due files in place of their earlier rows; return each file's runs before and after."""
-    warehouse, key = _warehouse_with_history(spark, data_dir), ("file_path",)
+    logs, key = LandedLogs(spark, data_dir), ("file_path",)
+    warehouse = _warehouse_with_history(spark, data_dir, logs.listing())
     before = warehouse.tables().table("runs").groupBy(*key).agg(F.count("*").alias("runs_before"))
-    loaded = load_logs(LandedLogs(spark, data_dir), warehouse).loaded.select(*key, F.lit(1).alias("due"))
+    loaded = load_logs(logs, warehouse).loaded.select(*key, F.lit(1).alias("due"))
     action = F.when(F.col("due") == 0, "kept").when(F.col("runs_before") > 0, "replaced").otherwise("added")
     return side_by_side(key, loaded, before, *_stored_counts(warehouse, key)).select(
         *key, action.alias("action"), "runs_before", "runs_after", "wins_after", "deck_rows_after"
@@ -86,9 +87,10 @@ def replace_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count card picks by month, load the due files, and recount only their months; return the totals."""
-    warehouse = _warehouse_with_history(spark, data_dir)
+    logs = LandedLogs(spark, data_dir)
+    warehouse = _warehouse_with_history(spark, data_dir, logs.listing())
     refresh_totals(warehouse)
-    load_logs(LandedLogs(spark, data_dir), warehouse)
+    load_logs(logs, warehouse)
     months = refresh_totals(warehouse)
     stored = warehouse.latest()
     return stored.read(CARD_TOTALS).withColumn("refreshed", stored.partition_column(CARD_TOTALS).isin(months))
@@ -96,8 +98,9 @@ def refresh_card_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the due files, then copy the tables for other readers; return the rows per month that those find."""
-    warehouse, target = _warehouse_with_history(spark, data_dir), new_folder(spark, "plain")
-    load_logs(LandedLogs(spark, data_dir), warehouse)
+    logs, target = LandedLogs(spark, data_dir), new_folder(spark, "plain")
+    warehouse = _warehouse_with_history(spark, data_dir, logs.listing())
+    load_logs(logs, warehouse)
     write_plain_tables(warehouse.tables(), target)
     return PlainTables(spark, f"{target}/{{table}}").row_counts()
 
@@ -222,10 +225,10 @@ def logs_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report("pack_win")
 
 
-def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
+def _warehouse_with_history(spark: SparkSession, data_dir: str, listing: DataFrame | None = None) -> Warehouse:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     records = read_table(spark, data_dir, "run_records")
-    adopt_history(warehouse, records, read_table(spark, data_dir, "ingested_files"))
+    adopt_history(warehouse, records, read_table(spark, data_dir, "ingested_files"), listing)
     return warehouse
 
 

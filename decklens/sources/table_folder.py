@@ -21,9 +21,12 @@ from pyspark.sql.types import StructField, StructType
 
 from decklens.operators.joins import Lookup
 from decklens.schemas import TEXT
-from decklens.session import partitioned_writer, partitions_per_task
+from decklens.session import partitioned_writer, partitions_per_task, with_settings
 from decklens.sources.files import Folder
 
+# Otherwise Spark repeats the filters that chose a lookup's keys, patterns included, on every row that is searched.
+SEARCH_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
+
 
 @dataclass
 class TableEntry:
@@ -104,7 +107,7 @@ class Snapshot:
         levels = ["batch", *self.tables[table].partition_by]
         keys = self._read_with_batch(table, folders).select(*wanted.keys, *levels, "_metadata.file_name").distinct()
         found = wanted.join(keys, "left_semi").select(F.concat_ws("/", _path_column(levels), "file_name"))
-        return [file for (file,) in found.distinct().collect()]
+        return [file for (file,) in with_settings(found.distinct(), SEARCH_SETTINGS).collect()]
 
     def partition_column(self, table: str) -> Column:
         """The name of the partition that a row of the table belongs to."""
